@@ -7,6 +7,7 @@ from deskflow.functions.expr import (
     EVENT_ASSIGNMENT,
     KNOWN_EVENT_TYPES,
     TIME_TEXT_PATTERN,
+    avg_minutes,
     blank_to_null,
     epoch_seconds,
     fixed2,
@@ -27,6 +28,7 @@ __all__ = [
     "EVENT_ASSIGNMENT",
     "KNOWN_EVENT_TYPES",
     "TIME_TEXT_PATTERN",
+    "avg_minutes",
     "blank_to_null",
     "epoch_seconds",
     "fixed2",

@@ -139,6 +139,17 @@ def minutes_between(start: str | Column, end: str | Column) -> Column:
     return (epoch_seconds(end) - epoch_seconds(start)).cast("double") / F.lit(60.0)
 
 
+def avg_minutes(c: str | Column) -> Column:
+    """Mean of a minutes column whose values are whole seconds divided by 60.
+
+    The seconds are summed as exact integers and divided once, so the mean does not
+    depend on how rows are split into partitions or in which order partial sums merge.
+    """
+    col = _col(c)
+    seconds = F.round(col * F.lit(60.0), 0).cast("bigint")
+    return F.sum(seconds).cast("double") / F.count(col).cast("double") / F.lit(60.0)
+
+
 def hour_floor(c: str | Column) -> Column:
     """The whole UTC hour at or before a ``timestamp_ntz``."""
     col = _col(c)

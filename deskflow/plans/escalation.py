@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskflow.functions.expr import minutes_between
+from deskflow.functions.expr import avg_minutes, minutes_between
 from deskflow.operators.rollup import count_true, rollup
 from deskflow.plans.journey import CONTEXT_COLUMNS, STATE_HUMAN, SUMMARY_KEY
 from deskflow.plans.staging import CONVERSATION_KEY
@@ -70,10 +70,10 @@ def escalation_measures() -> dict[str, Column]:
     return {
         "escalated_conversations": F.count(F.lit(1)).cast("bigint"),
         "escalated_conversations_with_human_reply": count_true("has_first_human_reply"),
-        "avg_human_wait_until_first_reply_minutes": F.avg("human_wait_until_first_reply_minutes"),
-        "avg_minutes_until_human_assignment": F.avg("minutes_until_human_assignment"),
-        "avg_human_service_minutes": F.avg("human_service_minutes"),
-        "avg_resolution_time_minutes": F.avg("resolution_time_minutes"),
+        "avg_human_wait_until_first_reply_minutes": avg_minutes("human_wait_until_first_reply_minutes"),
+        "avg_minutes_until_human_assignment": avg_minutes("minutes_until_human_assignment"),
+        "avg_human_service_minutes": avg_minutes("human_service_minutes"),
+        "avg_resolution_time_minutes": avg_minutes("resolution_time_minutes"),
         "conversations_with_reply_before_assignment": count_true("has_human_reply_before_assignment"),
         "conversations_with_quality_issue": count_true("has_data_quality_issue"),
     }

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deskflow.functions.expr import avg_minutes
 from deskflow.operators.rollup import count_true, rollup
 from deskflow.plans.journey import CONTEXT_COLUMNS
 
@@ -57,13 +58,13 @@ def service_measures() -> dict[str, Column]:
         "conversations": F.count(F.lit(1)).cast("bigint"),
         "resolved_conversations": count_true("is_resolved"),
         "reopened_conversations": count_true("was_reopened"),
-        "avg_resolution_time_minutes": F.avg("resolution_time_minutes"),
-        "avg_queue_minutes": F.avg("queue_minutes"),
-        "avg_service_minutes": F.avg("service_minutes"),
-        "avg_ai_service_minutes": F.avg("ai_service_minutes"),
-        "avg_human_service_minutes": F.avg("human_service_minutes"),
-        "avg_first_reply_time_minutes": F.avg("first_reply_time_minutes"),
-        "avg_first_human_reply_time_minutes": F.avg("first_human_reply_time_minutes"),
+        "avg_resolution_time_minutes": avg_minutes("resolution_time_minutes"),
+        "avg_queue_minutes": avg_minutes("queue_minutes"),
+        "avg_service_minutes": avg_minutes("service_minutes"),
+        "avg_ai_service_minutes": avg_minutes("ai_service_minutes"),
+        "avg_human_service_minutes": avg_minutes("human_service_minutes"),
+        "avg_first_reply_time_minutes": avg_minutes("first_reply_time_minutes"),
+        "avg_first_human_reply_time_minutes": avg_minutes("first_human_reply_time_minutes"),
         "conversations_with_quality_issue": count_true("has_data_quality_issue"),
     }
 

@@ -47,7 +47,8 @@ def union_checks(parts: Sequence[DataFrame]) -> DataFrame:
 
 def orphan_events(stg_events: DataFrame, stg_conversations: DataFrame) -> DataFrame:
     """Staged events whose conversation has no staged row (inbox not compared)."""
-    return stg_events.join(stg_conversations.select(*CONVERSATION_KEY), on=CONVERSATION_KEY, how="left_anti")
+    keys = stg_conversations.select(*CONVERSATION_KEY)
+    return stg_events.join(keys, on=CONVERSATION_KEY, how="left_anti").select(*stg_events.columns)
 
 
 def data_quality_checks(

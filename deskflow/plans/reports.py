@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from deskflow.functions.expr import fixed2, round2
+from deskflow.functions.expr import avg_minutes, fixed2, round2
 
 
 def _rounded(df: DataFrame, cols) -> list:
@@ -24,12 +24,12 @@ def report_kpis(stm: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("conversations"),
         F.count_if(F.col("is_resolved")).cast("bigint").alias("resolved_conversations"),
         F.count_if(F.col("was_reopened")).cast("bigint").alias("reopened_conversations"),
-        F.avg("resolution_time_minutes").alias("avg_resolution_time_minutes"),
-        F.avg("queue_minutes").alias("avg_queue_minutes"),
-        F.avg("service_minutes").alias("avg_service_minutes"),
-        F.avg("ai_service_minutes").alias("avg_ai_service_minutes"),
-        F.avg("human_service_minutes").alias("avg_human_service_minutes"),
-        F.avg("first_reply_time_minutes").alias("avg_first_reply_time_minutes"),
+        avg_minutes("resolution_time_minutes").alias("avg_resolution_time_minutes"),
+        avg_minutes("queue_minutes").alias("avg_queue_minutes"),
+        avg_minutes("service_minutes").alias("avg_service_minutes"),
+        avg_minutes("ai_service_minutes").alias("avg_ai_service_minutes"),
+        avg_minutes("human_service_minutes").alias("avg_human_service_minutes"),
+        avg_minutes("first_reply_time_minutes").alias("avg_first_reply_time_minutes"),
         F.count_if(F.col("has_data_quality_issue")).cast("bigint").alias("conversations_with_quality_issue"),
     )
     return agg.select(*_rounded(agg, agg.columns))
