@@ -80,7 +80,7 @@ def lenient_int(c: str | Column, source_type: DataType | None = None) -> Column:
     text = col.cast("string")
     return F.when(
         text.rlike(INTEGER_TEXT_PATTERN),
-        F.btrim(text).try_cast("decimal(38,0)").try_cast("bigint"),
+        F.regexp_extract(text, r"^\s*([+-]?\d+)", 1).try_cast("bigint"),
     )
 
 

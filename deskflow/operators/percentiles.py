@@ -49,45 +49,49 @@ def exact_percentiles(
     hist = vals.groupBy(GROUP, "_v").agg(F.count(F.lit(1)).alias("_c"))
     hist = hist.withColumn("_b", F.floor(F.col("_v") / F.lit(bucket_width)).cast("bigint"))
 
+    # Running counts over coarse buckets; each bucket row knows its group's total N.
     coarse = hist.groupBy(GROUP, "_b").agg(F.sum("_c").alias("_bc"))
     running = Window.partitionBy(GROUP).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
     coarse = coarse.select(
-        GROUP, "_b", "_bc", F.sum("_bc").over(running).alias("_cum"), F.sum("_bc").over(Window.partitionBy(GROUP)).alias("_n")
-    )
-
-    # Wanted ranks: for each quantile, the two neighbours of position 1 + q(N - 1).
-    totals = coarse.select(GROUP, "_n").dropDuplicates([GROUP])
-    specs = F.array(*[F.struct(F.lit(name).alias("q"), F.lit(float(q)).alias("p")) for name, q in quantiles.items()])
-    ranks = totals.select(GROUP, "_n", F.explode(specs).alias("_spec")).select(
         GROUP,
-        F.col("_spec.q").alias("_q"),
-        (F.lit(1.0) + F.col("_spec.p") * (F.col("_n") - 1)).alias("_pos"),
+        "_b",
+        (F.sum("_bc").over(running) - F.col("_bc")).alias("_before"),
+        F.sum("_bc").over(running).alias("_through"),
+        F.sum("_bc").over(Window.partitionBy(GROUP)).alias("_n"),
     )
-    ranks = ranks.select(
-        GROUP, "_q", "_pos", F.explode(F.array(F.floor("_pos").cast("bigint"), F.ceil("_pos").cast("bigint"))).alias("_rank")
-    ).dropDuplicates([GROUP, "_q", "_rank"])
 
-    located = ranks.join(coarse.select(GROUP, "_b", "_bc", "_cum"), on=GROUP).where(
-        (F.col("_rank") > F.col("_cum") - F.col("_bc")) & (F.col("_rank") <= F.col("_cum"))
-    ).select(GROUP, "_q", "_pos", "_rank", "_b", (F.col("_cum") - F.col("_bc")).alias("_base"))
+    # The ranks each quantile needs: the two neighbours of position 1 + q(N - 1).
+    wanted = []
+    for i, q in enumerate(quantiles.values()):
+        pos = F.lit(1.0) + F.lit(float(q)) * (F.col("_n") - 1)
+        wanted.append(F.struct(F.lit(i).alias("q"), F.lit(0).alias("side"), F.floor(pos).cast("bigint").alias("rank"), pos.alias("pos")))
+        wanted.append(F.struct(F.lit(i).alias("q"), F.lit(1).alias("side"), F.ceil(pos).cast("bigint").alias("rank"), pos.alias("pos")))
+    located = (
+        coarse.select(GROUP, "_b", "_before", "_through", F.explode(F.array(*wanted)).alias("_w"))
+        .where((F.col("_w.rank") > F.col("_before")) & (F.col("_w.rank") <= F.col("_through")))
+        .select(GROUP, "_b", "_before", "_w")
+    )
 
-    wanted_buckets = located.select(GROUP, "_b").distinct()
-    fine = hist.join(wanted_buckets, on=[GROUP, "_b"])
+    # Inside the located buckets only: running counts over distinct values.
+    fine = hist.join(located.select(GROUP, "_b").distinct(), on=[GROUP, "_b"])
     within = Window.partitionBy(GROUP, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     fine = fine.select(GROUP, "_b", "_v", "_c", F.sum("_c").over(within).alias("_vcum"))
-
+    local_rank = F.col("_w.rank") - F.col("_before")
     picked = located.join(fine, on=[GROUP, "_b"]).where(
-        (F.col("_rank") - F.col("_base") > F.col("_vcum") - F.col("_c"))
-        & (F.col("_rank") - F.col("_base") <= F.col("_vcum"))
-    ).select(GROUP, "_q", "_pos", "_rank", "_v")
-
-    per_q = picked.groupBy(GROUP, "_q").agg(
-        F.first("_pos").alias("_pos"),
-        F.min_by("_v", "_rank").alias("_lo"),
-        F.max_by("_v", "_rank").alias("_hi"),
-    )
-    frac = F.col("_pos") - F.floor("_pos")
-    per_q = per_q.select(
-        GROUP, "_q", (F.col("_lo") + frac * (F.col("_hi") - F.col("_lo"))).alias("_value")
+        (local_rank > F.col("_vcum") - F.col("_c")) & (local_rank <= F.col("_vcum"))
     )
-    return per_q.groupBy(GROUP).agg(*[F.max(F.when(F.col("_q") == name, F.col("_value"))).alias(name) for name in quantiles])
+
+    aggs = []
+    for i, name in enumerate(quantiles):
+        here = F.col("_w.q") == i
+        aggs += [
+            F.max(F.when(here & (F.col("_w.side") == 0), F.col("_v"))).alias(f"_lo{i}"),
+            F.max(F.when(here & (F.col("_w.side") == 1), F.col("_v"))).alias(f"_hi{i}"),
+            F.max(F.when(here, F.col("_w.pos"))).alias(f"_pos{i}"),
+        ]
+    per_group = picked.groupBy(GROUP).agg(*aggs)
+    outs = []
+    for i, name in enumerate(quantiles):
+        lo, hi, pos = F.col(f"_lo{i}"), F.col(f"_hi{i}"), F.col(f"_pos{i}")
+        outs.append((lo + (pos - F.floor(pos)) * (hi - lo)).alias(name))
+    return per_group.select(GROUP, *outs)

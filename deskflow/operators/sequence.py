@@ -8,15 +8,15 @@ ordered the same way as the rows, so:
 
 1. a window partitioned by ``(key, chunk)`` numbers rows and looks one row ahead inside
    each chunk; a hot key spreads over as many tasks as it has chunks;
-2. a small per-chunk table (one row per key and chunk: row count and the values of the
-   chunk's first row) is windowed per key to give each chunk its row offset and the
-   first row of the following chunk;
+2. a per-chunk aggregate (row count and the values of the chunk's first row, found
+   with ``min`` over an order struct, so no second sort) is windowed per key to give
+   each chunk its row offset and the first row of the following chunk;
 3. joining the two on ``(key, chunk)`` finishes the global position and fills the
-   look-ahead of each chunk's last row. Both sides are already partitioned on
-   ``(key, chunk)``, so the large side is not shuffled again.
+   look-ahead of each chunk's last row.
 
-The per-chunk table has at most (time span / chunk width) rows per key, which stays
-bounded however many rows a key holds.
+Both the window and the per-chunk aggregate consume input that is already hash
+partitioned on ``(key, chunk)``. The per-chunk table has at most (time span / chunk
+width) rows per key, which stays bounded however many rows a key holds.
 """
 
 from __future__ import annotations
@@ -41,32 +41,47 @@ def time_chunk(time_col: str | Column, chunk_seconds: int) -> Column:
     return F.coalesce(bucket, F.lit(NULL_TIME_CHUNK).cast("bigint"))
 
 
+def _order_struct(order_cols: Sequence[str], payload: dict[str, str]) -> Column:
+    """A struct whose natural ordering is ``order_cols`` ascending with nulls last.
+
+    Each column is preceded by its null flag (false sorts before true), so ``min`` of
+    the struct is the first row in the window order; ``payload`` fields ride along.
+    """
+    fields = []
+    for i, c in enumerate(order_cols):
+        fields.append(F.col(c).isNull().alias(f"n{i}"))
+        fields.append(F.col(c).alias(f"k{i}"))
+    fields += [F.col(src).alias(f"p_{out}") for out, src in payload.items()]
+    return F.struct(*fields)
+
+
 def sequence_with_next(
     df: DataFrame,
     keys: Sequence[str],
     chunk_col: str,
-    order: Sequence[Column],
+    order_cols: Sequence[str],
     next_cols: dict[str, str],
     position_col: str,
 ) -> DataFrame:
     """Add a 1-based ``position_col`` and the following row's values per key.
 
-    ``df`` must carry ``chunk_col``, a chunk id that is non-decreasing along ``order``
-    within a key (see :func:`time_chunk`). ``next_cols`` maps output names to the source
-    columns whose next-row value is wanted; the last row of a key gets nulls.
+    Rows are ordered by ``order_cols``, each ascending with nulls last. ``df`` must carry
+    ``chunk_col``, a chunk id that is non-decreasing along that order within a key (see
+    :func:`time_chunk`). ``next_cols`` maps output names to source columns whose
+    next-row value is wanted; the last row of a key gets nulls.
     """
     keys = list(keys)
     part = keys + [chunk_col]
-    w = Window.partitionBy(*part).orderBy(*order)
-    local = df.withColumn("_pos_in_chunk", F.row_number().over(w).cast("bigint"))
-    for out, src in next_cols.items():
-        local = local.withColumn(f"_lead_{out}", F.lead(src).over(w))
+    w = Window.partitionBy(*part).orderBy(*[F.col(c).asc_nulls_last() for c in order_cols])
+    local = df.select(
+        "*",
+        F.row_number().over(w).cast("bigint").alias("_pos_in_chunk"),
+        *[F.lead(src).over(w).alias(f"_lead_{out}") for out, src in next_cols.items()],
+    )
 
     # One row per (key, chunk): its size and the values of its first row.
-    chunk_stats = local.groupBy(*part).agg(
-        F.max("_pos_in_chunk").alias("_chunk_rows"),
-        *[F.min_by(F.col(src), F.col("_pos_in_chunk")).alias(f"_first_{out}") for out, src in next_cols.items()],
-    )
+    first = F.min(_order_struct(order_cols, next_cols)).alias("_first")
+    chunk_stats = df.groupBy(*part).agg(F.count(F.lit(1)).alias("_chunk_rows"), first)
     wk = Window.partitionBy(*keys).orderBy(F.col(chunk_col).asc())
     chunk_stats = chunk_stats.select(
         *part,
@@ -74,16 +89,19 @@ def sequence_with_next(
         (F.sum("_chunk_rows").over(wk.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_chunk_rows")).alias(
             "_chunk_offset"
         ),
-        *[F.lead(f"_first_{out}").over(wk).alias(f"_after_{out}") for out in next_cols],
+        *[F.lead(F.col(f"_first.p_{out}")).over(wk).alias(f"_after_{out}") for out in next_cols],
     )
 
     joined = local.join(chunk_stats, on=part, how="inner")
     is_last_in_chunk = F.col("_pos_in_chunk") == F.col("_chunk_rows")
-    result = joined.withColumn(position_col, F.col("_chunk_offset") + F.col("_pos_in_chunk"))
-    for out in next_cols:
-        result = result.withColumn(
-            out, F.when(is_last_in_chunk, F.col(f"_after_{out}")).otherwise(F.col(f"_lead_{out}"))
-        )
-    helper = ["_pos_in_chunk", "_chunk_rows", "_chunk_offset"]
-    helper += [f"_lead_{o}" for o in next_cols] + [f"_after_{o}" for o in next_cols]
-    return result.drop(*helper)
+    helper = {"_pos_in_chunk", "_chunk_rows", "_chunk_offset"}
+    helper |= {f"_lead_{o}" for o in next_cols} | {f"_after_{o}" for o in next_cols}
+    kept = [c for c in joined.columns if c not in helper and c != position_col and c not in next_cols]
+    return joined.select(
+        *kept,
+        (F.col("_chunk_offset") + F.col("_pos_in_chunk")).alias(position_col),
+        *[
+            F.when(is_last_in_chunk, F.col(f"_after_{out}")).otherwise(F.col(f"_lead_{out}")).alias(out)
+            for out in next_cols
+        ],
+    )

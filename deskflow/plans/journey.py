@@ -39,6 +39,10 @@ INTERVAL_COLUMNS = CONTEXT_COLUMNS + [
     "interval_state",
 ]
 
+# Order of events inside a conversation, each ascending with nulls last. Rows equal in
+# all of these are interchangeable.
+TIMELINE_ORDER = ["created_at_utc", "event_id", "event_type", "user_id", "inbox_id"]
+
 STATE_TERMINAL = "terminal"
 STATE_RESOLVED = "resolved"
 STATE_QUEUE = "queue"
@@ -64,18 +68,11 @@ def dim_agents_by_user(stg_agents: DataFrame) -> DataFrame:
 
 def timeline_chunked(stg_events_chunked: DataFrame) -> DataFrame:
     """Timeline rows that keep the time chunk column, partitioned on (conversation, chunk)."""
-    order = [
-        F.col("created_at_utc").asc_nulls_last(),
-        F.col("event_id").asc_nulls_last(),
-        F.col("event_type").asc_nulls_last(),
-        F.col("user_id").asc_nulls_last(),
-        F.col("inbox_id").asc_nulls_last(),
-    ]
     seq = sequence_with_next(
         stg_events_chunked,
         keys=CONVERSATION_KEY,
         chunk_col=EVENT_CHUNK,
-        order=order,
+        order_cols=TIMELINE_ORDER,
         next_cols={"next_event_at_utc": "created_at_utc", "next_event_type": "event_type"},
         position_col="event_sequence",
     )

@@ -177,7 +177,7 @@ def stg_conversation_events_chunked(events: DataFrame, chunk_seconds: int = DEFA
     and a conversation with a large share of all events still spreads over many tasks.
     """
     staged = conform(events, EVENT_RULES)
-    staged = staged.withColumn(EVENT_CHUNK, time_chunk("created_at_utc", chunk_seconds))
+    staged = staged.select("*", time_chunk("created_at_utc", chunk_seconds).alias(EVENT_CHUNK))
     return staged.repartition(*CONVERSATION_KEY, EVENT_CHUNK).distinct()
 
 

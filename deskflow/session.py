@@ -9,7 +9,11 @@ from pyspark.sql import SparkSession
 # Settings every job assumes: UTC session zone (only display and date functions see it,
 # since durations never consult a zone), ANSI casts, and adaptive execution so
 # shuffle partitions coalesce on small inputs and skewed joins split at run time.
+# Constraint propagation is off: the null-check filters it infers differ between the
+# branches of one plan that read the staged events, which stops Spark from reusing the
+# single shuffle of the events and makes it stage them once per branch.
 JOB_CONF = {
+    "spark.sql.constraintPropagation.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
