@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskflow.plans import reports
+from deskflow.plans import analysis, reports, runs, staging
 from deskflow.plans.model import HelpdeskModel
-from deskflow.session import configure
+from deskflow.session import configure, ensure_checkpoint_dir
+from deskflow.sources import files
 from deskflow.sources.tables import read_raw_tables
 
 
@@ -171,3 +172,195 @@ def top_n_share_of_max(spark: SparkSession, folder: str, n: int = 10) -> DataFra
         F.col("conversations").desc(),
     ]
     return reports.top_n_share_of_max(ranking, "account_name", "avg_resolution_time_minutes", order, n)
+
+
+# Analyses
+def approx_median_resolution_by_level(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.approx_median_resolution_by_level(model(spark, folder).service_time_metrics)
+
+
+def approx_wait_percentiles_by_team(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.approx_wait_percentiles_by_team(model(spark, folder).human_escalation_metrics)
+
+
+def approx_distinct_contacts_by_account(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.approx_distinct_contacts_by_account(model(spark, folder).stg_conversations)
+
+
+def resolution_time_percentiles_by_account(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.resolution_time_percentiles_by_account(model(spark, folder).service_time_metrics)
+
+
+def repeat_contacts_by_account(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.repeat_contacts_by_account(model(spark, folder).stg_conversations)
+
+
+def dimension_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    m = model(spark, folder)
+    return analysis.dimension_key_conflicts(m.stg_accounts, m.stg_agents)
+
+
+def conflicting_key_rows(spark: SparkSession, folder: str) -> DataFrame:
+    m = model(spark, folder)
+    return analysis.conflicting_key_rows(m.stg_conversations, m.stg_conversation_events)
+
+
+def journey_path_frequencies(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.journey_path_frequencies(model(spark, folder).intervals_chunked)
+
+
+def service_time_by_label(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.service_time_by_label(model(spark, folder).facts_with_labels)
+
+
+def service_minutes_by_assignee(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.service_minutes_by_assignee(model(spark, folder).conversation_journey_intervals)
+
+
+def daily_service_time_by_account(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.daily_service_time_by_account(model(spark, folder).service_time_metrics)
+
+
+def hourly_queue_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.hourly_queue_backlog(model(spark, folder).conversation_journey_intervals)
+
+
+def conversation_state_as_of(spark: SparkSession, folder: str, as_of: str = "2025-04-01 00:00:00") -> DataFrame:
+    return analysis.conversation_state_as_of(model(spark, folder).conversation_journey_intervals, as_of)
+
+
+def long_queue_intervals(spark: SparkSession, folder: str, threshold_minutes: float = 30.0) -> DataFrame:
+    return analysis.long_queue_intervals(model(spark, folder).conversation_journey_intervals, threshold_minutes)
+
+
+def conversation_assignee_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.conversation_assignee_counts(model(spark, folder).conversation_journey_intervals)
+
+
+def ai_only_resolution_by_account(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.ai_only_resolution_by_account(model(spark, folder).service_time_metrics)
+
+
+def daily_quality_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily event-quality counts, published as a stored monitoring table."""
+    m = model(spark, folder)
+    table = analysis.daily_quality_monitor(m.stg_conversation_events, m.stg_conversations)
+    return files.materialize_table(table, _warehouse(spark), "daily_quality_monitor", "monitoring")
+
+
+def lenient_value_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw values lost by lenient staging rules, stored as a quarantine table."""
+    raw = read_raw_tables(spark, folder)
+    tables = {"agents": raw.agents, "support_conversations": raw.conversations,
+              "conversation_events": raw.conversation_events}
+    table = analysis.lenient_value_quarantine(tables, staging.LENIENT_COLUMNS)
+    return files.materialize_table(table, _warehouse(spark), "lenient_value_quarantine", "quarantine")
+
+
+def upsert_conversation_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Current conversation headers, merged into a stored table (empty at first)."""
+    m = model(spark, folder)
+    merged = analysis.upsert_conversation_snapshots(None, m.stg_conversations)
+    return files.materialize_table(merged, _warehouse(spark), "current_conversations", "analytics")
+
+
+def orphan_events_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Orphan events, stored as a quarantine table."""
+    return files.materialize_table(model(spark, folder).orphan_events, _warehouse(spark), "orphan_events", "quarantine")
+
+
+# Stored runs
+def _warehouse(spark: SparkSession) -> str:
+    ensure_checkpoint_dir(spark)
+    return files.scratch_path(spark, "warehouse")
+
+
+def staging_run(spark: SparkSession, folder: str) -> DataFrame:
+    configure(spark)
+    return runs.staging_run(read_raw_tables(spark, folder), _warehouse(spark))
+
+
+def journey_run(spark: SparkSession, folder: str) -> DataFrame:
+    configure(spark)
+    wh = _warehouse(spark)
+    runs.staging_run(read_raw_tables(spark, folder), wh)
+    return runs.journey_run(spark, wh)
+
+
+def service_metrics_run(spark: SparkSession, folder: str) -> DataFrame:
+    configure(spark)
+    wh = _warehouse(spark)
+    runs.staging_run(read_raw_tables(spark, folder), wh)
+    runs.journey_run(spark, wh)
+    return runs.service_metrics_run(spark, wh)
+
+
+def human_escalation_run(spark: SparkSession, folder: str) -> DataFrame:
+    configure(spark)
+    wh = _warehouse(spark)
+    runs.staging_run(read_raw_tables(spark, folder), wh)
+    runs.journey_run(spark, wh)
+    runs.service_metrics_run(spark, wh)
+    return runs.human_escalation_run(spark, wh)
+
+
+def stakeholder_report_run(spark: SparkSession, folder: str) -> DataFrame:
+    configure(spark)
+    wh = _warehouse(spark)
+    runs.staging_run(read_raw_tables(spark, folder), wh)
+    runs.journey_run(spark, wh)
+    runs.service_metrics_run(spark, wh)
+    runs.human_escalation_run(spark, wh)
+    return runs.stakeholder_report_run(spark, wh)
+
+
+def full_refresh_run(spark: SparkSession, folder: str) -> DataFrame:
+    configure(spark)
+    return runs.full_refresh_run(read_raw_tables(spark, folder), _warehouse(spark))
+
+
+# Sources and sinks
+def scan_parquet(spark: SparkSession, folder: str) -> DataFrame:
+    """The accounts export read with its stored schema."""
+    return files.scan_parquet(spark, f"{folder.rstrip('/')}/accounts.parquet")
+
+
+def materialize_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the raw events under a name twice (the second write replaces the first) and read back."""
+    raw = read_raw_tables(spark, folder).conversation_events
+    wh = _warehouse(spark)
+    files.materialize_table(raw.limit(0), wh, "conversation_events", "raw")
+    return files.materialize_table(raw, wh, "conversation_events", "raw")
+
+
+def profile_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Column profile of each of the four raw tables."""
+    raw = read_raw_tables(spark, folder)
+    parts = [
+        files.profile_table(df, name)[0]
+        for name, df in [("accounts", raw.accounts), ("agents", raw.agents),
+                         ("support_conversations", raw.conversations),
+                         ("conversation_events", raw.conversation_events)]
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def export_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the account ranking as one CSV file and return its lines."""
+    ranking = model(spark, folder).report_account_ranking
+    path = f"{_warehouse(spark)}/exports/report_account_ranking.csv"
+    files.export_csv(ranking, path, runs.report_order("report_account_ranking"))
+    return files.read_lines(spark, path)
+
+
+def partitioned_event_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive the raw events by event date and count the rows of each partition read back."""
+    from pyspark.sql import functions as F
+
+    raw = read_raw_tables(spark, folder).conversation_events
+    path = f"{_warehouse(spark)}/archive/conversation_events"
+    files.write_partitioned_archive(raw, path)
+    return spark.read.parquet(path).groupBy("event_date").agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))

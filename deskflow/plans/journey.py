@@ -100,6 +100,7 @@ def conversation_journey_intervals(
     stg_conversations: DataFrame,
     stg_accounts: DataFrame,
     dim_agents: DataFrame,
+    keep_chunk: bool = False,
 ) -> DataFrame:
     """One classified interval per timeline row and matching conversation and account row.
 
@@ -153,6 +154,7 @@ def conversation_journey_intervals(
         "assigned_agent_role",
         F.col("dim_is_ai").alias("is_ai_agent"),
         _interval_state().alias("interval_state"),
+        *([EVENT_CHUNK] if keep_chunk else []),
     )
 
 
@@ -213,7 +215,7 @@ MINUTE_TOTALS = [
 
 
 def conversation_journey_summary(
-    stg_conversations: DataFrame, stg_accounts: DataFrame, event_summary: DataFrame
+    stg_conversations: DataFrame, stg_accounts: DataFrame, event_summary: DataFrame, carry=()
 ) -> DataFrame:
     """One journey row per staged conversation row, with the creation-time fallback.
 
@@ -256,4 +258,5 @@ def conversation_journey_summary(
         F.col("_matched").isNotNull().alias("has_events"),
         F.col("event_created_at_utc").isNotNull().alias("has_created_event"),
         F.col("first_resolved_at_utc").isNotNull().alias("has_resolution_event"),
+        *carry,
     )

@@ -10,8 +10,8 @@ from deskflow.operators.rollup import count_true, rollup
 from deskflow.plans.journey import CONTEXT_COLUMNS
 
 
-def service_time_metrics(journey_summary: DataFrame) -> DataFrame:
-    """One fact row per journey-summary row.
+def service_time_metrics(journey_summary: DataFrame, carry=()) -> DataFrame:
+    """One fact row per journey-summary row; ``carry`` names extra summary columns to keep.
 
     ``is_resolved`` and ``has_data_quality_issue`` use three-valued logic, so they are null
     when the status is null and nothing else decides them. Negative durations stay.
@@ -47,6 +47,7 @@ def service_time_metrics(journey_summary: DataFrame) -> DataFrame:
         F.col("minutes_until_first_reply").alias("first_reply_time_minutes"),
         F.col("minutes_until_first_human_reply").alias("first_human_reply_time_minutes"),
         issue.alias("has_data_quality_issue"),
+        *carry,
     )
 
 

@@ -18,25 +18,46 @@ from deskflow.sources.tables import RawTables
 class HelpdeskModel:
     """Staged tables, journey, metrics, escalation, reports and checks over ``raw``."""
 
-    def __init__(self, raw: RawTables, chunk_seconds: int = staging.DEFAULT_CHUNK_SECONDS):
+    def __init__(
+        self,
+        raw: RawTables | None,
+        chunk_seconds: int = staging.DEFAULT_CHUNK_SECONDS,
+        staged: RawTables | None = None,
+    ):
+        """Build from ``raw`` tables, or from already ``staged`` tables (same four slots)."""
+        if raw is None and staged is None:
+            raise ValueError("either raw or staged tables are needed")
         self.raw = raw
+        self.staged = staged
         self.chunk_seconds = chunk_seconds
 
+    @classmethod
+    def from_staged(cls, staged: RawTables, chunk_seconds: int = staging.DEFAULT_CHUNK_SECONDS) -> "HelpdeskModel":
+        return cls(None, chunk_seconds, staged=staged)
+
     # Staging
     @cached_property
     def stg_accounts(self) -> DataFrame:
+        if self.staged is not None:
+            return self.staged.accounts
         return staging.stg_accounts(self.raw.accounts)
 
     @cached_property
     def stg_agents(self) -> DataFrame:
+        if self.staged is not None:
+            return self.staged.agents
         return staging.stg_agents(self.raw.agents)
 
     @cached_property
     def stg_conversations(self) -> DataFrame:
+        if self.staged is not None:
+            return self.staged.conversations
         return staging.stg_conversations(self.raw.conversations)
 
     @cached_property
     def stg_events_chunked(self) -> DataFrame:
+        if self.staged is not None:
+            return staging.chunk_staged_events(self.staged.conversation_events, self.chunk_seconds)
         return staging.stg_conversation_events_chunked(self.raw.conversation_events, self.chunk_seconds)
 
     @cached_property
@@ -56,6 +77,14 @@ class HelpdeskModel:
     def conversation_event_timeline(self) -> DataFrame:
         return self.timeline_chunked.select(*journey.TIMELINE_COLUMNS)
 
+    @cached_property
+    def intervals_chunked(self) -> DataFrame:
+        """Intervals that keep the time chunk, for analyses that split hot conversations."""
+        return journey.conversation_journey_intervals(
+            self.timeline_chunked, self.stg_conversations, self.stg_accounts, self.dim_agents_by_user,
+            keep_chunk=True,
+        )
+
     @cached_property
     def conversation_journey_intervals(self) -> DataFrame:
         return journey.conversation_journey_intervals(
@@ -77,6 +106,15 @@ class HelpdeskModel:
     def service_time_metrics(self) -> DataFrame:
         return metrics.service_time_metrics(self.conversation_journey_summary)
 
+    @cached_property
+    def facts_with_labels(self) -> DataFrame:
+        """The fact table plus each row's own cached label list."""
+        summary = journey.conversation_journey_summary(
+            self.stg_conversations, self.stg_accounts, self.conversation_journey_event_summary,
+            carry=["cached_label_list"],
+        )
+        return metrics.service_time_metrics(summary, carry=["cached_label_list"])
+
     @cached_property
     def service_time_by_account(self) -> DataFrame:
         return metrics.service_time_by_account(self.service_time_metrics)

@@ -47,6 +47,22 @@ DERIVATION_ORDER = [
     "account_summary",
     "conversation_lookup",
     "top_teams_by_wait",
+    "top_n_share_of_max",
+    "resolution_time_percentiles_by_account",
+    "repeat_contacts_by_account",
+    "dimension_key_conflicts",
+    "conflicting_key_rows",
+    "journey_path_frequencies",
+    "service_time_by_label",
+    "service_minutes_by_assignee",
+    "daily_service_time_by_account",
+    "hourly_queue_backlog",
+    "conversation_state_as_of",
+    "long_queue_intervals",
+    "conversation_assignee_counts",
+    "ai_only_resolution_by_account",
+    "daily_quality_monitor",
+    "lenient_value_quarantine",
 ]
 
 
@@ -64,6 +80,9 @@ def reference_sql(name: str) -> str:
     body = table_sql(name)
     if not ctes:
         return body
+    if body[:4].upper() == "WITH":
+        # The query's own CTEs join the chain after its prerequisites.
+        return "WITH " + ",\n".join(ctes) + ",\n" + body[4:].lstrip()
     return "WITH " + ",\n".join(ctes) + "\n" + body
 
 

@@ -183,3 +183,9 @@ def stg_conversation_events_chunked(events: DataFrame, chunk_seconds: int = DEFA
 
 def stg_conversation_events(events: DataFrame) -> DataFrame:
     return conform(events, EVENT_RULES).distinct()
+
+
+def chunk_staged_events(stg_events: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+    """Already staged (distinct) events with their time chunk, partitioned for the timeline."""
+    chunked = stg_events.select("*", time_chunk("created_at_utc", chunk_seconds).alias(EVENT_CHUNK))
+    return chunked.repartition(*CONVERSATION_KEY, EVENT_CHUNK)
