@@ -245,7 +245,7 @@ def daily_quality_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Daily event-quality counts, published as a stored monitoring table."""
     m = model(spark, folder)
     table = analysis.daily_quality_monitor(m.stg_conversation_events, m.stg_conversations)
-    return files.materialize_table(table, _warehouse(spark), "daily_quality_monitor", "monitoring")
+    return files.materialize_table(table, scratch_warehouse(spark), "daily_quality_monitor", "monitoring")
 
 
 def lenient_value_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -254,42 +254,43 @@ def lenient_value_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     tables = {"agents": raw.agents, "support_conversations": raw.conversations,
               "conversation_events": raw.conversation_events}
     table = analysis.lenient_value_quarantine(tables, staging.LENIENT_COLUMNS)
-    return files.materialize_table(table, _warehouse(spark), "lenient_value_quarantine", "quarantine")
+    return files.materialize_table(table, scratch_warehouse(spark), "lenient_value_quarantine", "quarantine")
 
 
 def upsert_conversation_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Current conversation headers, merged into a stored table (empty at first)."""
     m = model(spark, folder)
     merged = analysis.upsert_conversation_snapshots(None, m.stg_conversations)
-    return files.materialize_table(merged, _warehouse(spark), "current_conversations", "analytics")
+    return files.materialize_table(merged, scratch_warehouse(spark), "current_conversations", "analytics")
 
 
 def orphan_events_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Orphan events, stored as a quarantine table."""
-    return files.materialize_table(model(spark, folder).orphan_events, _warehouse(spark), "orphan_events", "quarantine")
+    return files.materialize_table(model(spark, folder).orphan_events, scratch_warehouse(spark), "orphan_events", "quarantine")
 
 
 # Stored runs
-def _warehouse(spark: SparkSession) -> str:
+def scratch_warehouse(spark: SparkSession) -> str:
+    """A new warehouse folder under the session's shared checkpoint folder."""
     ensure_checkpoint_dir(spark)
     return files.scratch_path(spark, "warehouse")
 
 
 def staging_run(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)
-    return runs.staging_run(read_raw_tables(spark, folder), _warehouse(spark))
+    return runs.staging_run(read_raw_tables(spark, folder), scratch_warehouse(spark))
 
 
 def journey_run(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)
-    wh = _warehouse(spark)
+    wh = scratch_warehouse(spark)
     runs.staging_run(read_raw_tables(spark, folder), wh)
     return runs.journey_run(spark, wh)
 
 
 def service_metrics_run(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)
-    wh = _warehouse(spark)
+    wh = scratch_warehouse(spark)
     runs.staging_run(read_raw_tables(spark, folder), wh)
     runs.journey_run(spark, wh)
     return runs.service_metrics_run(spark, wh)
@@ -297,7 +298,7 @@ def service_metrics_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def human_escalation_run(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)
-    wh = _warehouse(spark)
+    wh = scratch_warehouse(spark)
     runs.staging_run(read_raw_tables(spark, folder), wh)
     runs.journey_run(spark, wh)
     runs.service_metrics_run(spark, wh)
@@ -306,7 +307,7 @@ def human_escalation_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def stakeholder_report_run(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)
-    wh = _warehouse(spark)
+    wh = scratch_warehouse(spark)
     runs.staging_run(read_raw_tables(spark, folder), wh)
     runs.journey_run(spark, wh)
     runs.service_metrics_run(spark, wh)
@@ -316,7 +317,7 @@ def stakeholder_report_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def full_refresh_run(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)
-    return runs.full_refresh_run(read_raw_tables(spark, folder), _warehouse(spark))
+    return runs.full_refresh_run(read_raw_tables(spark, folder), scratch_warehouse(spark))
 
 
 # Sources and sinks
@@ -328,7 +329,7 @@ def scan_parquet(spark: SparkSession, folder: str) -> DataFrame:
 def materialize_table(spark: SparkSession, folder: str) -> DataFrame:
     """Store the raw events under a name twice (the second write replaces the first) and read back."""
     raw = read_raw_tables(spark, folder).conversation_events
-    wh = _warehouse(spark)
+    wh = scratch_warehouse(spark)
     files.materialize_table(raw.limit(0), wh, "conversation_events", "raw")
     return files.materialize_table(raw, wh, "conversation_events", "raw")
 
@@ -351,7 +352,7 @@ def profile_table(spark: SparkSession, folder: str) -> DataFrame:
 def export_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Export the account ranking as one CSV file and return its lines."""
     ranking = model(spark, folder).report_account_ranking
-    path = f"{_warehouse(spark)}/exports/report_account_ranking.csv"
+    path = f"{scratch_warehouse(spark)}/exports/report_account_ranking.csv"
     files.export_csv(ranking, path, runs.report_order("report_account_ranking"))
     return files.read_lines(spark, path)
 
@@ -361,6 +362,6 @@ def partitioned_event_archive(spark: SparkSession, folder: str) -> DataFrame:
     from pyspark.sql import functions as F
 
     raw = read_raw_tables(spark, folder).conversation_events
-    path = f"{_warehouse(spark)}/archive/conversation_events"
+    path = f"{scratch_warehouse(spark)}/archive/conversation_events"
     files.write_partitioned_archive(raw, path)
     return spark.read.parquet(path).groupBy("event_date").agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))

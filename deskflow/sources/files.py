@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import re
+import time
 import uuid
 from dataclasses import dataclass
 
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
 from deskflow.functions.expr import parse_time
+from deskflow.operators.numbering import with_row_numbers
 from deskflow.session import checkpoint_dir
 
 SUPPORTED_EXTENSIONS = {".csv": "csv", ".json": "json", ".jsonl": "json", ".ndjson": "json", ".parquet": "parquet"}
@@ -219,36 +221,54 @@ def table_path(warehouse: str, name: str, namespace: str | None = None) -> str:
     return "/".join(parts)
 
 
+def _versions(spark: SparkSession, table_dir: str) -> list[str]:
+    """Committed version folders of a table (those holding Spark's _SUCCESS marker), oldest first."""
+    fs, p = _fs_path(spark, table_dir)
+    if not fs.exists(p):
+        return []
+    out = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("v=") and fs.exists(
+            _jvm(spark).org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+        ):
+            out.append(status.getPath().toString())
+    return sorted(out)
+
+
+def _new_version_name() -> str:
+    return f"v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 def materialize_table(df: DataFrame, warehouse: str, name: str, namespace: str | None = None,
                       partition_by: list[str] | None = None) -> DataFrame:
     """Store ``df`` as Parquet under the name, replacing any earlier table whole.
 
-    The new data is written to a fresh sibling folder first and swapped in only after the
-    write succeeded, so a failed write leaves the earlier table readable and readers never
-    see a half-written table. Returns the stored table read back.
+    Each write goes to a new version folder inside the table folder; readers take the
+    newest version that Spark committed (it holds the ``_SUCCESS`` marker). So a reader
+    never sees a half-written table, a failed write leaves the earlier table as the one
+    read, and nothing earlier is deleted (older versions stay for rollback until the
+    storage's retention removes them). Returns the stored table read back.
     """
     spark = df.sparkSession
-    target = table_path(warehouse, name, namespace)
-    staging = f"{target}.__writing_{uuid.uuid4().hex[:12]}"
-    writer = df.write.mode("overwrite")
+    version = f"{table_path(warehouse, name, namespace)}/{_new_version_name()}"
+    writer = df.write.mode("errorifexists").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(staging)
-    retired = f"{target}.__retired_{uuid.uuid4().hex[:12]}"
-    had_old = path_exists(spark, target)
-    if had_old:
-        _rename(spark, target, retired)
-    if not _rename(spark, staging, target):
-        if had_old:
-            _rename(spark, retired, target)
-        raise RuntimeError(f"could not publish table {target}")
-    if had_old:
-        _delete(spark, retired)
-    return spark.read.parquet(target)
+    writer.parquet(version)
+    return spark.read.parquet(version)
+
+
+def table_exists(spark: SparkSession, warehouse: str, name: str, namespace: str | None = None) -> bool:
+    return bool(_versions(spark, table_path(warehouse, name, namespace)))
 
 
 def read_table(spark: SparkSession, warehouse: str, name: str, namespace: str | None = None) -> DataFrame:
-    return spark.read.parquet(table_path(warehouse, name, namespace))
+    """The newest committed version of a stored table."""
+    versions = _versions(spark, table_path(warehouse, name, namespace))
+    if not versions:
+        raise FileNotFoundError(f"no stored table {namespace + '.' if namespace else ''}{name} in {warehouse}")
+    return spark.read.parquet(versions[-1])
 
 
 def profile_table(df: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
@@ -298,24 +318,36 @@ def export_csv(df: DataFrame, path: str, order: list[Column] | None = None) -> s
         .csv(folder)
     )
     parts = [p for p in list_files(spark, folder) if p.rsplit("/", 1)[-1].startswith("part-")]
-    _delete(spark, path)
     if parts:
-        _rename(spark, parts[0], path)
+        _publish_file(spark, parts[0], path)
     else:
         header = ",".join(df.columns)
         spark.createDataFrame([(header,)], "value string").coalesce(1).write.text(folder + "_header")
         hp = [p for p in list_files(spark, folder + "_header") if p.rsplit("/", 1)[-1].startswith("part-")]
-        _rename(spark, hp[0], path)
+        _publish_file(spark, hp[0], path)
         _delete(spark, folder + "_header")
     _delete(spark, folder)
     return path
 
 
+def _publish_file(spark: SparkSession, src: str, dst: str) -> None:
+    """Move a finished file to its published name, atomically replacing an earlier one."""
+    jvm = _jvm(spark)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    src_path, dst_path = jvm.org.apache.hadoop.fs.Path(src), jvm.org.apache.hadoop.fs.Path(dst)
+    fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(dst_path.toUri(), conf)
+    fc.mkdir(dst_path.getParent(), jvm.org.apache.hadoop.fs.permission.FsPermission.getDirDefault(), True)
+    overwrite = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    rename_options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    rename_options[0] = overwrite
+    fc.rename(src_path, dst_path, rename_options)
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """A text file as (line_number from 1, line_text), numbered in file order."""
     lines = spark.read.option("lineSep", "\n").text(path)
-    numbered = lines.rdd.zipWithIndex().map(lambda pair: (pair[1] + 1, pair[0][0]))
-    return spark.createDataFrame(numbered, "line_number bigint, line_text string")
+    numbered = with_row_numbers(lines, "line_number")
+    return numbered.select("line_number", F.col("value").alias("line_text"))
 
 
 def write_partitioned_archive(events: DataFrame, path: str, time_col: str = "created_at") -> None:
@@ -325,8 +357,10 @@ def write_partitioned_archive(events: DataFrame, path: str, time_col: str = "cre
     partition overwrite keeps every date that this write does not touch.
     """
     dated = events.select("*", F.to_date(parse_time(time_col, events.schema[time_col].dataType)).alias("event_date"))
+    # Each task writes its own file per date it holds; sorting within tasks keeps one
+    # open file at a time, and no single task has to receive a whole (large) date.
     (
-        dated.repartition("event_date")
+        dated.sortWithinPartitions("event_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("event_date")
