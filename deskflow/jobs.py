@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskflow.plans import analysis, reports, runs, staging
+from deskflow.plans import alerts, analysis, business_hours, reports, risk, runs, staging
 from deskflow.plans.model import HelpdeskModel
 from deskflow.session import configure, ensure_checkpoint_dir
 from deskflow.sources import files
@@ -365,3 +365,25 @@ def partitioned_event_archive(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{scratch_warehouse(spark)}/archive/conversation_events"
     files.write_partitioned_archive(raw, path)
     return spark.read.parquet(path).groupBy("event_date").agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+
+
+# Purpose-built analyses
+def business_hours_service_time(spark: SparkSession, folder: str) -> DataFrame:
+    m = model(spark, folder)
+    return business_hours.business_hours_service_time(
+        m.conversation_journey_intervals, m.conversation_journey_event_summary, m.stg_accounts
+    )
+
+
+def escalation_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the early-escalation model on closed conversations and score the open ones."""
+    m = model(spark, folder)
+    features = risk.early_features(m.conversation_journey_intervals, m.service_time_metrics)
+    fitted = risk.fit_escalation_model(features)
+    return risk.score_open_conversations(fitted, features)
+
+
+def quality_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    m = model(spark, folder)
+    daily = alerts.daily_load_figures(m.stg_conversation_events, m.stg_conversations, m.service_time_metrics)
+    return alerts.quality_alerts(daily)
