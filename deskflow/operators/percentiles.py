@@ -93,5 +93,8 @@ def exact_percentiles(
     outs = []
     for i, name in enumerate(quantiles):
         lo, hi, pos = F.col(f"_lo{i}"), F.col(f"_hi{i}"), F.col(f"_pos{i}")
-        outs.append((lo + (pos - F.floor(pos)) * (hi - lo)).alias(name))
+        frac = pos - F.floor(pos)
+        # Halfway between two values (the median of an even count) is their mean.
+        value = F.when(frac == 0.5, (lo + hi) / 2).otherwise(lo + frac * (hi - lo))
+        outs.append(value.alias(name))
     return per_group.select(GROUP, *outs)

@@ -49,11 +49,11 @@ def agent(record_id, instance, user_id, name, is_ai, role="agent", account_id=""
 
 
 def conversation(conv_id, instance, account_id, status, level, created, first_reply=None, first_human_reply=None,
-                 inbox_id=1, team="Support", labels=None, contact_id=None, updated=None, assignee=""):
+                 inbox_id=1, team="Support", labels=None, contact_id=None, updated="same", assignee=""):
     return (
         conv_id, instance, account_id, inbox_id, f"Inbox {inbox_id}", team, assignee, conv_id, contact_id or conv_id,
         contact_id or conv_id, status, labels, level, f"uuid-{instance}-{account_id}-{conv_id}", at(created),
-        at(updated or created), None, None, None, at(first_reply), at(first_human_reply),
+        at(created if updated == "same" else updated), None, None, None, at(first_reply), at(first_human_reply),
     )
 
 
