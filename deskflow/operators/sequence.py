@@ -62,13 +62,18 @@ def sequence_with_next(
     order_cols: Sequence[str],
     next_cols: dict[str, str],
     position_col: str,
-) -> DataFrame:
+    with_chunks: bool = False,
+):
     """Add a 1-based ``position_col`` and the following row's values per key.
 
     Rows are ordered by ``order_cols``, each ascending with nulls last. ``df`` must carry
     ``chunk_col``, a chunk id that is non-decreasing along that order within a key (see
     :func:`time_chunk`). ``next_cols`` maps output names to source columns whose
     next-row value is wanted; the last row of a key gets nulls.
+
+    With ``with_chunks`` the result is a pair: the rows, and the list of (key, chunk)
+    pairs. The list comes from the per-chunk counts, so it reads the same shuffle of
+    ``df`` as the rows instead of a second scan of the input.
     """
     keys = list(keys)
     part = keys + [chunk_col]
@@ -92,12 +97,13 @@ def sequence_with_next(
         *[F.lead(F.col(f"_first.p_{out}")).over(wk).alias(f"_after_{out}") for out in next_cols],
     )
 
+    chunk_list = chunk_stats.where(F.col("_chunk_rows") > 0).select(*part)
     joined = local.join(chunk_stats, on=part, how="inner")
     is_last_in_chunk = F.col("_pos_in_chunk") == F.col("_chunk_rows")
     helper = {"_pos_in_chunk", "_chunk_rows", "_chunk_offset"}
     helper |= {f"_lead_{o}" for o in next_cols} | {f"_after_{o}" for o in next_cols}
     kept = [c for c in joined.columns if c not in helper and c != position_col and c not in next_cols]
-    return joined.select(
+    rows = joined.select(
         *kept,
         (F.col("_chunk_offset") + F.col("_pos_in_chunk")).alias(position_col),
         *[
@@ -105,3 +111,4 @@ def sequence_with_next(
             for out in next_cols
         ],
     )
+    return (rows, chunk_list) if with_chunks else rows

@@ -66,17 +66,23 @@ def dim_agents_by_user(stg_agents: DataFrame) -> DataFrame:
     )
 
 
-def timeline_chunked(stg_events_chunked: DataFrame) -> DataFrame:
-    """Timeline rows that keep the time chunk column, partitioned on (conversation, chunk)."""
-    seq = sequence_with_next(
+def timeline_with_chunks(stg_events_chunked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Timeline rows that keep the time chunk column, and the list of (conversation, chunk)."""
+    seq, chunks = sequence_with_next(
         stg_events_chunked,
         keys=CONVERSATION_KEY,
         chunk_col=EVENT_CHUNK,
         order_cols=TIMELINE_ORDER,
         next_cols={"next_event_at_utc": "created_at_utc", "next_event_type": "event_type"},
         position_col="event_sequence",
+        with_chunks=True,
     )
-    return seq.withColumnRenamed("created_at_utc", "event_at_utc")
+    return seq.withColumnRenamed("created_at_utc", "event_at_utc"), chunks
+
+
+def timeline_chunked(stg_events_chunked: DataFrame) -> DataFrame:
+    """Timeline rows that keep the time chunk column, partitioned on (conversation, chunk)."""
+    return timeline_with_chunks(stg_events_chunked)[0]
 
 
 def conversation_event_timeline(stg_events_chunked: DataFrame) -> DataFrame:
@@ -101,6 +107,7 @@ def conversation_journey_intervals(
     stg_accounts: DataFrame,
     dim_agents: DataFrame,
     keep_chunk: bool = False,
+    chunks: DataFrame | None = None,
 ) -> DataFrame:
     """One classified interval per timeline row and matching conversation and account row.
 
@@ -116,7 +123,7 @@ def conversation_journey_intervals(
         F.col("status").alias("current_status"),
         "resolution_level",
     )
-    chunk_keys = timeline.select(*CONVERSATION_KEY, EVENT_CHUNK).distinct()
+    chunk_keys = chunks if chunks is not None else timeline.select(*CONVERSATION_KEY, EVENT_CHUNK).distinct()
     chunk_ctx = chunk_keys.join(conv_ctx, on=CONVERSATION_KEY, how="left")
 
     accounts = bounded_broadcast(

@@ -69,9 +69,13 @@ class HelpdeskModel:
     def dim_agents_by_user(self) -> DataFrame:
         return journey.dim_agents_by_user(self.stg_agents)
 
+    @cached_property
+    def _timeline_and_chunks(self) -> tuple[DataFrame, DataFrame]:
+        return journey.timeline_with_chunks(self.stg_events_chunked)
+
     @cached_property
     def timeline_chunked(self) -> DataFrame:
-        return journey.timeline_chunked(self.stg_events_chunked)
+        return self._timeline_and_chunks[0]
 
     @cached_property
     def conversation_event_timeline(self) -> DataFrame:
@@ -82,13 +86,14 @@ class HelpdeskModel:
         """Intervals that keep the time chunk, for analyses that split hot conversations."""
         return journey.conversation_journey_intervals(
             self.timeline_chunked, self.stg_conversations, self.stg_accounts, self.dim_agents_by_user,
-            keep_chunk=True,
+            keep_chunk=True, chunks=self._timeline_and_chunks[1],
         )
 
     @cached_property
     def conversation_journey_intervals(self) -> DataFrame:
         return journey.conversation_journey_intervals(
-            self.timeline_chunked, self.stg_conversations, self.stg_accounts, self.dim_agents_by_user
+            self.timeline_chunked, self.stg_conversations, self.stg_accounts, self.dim_agents_by_user,
+            chunks=self._timeline_and_chunks[1],
         )
 
     @cached_property
