@@ -20,7 +20,6 @@ from pyspark.sql.types import (
     DataType,
     DateType,
     IntegralType,
-    StringType,
     TimestampNTZType,
     TimestampType,
 )
@@ -164,7 +163,3 @@ def round2(c: str | Column) -> Column:
 def fixed2(c: str | Column) -> Column:
     """Text with exactly two decimals and no grouping, such as 1234.50 or -0.50."""
     return _col(c).cast("decimal(38,2)").cast("string")
-
-
-def string_type_of(df_schema, name: str) -> DataType:
-    return df_schema[name].dataType if name in df_schema.fieldNames() else StringType()

@@ -15,9 +15,6 @@ from deskflow.functions.expr import KNOWN_EVENT_TYPES
 from deskflow.plans.journey import STATE_TERMINAL, STATE_UNKNOWN
 from deskflow.plans.staging import CONVERSATION_KEY
 
-CHECK_SCHEMA = "dataset string, check_name string, check_value bigint"
-
-
 def count_checks(df: DataFrame, dataset: str, checks: Sequence[tuple[str, Column]]) -> DataFrame:
     """One aggregate over ``df`` giving one (dataset, check_name, check_value) row per check."""
     agg = df.agg(*[expr.cast("bigint").alias(f"c{i}") for i, (_, expr) in enumerate(checks)])

@@ -7,8 +7,6 @@ anywhere all survive; later layers rely on that.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -23,8 +21,6 @@ from deskflow.functions.expr import (
 )
 from deskflow.operators.sequence import time_chunk
 
-# A rule builds the staged column from the raw column name and its raw type.
-Rule = Callable[[str, DataType], Column]
 
 
 def _strict64(c: str, t: DataType) -> Column:

@@ -59,12 +59,6 @@ def _delete(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-def _rename(spark: SparkSession, src: str, dst: str) -> bool:
-    fs, p = _fs_path(spark, src)
-    jvm = _jvm(spark)
-    return bool(fs.rename(p, jvm.org.apache.hadoop.fs.Path(dst)))
-
-
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the session's shared checkpoint folder."""
     base = checkpoint_dir(spark)
