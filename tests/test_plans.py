@@ -38,3 +38,17 @@ def test_events_are_partitioned_by_conversation_and_time_chunk(spark, data_root)
 def test_dimensions_are_broadcast(spark, data_root):
     plan = _plan(jobs.conversation_journey_intervals(spark, os.path.join(data_root, "sf0.001")))
     assert plan.count("BroadcastHashJoin") >= 2
+
+
+def test_results_do_not_depend_on_the_partition_count(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    outputs = []
+    try:
+        for n in ("3", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            rows = jobs.service_time_by_resolution_level(spark, folder).collect()
+            outputs.append(sorted(map(tuple, rows), key=str))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    assert outputs[0] == outputs[1]
