@@ -6,22 +6,32 @@
 * :func:`maintain_journey_stream` keeps a stored table (the journey intervals or the
   fact table) current: each micro-batch appends its new staged events, finds the
   conversations it touches, recomputes those conversations from all of their events and
-  replaces their stored rows. A late event therefore re-splits the interval it falls
-  into. Every step is idempotent (already stored events are skipped, replacements are
-  recomputed from stored data), so a batch replayed after a restart changes nothing.
+  records their new rows as a delta (see :mod:`deskflow.operators.deltas`). A late event
+  therefore re-splits the interval it falls into. Every step is idempotent (already
+  stored events are skipped, a batch's delta is overwritten by its replay), so a batch
+  replayed after a restart changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from deskflow.operators.upsert import upsert_table
+from deskflow.operators import deltas
 from deskflow.plans.incremental import restrict_to
 from deskflow.plans.model import HelpdeskModel
 from deskflow.plans.staging import CONVERSATION_KEY, EVENT_RULES, conform
 from deskflow.sources.files import materialize_table, path_exists, table_exists
+
+BUCKET = "_bucket"
+DEFAULT_BUCKETS = 64
+
+
+def bucket_of(keys, buckets: int):
+    """A stable bucket of the conversation key, used to partition the staged events."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 from deskflow.sources.tables import RawTables
 
 # State for whole-row deduplication lives in RocksDB, off the JVM heap.
@@ -62,45 +72,57 @@ def maintain_journey_stream(
     source_dir: str,
     raw_schema: StructType,
     fixed: RawTables,
-    warehouse: str,
+    folder: str,
     checkpoint_dir: str,
     output: str = "conversation_journey_intervals",
     files_per_batch: int = 1,
+    buckets: int = DEFAULT_BUCKETS,
+    compact_every: int = 16,
 ) -> StreamingQuery:
     """Keep ``output`` (``conversation_journey_intervals`` or ``service_time_metrics``) current.
 
     ``fixed`` holds the staged accounts, agents and conversations, read whole; its event
-    slot is ignored. Staged events are appended under ``<warehouse>/stream/staged_events``
-    and the output table is stored in the ``analytics`` namespace of ``warehouse``.
+    slot is ignored. Under ``folder``, staged events are appended in ``staged_events/``,
+    partitioned by a bucket of the conversation key, and the output is a delta table in
+    ``<output>/`` (read it with :func:`read_stream_output`). A micro-batch reads only the
+    event buckets of the conversations it touches and writes only their rows; every
+    ``compact_every`` batches the deltas are folded into a new base.
     """
-    events_dir = f"{warehouse.rstrip('/')}/stream/staged_events"
-    if output == "service_time_metrics" and not table_exists(spark, warehouse, output, "analytics"):
+    events_dir = f"{folder.rstrip('/')}/staged_events"
+    out_dir = f"{folder.rstrip('/')}/{output}"
+    if output == "service_time_metrics" and not table_exists(spark, out_dir, "base"):
         # Before any event, every conversation has a fact row with no journey.
         empty = spark.createDataFrame([], fixed.conversation_events.schema)
         start = HelpdeskModel.from_staged(RawTables(fixed.accounts, fixed.agents, fixed.conversations, empty))
-        materialize_table(start.service_time_metrics, warehouse, output, "analytics")
+        deltas.write_base(start.service_time_metrics, out_dir)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        staged = batch.distinct()
+        staged = batch.distinct().select("*", bucket_of(CONVERSATION_KEY, buckets).alias(BUCKET))
+        touched_buckets = [r[0] for r in staged.select(BUCKET).distinct().collect()]
+        if not touched_buckets:
+            return
         if path_exists(spark, events_dir):
-            stored = spark.read.parquet(events_dir)
-            new_rows = staged.subtract(stored)
+            stored = spark.read.parquet(events_dir).where(F.col(BUCKET).isin(touched_buckets))
+            new_rows = staged.subtract(stored.select(*staged.columns))
         else:
             new_rows = staged
-        new_rows = materialize_table(new_rows, warehouse, f"batch_{batch_id:08d}", "stream_batches")
-        new_rows.write.mode("append").parquet(events_dir)
+        # Kept apart first: once appended, the same rows would no longer count as new.
+        new_rows = materialize_table(new_rows, folder, f"batch_{batch_id:08d}", "stream_batches")
+        new_rows.write.mode("append").partitionBy(BUCKET).parquet(events_dir)
         touched = new_rows.select(*CONVERSATION_KEY).distinct()
-        if touched.limit(1).count() == 0:
+        buckets_now = [r[0] for r in new_rows.select(BUCKET).distinct().collect()]
+        if not buckets_now:
             return
-        all_events = spark.read.parquet(events_dir)
+        events = spark.read.parquet(events_dir).where(F.col(BUCKET).isin(buckets_now)).drop(BUCKET)
         part = HelpdeskModel.from_staged(RawTables(
             accounts=fixed.accounts,
             agents=fixed.agents,
             conversations=restrict_to(fixed.conversations, touched),
-            conversation_events=restrict_to(all_events, touched),
+            conversation_events=restrict_to(events, touched),
         ))
-        rows = getattr(part, output)
-        upsert_table(spark, warehouse, output, "analytics", rows, touched, CONVERSATION_KEY)
+        deltas.write_delta(spark, out_dir, batch_id, getattr(part, output), touched, CONVERSATION_KEY)
+        if deltas.pending_batches(spark, out_dir) >= compact_every:
+            deltas.compact(spark, out_dir, CONVERSATION_KEY)
 
     staged_stream = conform(_event_stream(spark, source_dir, raw_schema, files_per_batch), EVENT_RULES)
     return (
@@ -109,3 +131,8 @@ def maintain_journey_stream(
         .trigger(availableNow=True)
         .start()
     )
+
+
+def read_stream_output(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """The current content of a table kept by :func:`maintain_journey_stream`."""
+    return deltas.read_current(spark, f"{folder.rstrip('/')}/{output}", CONVERSATION_KEY)

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from builders import EVENT_SCHEMA, account, agent, conversation, event, raw_tables
 from deskflow.plans.model import HelpdeskModel
-from deskflow.sources import files
 from deskflow.sources.tables import RawTables
-from deskflow.streaming.events import maintain_journey_stream, stage_events_stream
+from deskflow.streaming.events import maintain_journey_stream, read_stream_output, stage_events_stream
 
 CREATED = "conversation_created"
 ASSIGN = "conversation_assignment_changed"
@@ -63,10 +62,10 @@ def test_interval_stream_equals_batch_after_a_late_event(spark):
         _add_file(spark, source, rows)
     warehouse = os.path.join(base, "warehouse")
     query = maintain_journey_stream(
-        spark, source, raw.conversation_events.schema, fixed, warehouse, os.path.join(base, "ckpt")
+        spark, source, raw.conversation_events.schema, fixed, warehouse, os.path.join(base, "ckpt"), compact_every=2
     )
     query.awaitTermination()
-    streamed = files.read_table(spark, warehouse, "conversation_journey_intervals", "analytics")
+    streamed = read_stream_output(spark, warehouse, "conversation_journey_intervals")
     expected = batch.conversation_journey_intervals
     key = sorted
     assert key(map(tuple, streamed.collect()), key=str) == key(map(tuple, expected.collect()), key=str)
