@@ -244,7 +244,7 @@ def ai_only_resolution_by_account(spark: SparkSession, folder: str) -> DataFrame
 def daily_quality_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Daily event-quality counts, published as a stored monitoring table."""
     m = model(spark, folder)
-    table = analysis.daily_quality_monitor(m.stg_conversation_events, m.stg_conversations)
+    table = analysis.daily_quality_monitor(m.stg_events_chunked, m.stg_conversations)
     return files.materialize_table(table, scratch_warehouse(spark), "daily_quality_monitor", "monitoring")
 
 
@@ -385,5 +385,5 @@ def escalation_risk_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_alerts(spark: SparkSession, folder: str) -> DataFrame:
     m = model(spark, folder)
-    daily = alerts.daily_load_figures(m.stg_conversation_events, m.stg_conversations, m.service_time_metrics)
+    daily = alerts.daily_load_figures(m.stg_events_chunked, m.stg_conversations, m.service_time_metrics)
     return alerts.quality_alerts(daily)

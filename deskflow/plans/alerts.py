@@ -22,8 +22,9 @@ SHARE_GROWTH = 2.0
 SHARE_MARGIN = 0.01
 
 
-def daily_load_figures(stg_events: DataFrame, stg_conversations: DataFrame, stm: DataFrame) -> DataFrame:
-    monitor = daily_quality_monitor(stg_events, stg_conversations).where(F.col("event_date").isNotNull())
+def daily_load_figures(stg_events_chunked: DataFrame, stg_conversations: DataFrame, stm: DataFrame) -> DataFrame:
+    stg_events = stg_events_chunked
+    monitor = daily_quality_monitor(stg_events_chunked, stg_conversations).where(F.col("event_date").isNotNull())
     null_times = stg_events.groupBy(F.to_date("updated_at_utc").alias("event_date")).agg(
         F.count_if(F.col("created_at_utc").isNull()).alias("_null_times"),
         F.count(F.lit(1)).alias("_written"),

@@ -20,6 +20,7 @@ from deskflow.functions.expr import (
 from deskflow.operators.percentiles import GROUP, exact_percentiles, group_struct
 from deskflow.operators.rollup import count_true
 from deskflow.plans.journey import SERVICE_STATES, STATE_AI, STATE_HUMAN, STATE_QUEUE
+from deskflow.plans.quality import chunk_matches
 from deskflow.plans.staging import CONVERSATION_KEY, EVENT_CHUNK
 
 # Relative accuracy of approximate percentiles: 1 / APPROX_ACCURACY of the group size.
@@ -315,10 +316,15 @@ def ai_only_resolution_by_account(stm: DataFrame) -> DataFrame:
     return agg.select("*", share.cast("double").alias("ai_only_share"))
 
 
-def daily_quality_monitor(stg_events: DataFrame, stg_conversations: DataFrame) -> DataFrame:
-    """Daily event-quality counts by UTC event date (null for missing or unreadable times)."""
-    known = stg_conversations.select(*CONVERSATION_KEY).distinct().select("*", F.lit(True).alias("_known"))
-    flagged = stg_events.join(known, on=CONVERSATION_KEY, how="left")
+def daily_quality_monitor(stg_events_chunked: DataFrame, stg_conversations: DataFrame) -> DataFrame:
+    """Daily event-quality counts by UTC event date (null for missing or unreadable times).
+
+    Events are matched to conversations chunk by chunk (see
+    :func:`deskflow.plans.quality.chunk_matches`), so no join task holds a whole
+    conversation.
+    """
+    matches = chunk_matches(stg_events_chunked, stg_conversations)
+    flagged = stg_events_chunked.join(matches, on=CONVERSATION_KEY + [EVENT_CHUNK], how="left")
     late = F.timestamp_diff("MICROSECOND", F.col("created_at_utc"), F.col("updated_at_utc")) > F.lit(3_600_000_000)
     return flagged.groupBy(F.to_date("created_at_utc").alias("event_date")).agg(
         F.count(F.lit(1)).cast("bigint").alias("events"),

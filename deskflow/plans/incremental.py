@@ -21,9 +21,21 @@ from deskflow.sources.files import materialize_table
 from deskflow.sources.tables import RawTables
 
 
-def restrict_to(df: DataFrame, keys: DataFrame) -> DataFrame:
-    """Rows of ``df`` whose conversation key is in ``keys`` (a semi-join on the key struct)."""
+# Largest touched-key set that is broadcast to the scan of all events.
+BROADCAST_KEYS = 2_000_000
+
+
+def restrict_to(df: DataFrame, keys: DataFrame, broadcast_limit: int = BROADCAST_KEYS) -> DataFrame:
+    """Rows of ``df`` whose conversation key is in ``keys`` (a semi-join on the key struct).
+
+    The touched keys of one batch are usually far fewer than the stored rows; when they
+    are within ``broadcast_limit`` (checked with a count), they are broadcast, so the large
+    side is filtered where it is read and a conversation with very many events is never
+    gathered into one join task. Larger key sets fall back to a shuffle join.
+    """
     k = keys.select(F.struct(*CONVERSATION_KEY).alias("_k")).distinct()
+    if k.limit(broadcast_limit + 1).count() <= broadcast_limit:
+        k = F.broadcast(k)
     return df.join(k, on=F.struct(*[F.col(c) for c in CONVERSATION_KEY]) == F.col("_k"), how="left_semi")
 
 

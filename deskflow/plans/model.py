@@ -190,6 +190,7 @@ class HelpdeskModel:
             self.stg_agents,
             self.stg_conversations,
             self.stg_conversation_events,
+            self.stg_events_chunked,
         )
 
     @cached_property
@@ -208,4 +209,4 @@ class HelpdeskModel:
 
     @cached_property
     def orphan_events(self) -> DataFrame:
-        return quality.orphan_events(self.stg_conversation_events, self.stg_conversations)
+        return quality.orphan_events(self.stg_events_chunked, self.stg_conversations)

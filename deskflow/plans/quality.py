@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from deskflow.functions.expr import KNOWN_EVENT_TYPES
 from deskflow.plans.journey import STATE_TERMINAL, STATE_UNKNOWN
-from deskflow.plans.staging import CONVERSATION_KEY
+from deskflow.plans.staging import CONVERSATION_KEY, EVENT_CHUNK, chunk_staged_events
 
 def count_checks(df: DataFrame, dataset: str, checks: Sequence[tuple[str, Column]]) -> DataFrame:
     """One aggregate over ``df`` giving one (dataset, check_name, check_value) row per check."""
@@ -42,10 +42,25 @@ def union_checks(parts: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
-def orphan_events(stg_events: DataFrame, stg_conversations: DataFrame) -> DataFrame:
+def chunk_matches(stg_events_chunked: DataFrame, stg_conversations: DataFrame) -> DataFrame:
+    """(conversation, time chunk) pairs of the events, flagged when a staged conversation row exists.
+
+    Matching chunks instead of events keeps a conversation with a very large number of
+    events from landing in one join task: the chunk list has at most one row per hour
+    per conversation.
+    """
+    chunks = stg_events_chunked.select(*CONVERSATION_KEY, EVENT_CHUNK).distinct()
+    known = stg_conversations.select(*CONVERSATION_KEY).distinct().select("*", F.lit(True).alias("_known"))
+    return chunks.join(known, on=CONVERSATION_KEY, how="left")
+
+
+def orphan_events(stg_events_chunked: DataFrame, stg_conversations: DataFrame) -> DataFrame:
     """Staged events whose conversation has no staged row (inbox not compared)."""
-    keys = stg_conversations.select(*CONVERSATION_KEY)
-    return stg_events.join(keys, on=CONVERSATION_KEY, how="left_anti").select(*stg_events.columns)
+    orphan_chunks = chunk_matches(stg_events_chunked, stg_conversations).where(F.col("_known").isNull())
+    columns = [c for c in stg_events_chunked.columns if c != EVENT_CHUNK]
+    return stg_events_chunked.join(
+        orphan_chunks.select(*CONVERSATION_KEY, EVENT_CHUNK), on=CONVERSATION_KEY + [EVENT_CHUNK], how="left_semi"
+    ).select(*columns)
 
 
 def data_quality_checks(
@@ -55,8 +70,13 @@ def data_quality_checks(
     stg_agents: DataFrame,
     stg_conversations: DataFrame,
     stg_events: DataFrame,
+    stg_events_chunked: DataFrame | None = None,
 ) -> DataFrame:
-    """The twelve staging checks; dataset 'conversations' means support conversations."""
+    """The twelve staging checks; dataset 'conversations' means support conversations.
+
+    ``stg_events_chunked`` (the staged events with their time chunk) lets the orphan count
+    match conversations chunk by chunk; without it the chunk is derived here.
+    """
     conv_raw_rows = raw_conversations.agg(rows().alias("n"))
     event_raw_rows = raw_events.agg(rows().alias("n"))
     conv = stg_conversations.agg(
@@ -71,7 +91,9 @@ def data_quality_checks(
         flagged(F.col("created_at_utc").isNull()).alias("missing"),
         flagged(F.col("event_type").isNotNull() & ~F.col("event_type").isin(*KNOWN_EVENT_TYPES)).alias("unknown"),
     ).crossJoin(event_raw_rows)
-    orphans = orphan_events(stg_events, stg_conversations).agg(rows().alias("orphans"))
+    if stg_events_chunked is None:
+        stg_events_chunked = chunk_staged_events(stg_events)
+    orphans = orphan_events(stg_events_chunked, stg_conversations).agg(rows().alias("orphans"))
 
     def long(df: DataFrame, dataset: str, items) -> DataFrame:
         return df.select(
