@@ -387,3 +387,8 @@ def quality_alerts(spark: SparkSession, folder: str) -> DataFrame:
     m = model(spark, folder)
     daily = alerts.daily_load_figures(m.stg_events_chunked, m.stg_conversations, m.service_time_metrics)
     return alerts.quality_alerts(daily)
+
+
+def reply_sla_breaches_by_account(spark: SparkSession, folder: str) -> DataFrame:
+    """First replies over 5 minutes and first human replies over 60 minutes, by account and day."""
+    return analysis.reply_sla_breaches_by_account(model(spark, folder).service_time_metrics)

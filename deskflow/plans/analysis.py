@@ -389,3 +389,26 @@ def lenient_value_quarantine(raw_tables: dict[str, DataFrame], rules: dict[str,
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def reply_sla_breaches_by_account(stm: DataFrame, first_reply_minutes: float = 5.0,
+                                  first_human_reply_minutes: float = 60.0) -> DataFrame:
+    """Per account and UTC creation date: conversations whose first reply or first human
+    reply took longer than its target, against those that got such a reply at all."""
+    reply = F.col("first_reply_time_minutes")
+    human = F.col("first_human_reply_time_minutes")
+    agg = stm.groupBy("account_id", "account_name", F.to_date("created_at_utc").alias("created_date")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("conversations"),
+        F.count(reply).cast("bigint").alias("with_first_reply"),
+        F.count_if(reply > F.lit(float(first_reply_minutes))).cast("bigint").alias("first_reply_breaches"),
+        F.count(human).cast("bigint").alias("with_first_human_reply"),
+        F.count_if(human > F.lit(float(first_human_reply_minutes))).cast("bigint").alias("first_human_reply_breaches"),
+    )
+    def share(n: str, d: str):
+        return F.when(F.col(d) > 0, F.col(n) / F.col(d)).cast("double")
+
+    return agg.select(
+        "*",
+        share("first_reply_breaches", "with_first_reply").alias("first_reply_breach_share"),
+        share("first_human_reply_breaches", "with_first_human_reply").alias("first_human_reply_breach_share"),
+    )

@@ -63,6 +63,7 @@ DERIVATION_ORDER = [
     "ai_only_resolution_by_account",
     "daily_quality_monitor",
     "lenient_value_quarantine",
+    "reply_sla_breaches_by_account",
 ]
 
 
