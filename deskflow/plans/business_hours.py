@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskflow.functions.expr import epoch_seconds
+from deskflow.operators.joins import bounded_broadcast
 from deskflow.plans.journey import SERVICE_STATES, STATE_AI, STATE_HUMAN, STATE_QUEUE, STATE_UNKNOWN, SUMMARY_KEY
 
 
@@ -61,11 +62,12 @@ def business_seconds(df: DataFrame, keys: Sequence[str], start: str, end: str, l
 def business_hours_service_time(intervals: DataFrame, event_summary: DataFrame, stg_accounts: DataFrame) -> DataFrame:
     """Per conversation and inbox: staffed-hours queue, service (AI, human, unknown) and
     resolution minutes, next to the wall-clock totals."""
-    cal = tenant_calendar(stg_accounts)
+    # One row per tenant: copied to every task only while the tenant count is within bounds.
+    cal = bounded_broadcast(tenant_calendar(stg_accounts))
     events = intervals.where(F.col("interval_state").isin(STATE_QUEUE, *SERVICE_STATES)).select(
         *SUMMARY_KEY, "event_id", "event_sequence", "interval_state", "interval_start_at_utc", "interval_end_at_utc"
     ).distinct()
-    with_cal = events.join(F.broadcast(cal), on=["instance", "account_id"], how="left")
+    with_cal = events.join(cal, on=["instance", "account_id"], how="left")
     per_state = business_seconds(
         with_cal, SUMMARY_KEY + ["interval_state"], "interval_start_at_utc", "interval_end_at_utc", "_secs"
     )
@@ -74,7 +76,7 @@ def business_hours_service_time(intervals: DataFrame, event_summary: DataFrame,
         *[F.sum(F.when(F.col("interval_state") == s, minutes)).alias(f"_b_{s}") for s in (STATE_QUEUE,) + SERVICE_STATES]
     )
     resolution = business_seconds(
-        event_summary.join(F.broadcast(cal), on=["instance", "account_id"], how="left"),
+        event_summary.join(cal, on=["instance", "account_id"], how="left"),
         SUMMARY_KEY, "created_at_utc", "last_resolved_at_utc", "_res_secs",
     )
     out = event_summary.select(*SUMMARY_KEY, "queue_minutes", "service_minutes", "minutes_until_last_resolution")
