@@ -53,12 +53,18 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Use the cluster's checkpoint folder; set a private one only where none is set (local runs)."""
+    """The shared folder for intermediate tables: the one ``spark.checkpoint.dir`` names.
+
+    A session on one machine (master ``local``) may go without and gets a folder of its own.
+    On a cluster the setting is required: a folder local to each machine would lose tables.
+    """
     existing = checkpoint_dir(spark)
     if existing:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(existing)
         return existing
-    local = tempfile.mkdtemp(prefix="deskflow-checkpoint-")
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    master = spark.sparkContext.master
+    if master != "local" and not master.startswith("local["):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="deskflow-checkpoint-"))
+    return spark.sparkContext.getCheckpointDir()
