@@ -33,6 +33,8 @@ STEP = np.uint64(0xD6E8FEB86659FD93)
 DROPPED_BITS = np.uint64(16)
 MAX_BROADCAST_IDS = 2_000_000
 LEADER_ROUNDS = 2
+# Whether a set has an odd number of elements in each of 64 * PARITY_WORDS cells.
+PARITY_WORDS = 8
 
 
 def shingle_sets(texts: list[str | None], words: int) -> list[np.ndarray]:
@@ -180,19 +182,30 @@ def _shared(members: DataFrame, differing: str) -> DataFrame:
     )
 
 
+def parities(values: np.ndarray) -> np.ndarray:
+    """Bits in which two sets can differ no more often than in elements."""
+    odd = np.bincount((values >> np.uint64(7)).astype(np.int64) % (64 * PARITY_WORDS), minlength=64 * PARITY_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _sets_of(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
-    """(doc_id, shingles) of the documents in ``ids``."""
+    """(doc_id, shingles, parity) of the documents in ``ids``."""
     ids = F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
 
     def prepare():
         def work(ids: pa.Array, texts: list[str | None]) -> dict:
-            sets = [s.view(np.int64) for s in shingle_sets(texts, words)]
-            return {"doc_id": ids, "shingles": pa.array(sets, pa.list_(pa.int64()))}
+            sets = shingle_sets(texts, words)
+            return {
+                "doc_id": ids,
+                "shingles": pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
+                "parity": pa.array([parities(s) for s in sets], pa.list_(pa.int64())),
+            }
 
         return work
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return map_texts(docs.join(ids, "doc_id", "left_semi"), "doc_id", "text", f"doc_id {kind}, shingles array<long>", prepare)
+    schema = f"doc_id {kind}, shingles array<long>, parity array<long>"
+    return map_texts(docs.join(ids, "doc_id", "left_semi"), "doc_id", "text", schema, prepare)
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -225,8 +238,8 @@ def ngram_components(
     columns are ignored.
 
     Equal sets count as one. Within a signature, each set is first compared with one leader
-    only, which joins large groups of near copies in linear time; the pairs that are then still
-    in different groups are all compared.
+    only, which joins large groups of near copies in linear time. Sets that then still share a
+    signature across groups are matched by their rarest elements and compared.
     """
     scheme = scheme or PartEnum(percent)
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
@@ -248,12 +261,8 @@ def ngram_components(
                 "component", F.coalesce("component", "class_id")
             )
         undecided = _shared(grouped, "component")
-        if turn < LEADER_ROUNDS:
-            pairs = _leader_pairs(undecided, turn)
-        else:
-            other = undecided.select("signature", F.col("class_id").alias("b"), F.col("component").alias("other"))
-            pairs = undecided.withColumnRenamed("class_id", "a").join(other, "signature").filter("a < b and component != other")
-        found = stored(_similar(pairs.select("a", "b").distinct(), sets, percent), "similar-pairs")
+        pairs = _leader_pairs(undecided, turn) if turn < LEADER_ROUNDS else _other_pairs(undecided, sets, percent)
+        found = stored(_similar(pairs, sets, percent), "similar-pairs")
         links = found if links is None else links.unionByName(found)
         groups = components(links)
 
@@ -273,6 +282,42 @@ def _leader_pairs(undecided: DataFrame, turn: int) -> DataFrame:
     return best.select(F.col("class_id").alias("a"), F.col("best.b").alias("b"))
 
 
+def _other_pairs(undecided: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets in different components that can still be similar.
+
+    With the elements of all sets in one order, rarest first, similar sets have an element in
+    common near the start of both, and enough elements after it. They also differ in few bits
+    of their parities. So near copies that each have words of their own, or lack different
+    ones, are told apart without comparing the sets.
+    """
+    groups = undecided.select(F.col("class_id").alias("doc_id"), "component").distinct()
+    sized = sets.join(groups, "doc_id").select("doc_id", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("element"))
+    shared = sized.groupBy("element").agg(F.count(F.lit(1)).alias("holders")).filter("holders > 1")
+    ordered = sized.join(shared, "element").groupBy("doc_id", "component", "size").agg(
+        F.sort_array(F.collect_list(F.struct("holders", "element"))).alias("common")
+    )
+    # Elements that no other set has come first and can't match.
+    own = F.col("size") - F.size("common")
+    start = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1 - own
+    left = F.col("size") - F.col("own") - F.col("place")
+    firsts = (
+        ordered.filter(start > 0)
+        .withColumn("own", own)
+        .select("doc_id", "component", "size", "own", F.posexplode(F.slice("common", F.lit(1), start.cast("int"))).alias("place", "one"))
+        .select("doc_id", "component", "size", F.col("one.element").alias("element"), left.alias("left"))
+    )
+    firsts = stored(firsts.join(sets.select("doc_id", "parity"), "doc_id"), "rare-elements")
+    a, b = firsts.alias("a"), firsts.alias("b")
+    both = F.col("a.size") + F.col("b.size")
+    odd = sum(F.bit_count(F.col("a.parity")[i].bitwiseXOR(F.col("b.parity")[i])) for i in range(PARITY_WORDS))
+    enough = (F.least("a.left", "b.left") * (100 + percent) >= both * percent) & (odd * (100 + percent) <= both * (100 - percent))
+    return (
+        a.join(b, (F.col("a.element") == F.col("b.element")) & F.expr("a.doc_id < b.doc_id and a.component != b.component") & enough)
+        .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
+        .distinct()
+    )
+
+
 def without_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The documents with one of each linked group left, all columns unchanged.
 
