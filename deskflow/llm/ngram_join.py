@@ -29,8 +29,8 @@ from deskflow.llm.hashing import RangeHash, mix
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 STEP = np.uint64(0xD6E8FEB86659FD93)
-# Signatures carry this many bits; chance agreement only costs a comparison.
-DROPPED_BITS = np.uint64(16)
+# The hash in a signature; chance agreement only costs a comparison.
+HASH_BITS = 48
 MAX_BROADCAST_IDS = 2_000_000
 LEADER_ROUNDS = 2
 # Whether a set has an odd number of elements in each of 64 * PARITY_WORDS cells.
@@ -72,17 +72,15 @@ def shingle_sets(texts: list[str | None], words: int) -> list[np.ndarray]:
 class PartEnum:
     """Signatures for sets with a similarity of at least ``percent`` per cent.
 
-    ``slack`` is the share of partitions added so that signatures of fewer than ``fewest``
-    elements, which many sets would share by chance, can be left out: similar sets then agree
-    on more partitions than a set may lose in this way. A set with more such partitions
-    keeps all its signatures.
+    ``slack`` is the share of partitions added to those needed. Similar sets then agree on more
+    than one partition, by a number that the upper bits of each signature tell: a set that has
+    fewer signatures in common with others can be left out.
     """
 
     percent: int
     spread: int = 1
     parts: int = 3
-    fewest: int = 3
-    slack: float = 0.1
+    slack: float = 0.25
     growth: float = 1.4
 
     @cached_property
@@ -115,13 +113,9 @@ class PartEnum:
         sums = np.zeros(partitions * parts, np.uint64)
         np.add.at(sums, cells, mix(values ^ np.uint64(band)))
         sums = mix(sums + np.arange(sums.size, dtype=np.uint64)).reshape(partitions, parts)
-        counts = np.bincount(cells, minlength=sums.size).reshape(partitions, parts)
-        choices = list(combinations(range(parts), parts - spread))
-        found = np.stack([mix(sums[:, c].sum(1) + np.uint64(i)) for i, c in enumerate(choices)], 1)
-        small = np.stack([counts[:, c].sum(1) < self.fewest for c in choices], 1)
-        if np.count_nonzero(small.any(1)) <= extra:
-            found = found[~small]
-        return found.ravel() >> DROPPED_BITS
+        choices = combinations(range(parts), parts - spread)
+        found = np.concatenate([mix(sums[:, c].sum(1) + np.uint64(i)) for i, c in enumerate(choices)])
+        return (found >> np.uint64(64 - HASH_BITS)) | np.uint64(min(extra + 1, 1 << 14) << HASH_BITS)
 
 
 def _described_sets(docs: DataFrame, words: int) -> DataFrame:
@@ -182,6 +176,13 @@ def _shared(members: DataFrame, differing: str) -> DataFrame:
     )
 
 
+def _often_shared(members: DataFrame) -> DataFrame:
+    """Leave out sets with fewer shared signatures than similar sets have in common."""
+    least = F.shiftright("signature", HASH_BITS).alias("least")
+    often = members.groupBy("class_id", least).agg(F.count(F.lit(1)).alias("n")).filter("n >= least").select("class_id", "least")
+    return _shared(members.withColumn("least", least).join(often, ["class_id", "least"]).drop("least"), "class_id")
+
+
 def parities(values: np.ndarray) -> np.ndarray:
     """Bits in which two sets can differ no more often than in elements."""
     odd = np.bincount((values >> np.uint64(7)).astype(np.int64) % (64 * PARITY_WORDS), minlength=64 * PARITY_WORDS) & 1
@@ -250,7 +251,7 @@ def ngram_components(
 
     met = _shared(_signatures(docs, words, scheme), "doc_id")
     members = met.join(classes.select("doc_id", "class_id"), "doc_id").select("signature", "class_id").distinct()
-    buckets = stored(_shared(members, "class_id"), "shared-signatures")
+    buckets = stored(_often_shared(_shared(members, "class_id")), "shared-signatures")
     sets = stored(_sets_of(docs, buckets.select(F.col("class_id").alias("doc_id")).distinct(), words), "candidate-sets")
 
     links = groups = None
