@@ -177,9 +177,12 @@ def _shared(members: DataFrame, differing: str) -> DataFrame:
 
 
 def _often_shared(members: DataFrame) -> DataFrame:
-    """Leave out sets with fewer shared signatures than similar sets have in common."""
+    """Leave out sets with fewer shared signatures than similar sets have in common.
+
+    Adds n, the number of shared signatures of the set.
+    """
     least = F.shiftright("signature", HASH_BITS).alias("least")
-    often = members.groupBy("class_id", least).agg(F.count(F.lit(1)).alias("n")).filter("n >= least").select("class_id", "least")
+    often = members.groupBy("class_id", least).agg(F.count(F.lit(1)).alias("n")).filter("n >= least")
     return _shared(members.withColumn("least", least).join(often, ["class_id", "least"]).drop("least"), "class_id")
 
 
@@ -274,8 +277,13 @@ def ngram_components(
 
 
 def _leader_pairs(undecided: DataFrame, turn: int) -> DataFrame:
-    """For each set, the leader it shares most signatures with; leaders change with ``turn``."""
-    order = F.struct(F.xxhash64("class_id", F.lit(turn)).alias("order"), "class_id", "component")
+    """For each set, the leader it shares most signatures with.
+
+    At first the set with most shared signatures leads, which lies in the middle of its near
+    copies; later turns choose by hash.
+    """
+    first = -F.col("n") if turn == 0 else F.xxhash64("class_id", F.lit(turn))
+    order = F.struct(first.alias("order"), "class_id", "component")
     leader = F.min(order).over(Window.partitionBy("signature"))
     led = undecided.withColumn("leader", leader).filter("leader.component != component")
     shared = led.groupBy("class_id", F.col("leader.class_id").alias("b")).agg(F.count(F.lit(1)).alias("n"))
