@@ -20,6 +20,7 @@ from pyspark.sql.types import (
     DataType,
     DateType,
     IntegralType,
+    NumericType,
     TimestampNTZType,
     TimestampType,
 )
@@ -76,6 +77,9 @@ def lenient_int(c: str | Column, source_type: DataType | None = None) -> Column:
     col = _col(c)
     if isinstance(source_type, IntegralType):
         return col.cast("bigint")
+    if isinstance(source_type, NumericType):
+        # Not by way of text, which turns large values into an exponent form.
+        return F.when(col == F.floor(col), col.try_cast("bigint"))
     text = col.cast("string")
     return F.when(
         text.rlike(INTEGER_TEXT_PATTERN),
@@ -90,9 +94,12 @@ def strict_int(c: str, source_type: DataType | None = None, bits: int = 64) -> C
     if isinstance(source_type, IntegralType):
         return col.cast(target)
     text = col.cast("string")
-    value = F.btrim(text).try_cast(target)
+    if isinstance(source_type, NumericType):
+        value, readable = col.try_cast(target), col == F.floor(col)
+    else:
+        value, readable = F.btrim(text).try_cast(target), text.rlike(STRICT_INTEGER_PATTERN)
     return F.when(col.isNull(), F.lit(None).cast(target)).when(
-        text.rlike(STRICT_INTEGER_PATTERN) & value.isNotNull(), value
+        readable & value.isNotNull(), value
     ).otherwise(
         F.raise_error(F.concat(F.lit(f"unreadable integer in strict column {c}: "), text)).cast(target)
     )

@@ -335,10 +335,11 @@ def materialize_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Column profile of each of the four raw tables."""
+    """Column profile of each of the four raw tables; sample rows are stored beside it."""
     raw = read_raw_tables(spark, folder)
+    warehouse = scratch_warehouse(spark)
     parts = [
-        files.profile_table(df, name)[0]
+        runs.store_profile(df, name, warehouse)
         for name, df in [("accounts", raw.accounts), ("agents", raw.agents),
                          ("support_conversations", raw.conversations),
                          ("conversation_events", raw.conversation_events)]
@@ -350,11 +351,11 @@ def profile_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Export the account ranking as one CSV file and return its lines."""
+    """Export the account ranking as one CSV file and return its data lines."""
     ranking = model(spark, folder).report_account_ranking
     path = f"{scratch_warehouse(spark)}/exports/report_account_ranking.csv"
     files.export_csv(ranking, path, runs.report_order("report_account_ranking"))
-    return files.read_lines(spark, path)
+    return files.read_lines(spark, path, header_lines=1)
 
 
 def partitioned_event_archive(spark: SparkSession, folder: str) -> DataFrame:
@@ -378,7 +379,10 @@ def business_hours_service_time(spark: SparkSession, folder: str) -> DataFrame:
 def escalation_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the early-escalation model on closed conversations and score the open ones."""
     m = model(spark, folder)
-    features = risk.early_features(m.conversation_journey_intervals, m.service_time_metrics)
+    features = files.materialize_table(
+        risk.early_features(m.conversation_journey_intervals, m.stg_conversations),
+        scratch_warehouse(spark), "early_features", "analytics",
+    )
     fitted = risk.fit_escalation_model(features)
     return risk.score_open_conversations(fitted, features)
 

@@ -10,21 +10,14 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 100_000
 
 
-# Outcome of earlier size checks, by the semantic hash of the checked plan.
-_CHECKED: dict[tuple[int, int], bool] = {}
-
-
 def is_bounded(df: DataFrame, max_rows: int) -> bool:
     """True if ``df`` has at most ``max_rows`` rows.
 
     The check runs a ``limit(max_rows + 1).count()`` job, which stops reading as soon as
-    the bound is exceeded, so it is cheap for both small and large inputs. The answer is
-    remembered for plans with the same semantics over the same files.
+    the bound is exceeded, so it is cheap for both small and large inputs. It runs anew each
+    time, since the files behind a plan may have been replaced.
     """
-    key = (df.semanticHash(), max_rows)
-    if key not in _CHECKED:
-        _CHECKED[key] = df.limit(max_rows + 1).count() <= max_rows
-    return _CHECKED[key]
+    return df.limit(max_rows + 1).count() <= max_rows
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

@@ -5,14 +5,15 @@ of events without a conversation row, the share of events whose time could not b
 and the share of conversations created that day with no resolution time although
 resolved. A day raises an alert when its volume falls below half of the trailing
 seven-day average, or when one of the shares exceeds twice its trailing average (and
-at least one percentage point more). The trailing figures come from an equi-range
-self-join of the small daily table, so no single task sees more than one day's group.
+at least one percentage point more). Days without any event count with volume 0; a day
+with no earlier day to compare with raises nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from deskflow.plans.analysis import daily_quality_monitor
 
@@ -43,25 +44,23 @@ def daily_load_figures(stg_events_chunked: DataFrame, stg_conversations: DataFra
     )
 
 
+def _without_gaps(daily: DataFrame) -> DataFrame:
+    """``daily`` with a row of volume 0 for each day in its range that has none."""
+    ends = daily.agg(F.min("event_date").alias("first"), F.max("event_date").alias("last")).where("first is not null")
+    days = ends.select(F.explode(F.sequence("first", "last")).alias("event_date"))
+    return days.join(daily, "event_date", "left").fillna(0.0, ["volume"])
+
+
 def quality_alerts(daily: DataFrame) -> DataFrame:
     """One row per day and alerting metric: event_date, alert, value, trailing_average."""
     metrics = ["volume", "orphan_share", "unreadable_time_share", "missing_resolution_time_share"]
-    long = daily.select(
+    long = _without_gaps(daily).select(
         "event_date",
         F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics])).alias("_m"),
     ).select("event_date", "_m.metric", "_m.value")
-    prev = long.select(
-        F.col("event_date").alias("_prev_date"), F.col("metric").alias("_metric"), F.col("value").alias("_prev_value")
-    )
-    joined = long.join(
-        prev,
-        (F.col("metric") == F.col("_metric"))
-        & (F.col("_prev_date") < F.col("event_date"))
-        & (F.col("_prev_date") >= F.date_sub(F.col("event_date"), TRAILING_DAYS)),
-    )
-    trailing = joined.groupBy("event_date", "metric", "value").agg(
-        F.avg("_prev_value").alias("trailing_average"), F.count(F.lit(1)).alias("_days")
-    )
+    # Four small groups: one row per day and metric.
+    week = Window.partitionBy("metric").orderBy(F.unix_date("event_date")).rangeBetween(-TRAILING_DAYS, -1)
+    trailing = long.withColumn("trailing_average", F.avg("value").over(week))
     is_volume = F.col("metric") == "volume"
     alert = F.when(
         is_volume & (F.col("value") < F.col("trailing_average") * VOLUME_DROP), F.lit("volume_drop")
@@ -71,6 +70,6 @@ def quality_alerts(daily: DataFrame) -> DataFrame:
         & (F.col("value") > F.col("trailing_average") + SHARE_MARGIN),
         F.concat(F.col("metric"), F.lit("_growth")),
     )
-    return trailing.where(F.col("_days") >= 3).select(
+    return trailing.select(
         "event_date", alert.alias("alert"), "metric", "value", "trailing_average"
     ).where(F.col("alert").isNotNull())

@@ -3,7 +3,9 @@
 Each tenant has a time zone and daily opening and closing hours (local wall-clock). A
 duration [start, end) in UTC is split over the local calendar days it spans; for each
 day the staffed window [open, close) is converted back to UTC (so daylight-saving
-changes are honoured) and intersected with the duration. Whole seconds are summed.
+changes are honoured) and intersected with the duration. Whole seconds are summed. A
+closing hour at or before the opening hour lies on the next day. Where a tenant has no
+calendar, the staffed minutes are null.
 
 One calendar per tenant: when a tenant's account rows disagree, the alphabetically
 first time zone, the earliest opening and the latest closing hour are used.
@@ -46,11 +48,13 @@ def business_seconds(df: DataFrame, keys: Sequence[str], start: str, end: str, l
     )
     days = df.where(valid).select(
         *keys, start, end, "cal_timezone", "cal_open", "cal_close",
-        F.explode(F.sequence(F.to_date(local_start), F.to_date(local_end))).alias("_day"),
+        # A night shift that began the day before may still run.
+        F.explode(F.sequence(F.date_sub(F.to_date(local_start), 1), F.to_date(local_end))).alias("_day"),
     )
     day_ts = F.make_timestamp_ntz(F.year("_day"), F.month("_day"), F.dayofmonth("_day"), F.lit(0), F.lit(0), F.lit(0))
     open_local = F.timestamp_add("HOUR", F.col("cal_open"), day_ts)
-    close_local = F.timestamp_add("HOUR", F.col("cal_close"), day_ts)
+    overnight = F.when(F.col("cal_close") <= F.col("cal_open"), 24).otherwise(0)
+    close_local = F.timestamp_add("HOUR", F.col("cal_close") + overnight, day_ts)
     open_utc = F.convert_timezone(tz, F.lit("UTC"), open_local)
     close_utc = F.convert_timezone(tz, F.lit("UTC"), close_local)
     lo = F.greatest(F.col(start), open_utc)
@@ -81,7 +85,9 @@ def business_hours_service_time(intervals: DataFrame, event_summary: DataFrame,
     )
     out = event_summary.select(*SUMMARY_KEY, "queue_minutes", "service_minutes", "minutes_until_last_resolution")
     out = out.join(by_state, on=SUMMARY_KEY, how="left").join(resolution, on=SUMMARY_KEY, how="left")
-    zero = F.lit(0.0)
+    known = F.col("cal_timezone").isNotNull() & F.col("cal_open").isNotNull() & F.col("cal_close").isNotNull()
+    out = out.join(cal, on=["instance", "account_id"], how="left")
+    zero = F.when(known, F.lit(0.0))
     service = (
         F.coalesce(F.col(f"_b_{STATE_AI}"), zero) + F.coalesce(F.col(f"_b_{STATE_HUMAN}"), zero)
         + F.coalesce(F.col(f"_b_{STATE_UNKNOWN}"), zero)

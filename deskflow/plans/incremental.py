@@ -4,18 +4,22 @@ Only conversations touched by the batch (a new event or a new conversation row)
 recomputed, from all of their staged events; every other stored row is kept as it
 is. Because staging is a whole-row distinct and every per-conversation result depends
 only on that conversation's rows (plus the small account and agent dimensions), the
-result equals a rebuild from scratch over both batches. If the batch changes a
-dimension table, every conversation is recomputed.
+result equals a rebuild from scratch over both batches. Account and agent rows in the
+batch touch the conversations of their tenants and users. What is touched follows from
+the batch alone, so a run repeated after a stop refreshes the same conversations.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskflow.operators.joins import bounded_broadcast
 from deskflow.operators.upsert import upsert_table
 from deskflow.plans.model import HelpdeskModel
-from deskflow.plans.runs import ANALYTICS, STAGING, stored_staging
+from deskflow.plans.runs import ANALYTICS, STAGING, store_rollups, stored_staging
 from deskflow.plans.staging import CONVERSATION_KEY
 from deskflow.sources.files import materialize_table
 from deskflow.sources.tables import RawTables
@@ -39,16 +43,25 @@ def restrict_to(df: DataFrame, keys: DataFrame, broadcast_limit: int = BROADCAST
     return df.join(k, on=F.struct(*[F.col(c) for c in CONVERSATION_KEY]) == F.col("_k"), how="left_semi")
 
 
-def _has_new_rows(new: DataFrame, stored: DataFrame) -> bool:
-    """True if ``new`` holds a row ``stored`` lacks (dimension tables, so this is small)."""
-    return new.subtract(stored).limit(1).count() > 0
+def _touched_keys(batch: RawTables, merged: RawTables) -> DataFrame:
+    """Keys of all conversations whose results the staged rows of a batch can change."""
+    tenants = bounded_broadcast(batch.accounts.select("instance", "account_id").distinct())
+    users = bounded_broadcast(batch.agents.select("instance", "user_id").distinct())
+    parts = [
+        batch.conversations,
+        batch.conversation_events,
+        merged.conversations.join(tenants, ["instance", "account_id"], "left_semi"),
+        merged.conversation_events.join(tenants, ["instance", "account_id"], "left_semi"),
+        merged.conversation_events.join(users, ["instance", "user_id"], "left_semi"),
+    ]
+    return reduce(DataFrame.unionByName, [part.select(*CONVERSATION_KEY) for part in parts]).distinct()
 
 
 def incremental_refresh(spark: SparkSession, warehouse: str, new_raw: RawTables) -> DataFrame:
     """Merge ``new_raw`` into the stored staging and refresh the touched conversations.
 
-    Updates the stored staged tables, intervals, journey summaries and fact table;
-    returns the refreshed fact table.
+    Updates the stored staged tables, agent dimension, timeline, intervals, journey
+    summaries, fact table and its rollups; returns the refreshed fact table.
     """
     stored = stored_staging(spark, warehouse)
     fresh = HelpdeskModel(new_raw)
@@ -58,10 +71,6 @@ def incremental_refresh(spark: SparkSession, warehouse: str, new_raw: RawTables)
         conversations=fresh.stg_conversations,
         conversation_events=fresh.stg_conversation_events,
     )
-    dims_changed = _has_new_rows(new_staged.accounts, stored.accounts) or _has_new_rows(
-        new_staged.agents, stored.agents
-    )
-
     merged = RawTables(
         accounts=materialize_table(
             stored.accounts.unionByName(new_staged.accounts).distinct(), warehouse, "stg_accounts", STAGING),
@@ -75,27 +84,25 @@ def incremental_refresh(spark: SparkSession, warehouse: str, new_raw: RawTables)
             warehouse, "stg_conversation_events", STAGING),
     )
 
-    if dims_changed:
-        touched = merged.conversations.select(*CONVERSATION_KEY).unionByName(
-            merged.conversation_events.select(*CONVERSATION_KEY)
-        ).distinct()
-    else:
-        touched = new_staged.conversations.select(*CONVERSATION_KEY).unionByName(
-            new_staged.conversation_events.select(*CONVERSATION_KEY)
-        ).distinct()
-
+    touched = _touched_keys(new_staged, merged)
     part = HelpdeskModel.from_staged(RawTables(
         accounts=merged.accounts,
         agents=merged.agents,
         conversations=restrict_to(merged.conversations, touched),
         conversation_events=restrict_to(merged.conversation_events, touched),
     ))
+    materialize_table(
+        HelpdeskModel.from_staged(merged).dim_agents_by_user, warehouse, "dim_agents_by_user", ANALYTICS
+    )
     for name, rows in [
+        ("conversation_event_timeline", part.conversation_event_timeline),
         ("conversation_journey_intervals", part.conversation_journey_intervals),
         ("conversation_journey_event_summary", part.conversation_journey_event_summary),
         ("conversation_journey_summary", part.conversation_journey_summary),
     ]:
         upsert_table(spark, warehouse, name, ANALYTICS, rows, touched, CONVERSATION_KEY)
-    return upsert_table(
+    facts = upsert_table(
         spark, warehouse, "service_time_metrics", ANALYTICS, part.service_time_metrics, touched, CONVERSATION_KEY
     )
+    store_rollups(facts, warehouse)
+    return facts

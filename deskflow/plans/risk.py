@@ -1,13 +1,13 @@
 """Escalation risk: learn from a conversation's first events whether it will need a human.
 
-Training examples are conversations whose first ``k`` journey intervals involve no
-human; the label is whether a human-service interval comes later. Features use only
-those first intervals and the conversation header known at that point: minutes in
-queue and with the bot, how many bot intervals, the channel (the first word of the
-inbox name), the team, the creation hour and weekday. A logistic regression (Spark ML,
+The prediction is made when a conversation's ``k``-th journey interval starts, or its
+last one if it has fewer. Features use what is known by then: minutes in queue and with
+the bot in the intervals already over, how many bot intervals began, the channel (the
+first word of the inbox name), the team, the creation hour and weekday. The label is
+whether a human-service interval comes later; conversations that have a human among the
+first ``k`` intervals are left out. Training uses resolved conversations only. A logistic regression (Spark ML,
 trained on the executors) is fit on a deterministic 80% of conversations by key hash
-and checked on the other 20%; open conversations that match the same early pattern
-are scored.
+and checked on the other 20%; every open conversation without a human yet is scored.
 """
 
 from __future__ import annotations
@@ -31,30 +31,32 @@ NUMERIC = ["early_queue_minutes", "early_ai_minutes", "early_ai_intervals", "cre
 CATEGORICAL = ["channel", "team"]
 
 
-def early_features(intervals: DataFrame, stm: DataFrame, k: int = EARLY_INTERVALS) -> DataFrame:
-    """One row per conversation key with features from its first ``k`` intervals and its label."""
-    ev = intervals.select(
-        *CONVERSATION_KEY, "event_id", "event_sequence", "interval_state",
-        "interval_start_at_utc", "interval_end_at_utc", "inbox_name", "team_name",
-    ).distinct()
+def early_features(intervals: DataFrame, conversations: DataFrame, k: int = EARLY_INTERVALS) -> DataFrame:
+    """One row per conversation key with features from its first ``k`` intervals and its label.
+
+    ``conversations`` holds the staged headers; the latest one gives the current status.
+    """
+    # Conversations with several header rows repeat their intervals, with other names.
+    ev = intervals.groupBy(
+        *CONVERSATION_KEY, "event_id", "event_sequence", "interval_state", "interval_start_at_utc", "interval_end_at_utc"
+    ).agg(F.min("inbox_name").alias("inbox_name"), F.min("team_name").alias("team_name"))
     secs = F.coalesce(epoch_seconds("interval_end_at_utc") - epoch_seconds("interval_start_at_utc"), F.lit(0))
     early = F.col("event_sequence") <= k
+    over = F.col("event_sequence") < k
     state = F.col("interval_state")
     per_conv = ev.groupBy(*CONVERSATION_KEY).agg(
-        (F.sum(F.when(early & (state == STATE_QUEUE), secs)) / 60.0).alias("early_queue_minutes"),
-        (F.sum(F.when(early & (state == STATE_AI), secs)) / 60.0).alias("early_ai_minutes"),
+        (F.sum(F.when(over & (state == STATE_QUEUE), secs)) / 60.0).alias("early_queue_minutes"),
+        (F.sum(F.when(over & (state == STATE_AI), secs)) / 60.0).alias("early_ai_minutes"),
         F.count_if(early & (state == STATE_AI)).alias("early_ai_intervals"),
         F.count_if(early & (state == STATE_HUMAN)).alias("_early_human"),
-        F.count_if(early).alias("_early_rows"),
         F.count_if(state == STATE_HUMAN).alias("_human"),
         F.min(F.when(F.col("event_sequence") == 1, F.col("interval_start_at_utc"))).alias("_first_at"),
         F.min("inbox_name").alias("_inbox_name"),
         F.min("team_name").alias("_team_name"),
     )
-    status = stm.groupBy(*CONVERSATION_KEY).agg(F.min("current_status").alias("current_status"))
-    feats = per_conv.join(status, on=CONVERSATION_KEY, how="inner").where(
-        (F.col("_early_human") == 0) & (F.col("_early_rows") == k)
-    )
+    latest = F.max(F.struct("updated_at_utc", "status"))["status"]
+    status = conversations.groupBy(*CONVERSATION_KEY).agg(latest.alias("current_status"))
+    feats = per_conv.join(status, on=CONVERSATION_KEY, how="inner").where(F.col("_early_human") == 0)
     return feats.select(
         *CONVERSATION_KEY,
         "current_status",
@@ -82,8 +84,8 @@ class RiskModel:
 
 
 def fit_escalation_model(features: DataFrame) -> RiskModel:
-    """Fit on closed conversations in the 80% split; measure area under ROC on the rest."""
-    closed = features.where(F.col("current_status") != "open")
+    """Fit on resolved conversations in the 80% split; measure area under ROC on the rest."""
+    closed = features.where(F.col("current_status") == "resolved")
     train = closed.where(_is_training(closed))
     test = closed.where(~_is_training(closed))
     stages = [
@@ -99,8 +101,8 @@ def fit_escalation_model(features: DataFrame) -> RiskModel:
 
 
 def score_open_conversations(risk: RiskModel, features: DataFrame) -> DataFrame:
-    """Escalation probability for open conversations that match the early pattern."""
-    open_ = features.where(F.col("current_status") == "open")
+    """Escalation probability for every open conversation without a human so far."""
+    open_ = features.where((F.col("current_status") == "open") & (F.col("label") == 0))
     scored = risk.model.transform(open_)
     probability = vector_to_array(F.col("probability"))[1]
     return scored.select(

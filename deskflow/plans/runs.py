@@ -33,6 +33,13 @@ ANALYTICS = "analytics"
 REPORTS = "reports"
 
 
+def store_profile(table: DataFrame, name: str, warehouse: str) -> DataFrame:
+    """Store a table's column profile and five sample rows under ``profiles``; return the profile."""
+    columns, sample = profile_table(table, name)
+    materialize_table(sample, warehouse, f"{name}_sample", "profiles")
+    return materialize_table(columns, warehouse, name, "profiles")
+
+
 def load_raw_tables(spark: SparkSession, source_folder: str, warehouse: str) -> DataFrame:
     """Store every supported file under ``source_folder`` as a raw table and profile it.
 
@@ -41,7 +48,7 @@ def load_raw_tables(spark: SparkSession, source_folder: str, warehouse: str) ->
     tables = ingest_directory(spark, source_folder)
     for t in tables:
         stored = materialize_table(t.table, warehouse, t.name, "raw")
-        profile_table(stored, t.name)
+        store_profile(stored, t.name, warehouse)
     stored_tables = [type(t)(t.name, t.path, read_table(spark, warehouse, t.name, "raw")) for t in tables]
     return ingest_summary(spark, stored_tables, with_columns=True)
 
@@ -100,17 +107,22 @@ def journey_run(spark: SparkSession, warehouse: str) -> DataFrame:
     return quality.journey_quality_checks(timeline, intervals, summary)
 
 
-def service_metrics_run(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Build and store the fact table and its four rollups; return the five service checks."""
-    summary = read_table(spark, warehouse, "conversation_journey_summary", ANALYTICS)
-    stm = materialize_table(metrics.service_time_metrics(summary), warehouse, "service_time_metrics", ANALYTICS)
+def store_rollups(facts: DataFrame, warehouse: str) -> None:
+    """Store the four rollups of the fact table."""
     for name, build in [
         ("service_time_by_account", metrics.service_time_by_account),
         ("service_time_by_inbox", metrics.service_time_by_inbox),
         ("service_time_by_team", metrics.service_time_by_team),
         ("service_time_by_resolution_level", metrics.service_time_by_resolution_level),
     ]:
-        materialize_table(build(stm), warehouse, name, ANALYTICS)
+        materialize_table(build(facts), warehouse, name, ANALYTICS)
+
+
+def service_metrics_run(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Build and store the fact table and its four rollups; return the five service checks."""
+    summary = read_table(spark, warehouse, "conversation_journey_summary", ANALYTICS)
+    stm = materialize_table(metrics.service_time_metrics(summary), warehouse, "service_time_metrics", ANALYTICS)
+    store_rollups(stm, warehouse)
     return quality.service_metrics_quality_checks(stm)
 
 

@@ -337,11 +337,13 @@ def _publish_file(spark: SparkSession, src: str, dst: str) -> None:
     fc.rename(src_path, dst_path, rename_options)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """A text file as (line_number from 1, line_text), numbered in file order."""
+def read_lines(spark: SparkSession, path: str, header_lines: int = 0) -> DataFrame:
+    """A text file as (line_number from 1, line_text), numbered in file order after the header."""
     lines = spark.read.option("lineSep", "\n").text(path)
     numbered = with_row_numbers(lines, "line_number")
-    return numbered.select("line_number", F.col("value").alias("line_text"))
+    return numbered.filter(F.col("line_number") > header_lines).select(
+        (F.col("line_number") - header_lines).alias("line_number"), F.col("value").alias("line_text")
+    )
 
 
 def write_partitioned_archive(events: DataFrame, path: str, time_col: str = "created_at") -> None:

@@ -109,11 +109,10 @@ def maintain_journey_stream(
         # Kept apart first: once appended, the same rows would no longer count as new.
         new_rows = materialize_table(new_rows, folder, f"batch_{batch_id:08d}", "stream_batches")
         new_rows.write.mode("append").partitionBy(BUCKET).parquet(events_dir)
-        touched = new_rows.select(*CONVERSATION_KEY).distinct()
-        buckets_now = [r[0] for r in new_rows.select(BUCKET).distinct().collect()]
-        if not buckets_now:
-            return
-        events = spark.read.parquet(events_dir).where(F.col(BUCKET).isin(buckets_now)).drop(BUCKET)
+        # From the whole batch: after a stop between the append and the delta, the replayed
+        # batch has no new rows, but its conversations still lack their delta.
+        touched = staged.select(*CONVERSATION_KEY).distinct()
+        events = spark.read.parquet(events_dir).where(F.col(BUCKET).isin(touched_buckets)).drop(BUCKET)
         part = HelpdeskModel.from_staged(RawTables(
             accounts=fixed.accounts,
             agents=fixed.agents,

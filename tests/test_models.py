@@ -42,12 +42,15 @@ def test_risk_model_learns_an_early_pattern(spark):
     raw = raw_tables(spark, [account(1, 1, "Acme")], [agent(1, 1, 1, "Bot", True), agent(2, 1, 10, "Ana", False)],
                      convs, events)
     m = HelpdeskModel(raw)
-    features = risk.early_features(m.conversation_journey_intervals, m.service_time_metrics)
+    features = risk.early_features(m.conversation_journey_intervals, m.stg_conversations)
     fitted = risk.fit_escalation_model(features)
     assert fitted.test_rows > 30
     assert fitted.test_auc > 0.9
     scored = risk.score_open_conversations(fitted, features).collect()
-    assert scored and all(0.0 <= r["escalation_probability"] <= 1.0 for r in scored)
+    # Every tenth conversation is open; those that already met a human are not scored.
+    waiting = features.where("current_status = 'open' and label = 0").count()
+    assert len(scored) == waiting > 0
+    assert all(0.0 <= r["escalation_probability"] <= 1.0 for r in scored)
 
 
 def test_business_hours_count_only_staffed_time(spark):
@@ -82,3 +85,22 @@ def test_quality_alerts_flag_a_volume_drop(spark):
     daily = daily.withColumn("event_date", F.to_date("event_date"))
     alerts = quality_alerts(daily).collect()
     assert [(str(r["event_date"]), r["alert"]) for r in alerts] == [("2025-01-10", "volume_drop")]
+
+
+def test_quality_alerts_flag_a_day_without_events(spark):
+    from deskflow.plans.alerts import quality_alerts
+
+    days = [(f"2025-01-{d:02d}", 100.0, 0.01, 0.0, 0.0) for d in (1, 2, 4)]
+    daily = spark.createDataFrame(days, "event_date string, volume double, orphan_share double, "
+                                        "unreadable_time_share double, missing_resolution_time_share double")
+    alerts = quality_alerts(daily.withColumn("event_date", F.to_date("event_date"))).collect()
+    assert [(str(r["event_date"]), r["alert"], r["value"]) for r in alerts] == [("2025-01-03", "volume_drop", 0.0)]
+
+
+def test_large_numeric_ids_keep_their_value(spark):
+    from deskflow.functions.expr import lenient_int, strict_int
+
+    df = spark.createDataFrame([(12345678.0,), (10.5,), (None,)], "v double")
+    kind = df.schema["v"].dataType
+    assert [r[0] for r in df.select(lenient_int("v", kind)).collect()] == [12345678, None, None]
+    assert [r[0] for r in df.where("v is null or v > 11").select(strict_int("v", kind)).collect()] == [12345678, None]

@@ -72,3 +72,32 @@ def test_interval_stream_equals_batch_after_a_late_event(spark):
     # The late event at 10:02 split the first queue interval.
     first = streamed.where(F.col("event_id") == 1).first()
     assert first["interval_minutes"] == 2.0
+
+
+def test_a_stop_between_events_and_delta_loses_nothing(spark, monkeypatch):
+    import pytest
+
+    from deskflow.operators import deltas
+
+    base = tempfile.mkdtemp(prefix="deskflow-stream-")
+    source = os.path.join(base, "source")
+    raw = raw_tables(spark, [account(1, 1, "Acme")], [agent(1, 1, 1, "Bot", True), agent(2, 1, 10, "Ana", False)],
+                     [conversation(1, 1, 1, "open", "n1", "10:00")], EVENTS)
+    batch = HelpdeskModel(raw)
+    fixed = RawTables(batch.stg_accounts, batch.stg_agents, batch.stg_conversations, batch.stg_conversation_events)
+    schema = spark.createDataFrame([], EVENT_SCHEMA).schema
+    _add_file(spark, source, EVENTS)
+    for output in ("conversation_journey_intervals", "service_time_metrics"):
+        folder, ckpt = os.path.join(base, output), os.path.join(base, f"{output}-checkpoint")
+
+        def run(output=output, folder=folder, ckpt=ckpt):
+            maintain_journey_stream(spark, source, schema, fixed, folder, ckpt, output=output).awaitTermination()
+
+        with monkeypatch.context() as stopped:
+            stopped.setattr(deltas, "write_delta", lambda *a, **k: 1 / 0)
+            with pytest.raises(Exception, match="ZeroDivisionError"):
+                run()
+        run()
+        expected = getattr(batch, output)
+        found = read_stream_output(spark, folder, output).select(*expected.columns)
+        assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
