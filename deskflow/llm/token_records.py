@@ -75,6 +75,7 @@ class CachedEncoder:
         whole = self.tokenizer.encode(probe, add_special_tokens=False).ids
         if self._ids(CUT.sub("\0 ", probe).split("\0")) != [self.dtype.type(i) for i in whole]:
             raise ValueError("only tokenizers that start a token at each single space are supported")
+        # Packed ids of parts that follow a space.
         self.known: dict[str, bytes] = {}
 
     def _ids(self, parts: list[str]) -> list[int]:
@@ -84,19 +85,23 @@ class CachedEncoder:
         """The ids of each text as packed little-endian integers."""
         if len(self.known) > MAX_KNOWN:
             self.known.clear()
-        split = []
+        firsts, split = [], []
         for text in texts:
             first, *rest = CUT.split(text) if WIDE_SPACE.search(text) else text.split(" ")
             # Split at plain spaces, a leading or trailing space would leave an empty part.
             if rest and (not first or not rest[-1]):
                 first, *rest = CUT.split(text)
-            split.append([first, *map(" ".__add__, rest)])
+            firsts.append(first)
+            split.append(rest)
         new = list(set().union(*split) - self.known.keys())
-        if new:
-            kind = self.dtype
-            encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.known.update((part, np.array(e.ids, kind).tobytes()) for part, e in zip(new, encoded, strict=True))
-        return [b"".join(map(self.known.__getitem__, parts)) for parts in split]
+        self.known.update(zip(new, self._packed([f" {part}" for part in new]), strict=True))
+        known = self.known.__getitem__
+        return [first + b"".join(map(known, rest)) for first, rest in zip(self._packed(firsts), split, strict=True)]
+
+    def _packed(self, parts: list[str]) -> list[bytes]:
+        code = "H" if self.dtype.itemsize == 2 else "I"
+        encoded = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
+        return [struct.pack(f"<{len(ids)}{code}", *ids) for ids in (e.ids for e in encoded)]
 
 
 @lru_cache(maxsize=2)
