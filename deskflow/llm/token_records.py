@@ -9,6 +9,7 @@ records in any order.
 
 from __future__ import annotations
 
+import os
 import re
 import struct
 import zlib
@@ -65,6 +66,8 @@ class CachedEncoder:
     """Ids of whole texts from the tokenizers library, which sees each distinct word once."""
 
     def __init__(self, tokenizer_file: str) -> None:
+        # A task has one core; the library's own threads would only take it from other tasks.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
