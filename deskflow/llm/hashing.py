@@ -37,6 +37,11 @@ class RangeHash:
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return (self.sums[ends] - self.sums[starts]) * self.back[starts]
 
+    def windows(self, width: int, stop: int) -> np.ndarray:
+        """Hashes of all ranges of ``width`` items that end at or before ``stop``, in order."""
+        last = stop + 1 - width
+        return (self.sums[width : stop + 1] - self.sums[:last]) * self.back[:last]
+
 
 class HashIndex:
     """Places of known 64-bit keys: an open hash table searched for many keys at once."""

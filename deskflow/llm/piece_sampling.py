@@ -56,7 +56,7 @@ class PieceSampler:
         self.longest = int(lengths.max())
         # The last entries answer for characters without a piece.
         self.piece_ids = np.array([*numbers, -1], np.int32)
-        self.weights = np.array([*((i + 1.0) ** -sharpness for i in range(len(numbers))), 0.0])
+        self.weights = np.array([*((i + 1.0) ** -sharpness for i in range(len(numbers))), 0.0], np.float32)
 
     def encode(self, texts: list[str], keys: list[int]) -> list[np.ndarray]:
         """A segmentation of each text, drawn with the randomness of its key."""
@@ -81,7 +81,7 @@ class PieceSampler:
         order = np.argsort(-lengths[example], kind="stable")
         rank = np.empty_like(order)
         rank[order] = np.arange(order.size)
-        chances, pieces, offsets = self._filter(hashes, starts[example][order], lengths[example][order])
+        chances, found, offsets = self._filter(codes, starts[example][order], lengths[example][order])
 
         # A character's random number depends on the key and its place in its own text.
         places = np.arange(codes.size) - np.repeat(begins, sizes)
@@ -91,53 +91,46 @@ class PieceSampler:
         while word.size:
             draws = (mix(mix(seeds[begin + at])) >> np.uint64(11)) * 2.0**-53
             entries = offsets[at] + word
-            steps = (chances[entries] <= draws[:, None]).sum(1)
-            steps = np.minimum(steps, self.longest - 1)
-            out[begin + at] = pieces[entries, steps]
+            # Cumulated chances end at 1, above any draw.
+            steps = np.argmax(chances[entries] > draws[:, None], axis=1)
+            out[begin + at] = self.piece_ids[found[entries, steps]]
             at = at - steps - 1
             going = at >= 0
             word, at, begin = word[going], at[going], begin[going]
 
-        used = out != -2
-        ends = np.cumsum(used)[np.maximum(begins + sizes - 1, 0)]
-        ids = out[used]
-        bare = np.flatnonzero(used)[ids == -1]
-        results, start = [], 0
-        for n, end in zip(sizes.tolist(), ends.tolist(), strict=True):
-            results.append(ids[start:end] if n else ids[:0])
-            start = end if n else start
-        if bare.size:
-            self._spell_out(results, chars[bare])
-        return results
-
-    def _spell_out(self, results: list[np.ndarray], chars: np.ndarray) -> None:
-        """Replace characters without a piece by the pieces of their UTF-8 bytes."""
-        left = iter(chars.tolist())
-        for i, ids in enumerate(results):
-            if (ids == -1).any():
-                spelled = [
-                    self.byte_ids[list(chr(next(left)).encode())].tolist() if one == -1 else [one] for one in ids.tolist()
-                ]
-                results[i] = np.array([one for group in spelled for one in group], np.int32)
-
-    def _filter(self, hashes: RangeHash, starts: np.ndarray, lengths: np.ndarray) -> tuple:
+        # A character without a piece is spelled out in the pieces of its UTF-8 bytes.
+        counts = (out != -2).astype(np.int64)
+        bare = np.flatnonzero(out == -1)
+        counts[bare] += sum((chars[bare] >= least).astype(np.int64) for least in (0x80, 0x800, 0x10000))
+        ids = np.repeat(out, counts)
+        spelled = chars[bare].tobytes().decode("utf-32-le").encode()
+        ids[ids == -1] = self.byte_ids[np.frombuffer(spelled, np.uint8)]
+        ends = np.r_[0, np.cumsum(counts)][begins + sizes]
+        return np.split(ids, ends[:-1])
+
+    def _filter(self, codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple:
         """The forward pass over distinct words, longest first.
 
         Entry ``offsets[t] + w`` stands for character t of word w. It holds the cumulated
-        chances that the piece ending there has 1, 2, ... characters, and those pieces.
+        chances that the piece ending there has 1, 2, ... characters, and the numbers of those pieces.
         """
         alive = np.searchsorted(-lengths, -np.arange(lengths[0]), side="left")
         offsets = np.cumsum(alive) - alive
         total = int(alive.sum())
         place = np.repeat(np.arange(alive.size), alive)
-        ends = starts[np.arange(total) - offsets[place]] + place + 1
-        pieces = np.full((total, self.longest), -1, np.int32)
-        chances = np.zeros((total, self.longest), np.float32)
+
+        # Look pieces up with the words end to end: those of n characters or more come first.
+        stops = np.cumsum(lengths)
+        begins = stops - lengths
+        within = np.arange(total) - np.repeat(begins, lengths)
+        words = RangeHash(codes[np.repeat(starts, lengths) + within])
+        found = np.full((total, self.longest), -1, np.int32)
         for n in range(1, min(self.longest, alive.size) + 1):
-            after = ends[offsets[n - 1] :]
-            found = self.index.find(hashes.of(after - n, after) ^ np.uint64(n))
-            pieces[offsets[n - 1] :, n - 1] = self.piece_ids[found]
-            chances[offsets[n - 1] :, n - 1] = self.weights[found]
+            stop = stops[alive[n - 1] - 1]
+            pieces = self.index.find(words.windows(n, stop) ^ np.uint64(n))
+            found[n - 1 : stop, n - 1] = np.where(within[n - 1 : stop] >= n - 1, pieces, -1)
+        found = found[begins[np.arange(total) - offsets[place]] + place]
+        chances = self.weights[found]
         alone = chances[:, 0] == 0
         chances[alone, 0] = UNKNOWN_WEIGHT
 
@@ -151,7 +144,7 @@ class PieceSampler:
             chances[offset : offset + n] = np.cumsum(part / reached, axis=1)
             recent[:, 1:] = recent[:, :-1] / reached
             recent[:, 0] = 1
-        return chances, pieces, offsets
+        return chances, found, offsets
 
     def decode(self, ids: list[int]) -> str:
         """The text that any segmentation of it decodes to."""
