@@ -146,11 +146,17 @@ def orphan_events(spark: SparkSession, folder: str) -> DataFrame:
 
 # Inspection
 def conversation_lookup(spark: SparkSession, folder: str, conversation_id: int = 1) -> DataFrame:
-    return reports.conversation_lookup(model(spark, folder).service_time_metrics, conversation_id)
+    configure(spark)
+    raw = read_raw_tables(spark, folder).of_conversations(lambda c: c == conversation_id)
+    return reports.conversation_lookup(HelpdeskModel(raw).service_time_metrics, conversation_id)
 
 
 def journey_sample(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
-    return reports.journey_sample(model(spark, folder).conversation_journey_summary, n)
+    """The first ``n`` journeys; only conversations up to the n-th lowest id are rebuilt."""
+    configure(spark)
+    raw = read_raw_tables(spark, folder)
+    last = reports.nth_lowest_id(raw.conversations, n)
+    return reports.journey_sample(HelpdeskModel(raw.of_conversations(lambda c: c <= last)).conversation_journey_summary, n)
 
 
 def account_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -258,10 +264,8 @@ def lenient_value_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_conversation_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    """Current conversation headers, merged into a stored table (empty at first)."""
-    m = model(spark, folder)
-    merged = analysis.upsert_conversation_snapshots(None, m.stg_conversations)
-    return files.materialize_table(merged, scratch_warehouse(spark), "current_conversations", "analytics")
+    """Current conversation headers, merged into the stored table of a new warehouse."""
+    return runs.merge_conversation_snapshots(model(spark, folder).stg_conversations, scratch_warehouse(spark))
 
 
 def orphan_events_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -396,3 +400,17 @@ def quality_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def reply_sla_breaches_by_account(spark: SparkSession, folder: str) -> DataFrame:
     """First replies over 5 minutes and first human replies over 60 minutes, by account and day."""
     return analysis.reply_sla_breaches_by_account(model(spark, folder).service_time_metrics)
+
+
+def reply_sla_targets(spark: SparkSession, folder: str) -> DataFrame:
+    """Replies that missed the tenant's own targets, by tenant and creation day."""
+    targets = spark.read.parquet(f"{folder.rstrip('/')}/reply_targets.parquet")
+    return analysis.reply_sla_targets(model(spark, folder).service_time_metrics, targets)
+
+
+def open_adjusted_resolution_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of conversations still unresolved by age, open ones counted as long as they were seen."""
+    m = model(spark, folder)
+    return analysis.open_adjusted_resolution_curve(
+        m.service_time_metrics, analysis.latest_event_time(m.raw.conversation_events)
+    )

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from deskflow.functions.expr import (
     KNOWN_EVENT_TYPES,
@@ -16,7 +17,9 @@ from deskflow.functions.expr import (
     epoch_seconds,
     hour_floor,
     minutes_between,
+    parse_time,
 )
+from deskflow.operators.joins import bounded_broadcast
 from deskflow.operators.percentiles import GROUP, exact_percentiles, group_struct
 from deskflow.operators.rollup import count_true
 from deskflow.plans.journey import SERVICE_STATES, STATE_AI, STATE_HUMAN, STATE_QUEUE
@@ -412,3 +415,58 @@ def reply_sla_breaches_by_account(stm: DataFrame, first_reply_minutes: float = 5
         share("first_reply_breaches", "with_first_reply").alias("first_reply_breach_share"),
         share("first_human_reply_breaches", "with_first_human_reply").alias("first_human_reply_breach_share"),
     )
+
+
+def reply_sla_targets(stm: DataFrame, reply_targets: DataFrame) -> DataFrame:
+    """Per tenant and UTC creation date: first and first human replies later than the tenant's targets.
+
+    Of several target rows of a tenant the smallest value counts. A reply exactly on target is
+    in time, and without a target the number of breaches is null.
+    """
+    tenant, kinds = ["instance", "account_id"], ("", "human_")
+    targets = reply_targets.groupBy(*tenant).agg(
+        *[F.min(f"first_{k}reply_target_minutes").cast("int").alias(f"first_{k}reply_target_minutes") for k in kinds]
+    )
+    joined = stm.join(bounded_broadcast(targets), tenant, "left")
+    figures = []
+    for k in kinds:
+        minutes, target = F.col(f"first_{k}reply_time_minutes"), F.col(f"first_{k}reply_target_minutes")
+        late = F.count_if(minutes > target).cast("bigint")
+        figures += [
+            F.min(target).alias(f"first_{k}reply_target_minutes"),
+            F.count(minutes).cast("bigint").alias(f"{k}replied_conversations"),
+            F.when(F.min(target).isNotNull(), late).alias(f"first_{k}reply_breaches"),
+        ]
+    return joined.groupBy(*tenant, F.to_date("created_at_utc").alias("created_date")).agg(*figures)
+
+
+def latest_event_time(raw_events: DataFrame) -> DataFrame:
+    """One row: the latest readable event time, as latest_at_utc."""
+    time = parse_time("created_at", raw_events.schema["created_at"].dataType)
+    return raw_events.agg(F.max(time).alias("latest_at_utc"))
+
+
+def open_adjusted_resolution_curve(stm: DataFrame, latest: DataFrame) -> DataFrame:
+    """Kaplan-Meier estimate of the share of conversations unresolved at each age, per resolution level.
+
+    An open conversation counts as unresolved up to its age at the latest event (``latest``, one
+    row) and leaves the estimate then. Conversations marked resolved without a resolution time,
+    and those of unknown or negative age, are left out. The windows run over one row per level
+    and minute of age, a number bounded by the time span of the data.
+    """
+    resolved_age = F.col("first_resolution_time_minutes")
+    still_open = ~F.coalesce(F.col("is_resolved"), F.lit(False))
+    age = F.coalesce(resolved_age, F.when(still_open, minutes_between("created_at_utc", "latest_at_utc")))
+    counts = (
+        stm.crossJoin(F.broadcast(latest))
+        .select("resolution_level", age.alias("age"), resolved_age.isNotNull().alias("done"))
+        .where("age >= 0")
+        .groupBy("resolution_level", F.floor("age").cast("bigint").alias("age_minutes"))
+        .agg(F.count(F.lit(1)).alias("leaving"), F.count_if("done").cast("bigint").alias("resolved"))
+    )
+    level = Window.partitionBy("resolution_level")
+    older = level.orderBy(F.col("age_minutes").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    younger = level.orderBy("age_minutes").rowsBetween(Window.unboundedPreceding, 0)
+    at_risk = counts.withColumn("at_risk", F.sum("leaving").over(older)).where("resolved > 0")
+    share = F.product(1 - F.col("resolved") / F.col("at_risk")).over(younger)
+    return at_risk.select("resolution_level", "age_minutes", "at_risk", "resolved", share.alias("unresolved_share"))

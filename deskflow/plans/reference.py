@@ -64,6 +64,8 @@ DERIVATION_ORDER = [
     "daily_quality_monitor",
     "lenient_value_quarantine",
     "reply_sla_breaches_by_account",
+    "reply_sla_targets",
+    "open_adjusted_resolution_curve",
 ]
 
 

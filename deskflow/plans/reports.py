@@ -184,6 +184,12 @@ SAMPLE_COLUMNS = [
 ]
 
 
+def nth_lowest_id(raw_conversations: DataFrame, n: int) -> int | None:
+    """The id that the first ``n`` distinct conversation keys reach; null without conversations."""
+    keys = raw_conversations.select("id", "instance", "account_id", "inbox_id").distinct()
+    return keys.orderBy("id").limit(n).agg(F.max("id")).first()[0]
+
+
 def journey_sample(journey_summary: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` journey rows with the lowest conversation ids (a top-k, planned as a bounded sort)."""
     return (

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskflow.operators.sequence import time_chunk
-from deskflow.plans import escalation, journey, metrics, quality, reports
+from deskflow.plans import analysis, escalation, journey, metrics, quality, reports, validation
 from deskflow.plans.model import HelpdeskModel
 from deskflow.plans.staging import EVENT_CHUNK
 from deskflow.sources.files import (
@@ -25,6 +25,7 @@ from deskflow.sources.files import (
     materialize_table,
     profile_table,
     read_table,
+    table_exists,
 )
 from deskflow.sources.tables import RawTables
 
@@ -200,3 +201,31 @@ def full_refresh_run(raw: RawTables, warehouse: str) -> DataFrame:
 def _stored_checks(checks: DataFrame, warehouse: str, name: str) -> DataFrame:
     """Checks are stored with their layer, so a later failure keeps them readable."""
     return materialize_table(checks, warehouse, name, "checks")
+
+
+def merge_conversation_snapshots(new_rows: DataFrame, warehouse: str) -> DataFrame:
+    """Merge staged conversation rows into the stored table of current headers; returns the table."""
+    spark, name = new_rows.sparkSession, "current_conversations"
+    stored = read_table(spark, warehouse, name, ANALYTICS) if table_exists(spark, warehouse, name, ANALYTICS) else None
+    return materialize_table(analysis.upsert_conversation_snapshots(stored, new_rows), warehouse, name, ANALYTICS)
+
+
+def validated_staging_run(numbered_tables: dict[str, DataFrame], warehouse: str) -> DataFrame:
+    """Stage the rows whose strict values can be read and store the others under ``quarantine``.
+
+    ``numbered_tables`` maps the four raw table names to text tables with ``row_number``.
+    Returns the unreadable values, stored as ``quarantine/strict_values``.
+    """
+    values = materialize_table(
+        validation.strict_value_validation(numbered_tables), warehouse, "strict_values", "quarantine"
+    )
+    readable = {}
+    for name, table in numbered_tables.items():
+        bad = F.size(validation.unreadable_values(table, name)) > 0
+        materialize_table(table.where(bad), warehouse, name, "quarantine")
+        readable[name] = table.where(~bad).drop("row_number")
+    raw = RawTables(
+        readable["accounts"], readable["agents"], readable["support_conversations"], readable["conversation_events"]
+    )
+    _stored_checks(staging_run(raw, warehouse), warehouse, "staging_checks")
+    return values

@@ -7,7 +7,7 @@ with the data line it came from, so the bad rows can be set apart and fixed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskflow.functions.expr import is_strict_bool_text, is_strict_int_text
@@ -24,6 +24,21 @@ def read_csv_numbered(spark: SparkSession, path: str, delimiter: str = ",") -> D
     return with_row_numbers(text, "row_number")
 
 
+def unreadable_values(table: DataFrame, dataset: str) -> Column:
+    """Array of (column_name, raw_value) for a row's strict values that are present but cannot be read."""
+    items = []
+    for column, kind in STRICT_COLUMNS.get(dataset, []):
+        if column not in table.columns:
+            continue
+        value = F.col(column).cast("string")
+        ok = is_strict_bool_text(value) if kind == "bool" else is_strict_int_text(value)
+        items.append(
+            F.when(value.isNotNull() & ~ok, F.struct(F.lit(column).alias("column_name"), value.alias("raw_value")))
+        )
+    none = F.lit(None).cast("struct<column_name: string, raw_value: string>")
+    return F.array_compact(F.array(*items, none))
+
+
 def strict_value_validation(numbered_tables: dict[str, DataFrame]) -> DataFrame:
     """One row per raw row and strict column whose non-null value cannot be read.
 
@@ -32,18 +47,7 @@ def strict_value_validation(numbered_tables: dict[str, DataFrame]) -> DataFrame:
     """
     parts = []
     for dataset, df in numbered_tables.items():
-        items = []
-        for column, kind in STRICT_COLUMNS.get(dataset, []):
-            if column not in df.columns:
-                continue
-            value = F.col(column).cast("string")
-            ok = is_strict_bool_text(value) if kind == "bool" else is_strict_int_text(value)
-            items.append(
-                F.when(value.isNotNull() & ~ok, F.struct(F.lit(column).alias("column_name"), value.alias("raw_value")))
-            )
-        if not items:
-            continue
-        bad = df.select("row_number", F.explode(F.array_compact(F.array(*items))).alias("_bad"))
+        bad = df.select("row_number", F.explode(unreadable_values(df, dataset)).alias("_bad"))
         parts.append(bad.select(
             F.lit(dataset).alias("dataset"), F.col("_bad.column_name").alias("column_name"),
             "row_number", F.col("_bad.raw_value").alias("raw_value"),

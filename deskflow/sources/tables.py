@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # File names of the raw exports inside a data folder, by logical table.
 RAW_TABLE_FILES = {
@@ -25,6 +27,17 @@ class RawTables:
     conversations: DataFrame
     conversation_events: DataFrame
 
+    def of_conversations(self, wanted: Callable[[Column], Column]) -> RawTables:
+        """The same tables with only the conversations, and their events, whose id passes a test.
+
+        The test stands right above the scans, so it reaches the Parquet reader.
+        """
+        return replace(
+            self,
+            conversations=self.conversations.where(wanted(F.col("id"))),
+            conversation_events=self.conversation_events.where(wanted(F.col("conversation_id"))),
+        )
+
 
 def read_raw_tables(spark: SparkSession, folder: str, fmt: str = "parquet") -> RawTables:
     """Scan ``<folder>/<table>.<fmt>`` for each raw table; nothing is read until an action."""

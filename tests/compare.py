@@ -13,6 +13,7 @@ RAW_FILES = {
     "agents": "agents.parquet",
     "support_conversations": "support_conversations.parquet",
     "conversation_events": "conversation_events.parquet",
+    "reply_targets": "reply_targets.parquet",
 }
 
 

@@ -52,3 +52,18 @@ def test_results_do_not_depend_on_the_partition_count(spark, data_root):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
     assert outputs[0] == outputs[1]
+
+
+def test_looked_up_ids_reach_the_scans(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    for df, test in [(jobs.conversation_lookup(spark, folder, 7), "EqualTo"), (jobs.journey_sample(spark, folder), "LessThanOrEqual")]:
+        scans = [line for line in _plan(df).splitlines() if "FileScan" in line and "conversation_events" in line]
+        assert scans and all(f"{test}(conversation_id," in line for line in scans)
+
+
+def test_the_journey_sample_holds_the_lowest_ids(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    summary = jobs.conversation_journey_summary(spark, folder)
+    lowest = sorted(r[0] for r in summary.select("conversation_id").collect())
+    for n in (1, 25):
+        assert [r["conversation_id"] for r in jobs.journey_sample(spark, folder, n).collect()] == lowest[:n]

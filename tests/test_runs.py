@@ -10,7 +10,7 @@ import tempfile
 import pytest
 
 from builders import account, agent, conversation, event, raw_tables
-from deskflow.plans import runs
+from deskflow.plans import runs, staging
 from deskflow.sources import files
 from deskflow.sources.tables import RawTables
 
@@ -48,3 +48,36 @@ def test_rerun_gives_identical_tables_and_a_failure_keeps_them(spark):
     assert {n: _rows(spark, warehouse, n) for n in first} == first
     kpis = files.read_table(spark, warehouse, "report_kpis", "reports").first()
     assert kpis["conversations"] == 1 and kpis["avg_resolution_time_minutes"] == 30.0
+
+
+def test_snapshots_merge_into_the_stored_headers(spark):
+    warehouse = tempfile.mkdtemp(prefix="deskflow-runs-")
+    batches = [
+        [conversation(1, 1, 1, "open", "n1", "10:00"), conversation(2, 1, 1, "open", "n1", "10:00", updated="12:00")],
+        [conversation(1, 1, 1, "resolved", "n1", "10:00", updated="11:00"), conversation(2, 1, 1, "pending", "n1", "10:00"),
+         conversation(3, 1, 1, "snoozed", "n1", "10:00", updated=None)],
+    ]
+    for rows in batches:
+        raw = raw_tables(spark, [], [], rows, []).conversations
+        runs.merge_conversation_snapshots(staging.stg_conversations(raw), warehouse)
+    stored = files.read_table(spark, warehouse, "current_conversations", "analytics")
+    assert {r["conversation_id"]: r["status"] for r in stored.collect()} == {1: "resolved", 2: "open", 3: "snoozed"}
+    assert stored.count() == 3
+
+
+def test_unreadable_rows_are_set_apart_and_the_rest_is_staged(spark):
+    warehouse = tempfile.mkdtemp(prefix="deskflow-runs-")
+    good = _raw(spark)
+    tables = {"accounts": good.accounts, "agents": good.agents, "support_conversations": good.conversations,
+              "conversation_events": good.conversation_events}
+    numbered = {n: t.selectExpr(*[f"cast({c} AS string) AS {c}" for c in t.columns], "1L AS row_number") for n, t in tables.items()}
+    events = numbered["conversation_events"]
+    numbered["conversation_events"] = events.selectExpr(
+        "if(id = '2', 'x2', id) AS id", *[c for c in events.columns if c not in ("id", "row_number")], "cast(id AS bigint) AS row_number"
+    )
+    values = runs.validated_staging_run(numbered, warehouse).collect()
+    assert list(map(tuple, values)) == [("conversation_events", "id", 2, "x2")]
+    assert [r["id"] for r in files.read_table(spark, warehouse, "conversation_events", "quarantine").collect()] == ["x2"]
+    assert files.read_table(spark, warehouse, "accounts", "quarantine").count() == 0
+    staged = files.read_table(spark, warehouse, "stg_conversation_events", "staging").collect()
+    assert sorted(r["event_id"] for r in staged) == [1, 3]
