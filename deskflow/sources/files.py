@@ -74,17 +74,26 @@ def _first_line(spark: SparkSession, path: str) -> str | None:
     return rows[0][0] if rows else None
 
 
+def _starts_array(spark: SparkSession, path: str) -> bool:
+    """Whether a JSON file begins with an array; only one character of its first line is collected."""
+    first = spark.read.text(path).select(F.substring(F.ltrim("value"), 1, 1)).limit(1).collect()
+    return bool(first) and first[0][0] == "["
+
+
 def detect_delimiter(header: str) -> str:
     """The candidate delimiter that splits the header line into the most fields."""
     return max(CSV_DELIMITERS, key=lambda d: (header.count(d), -CSV_DELIMITERS.index(d)))
 
 
-def scan_csv(spark: SparkSession, path: str, delimiter: str | None = None, schema: StructType | str | None = None) -> DataFrame:
+def scan_csv(
+    spark: SparkSession, path: str, delimiter: str | None = None, schema: StructType | str | None = None, multi_line: bool = True
+) -> DataFrame:
     """Read CSV with a header row; an empty field reads as null.
 
     The delimiter is detected from the header line when not given. Without a schema the
     types are inferred, and a column whose values do not all parse as one type stays
-    text. Quoted fields may hold delimiters, doubled quotes and line breaks.
+    text. Quoted fields may hold delimiters, doubled quotes and line breaks. Line breaks make
+    one task read each file: pass ``multi_line=False`` for large files that have none in fields.
     """
     if delimiter is None:
         header = _first_line(spark, path) or ""
@@ -94,7 +103,7 @@ def scan_csv(spark: SparkSession, path: str, delimiter: str | None = None, schem
         .option("sep", delimiter)
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("encoding", "UTF-8")
         .option("mode", "FAILFAST")
     )
@@ -111,8 +120,7 @@ def scan_json(spark: SparkSession, path: str, schema: StructType | str | None =
     A key missing from an object reads as null. Without a schema, columns follow the key
     order of the first object (Spark's inference alone would sort them by name).
     """
-    first = (_first_line(spark, path) or "").lstrip()
-    array = first.startswith("[")
+    array = _starts_array(spark, path)
     reader = spark.read.option("multiLine", array).option("encoding", "UTF-8")
     if schema is not None:
         return reader.schema(schema).json(path)
@@ -353,10 +361,10 @@ def write_partitioned_archive(events: DataFrame, path: str, time_col: str = "cre
     partition overwrite keeps every date that this write does not touch.
     """
     dated = events.select("*", F.to_date(parse_time(time_col, events.schema[time_col].dataType)).alias("event_date"))
-    # Each task writes its own file per date it holds; sorting within tasks keeps one
-    # open file at a time, and no single task has to receive a whole (large) date.
+    # Rebalancing brings the rows of a date together, so a date gets few files, and splits
+    # large dates over several tasks.
     (
-        dated.sortWithinPartitions("event_date")
+        dated.hint("rebalance", "event_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("event_date")

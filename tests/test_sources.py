@@ -126,3 +126,27 @@ def test_snapshot_merge_is_associative(spark):
     twice = analysis.upsert_conversation_snapshots(analysis.upsert_conversation_snapshots(None, b), a)
     assert sorted(map(tuple, once.collect()), key=str) == sorted(map(tuple, twice.collect()), key=str)
     assert {r["conversation_id"]: r["status"] for r in once.collect()} == {1: "resolved", 2: "pending"}
+
+
+def test_archive_replaces_only_the_dates_written(spark, tmp_path):
+    path, schema = str(tmp_path / "archive"), "id int, created_at string"
+    first = [(1, "2025-01-01 10:00:00.000"), (2, "2025-01-01 11:00:00.000"), (3, "2025-01-02 10:00:00.000"), (4, "N/A"), (5, None)]
+    files.write_partitioned_archive(spark.createDataFrame(first, schema), path)
+    files.write_partitioned_archive(spark.createDataFrame([(6, "2025-01-01 12:00:00.000")], schema), path)
+    rows = spark.read.parquet(path).collect()
+    assert sorted((r["id"], r["created_at"], str(r["event_date"])) for r in rows if r["id"] != 5) == [
+        (3, "2025-01-02 10:00:00.000", "2025-01-02"), (4, "N/A", "None"), (6, "2025-01-01 12:00:00.000", "2025-01-01")
+    ]
+    assert len(rows) == 4
+
+
+def test_a_json_array_on_one_line(spark, tmp_path):
+    (tmp_path / "rows.json").write_text(' [{"b": 1, "a": "x"}, {"b": 2}]')
+    rows = files.scan_json(spark, str(tmp_path / "rows.json")).collect()
+    assert sorted((r["b"], r["a"]) for r in rows) == [(1, "x"), (2, None)]
+
+
+def test_csv_without_line_breaks_in_fields_reads_the_same(spark, tmp_path):
+    (tmp_path / "rows.csv").write_text('a,b\n1,"x, ""y"""\n2,\n')
+    whole, split = (files.scan_csv(spark, str(tmp_path / "rows.csv"), multi_line=m).collect() for m in (True, False))
+    assert whole == split == [(1, 'x, "y"'), (2, None)]
