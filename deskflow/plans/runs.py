@@ -13,7 +13,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from deskflow.operators.numbering import with_row_numbers
 from deskflow.operators.sequence import time_chunk
 from deskflow.plans import analysis, escalation, journey, metrics, quality, reports, validation
 from deskflow.plans.model import HelpdeskModel
@@ -229,3 +231,40 @@ def validated_staging_run(numbered_tables: dict[str, DataFrame], warehouse: str)
     )
     _stored_checks(staging_run(raw, warehouse), warehouse, "staging_checks")
     return values
+
+
+REPORT_NAMES = [
+    "report_kpis", "report_resolution_level", "report_account_ranking",
+    "report_human_wait_by_team", "report_human_wait_by_agent", "report_key_insights",
+]
+
+
+def report_cells(report: DataFrame, name: str) -> DataFrame:
+    """A report in long form: one row per report row, numbered in the report's order, and column."""
+    order = report_order(name)
+    numbered = with_row_numbers(report.orderBy(*order) if order else report, "row_number")
+    cells = []
+    for field in report.schema.fields:
+        text = isinstance(field.dataType, StringType)
+        cells.append(F.struct(
+            F.lit(field.name).alias("column_name"),
+            (F.col(field.name) if text else F.lit(None).cast("string")).alias("text_value"),
+            (F.lit(None).cast("double") if text else F.col(field.name).cast("double")).alias("number_value"),
+        ))
+    return numbered.select(F.lit(name).alias("report_name"), "row_number", F.inline(F.array(*cells)))
+
+
+def files_to_reports_run(spark: SparkSession, source_folder: str, warehouse: str) -> DataFrame:
+    """From a folder of exported files to the six stakeholder reports, every layer stored on the way.
+
+    The folder holds accounts, agents, conversations and conversation_events in any supported
+    format. A failed step stops the run. Returns the reports in long form.
+    """
+    load_raw_tables(spark, source_folder, warehouse)
+    names = ("accounts", "agents", "conversations", "conversation_events")
+    full_refresh_run(RawTables(**{n: read_table(spark, warehouse, n, "raw") for n in names}), warehouse)
+    out = None
+    for name in REPORT_NAMES:
+        cells = report_cells(read_table(spark, warehouse, name, REPORTS), name)
+        out = cells if out is None else out.unionByName(cells)
+    return out

@@ -81,3 +81,17 @@ def test_unreadable_rows_are_set_apart_and_the_rest_is_staged(spark):
     assert files.read_table(spark, warehouse, "accounts", "quarantine").count() == 0
     staged = files.read_table(spark, warehouse, "stg_conversation_events", "staging").collect()
     assert sorted(r["event_id"] for r in staged) == [1, 3]
+
+
+def test_exported_files_become_reports(spark, tmp_path):
+    good = _raw(spark)
+    for name in ("accounts", "agents", "conversations", "conversation_events"):
+        table = getattr(good, name).toPandas()
+        table.to_csv(tmp_path / f"{name}.csv", index=False)
+    cells = runs.files_to_reports_run(spark, str(tmp_path), tempfile.mkdtemp(prefix="deskflow-runs-")).collect()
+    values = {(r["report_name"], r["row_number"], r["column_name"]): r["text_value"] or r["number_value"] for r in cells}
+    assert len(values) == len(cells) and {k[0] for k in values} == set(runs.REPORT_NAMES)
+    assert values["report_kpis", 1, "conversations"] == 1
+    assert values["report_kpis", 1, "avg_resolution_time_minutes"] == 30
+    assert values["report_account_ranking", 1, "account_name"] == "Acme"
+    assert values["report_resolution_level", 1, "resolution_level"] == "n1"
