@@ -239,8 +239,12 @@ def long_queue_intervals(spark: SparkSession, folder: str, threshold_minutes: fl
     return analysis.long_queue_intervals(model(spark, folder).conversation_journey_intervals, threshold_minutes)
 
 
+def agent_daily_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.agent_daily_occupancy(model(spark, folder).conversation_journey_intervals)
+
+
 def conversation_assignee_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return analysis.conversation_assignee_counts(model(spark, folder).conversation_journey_intervals)
+    return analysis.conversation_assignee_counts(model(spark, folder).intervals_chunked)
 
 
 def ai_only_resolution_by_account(spark: SparkSession, folder: str) -> DataFrame:
@@ -324,6 +328,21 @@ def full_refresh_run(spark: SparkSession, folder: str) -> DataFrame:
     return runs.full_refresh_run(read_raw_tables(spark, folder), scratch_warehouse(spark))
 
 
+def checked_release_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild all tables in a new warehouse and release them if the critical checks pass."""
+    configure(spark)
+    return runs.checked_release_run(read_raw_tables(spark, folder), scratch_warehouse(spark))
+
+
+def sql_on_stored_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh all stored tables, name them for SQL and return the size of each."""
+    configure(spark)
+    warehouse = scratch_warehouse(spark)
+    runs.full_refresh_run(read_raw_tables(spark, folder), warehouse)
+    runs.publish_sql_names(spark, warehouse)
+    return runs.sql_table_sizes(spark)
+
+
 # Sources and sinks
 def scan_parquet(spark: SparkSession, folder: str) -> DataFrame:
     """The accounts export read with its stored schema."""

@@ -29,16 +29,23 @@ from pyspark.sql.window import Window
 
 from deskflow.functions.expr import epoch_seconds
 
-# Chunk id given to rows whose ordering time is null: larger than any real chunk, so
-# those rows come last, as an ascending nulls-last order requires.
+# Chunk ids of rows whose ordering time is null start near this value: larger than any real
+# chunk, so those rows come last, as an ascending nulls-last order requires.
 NULL_TIME_CHUNK = 1 << 62
 
+# Rows without a time are cut by their id instead, into ranges of 2 ** ID_RANGE_BITS ids.
+ID_RANGE_BITS = 14
 
-def time_chunk(time_col: str | Column, chunk_seconds: int) -> Column:
-    """Chunk id of a ``timestamp_ntz``: whole buckets of ``chunk_seconds`` since 1970."""
-    col = F.col(time_col) if isinstance(time_col, str) else time_col
-    bucket = F.floor(epoch_seconds(col) / F.lit(chunk_seconds)).cast("bigint")
-    return F.coalesce(bucket, F.lit(NULL_TIME_CHUNK).cast("bigint"))
+
+def time_chunk(time_col: str, id_col: str, chunk_seconds: int) -> Column:
+    """Chunk id of a ``timestamp_ntz``: whole buckets of ``chunk_seconds`` since 1970.
+
+    ``id_col`` is the sort column after the time. It cuts the rows without a time, so they
+    spread over tasks, too; rows without either come last.
+    """
+    bucket = F.floor(epoch_seconds(F.col(time_col)) / F.lit(chunk_seconds)).cast("bigint")
+    id_range = F.coalesce(F.shiftright(id_col, ID_RANGE_BITS), F.lit(1 << (63 - ID_RANGE_BITS)))
+    return F.coalesce(bucket, F.lit(NULL_TIME_CHUNK) + id_range)
 
 
 def _order_struct(order_cols: Sequence[str], payload: dict[str, str]) -> Column:

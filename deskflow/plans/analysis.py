@@ -221,28 +221,95 @@ def daily_service_time_by_account(stm: DataFrame) -> DataFrame:
 def hourly_queue_backlog(intervals: DataFrame) -> DataFrame:
     """Conversations sitting in the queue at each whole UTC hour, per tenant.
 
-    Each queue interval is expanded to the whole hours h with start <= h < end; the
-    grouping key includes the hour, so a busy tenant spreads over many groups.
+    An interval covers the whole hours h with start <= h < end. The intervals of one
+    conversation do not overlap, so each event adds one conversation at its first covered
+    hour and takes it away after the last. Running sums over the hours at which a tenant's
+    backlog changes give the level, so the work does not grow with the length of the waits.
     """
-    queue = intervals.where(F.col("interval_state") == STATE_QUEUE).select(
-        "instance", "account_id", "conversation_id", "interval_start_at_utc", "interval_end_at_utc"
-    )
-    start = F.col("interval_start_at_utc")
-    first_hour = F.when(start == hour_floor(start), start).otherwise(
-        F.timestamp_add("HOUR", F.lit(1), hour_floor(start))
-    )
-    span = F.timestamp_diff("HOUR", F.col("_first"), F.col("interval_end_at_utc"))
-    covered = queue.select("*", first_hour.alias("_first")).where(F.col("_first") < F.col("interval_end_at_utc"))
-    hours = covered.select(
-        "instance", "account_id", "conversation_id",
-        F.explode(F.sequence(F.lit(0), span.cast("int"))).alias("_k"), "_first", "interval_end_at_utc",
+    tenant = ["instance", "account_id"]
+
+    def next_hour(time: str) -> F.Column:
+        c = F.col(time)
+        return F.when(c == hour_floor(c), c).otherwise(F.timestamp_add("HOUR", F.lit(1), hour_floor(c)))
+
+    waits = (
+        intervals.where(F.col("interval_state") == STATE_QUEUE)
+        .groupBy(*CONVERSATION_KEY, "event_sequence", "interval_start_at_utc", "interval_end_at_utc")
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .select(*tenant, "copies", next_hour("interval_start_at_utc").alias("first"), next_hour("interval_end_at_utc").alias("after"))
+        .where("first < after")
+    )
+    steps = F.array(
+        F.struct(F.col("first").alias("hour_at_utc"), F.lit(1).alias("one"), F.col("copies").alias("rows")),
+        F.struct(F.col("after").alias("hour_at_utc"), F.lit(-1).alias("one"), (-F.col("copies")).alias("rows")),
+    )
+    changes = waits.select(*tenant, F.inline(steps)).groupBy(*tenant, "hour_at_utc").agg(
+        F.sum("one").alias("one"), F.sum("rows").alias("rows")
+    )
+    hours = Window.partitionBy(*tenant).orderBy("hour_at_utc")
+    so_far = hours.rowsBetween(Window.unboundedPreceding, 0)
+    levels = changes.select(
+        *tenant, "hour_at_utc",
+        F.sum("one").over(so_far).alias("queued_conversations"),
+        F.sum("rows").over(so_far).alias("queue_intervals"),
+        F.timestamp_diff("HOUR", F.col("hour_at_utc"), F.lead("hour_at_utc").over(hours)).alias("lasting"),
+    ).where("queued_conversations > 0")
+    return levels.select(
+        *tenant, F.explode(F.sequence(F.lit(0), F.col("lasting").cast("int") - 1)).alias("later"),
+        "hour_at_utc", "queued_conversations", "queue_intervals",
     ).select(
-        "instance", "account_id", "conversation_id",
-        F.timestamp_add("HOUR", F.col("_k"), F.col("_first")).alias("hour_at_utc"), "interval_end_at_utc",
-    ).where(F.col("hour_at_utc") < F.col("interval_end_at_utc"))
-    return hours.groupBy("instance", "account_id", "hour_at_utc").agg(
-        F.count_distinct("conversation_id").cast("bigint").alias("queued_conversations"),
-        F.count(F.lit(1)).cast("bigint").alias("queue_intervals"),
+        *tenant, F.timestamp_add("HOUR", F.col("later"), F.col("hour_at_utc")).alias("hour_at_utc"),
+        "queued_conversations", "queue_intervals",
+    )
+
+
+def agent_daily_occupancy(intervals: DataFrame) -> DataFrame:
+    """Busy time of every human agent per UTC day, and how many conversations were held at once.
+
+    Intervals are cut at midnight. Each piece adds one conversation at its first second and
+    takes it away at its end; running sums over the seconds at which an agent's load changes
+    (86,401 a day at most) give the load. The intervals of one conversation do not overlap,
+    so it counts once at any instant.
+    """
+    day = ["instance", "assigned_user_id", "work_date"]
+    start, end = epoch_seconds("interval_start_at_utc"), epoch_seconds("interval_end_at_utc")
+    held = (
+        intervals.where(F.col("interval_state") == STATE_HUMAN)
+        .select(*CONVERSATION_KEY, "assigned_user_id", start.alias("start"), end.alias("end"))
+        .where("start < end")
+        .distinct()
+    )
+    days = F.sequence(F.floor(F.col("start") / 86400), F.floor((F.col("end") - 1) / 86400))
+    midnight = F.col("day") * 86400
+    pieces = held.select("*", F.explode(days).alias("day")).select(
+        *CONVERSATION_KEY, "assigned_user_id",
+        F.date_from_unix_date(F.col("day").cast("int")).alias("work_date"),
+        F.greatest(F.col("start") - midnight, F.lit(0)).alias("start"),
+        F.least(F.col("end") - midnight, F.lit(86400)).alias("end"),
+    )
+    # The first piece of a conversation on a day counts the conversation.
+    of_day = Window.partitionBy(*CONVERSATION_KEY, "assigned_user_id", "work_date").orderBy("start")
+    steps = F.array(
+        F.struct(F.col("start").alias("second"), F.lit(1).alias("one"), F.col("new").alias("new")),
+        F.struct(F.col("end").alias("second"), F.lit(-1).alias("one"), F.lit(0).alias("new")),
+    )
+    changes = (
+        pieces.withColumn("new", (F.row_number().over(of_day) == 1).cast("int"))
+        .select(*day, F.inline(steps))
+        .groupBy(*day, "second")
+        .agg(F.sum("one").alias("one"), F.sum("new").alias("new"))
+    )
+    seconds = Window.partitionBy(*day).orderBy("second")
+    loads = changes.select(
+        *day, "new",
+        F.sum("one").over(seconds.rowsBetween(Window.unboundedPreceding, 0)).alias("load"),
+        (F.lead("second").over(seconds) - F.col("second")).alias("lasting"),
+    )
+    return loads.groupBy(*day).agg(
+        (F.sum(F.when(F.col("load") > 0, F.col("lasting"))) / 60.0).cast("double").alias("busy_minutes"),
+        (F.sum(F.col("load") * F.col("lasting")) / 60.0).cast("double").alias("conversation_minutes"),
+        F.max("load").cast("bigint").alias("peak_conversations"),
+        F.sum("new").cast("bigint").alias("conversations"),
     )
 
 
@@ -276,21 +343,22 @@ def long_queue_intervals(intervals: DataFrame, threshold_minutes: float = 30.0)
     )
 
 
-def conversation_assignee_counts(intervals: DataFrame) -> DataFrame:
+def conversation_assignee_counts(intervals_chunked: DataFrame) -> DataFrame:
     """Handovers per conversation: human and AI intervals, distinct assignees, queue returns.
 
     Repeated interval rows (from repeated conversation or account rows) are reduced to
-    one per event first. A queue return is found by joining each event to the one before
-    it on (conversation, position), an equi-join that spreads evenly however long one
-    conversation is.
+    one per event first. The state before an event is looked up within its time chunk, and
+    for the first event of a chunk in the last state of the chunk before, so no task
+    receives a whole conversation.
     """
-    events = intervals.select(*CONVERSATION_KEY, "event_id", "event_sequence", "interval_state", "assigned_user_id").distinct()
-    prev = events.select(
-        *CONVERSATION_KEY,
-        (F.col("event_sequence") + 1).alias("event_sequence"),
-        F.col("interval_state").alias("_prev_state"),
-    ).distinct()
-    with_prev = events.join(prev, on=CONVERSATION_KEY + ["event_sequence"], how="left")
+    chunk = CONVERSATION_KEY + [EVENT_CHUNK]
+    events = intervals_chunked.select(*chunk, "event_id", "event_sequence", "interval_state", "assigned_user_id").distinct()
+    last = events.groupBy(*chunk).agg(F.max_by("interval_state", "event_sequence").alias("last"))
+    before = last.select(*chunk, F.lag("last").over(Window.partitionBy(*CONVERSATION_KEY).orderBy(EVENT_CHUNK)).alias("_before"))
+    previous = F.lag("interval_state").over(Window.partitionBy(*chunk).orderBy("event_sequence"))
+    with_prev = events.withColumn("_prev_state", previous).join(before, on=chunk).withColumn(
+        "_prev_state", F.coalesce("_prev_state", "_before")
+    )
     state = F.col("interval_state")
     return with_prev.groupBy(*CONVERSATION_KEY).agg(
         F.count_distinct(F.when(state == STATE_HUMAN, F.col("event_id"))).cast("bigint").alias("human_intervals"),

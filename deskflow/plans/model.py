@@ -189,7 +189,6 @@ class HelpdeskModel:
             self.stg_accounts,
             self.stg_agents,
             self.stg_conversations,
-            self.stg_conversation_events,
             self.stg_events_chunked,
         )
 

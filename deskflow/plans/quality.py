@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from deskflow.functions.expr import KNOWN_EVENT_TYPES
 from deskflow.plans.journey import STATE_TERMINAL, STATE_UNKNOWN
-from deskflow.plans.staging import CONVERSATION_KEY, EVENT_CHUNK, chunk_staged_events
+from deskflow.plans.staging import CONVERSATION_KEY, EVENT_CHUNK
+
 
 def count_checks(df: DataFrame, dataset: str, checks: Sequence[tuple[str, Column]]) -> DataFrame:
     """One aggregate over ``df`` giving one (dataset, check_name, check_value) row per check."""
@@ -69,53 +70,46 @@ def data_quality_checks(
     stg_accounts: DataFrame,
     stg_agents: DataFrame,
     stg_conversations: DataFrame,
-    stg_events: DataFrame,
-    stg_events_chunked: DataFrame | None = None,
+    stg_events_chunked: DataFrame,
 ) -> DataFrame:
     """The twelve staging checks; dataset 'conversations' means support conversations.
 
-    ``stg_events_chunked`` (the staged events with their time chunk) lets the orphan count
-    match conversations chunk by chunk; without it the chunk is derived here.
+    ``stg_events_chunked`` are the staged events with their time chunk. They are counted per
+    (conversation, chunk), and those counts are matched with the conversations, so orphans
+    need no second pass over the events.
     """
-    conv_raw_rows = raw_conversations.agg(rows().alias("n"))
-    event_raw_rows = raw_events.agg(rows().alias("n"))
+    missing = flagged(F.col("created_at_utc").isNull()).alias("missing")
     conv = stg_conversations.agg(
-        rows().alias("rows"),
-        F.count_distinct(F.struct(*CONVERSATION_KEY)).alias("keys"),
-        flagged(F.col("created_at_utc").isNull()).alias("missing"),
-    ).crossJoin(conv_raw_rows)
-    event_key = F.struct("instance", "account_id", "event_id")
-    ev = stg_events.agg(
-        rows().alias("rows"),
-        F.count_distinct(event_key).alias("keys"),
-        flagged(F.col("created_at_utc").isNull()).alias("missing"),
-        flagged(F.col("event_type").isNotNull() & ~F.col("event_type").isin(*KNOWN_EVENT_TYPES)).alias("unknown"),
-    ).crossJoin(event_raw_rows)
-    if stg_events_chunked is None:
-        stg_events_chunked = chunk_staged_events(stg_events)
-    orphans = orphan_events(stg_events_chunked, stg_conversations).agg(rows().alias("orphans"))
-
-    def long(df: DataFrame, dataset: str, items) -> DataFrame:
-        return df.select(
-            F.explode(F.array(*[F.struct(F.lit(n).alias("check_name"), e.cast("bigint").alias("check_value"))
-                                for n, e in items])).alias("_c")
-        ).select(F.lit(dataset).alias("dataset"), "_c.check_name", "_c.check_value")
-
-    parts = [
+        rows().alias("rows"), F.count_distinct(F.struct(*CONVERSATION_KEY)).alias("keys"), missing
+    ).crossJoin(raw_conversations.agg(rows().alias("raw")))
+
+    unknown = F.col("event_type").isNotNull() & ~F.col("event_type").isin(*KNOWN_EVENT_TYPES)
+    chunks = stg_events_chunked.groupBy(*CONVERSATION_KEY, EVENT_CHUNK).agg(
+        rows().alias("rows"), missing, flagged(unknown).alias("unknown")
+    )
+    known = stg_conversations.select(*CONVERSATION_KEY).distinct().withColumn("known", F.lit(True))
+    totals = chunks.join(known, CONVERSATION_KEY, "left").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("rows", "missing", "unknown")],
+        F.coalesce(F.sum(F.when(F.col("known").isNull(), F.col("rows"))), F.lit(0)).alias("orphans"),
+    )
+    keys = stg_events_chunked.agg(F.count_distinct(F.struct("instance", "account_id", "event_id")).alias("keys"))
+    ev = totals.crossJoin(keys).crossJoin(raw_events.agg(rows().alias("raw")))
+
+    def long(df: DataFrame, dataset: str, checks: dict[str, str]) -> DataFrame:
+        values = [F.struct(F.lit(n).alias("check_name"), F.expr(e).cast("bigint").alias("check_value")) for n, e in checks.items()]
+        return df.select(F.lit(dataset).alias("dataset"), F.inline(F.array(*values)))
+
+    common = {"rows": "rows", "raw_exact_duplicates_removed": "raw - rows", "missing_created_at": "missing"}
+    return union_checks([
         count_checks(stg_accounts, "accounts", [("rows", rows())]),
         count_checks(stg_agents, "agents", [("rows", rows())]),
-        long(conv, "conversations", [("rows", F.col("rows"))]),
-        long(ev, "conversation_events", [("rows", F.col("rows"))]),
-        long(conv, "conversations", [("duplicate_conversation_key", F.col("rows") - F.col("keys"))]),
-        long(ev, "conversation_events", [("duplicate_event_key", F.col("rows") - F.col("keys"))]),
-        long(conv, "conversations", [("raw_exact_duplicates_removed", F.col("n") - F.col("rows"))]),
-        long(ev, "conversation_events", [("raw_exact_duplicates_removed", F.col("n") - F.col("rows"))]),
-        long(conv, "conversations", [("missing_created_at", F.col("missing"))]),
-        long(ev, "conversation_events", [("missing_created_at", F.col("missing"))]),
-        long(orphans, "conversation_events", [("events_without_matching_conversation", F.col("orphans"))]),
-        long(ev, "conversation_events", [("unknown_event_type", F.col("unknown"))]),
-    ]
-    return union_checks(parts)
+        long(conv, "conversations", common | {"duplicate_conversation_key": "rows - keys"}),
+        long(ev, "conversation_events", common | {
+            "duplicate_event_key": "rows - keys",
+            "events_without_matching_conversation": "orphans",
+            "unknown_event_type": "unknown",
+        }),
+    ])
 
 
 def journey_quality_checks(timeline: DataFrame, intervals: DataFrame, journey_summary: DataFrame) -> DataFrame:

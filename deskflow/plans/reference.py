@@ -60,6 +60,7 @@ DERIVATION_ORDER = [
     "conversation_state_as_of",
     "long_queue_intervals",
     "conversation_assignee_counts",
+    "agent_daily_occupancy",
     "ai_only_resolution_by_account",
     "daily_quality_monitor",
     "lenient_value_quarantine",

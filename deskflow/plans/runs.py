@@ -19,12 +19,14 @@ from deskflow.operators.numbering import with_row_numbers
 from deskflow.operators.sequence import time_chunk
 from deskflow.plans import analysis, escalation, journey, metrics, quality, reports, validation
 from deskflow.plans.model import HelpdeskModel
-from deskflow.plans.staging import EVENT_CHUNK
+from deskflow.plans.staging import EVENT_CHUNK, chunk_staged_events
 from deskflow.sources.files import (
     export_csv,
     ingest_directory,
     ingest_summary,
     materialize_table,
+    new_version_name,
+    newest_version,
     profile_table,
     read_table,
     table_exists,
@@ -35,6 +37,11 @@ STAGING = "staging"
 ANALYTICS = "analytics"
 REPORTS = "reports"
 
+REPORT_NAMES = [
+    "report_kpis", "report_resolution_level", "report_account_ranking",
+    "report_human_wait_by_team", "report_human_wait_by_agent", "report_key_insights",
+]
+
 
 def store_profile(table: DataFrame, name: str, warehouse: str) -> DataFrame:
     """Store a table's column profile and five sample rows under ``profiles``; return the profile."""
@@ -69,7 +76,7 @@ def staging_run(raw: RawTables, warehouse: str) -> DataFrame:
     )
     return quality.data_quality_checks(
         raw.conversations, raw.conversation_events, stored.accounts, stored.agents,
-        stored.conversations, stored.conversation_events,
+        stored.conversations, chunk_staged_events(stored.conversation_events),
     )
 
 
@@ -93,7 +100,7 @@ def journey_run(spark: SparkSession, warehouse: str) -> DataFrame:
     # The stored timeline gets its time chunk back (a function of the event time), so the
     # interval join keeps conversations with many events spread over many tasks.
     timeline_chunked = timeline.select(
-        "*", time_chunk("event_at_utc", model.chunk_seconds).alias(EVENT_CHUNK)
+        "*", time_chunk("event_at_utc", "event_id", model.chunk_seconds).alias(EVENT_CHUNK)
     ).repartition("instance", "account_id", "conversation_id", EVENT_CHUNK)
     intervals = materialize_table(
         journey.conversation_journey_intervals(timeline_chunked, staged.conversations, staged.accounts, dim),
@@ -200,6 +207,98 @@ def full_refresh_run(raw: RawTables, warehouse: str) -> DataFrame:
     return staging_checks.unionByName(journey_checks).unionByName(service_checks).unionByName(escalation_checks)
 
 
+# Schemas and names under which SQL reads the stored tables, with the place of each table.
+SQL_NAMES = {
+    ("staging", name): (STAGING, name)
+    for name in ("stg_accounts", "stg_agents", "stg_conversations", "stg_conversation_events")
+} | {
+    ("analytics", name): (ANALYTICS, name)
+    for name in (
+        "dim_agents_by_user", "conversation_event_timeline", "conversation_journey_intervals",
+        "conversation_journey_event_summary", "conversation_journey_summary", "service_time_metrics",
+        "service_time_by_account", "service_time_by_inbox", "service_time_by_team", "service_time_by_resolution_level",
+        "first_human_assignment", "human_escalation_metrics", "human_escalation_by_agent", "human_escalation_by_team",
+    )
+} | {
+    ("analytics", name): (REPORTS, name)
+    for name in REPORT_NAMES
+} | {
+    ("staging", "data_quality_checks"): ("checks", "staging_checks"),
+    ("analytics", "journey_quality_checks"): ("checks", "journey_checks"),
+    ("analytics", "service_metrics_quality_checks"): ("checks", "service_checks"),
+    ("analytics", "human_escalation_quality_checks"): ("checks", "escalation_checks"),
+}
+
+
+def publish_sql_names(spark: SparkSession, warehouse: str) -> None:
+    """Let SQL read the newest stored tables as ``staging.<name>`` and ``analytics.<name>``.
+
+    The names are views in the session's catalog; call this again after each refresh.
+    """
+    for schema in (STAGING, ANALYTICS):
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+    for (schema, name), (namespace, stored) in SQL_NAMES.items():
+        path = newest_version(spark, warehouse, stored, namespace)
+        spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS SELECT * FROM parquet.`{path}`")
+
+
+def sql_table_sizes(spark: SparkSession) -> DataFrame:
+    """Rows and columns of every published name, as SQL sees them."""
+    parts = [
+        f"SELECT '{schema}' AS table_schema, '{name}' AS table_name, count(*) AS row_count, "
+        f"{len(spark.table(f'{schema}.{name}').columns)} AS column_count FROM {schema}.{name}"
+        for schema, name in SQL_NAMES
+    ]
+    return spark.sql(" UNION ALL ".join(parts))
+
+
+# Checks that decide on a release: (dataset, check name).
+CRITICAL_CHECKS = [
+    ("conversations", "duplicate_conversation_key"),
+    ("conversations", "missing_created_at"),
+    ("conversation_events", "duplicate_event_key"),
+    ("conversation_events", "missing_created_at"),
+    ("conversation_events", "events_without_matching_conversation"),
+    ("conversation_events", "unknown_event_type"),
+    ("service_time_metrics", "negative_resolution_time"),
+]
+
+
+def critical_checks(checks: DataFrame, max_share: float) -> DataFrame:
+    """The critical checks with their dataset's row count, and whether each and all of them pass.
+
+    A check passes if its dataset has rows and it counts at most ``max_share`` of them.
+    """
+    sizes = checks.where("check_name = 'rows'").select("dataset", F.col("check_value").alias("row_count"))
+    critical = F.struct("dataset", "check_name").isin(*[F.struct(F.lit(d), F.lit(c)) for d, c in CRITICAL_CHECKS])
+    passed = (F.col("row_count") > 0) & (F.col("check_value") <= F.col("row_count") * F.lit(float(max_share)))
+    judged = checks.where(critical).join(sizes, "dataset").select(
+        "dataset", "check_name", "check_value", "row_count", passed.alias("passed")
+    )
+    return judged.crossJoin(judged.agg(F.bool_and("passed").alias("is_released")))
+
+
+def checked_release_run(raw: RawTables, warehouse: str, max_share: float = 0.02) -> DataFrame:
+    """Rebuild all stored tables and release them together if every critical check passes.
+
+    Each run builds a warehouse of its own under ``builds``. A release stores that folder's
+    path in the one-row table ``releases/current``, which :func:`released_warehouse` reads, so
+    readers change over at once or keep the earlier version. The results of the checks are
+    stored under ``checks/release_checks`` of each build, rejected ones included.
+    """
+    spark = raw.accounts.sparkSession
+    build = f"{warehouse.rstrip('/')}/builds/{new_version_name()}"
+    checks = _stored_checks(critical_checks(full_refresh_run(raw, build), max_share), build, "release_checks")
+    if checks.first()["is_released"]:
+        materialize_table(spark.range(1).select(F.lit(build).alias("path")), warehouse, "current", "releases")
+    return checks
+
+
+def released_warehouse(spark: SparkSession, warehouse: str) -> str:
+    """The folder holding the released tables; an error if none has been released yet."""
+    return read_table(spark, warehouse, "current", "releases").first()["path"]
+
+
 def _stored_checks(checks: DataFrame, warehouse: str, name: str) -> DataFrame:
     """Checks are stored with their layer, so a later failure keeps them readable."""
     return materialize_table(checks, warehouse, name, "checks")
@@ -233,12 +332,6 @@ def validated_staging_run(numbered_tables: dict[str, DataFrame], warehouse: str)
     return values
 
 
-REPORT_NAMES = [
-    "report_kpis", "report_resolution_level", "report_account_ranking",
-    "report_human_wait_by_team", "report_human_wait_by_agent", "report_key_insights",
-]
-
-
 def report_cells(report: DataFrame, name: str) -> DataFrame:
     """A report in long form: one row per report row, numbered in the report's order, and column."""
     order = report_order(name)

@@ -173,7 +173,7 @@ def stg_conversation_events_chunked(events: DataFrame, chunk_seconds: int = DEFA
     and a conversation with a large share of all events still spreads over many tasks.
     """
     staged = conform(events, EVENT_RULES)
-    staged = staged.select("*", time_chunk("created_at_utc", chunk_seconds).alias(EVENT_CHUNK))
+    staged = staged.select("*", time_chunk("created_at_utc", "event_id", chunk_seconds).alias(EVENT_CHUNK))
     return staged.repartition(*CONVERSATION_KEY, EVENT_CHUNK).distinct()
 
 
@@ -183,5 +183,5 @@ def stg_conversation_events(events: DataFrame) -> DataFrame:
 
 def chunk_staged_events(stg_events: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """Already staged (distinct) events with their time chunk, partitioned for the timeline."""
-    chunked = stg_events.select("*", time_chunk("created_at_utc", chunk_seconds).alias(EVENT_CHUNK))
+    chunked = stg_events.select("*", time_chunk("created_at_utc", "event_id", chunk_seconds).alias(EVENT_CHUNK))
     return chunked.repartition(*CONVERSATION_KEY, EVENT_CHUNK)

@@ -238,7 +238,7 @@ def _versions(spark: SparkSession, table_dir: str) -> list[str]:
     return sorted(out)
 
 
-def _new_version_name() -> str:
+def new_version_name() -> str:
     return f"v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
@@ -253,7 +253,7 @@ def materialize_table(df: DataFrame, warehouse: str, name: str, namespace: str |
     storage's retention removes them). Returns the stored table read back.
     """
     spark = df.sparkSession
-    version = f"{table_path(warehouse, name, namespace)}/{_new_version_name()}"
+    version = f"{table_path(warehouse, name, namespace)}/{new_version_name()}"
     writer = df.write.mode("errorifexists").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -265,12 +265,17 @@ def table_exists(spark: SparkSession, warehouse: str, name: str, namespace: str
     return bool(_versions(spark, table_path(warehouse, name, namespace)))
 
 
-def read_table(spark: SparkSession, warehouse: str, name: str, namespace: str | None = None) -> DataFrame:
-    """The newest committed version of a stored table."""
+def newest_version(spark: SparkSession, warehouse: str, name: str, namespace: str | None = None) -> str:
+    """The folder of the newest committed version of a stored table."""
     versions = _versions(spark, table_path(warehouse, name, namespace))
     if not versions:
         raise FileNotFoundError(f"no stored table {namespace + '.' if namespace else ''}{name} in {warehouse}")
-    return spark.read.parquet(versions[-1])
+    return versions[-1]
+
+
+def read_table(spark: SparkSession, warehouse: str, name: str, namespace: str | None = None) -> DataFrame:
+    """The newest committed version of a stored table."""
+    return spark.read.parquet(newest_version(spark, warehouse, name, namespace))
 
 
 def profile_table(df: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:

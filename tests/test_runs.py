@@ -95,3 +95,52 @@ def test_exported_files_become_reports(spark, tmp_path):
     assert values["report_kpis", 1, "avg_resolution_time_minutes"] == 30
     assert values["report_account_ranking", 1, "account_name"] == "Acme"
     assert values["report_resolution_level", 1, "resolution_level"] == "n1"
+
+
+def test_sql_reads_the_newest_tables_by_name(spark):
+    warehouse, raw = tempfile.mkdtemp(prefix="deskflow-runs-"), _raw(spark)
+    query = """SELECT m.conversation_id, a.account_name, m.resolution_time_minutes FROM analytics.service_time_metrics m
+               JOIN staging.stg_accounts a USING (instance, account_id) ORDER BY 1"""
+    runs.full_refresh_run(raw, warehouse)
+    runs.publish_sql_names(spark, warehouse)
+    assert list(map(tuple, spark.sql(query).collect())) == [(1, "Acme", 30.0)]
+    sizes = {(r["table_schema"], r["table_name"]): (r["row_count"], r["column_count"]) for r in runs.sql_table_sizes(spark).collect()}
+    assert len(sizes) == 28 and sizes["staging", "stg_conversation_events"] == (3, 9)
+    assert sizes["staging", "data_quality_checks"] == (12, 3)
+
+    more = raw_tables(spark, [], [], [conversation(2, 1, 1, "open", "n1", "11:00")], []).conversations
+    runs.full_refresh_run(RawTables(raw.accounts, raw.agents, raw.conversations.union(more), raw.conversation_events), warehouse)
+    runs.publish_sql_names(spark, warehouse)
+    assert [r[0] for r in spark.sql(query).collect()] == [1, 2]
+
+
+def test_only_a_build_that_passes_its_checks_is_released(spark):
+    warehouse, good = tempfile.mkdtemp(prefix="deskflow-runs-"), _raw(spark)
+    orphan = raw_tables(spark, [], [], [], [event(9, 1, 1, 99, "10:00", "conversation_created")]).conversation_events
+    bad = RawTables(good.accounts, good.agents, good.conversations, good.conversation_events.union(orphan))
+
+    def released_events():
+        return _rows(spark, runs.released_warehouse(spark, warehouse), "stg_conversation_events", "staging")
+
+    with pytest.raises(FileNotFoundError):
+        released_events()
+    assert all(r["is_released"] for r in runs.checked_release_run(good, warehouse).collect())
+    assert len(released_events()) == 3
+    rejected = runs.checked_release_run(bad, warehouse).collect()
+    assert len(rejected) == 7 and not any(r["is_released"] for r in rejected)
+    assert [(r["check_name"], r["check_value"], r["row_count"]) for r in rejected if not r["passed"]] == [
+        ("events_without_matching_conversation", 1, 4)
+    ]
+    assert len(released_events()) == 3
+
+
+def test_a_share_equal_to_the_limit_passes_and_an_empty_table_does_not(spark):
+    def released(rows, found, max_share):
+        checks = [(dataset, name, found) for dataset, name in runs.CRITICAL_CHECKS]
+        checks += [(dataset, "rows", rows) for dataset in ("conversations", "conversation_events", "service_time_metrics")]
+        table = spark.createDataFrame(checks, "dataset string, check_name string, check_value bigint")
+        return {r["is_released"] for r in runs.critical_checks(table, max_share).collect()}
+
+    assert released(100, 2, 0.02) == {True}
+    assert released(100, 3, 0.02) == {False}
+    assert released(0, 0, 0.02) == {False}

@@ -129,11 +129,11 @@ def test_chunked_sequence_equals_one_window_per_key(spark):
         key = rng.choice([1, 2, 3])
         minute = rng.randrange(0, 600)
         t = None if rng.random() < 0.05 else f"2025-01-01 {minute // 60:02d}:{minute % 60:02d}:{rng.randrange(60):02d}"
-        rows.append((key, i % 37, t, rng.choice(["a", "b", None])))
+        rows.append((key, (i % 37 << 13) or None, t, rng.choice(["a", "b", None])))
     df = spark.createDataFrame(rows, "k bigint, id bigint, t string, v string").select(
         "k", "id", F.col("t").cast("timestamp_ntz").alias("t"), "v"
     )
-    chunked = df.select("*", time_chunk("t", 600).alias("_c"))
+    chunked = df.select("*", time_chunk("t", "id", 600).alias("_c"))
     got = sequence_with_next(chunked, ["k"], "_c", ["t", "id", "v"], {"next_t": "t", "next_v": "v"}, "pos")
     w = Window.partitionBy("k").orderBy(F.col("t").asc_nulls_last(), F.col("id").asc_nulls_last(), F.col("v").asc_nulls_last())
     expected = df.select("k", "id", "t", "v", F.row_number().over(w).alias("pos"),
