@@ -92,8 +92,10 @@ def data_quality_checks(
         *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("rows", "missing", "unknown")],
         F.coalesce(F.sum(F.when(F.col("known").isNull(), F.col("rows"))), F.lit(0)).alias("orphans"),
     )
-    keys = stg_events_chunked.agg(F.count_distinct(F.struct("instance", "account_id", "event_id")).alias("keys"))
-    ev = totals.crossJoin(keys).crossJoin(raw_events.agg(rows().alias("raw")))
+    # Counting the copies of each key, not distinct keys, lets Spark read the same shuffle again.
+    copies = stg_events_chunked.groupBy("instance", "account_id", "event_id").agg(rows().alias("copies"))
+    repeated = copies.agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("repeated"))
+    ev = totals.crossJoin(repeated).crossJoin(raw_events.agg(rows().alias("raw")))
 
     def long(df: DataFrame, dataset: str, checks: dict[str, str]) -> DataFrame:
         values = [F.struct(F.lit(n).alias("check_name"), F.expr(e).cast("bigint").alias("check_value")) for n, e in checks.items()]
@@ -105,7 +107,7 @@ def data_quality_checks(
         count_checks(stg_agents, "agents", [("rows", rows())]),
         long(conv, "conversations", common | {"duplicate_conversation_key": "rows - keys"}),
         long(ev, "conversation_events", common | {
-            "duplicate_event_key": "rows - keys",
+            "duplicate_event_key": "repeated",
             "events_without_matching_conversation": "orphans",
             "unknown_event_type": "unknown",
         }),

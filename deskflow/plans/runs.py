@@ -271,7 +271,7 @@ def critical_checks(checks: DataFrame, max_share: float) -> DataFrame:
     """
     sizes = checks.where("check_name = 'rows'").select("dataset", F.col("check_value").alias("row_count"))
     critical = F.struct("dataset", "check_name").isin(*[F.struct(F.lit(d), F.lit(c)) for d, c in CRITICAL_CHECKS])
-    passed = (F.col("row_count") > 0) & (F.col("check_value") <= F.col("row_count") * F.lit(float(max_share)))
+    passed = F.coalesce(F.try_divide("check_value", "row_count") <= F.lit(float(max_share)), F.lit(False))
     judged = checks.where(critical).join(sizes, "dataset").select(
         "dataset", "check_name", "check_value", "row_count", passed.alias("passed")
     )

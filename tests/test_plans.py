@@ -67,3 +67,12 @@ def test_the_journey_sample_holds_the_lowest_ids(spark, data_root):
     lowest = sorted(r[0] for r in summary.select("conversation_id").collect())
     for n in (1, 25):
         assert [r["conversation_id"] for r in jobs.journey_sample(spark, folder, n).collect()] == lowest[:n]
+
+
+def test_staging_checks_read_the_events_once(spark, data_root):
+    checks = jobs.data_quality_checks(spark, os.path.join(data_root, "sf0.001"))
+    checks.collect()
+    final = _plan(checks).split("Initial Plan")[0]
+    scans = [line for line in final.splitlines() if "FileScan" in line and "conversation_events.parquet" in line]
+    # Counting the raw rows reads no column.
+    assert len([line for line in scans if "ReadSchema: struct<>" not in line]) == 1
