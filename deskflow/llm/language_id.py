@@ -30,21 +30,25 @@ def learn_dictionaries(
 ) -> dict[str, bytes]:
     """A dictionary for each language from a bounded sample of labelled texts.
 
-    Takes the ``texts`` texts with the lowest hashes of each language, at most ``chars``
-    characters of each; rows with a null text or language are left out. That is about 200 KB
-    for a language, whatever the size of the input. Languages come in descending order of their
-    number of labelled texts, which decides between equally good ones.
+    Cuts texts to their first ``chars`` characters and takes, for each language, the ``texts``
+    different ones with the lowest hashes, so that copies use up no places; rows with a null text
+    or language are left out. That is about 200 KB for a language, whatever the size of the input.
+    Languages come in descending order of their number of labelled texts, which decides between
+    equally good ones.
     """
-    known = labelled.select(
-        F.col(lang_col).alias("lang"), F.substring(F.col(text_col), 1, chars).alias("text"), F.xxhash64(text_col).alias("order")
-    ).filter("lang is not null and text is not null")
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("order", "text"))
-    rows = known.withColumn("place", place).filter(F.col("place") <= texts).collect()
+    known = labelled.select(F.col(lang_col).alias("lang"), F.substring(F.col(text_col), 1, chars).alias("text")).filter(
+        "lang is not null and text is not null"
+    )
+    hashed = known.withColumn("order", F.xxhash64("text"))
+    # Only hashes are shuffled to find the sample; its texts are looked up afterwards.
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("order"))
+    chosen = hashed.select("lang", "order").distinct().withColumn("place", place).filter(F.col("place") <= texts)
+    rows = hashed.join(F.broadcast(chosen), ["lang", "order"]).select("lang", "place", "text").distinct().collect()
     frequent = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
     found: dict[str, list[str]] = {row["lang"]: [] for row in frequent}
-    for row in sorted(rows, key=lambda r: r["place"]):
+    for row in sorted(rows, key=lambda r: (r["place"], r["text"])):
         found[row["lang"]].append(row["text"])
-    return {lang: "\n".join(dict.fromkeys(parts)).lower().encode() for lang, parts in found.items()}
+    return {lang: "\n".join(parts).lower().encode() for lang, parts in found.items()}
 
 
 class CompressionClassifier:

@@ -10,6 +10,7 @@ from collections import defaultdict
 
 import pytest
 from pyarrow import fs
+from pyspark.sql import functions as F
 
 from deskflow.llm import decontamination, language_id, main_text, queries, warc
 
@@ -94,6 +95,19 @@ def test_languages_of_odd_rows(odd_docs, odd_texts, no_docs):
     assert {r["doc_id"] for r in kept.collect()} == {i for i, r in found.items() if r["accepted"]}
 
 
+def test_copies_take_no_places_in_a_dictionary(spark):
+    """Made-up texts; the one with the lowest hash is there 300 times, another with several endings."""
+    names = [f"text {i}" for i in range(50)]
+    hashes = spark.createDataFrame([(n,) for n in names], "text string").orderBy(F.xxhash64("text")).collect()
+    first = hashes[0]["text"]
+    rows = [("en", n) for n in names] + [("en", first)] * 300 + [("en", "text 7".ljust(20) + str(i)) for i in range(300)]
+    docs = spark.createDataFrame(rows, "lang string, text string").repartition(3)
+    learnt = language_id.learn_dictionaries(docs, texts=200, chars=20)
+    assert sorted(learnt["en"].decode().split("\n")) == sorted([*names, "text 7".ljust(20)])
+    few = language_id.learn_dictionaries(docs.filter(F.length("text") < 20), texts=20)
+    assert few["en"].decode().split("\n") == [r["text"] for r in hashes[:20]]
+
+
 def test_archives_hold_all_pages(spark):
     """Made-up pages with copies, nulls and payloads that look like record headers."""
     htmls = ["<p>é</p>", "<p>é</p>", None, "", "x" * 300_000, "\r\n\r\nWARC/1.1\r\n\r\n", "<p>é</p>", "other"]
