@@ -21,8 +21,10 @@ LETTER = re.compile(r"[^\W\d_]")
 # Long texts are encoded in pieces of this many bytes, so that every piece leans on the dictionary.
 PIECE_BYTES = 2048
 LEVEL = 6
-# Best and next best must differ by this share of the text's bytes.
-MIN_MARGIN = 0.0005
+# The best code must be shorter than the next best by this share of the latter. Measured against
+# the code, not the text, as repetitive texts have short codes. Of held-out texts in four languages
+# this accepts about 99 %, and 3 to 6 % when their own language has no dictionary.
+MIN_MARGIN = 0.04
 
 
 def learn_dictionaries(
@@ -64,7 +66,7 @@ class CompressionClassifier:
 
     def classify(self, text: str | None) -> tuple[str, float, float]:
         """(language, score, margin): score is the share of the best among the likelihoods
-        that the code lengths imply, margin the bytes saved over the next best per byte of text.
+        that the code lengths imply, margin the share of bytes saved over the next best.
         """
         if not text or not self.coders or not LETTER.search(text):
             return UNKNOWN, 0.0, 0.0
@@ -74,7 +76,7 @@ class CompressionClassifier:
         sizes.sort(key=lambda size: size[0])
         best = sizes[0][0]
         score = 1 / sum(2.0 ** -min(8 * (size - best), 1000) for size, _ in sizes)
-        margin = (sizes[1][0] - best) / len(data) if len(sizes) > 1 else 1.0
+        margin = 1 - best / sizes[1][0] if len(sizes) > 1 else 1.0
         return sizes[0][1], score, margin
 
 

@@ -95,6 +95,23 @@ def test_languages_of_odd_rows(odd_docs, odd_texts, no_docs):
     assert {r["doc_id"] for r in kept.collect()} == {i for i, r in found.items() if r["accepted"]}
 
 
+def test_unclear_languages_are_rejected(spark, data_root):
+    """Held-out texts are accepted, unless the dictionary of their language is missing."""
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.1", "documents.parquet")).select("doc_id", "text", "lang")
+    fold = language_id.held_out("doc_id")
+    known = language_id.learn_dictionaries(docs.filter(~fold))
+    held_out = docs.filter(fold).filter("text rlike '[a-zA-Z]'")
+
+    def accepted(texts, dictionaries):
+        rows = language_id.identify_language(texts, dictionaries).collect()
+        return sum(r["accepted"] for r in rows) / len(rows)
+
+    assert accepted(held_out, known) > 0.985
+    for missing in ("de", "en"):
+        others = {lang: content for lang, content in known.items() if lang != missing}
+        assert accepted(held_out.filter(F.col("lang") == missing), others) < 0.12
+
+
 def test_copies_take_no_places_in_a_dictionary(spark):
     """Made-up texts; the one with the lowest hash is there 300 times, another with several endings."""
     names = [f"text {i}" for i in range(50)]
