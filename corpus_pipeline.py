@@ -30,8 +30,11 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def decontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold ten or more successive words of a benchmark item."""
-    return decontamination.without_benchmark(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop documents that hold ten successive words of a benchmark item, or all of one with 8 or 9.
+
+    Shorter items drop nothing, since ordinary text may hold them by chance.
+    """
+    return decontamination.without_benchmark(docs, read_table(spark, sf_dir, "benchmark"), least_words=8)
 
 
 def sampled_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -56,13 +56,16 @@ class WindowSearch:
             end += step
 
 
-def build_searches(texts: list[str | None], window: int) -> list[WindowSearch]:
-    """One search for each window length; items shorter than ``window`` are one window."""
+def build_searches(texts: list[str | None], window: int, least_words: int = 1) -> list[WindowSearch]:
+    """One search for each window length; items shorter than ``window`` are one window.
+
+    Items of fewer than ``least_words`` words are not searched for.
+    """
     by_length: dict[int, dict[tuple, list[int]]] = defaultdict(lambda: defaultdict(list))
     for number, text in enumerate(texts):
         words = words_of(text)
         length = min(window, len(words))
-        for start in range(len(words) - length + 1 if words else 0):
+        for start in range(len(words) - length + 1 if len(words) >= max(least_words, 1) else 0):
             found = by_length[length][tuple(words[start : start + length])]
             if number not in found[-1:]:
                 found.append(number)
@@ -160,9 +163,13 @@ def benchmark_hits(
     )
 
 
-def without_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10, text_col: str = "text") -> DataFrame:
+def without_benchmark(
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, text_col: str = "text", least_words: int = 1
+) -> DataFrame:
     """The documents in which no window of any benchmark item occurs, all columns unchanged.
 
+    An item shorter than ``window`` drops the documents that hold all of it, unless it has fewer
+    than ``least_words`` words: such items may be common phrases, and drop nothing.
     Null texts and texts without words stay; so do repeated rows.
     """
     kept = docs
@@ -170,7 +177,7 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10, t
         shared = docs.sparkSession.sparkContext.broadcast(texts)
 
         def prepare(shared=shared):
-            searches = build_searches(shared.value, window)
+            searches = build_searches(shared.value, window, least_words)
 
             def clean(text: str | None) -> bool:
                 words = words_of(text)

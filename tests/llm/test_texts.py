@@ -12,6 +12,7 @@ import pytest
 from pyarrow import fs
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from deskflow.llm import decontamination, language_id, main_text, queries, warc
 
 
@@ -63,6 +64,16 @@ def test_short_null_and_overlapping_items(spark, monkeypatch, block_bytes):
     assert {r["doc_id"] for r in clean.collect()} == {i for i, t in texts.items() if not expected_hits(t, items)[-1]}
 
 
+def test_short_items_drop_no_documents(spark, tmp_path):
+    """Made-up items of 2, 7, 8 and 11 words."""
+    items = ["of the", "a b c d e f g", "h i j k l m n o", "p q r s t u v w x y z"]
+    spark.createDataFrame(list(enumerate(items)), "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = ["the end of the day", items[1], f"so {items[2]}", items[2][2:], items[3][2:], items[3][4:]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = corpus_pipeline.decontaminated(spark, docs, str(tmp_path))
+    assert {r["doc_id"] for r in kept.collect()} == {0, 1, 3, 5}
+
+
 def test_empty_benchmark_and_documents(spark, odd_docs, no_docs):
     bench = spark.createDataFrame([], "item_id long, text string")
     assert not any(r["spans"] for r in decontamination.benchmark_hits(odd_docs, bench).collect())
