@@ -27,13 +27,22 @@ HINT = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # Elements whose content is never text of the page.
-SILENT = {"script", "style", "template", "noscript", "svg", "iframe", "select", "textarea", "title", "object", "math"}
+SILENT = {
+    "script", "style", "template", "noscript", "svg", "iframe", "select", "textarea", "title", "object", "annotation",
+    "annotation-xml",
+}
+# Of these, the ones that hold elements, perhaps of their own kind; the others end at the first end tag.
+NESTING = {"template", "noscript", "svg", "select", "object", "annotation-xml"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 # Elements that run inside a block; any other tag ends the block.
 INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
     "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u",
     "var", "wbr",
+    # Formulas.
+    "math", "menclose", "merror", "mfrac", "mi", "mmultiscripts", "mn", "mo", "mover", "mpadded", "mphantom", "mprescripts",
+    "mroot", "mrow", "ms", "mspace", "msqrt", "mstyle", "msub", "msubsup", "msup", "mtable", "mtd", "mtext", "mtr", "munder",
+    "munderover", "semantics",
 }
 # Elements that an opening tag of the same kind, or of the other ones named, closes.
 CLOSED_BY = {"p": None, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
@@ -74,6 +83,22 @@ def _hint_cost(tag: str, attributes: str) -> tuple[int, int]:
     return content, boilerplate
 
 
+def _nested_ends(html: str, tag: str) -> dict[int, int]:
+    """Where each element of a kind ends, by its start; elements without an end tag are left out."""
+    ends: dict[int, int] = {}
+    opened: list[int] = []
+    tags = rf"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<(/?){re.escape(tag)}(?=[\s/>])([^>]*)>"
+    for found in re.finditer(tags, html, re.IGNORECASE | re.DOTALL):
+        if found[2] is None:
+            continue
+        if not found[2]:
+            if not found[3].rstrip().endswith("/"):
+                opened.append(found.start())
+        elif opened:
+            ends[opened.pop()] = found.end()
+    return ends
+
+
 def blocks_of(html: str) -> list[Block]:
     """The text blocks of a page in order, each with the evidence of the elements around it."""
     blocks: list[Block] = []
@@ -82,6 +107,8 @@ def blocks_of(html: str) -> list[Block]:
     parts: list[str] = []
     linked = number = 0
     links = 0
+    nested_ends: dict[str, dict[int, int]] = {}
+    never_closed: set[str] = set()
 
     def flush() -> None:
         nonlocal linked
@@ -92,6 +119,19 @@ def blocks_of(html: str) -> list[Block]:
         parts.clear()
         linked = 0
 
+    def silent_end(tag: str, start: int, inside: int) -> int:
+        """Where to go on after the opening tag of a silent element."""
+        if tag in NESTING:
+            if tag not in nested_ends:
+                nested_ends[tag] = _nested_ends(html, tag)
+            return nested_ends[tag].get(start, inside)
+        end = None if tag in never_closed else re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(html, inside)
+        if end:
+            return end.end()
+        never_closed.add(tag)
+        # Without an end tag, code runs to the end of the page; of other elements only the tag goes.
+        return size if tag in ("script", "style") else inside
+
     def close(depth: int) -> None:
         nonlocal links
         links -= sum(e[0] == "a" for e in stack[depth:])
@@ -122,9 +162,8 @@ def blocks_of(html: str) -> list[Block]:
                 parts.append(" ")
             continue
         if tag in SILENT:
-            end = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(html, at)
             if not token[3].rstrip().endswith("/"):
-                at = end.end() if end else size
+                at = silent_end(tag, token.start(), at)
             parts.append(" ")
             continue
         if tag not in INLINE:

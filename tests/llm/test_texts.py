@@ -191,6 +191,26 @@ def test_main_text_of_a_made_up_page():
     assert main_text.main_text(PAGE) == "\n".join(lines)
 
 
+@pytest.mark.parametrize("tag", ["svg", "object", "select", "noscript", "template", "iframe", "textarea"])
+def test_silent_elements_without_an_end_lose_no_text(tag):
+    """A made-up article; later elements of the kind, also nested ones, are still left out."""
+    text = "A paragraph with quite a number of words in it, as articles have."
+    assert main_text.main_text(f"<article><p>{text}</p><{tag} class=x><p>{text}</p></article>") == f"{text}\n{text}"
+    rest = f"<{tag}>gone</{tag}><p>{text}</p>"
+    assert main_text.main_text(f"<article><p>{text}</p>{rest}</article>") == f"{text}\n{text}"
+    if tag in main_text.NESTING:
+        assert main_text.main_text(f"<article><{tag}><p>{text}</p>{rest}</article>") == f"{text}\n{text}"
+        inner = f"<article><{tag}><{tag}>gone</{tag}>gone</{tag}><p>{text}</p></article>"
+        assert main_text.main_text(inner) == text
+    assert main_text.main_text(f"<p>{text}</p><script><p>{text}</p>") == text
+
+
+def test_formulas_belong_to_their_paragraph():
+    formula = '<math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation encoding="t">x=2</annotation></semantics></math>'
+    page = f"<article><p>In this equation {formula} holds for all of the values.</p></article>"
+    assert main_text.main_text(page) == "In this equation x=2 holds for all of the values."
+
+
 def test_short_blocks_follow_their_neighbours():
     text = "A paragraph with quite a number of words in it, as articles have."
     assert main_text.main_text(f"<div><p>{text}</p><p>Hm</p><p>{text}</p></div>") == f"{text}\nHm\n{text}"
