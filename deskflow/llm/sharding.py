@@ -110,15 +110,27 @@ def pack_into(sizes: list[int], shards: int) -> list[int]:
 
 
 def balanced_shards(
-    docs: DataFrame, shards: int, id_col: str = "doc_id", text_col: str = "text", row_bytes: int = 16
+    docs: DataFrame,
+    shards: int | None = None,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    row_bytes: int = 16,
+    capacity: int | None = None,
 ) -> DataFrame:
-    """Put every row into one of ``shards`` shards of near-equal bytes, equal texts together.
+    """Put every row into a shard, equal texts together.
+
+    Give either ``shards``, for that many shards of near-equal bytes, or ``capacity``, for as few
+    shards of at most so many bytes as best-fit decreasing needs.
 
     Returns doc_id, size (UTF-8 bytes of the text plus ``row_bytes``), text_crc32, shard (from
     0) and slot (0, 1, ... within the shard). A null text has no bytes and goes with the empty
-    ones. A group of equal texts larger than an even share fills a shard alone. Null and
-    repeated ids are placed like any others; other columns are ignored.
+    ones. A group of equal texts larger than an even share, or than the capacity, fills a shard
+    alone. Null and repeated ids are placed like any others; other columns are ignored.
     """
+    if (shards is None) == (capacity is None):
+        raise ValueError("give either shards or capacity")
+    if capacity is not None and capacity < 1:
+        raise ValueError("capacity must be positive")
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = stored(
         docs.select(
@@ -129,17 +141,21 @@ def balanced_shards(
         ),
         "sized-rows",
     )
-    crates = shards * CRATES_PER_SHARD
-    crate = F.pmod(F.xxhash64("key"), F.lit(crates))
     groups = stored(rows.groupBy("key").agg(F.sum("size").alias("size")), "sized-groups")
     total = groups.agg(F.sum("size")).first()[0] or 0
+    if shards is None:
+        shards = max(1, -(-total // capacity))
+    crates = shards * CRATES_PER_SHARD
+    crate = F.pmod(F.xxhash64("key"), F.lit(crates))
     # At most shards * BIG_PARTS groups can reach this size.
     big = groups.filter(F.col("size") * (shards * BIG_PARTS) > total)
     small = groups.filter(F.col("size") * (shards * BIG_PARTS) <= total)
     units = [(bytes(r["key"]), None, r["size"]) for r in big.collect()]
     units += [(None, r["crate"], r["size"]) for r in small.groupBy(crate.alias("crate")).agg(F.sum("size").alias("size")).collect()]
     units.sort(key=lambda u: (-u[2], u[0] or b"", u[1] or 0))
-    placed = [(*u[:2], s) for u, s in zip(units, pack_into([u[2] for u in units], shards), strict=True)]
+    sizes = [u[2] for u in units]
+    bins = pack_into(sizes, shards) if capacity is None else pack(sizes, capacity)[0]
+    placed = [(*u[:2], s) for u, s in zip(units, bins, strict=True)]
 
     spark = docs.sparkSession
     homes = spark.createDataFrame(placed, "home_key binary, home_crate long, shard int")

@@ -152,6 +152,23 @@ def test_shards_of_odd_rows(odd_docs, odd_texts, no_docs):
     assert sharding.balanced_shards(no_docs, 4).collect() == []
 
 
+def test_fewest_shards_of_a_capacity(spark):
+    """Made-up texts of 100 to 2,000 bytes and one large group; small and large shards."""
+    chosen = random.Random(3)
+    texts = {i: f"{i} ".ljust(chosen.randint(100, 2000), "x") for i in range(2000)} | {i: "copy" * 100 for i in range(2000, 2200)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    total = sum(len(t) + 16 for t in texts.values())
+    for capacity in (5_000, 200_000, 10 * total):
+        sizes = check_shards(sharding.balanced_shards(docs, capacity=capacity).collect(), texts, len(texts))
+        group = 200 * 416
+        above = [s for s in sizes.values() if s > capacity]
+        assert above == ([group] if group > capacity else [])
+        rest = total - sum(above)
+        assert len(sizes) - len(above) <= -(-rest // capacity) + rest // capacity // 50
+    with pytest.raises(ValueError):
+        sharding.balanced_shards(docs)
+
+
 def test_packing_takes_the_tightest_bin():
     assert sharding.pack([6, 5, 4, 3, 2], 10) == ([0, 1, 0, 1, 1], 2)
     assert sharding.pack([12, 3], 10) == ([0, 1], 2)
