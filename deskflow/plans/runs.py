@@ -50,12 +50,13 @@ def store_profile(table: DataFrame, name: str, warehouse: str) -> DataFrame:
     return materialize_table(columns, warehouse, name, "profiles")
 
 
-def load_raw_tables(spark: SparkSession, source_folder: str, warehouse: str) -> DataFrame:
+def load_raw_tables(spark: SparkSession, source_folder: str, warehouse: str, multi_line: bool = True) -> DataFrame:
     """Store every supported file under ``source_folder`` as a raw table and profile it.
 
+    Pass ``multi_line=False`` if no CSV field holds a line break, so that large files are split.
     Returns one row per file: table_name, file_path, row_count, column_count.
     """
-    tables = ingest_directory(spark, source_folder)
+    tables = ingest_directory(spark, source_folder, multi_line)
     for t in tables:
         stored = materialize_table(t.table, warehouse, t.name, "raw")
         store_profile(stored, t.name, warehouse)
@@ -347,13 +348,14 @@ def report_cells(report: DataFrame, name: str) -> DataFrame:
     return numbered.select(F.lit(name).alias("report_name"), "row_number", F.inline(F.array(*cells)))
 
 
-def files_to_reports_run(spark: SparkSession, source_folder: str, warehouse: str) -> DataFrame:
+def files_to_reports_run(spark: SparkSession, source_folder: str, warehouse: str, multi_line: bool = True) -> DataFrame:
     """From a folder of exported files to the six stakeholder reports, every layer stored on the way.
 
     The folder holds accounts, agents, conversations and conversation_events in any supported
-    format. A failed step stops the run. Returns the reports in long form.
+    format; ``multi_line`` is as in ``load_raw_tables``. A failed step stops the run. Returns the
+    reports in long form.
     """
-    load_raw_tables(spark, source_folder, warehouse)
+    load_raw_tables(spark, source_folder, warehouse, multi_line)
     names = ("accounts", "agents", "conversations", "conversation_events")
     full_refresh_run(RawTables(**{n: read_table(spark, warehouse, n, "raw") for n in names}), warehouse)
     out = None

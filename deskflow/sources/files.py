@@ -146,11 +146,11 @@ def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def scan_file(spark: SparkSession, path: str) -> DataFrame:
-    """Read one supported file by its extension (case ignored)."""
+def scan_file(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Read one supported file by its extension (case ignored); ``multi_line`` as in ``scan_csv``."""
     kind = SUPPORTED_EXTENSIONS[_extension(path)]
     if kind == "csv":
-        return scan_csv(spark, path)
+        return scan_csv(spark, path, multi_line=multi_line)
     if kind == "json":
         return scan_json(spark, path)
     return scan_parquet(spark, path)
@@ -198,10 +198,13 @@ class IngestedTable:
     table: DataFrame
 
 
-def ingest_directory(spark: SparkSession, folder: str) -> list[IngestedTable]:
-    """Every supported file under ``folder`` (recursively, sorted) as a named lazy table."""
+def ingest_directory(spark: SparkSession, folder: str, multi_line: bool = True) -> list[IngestedTable]:
+    """Every supported file under ``folder`` (recursively, sorted) as a named lazy table.
+
+    Pass ``multi_line=False`` if no CSV field holds a line break, so that large files are split.
+    """
     files = [p for p in list_files(spark, folder) if _extension(p) in SUPPORTED_EXTENSIONS]
-    return [IngestedTable(n, p, scan_file(spark, p)) for n, p in zip(unique_names(files), files)]
+    return [IngestedTable(n, p, scan_file(spark, p, multi_line)) for n, p in zip(unique_names(files), files)]
 
 
 def ingest_summary(spark: SparkSession, tables: list[IngestedTable], with_columns: bool = False) -> DataFrame:

@@ -150,3 +150,17 @@ def test_csv_without_line_breaks_in_fields_reads_the_same(spark, tmp_path):
     (tmp_path / "rows.csv").write_text('a,b\n1,"x, ""y"""\n2,\n')
     whole, split = (files.scan_csv(spark, str(tmp_path / "rows.csv"), multi_line=m).collect() for m in (True, False))
     assert whole == split == [(1, 'x, "y"'), (2, None)]
+
+
+def test_large_csv_files_of_a_folder_are_split(spark, tmp_path):
+    (tmp_path / "rows.csv").write_text("a,b\n" + "".join(f"{i},x{i}\n" for i in range(20_000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+    try:
+        whole, split = (files.ingest_directory(spark, str(tmp_path), multi_line=m)[0].table for m in (True, False))
+        assert whole.rdd.getNumPartitions() == 1 < split.rdd.getNumPartitions()
+        assert sorted(whole.collect()) == sorted(split.collect())
+        stored = runs.load_raw_tables(spark, str(tmp_path), tempfile.mkdtemp(prefix="deskflow-test-"), multi_line=False)
+        assert [r["row_count"] for r in stored.collect()] == [20_000]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
