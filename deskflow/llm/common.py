@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -50,31 +51,47 @@ def text_slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) ->
         start = stop
 
 
-def map_texts(
+def map_text_arrays(
     df: DataFrame,
     id_col: str,
     text_col: str,
     schema: str,
-    prepare: Callable[[], Callable[[pa.Array, list[str | None]], dict]],
+    prepare: Callable[[], Callable[[pa.Array, pa.Array], dict]],
 ) -> DataFrame:
-    """Apply a function of (ids, texts) to all rows of ``df`` in bounded batches.
+    """Apply a function of two Arrow arrays (ids, texts) to all rows of ``df`` in bounded batches.
 
     ``prepare`` runs once in each task and returns the function, which gives the output
     columns by name.
     """
-    names = [part.strip().split(" ")[0] for part in schema.split(",")]
+    names = [part.strip().split(" ")[0] for part in re.split(r",(?![^<]*>)", schema)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = prepare()
         for batch in batches:
             for part in text_slices(batch, "text"):
-                columns = work(part.column("id"), part.column("text").to_pylist())
+                columns = work(part.column("id"), part.column("text"))
                 yield pa.RecordBatch.from_pydict({name: columns[name] for name in names})
 
     chosen = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return chosen.mapInArrow(run, schema)
 
 
+def map_texts(
+    df: DataFrame,
+    id_col: str,
+    text_col: str,
+    schema: str,
+    prepare: Callable[[], Callable[[pa.Array, list[str | None]], dict]],
+) -> DataFrame:
+    """As ``map_text_arrays``, for a function that takes the texts as a list of strings."""
+
+    def prepare_lists():
+        work = prepare()
+        return lambda ids, texts: work(ids, texts.to_pylist())
+
+    return map_text_arrays(df, id_col, text_col, schema, prepare_lists)
+
+
 def filter_texts(df: DataFrame, text_col: str, prepare: Callable[[], Callable[[list[str | None]], list[bool]]]) -> DataFrame:
     """The rows of ``df``, all columns unchanged, whose text passes a test.
 

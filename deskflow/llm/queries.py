@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskflow.llm import (
+    collocations,
     decontamination,
     exact_dedup,
     language_id,
     main_text,
     ngram_join,
     piece_sampling,
+    prefix_encoding,
     sharding,
     token_counts,
     token_records,
@@ -101,3 +103,17 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     return main_text.extract_main_text(read_table(spark, folder, "pages"))
+
+
+def document_word_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of every document in a vocabulary with word ends, and the text they decode to, as digests."""
+    file = tokenizer_file("word_bpe_49k.json")
+    encoded = prefix_encoding.encode_texts(read_table(spark, folder, "documents"), file)
+    return prefix_encoding.with_decoded(encoded, file).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of 2 to 5 words of each language."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
