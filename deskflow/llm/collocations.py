@@ -4,15 +4,16 @@ Every word starts one window: the word and those that follow it, padded to a fix
 columns. Only these longest windows are counted. ROLLUP then sums the counts over ever shorter
 prefixes, which gives the count of every phrase of any length without listing shorter ones.
 
-Most windows hold word pairs too rare for any result. A first pass over the texts counts words
-and pairs in a fixed number of bins, and windows end before a pair whose bin stays below the
-least count. A bin holds at least the count of each of its pairs, so no frequent phrase is
-lost, and the counts of frequent phrases are exact.
+Most windows hold phrases too rare for any result. So two passes over the texts first count
+phrases in bins, words and pairs in one, then longer ones made of frequent pairs. Windows end
+before a phrase whose bin stays below the least count. A bin holds at least the count of each of
+its phrases, so no frequent phrase is lost, and the counts of frequent phrases are exact.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,18 +24,21 @@ from pyspark.sql.window import Window
 from deskflow.llm.common import stored, text_slices
 from deskflow.llm.hashing import RangeHash, mix
 from deskflow.llm.words import split_words
+from deskflow.operators.joins import bounded_broadcast
 
 BREAKS = b".,;:!?\n\v\f\r"
 SEPARATORS = b" \t"
-# 2**24 bins take 16 MB in each task and 2 MB once they are reduced to yes or no.
-BIN_BITS = 24
+# One bin for so many bytes of text, within bounds. Each task holds a byte for every bin, and the
+# bits that tell frequent bins are broadcast: 32 MB at most.
+BYTES_PER_BIN = 32
+BIN_BITS = (20, 28)
 BIN_PARTS = 1024
 # Languages are ranked in this many parts first, so that no task sorts one whole language.
 RANK_PARTS = 64
 
 
 class WordBatch:
-    """Words of a batch of texts with the bins of each word and of each pair of neighbours."""
+    """Words of a batch of texts, with hashes of each word and of each pair of neighbours."""
 
     def __init__(self, langs: pa.Array, texts: pa.Array) -> None:
         words = split_words(texts, SEPARATORS, BREAKS, lower=True)
@@ -42,13 +46,31 @@ class WordBatch:
         self.dictionary, self.names = found.dictionary, names.dictionary
         self.codes = found.indices.to_numpy()
         self.langs = np.repeat(names.indices.to_numpy(), np.diff(words.bounds))
-        hashes = text_hashes(self.dictionary)[self.codes] + mix(text_hashes(self.names))[self.langs]
-        self.word_bins = to_bins(hashes)
+        self.hashes = text_hashes(self.dictionary)[self.codes] + mix(text_hashes(self.names))[self.langs]
         texts_of = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
-        # Whether the next word stands in the same piece of the same text.
+        # Pairs of adjacent words in the same piece of the same text, by the place of the first.
         self.joined = np.zeros(self.codes.size, bool)
         self.joined[:-1] = (texts_of[1:] == texts_of[:-1]) & (words.breaks[1:] == words.breaks[:-1])
-        self.pair_bins = to_bins(mix(hashes) + np.r_[hashes[1:], hashes[:1]])
+
+    def extend(self, starts: np.ndarray, hashes: np.ndarray, size: int) -> np.ndarray:
+        """Hashes of phrases of ``size`` words from those of one word less."""
+        return mix(hashes) + self.hashes[starts + size - 1]
+
+
+class Bins(NamedTuple):
+    """Which bins are frequent, as bits."""
+
+    bits: int
+    frequent: np.ndarray
+
+    @staticmethod
+    def of(hashes: np.ndarray, bits: int) -> np.ndarray:
+        return (mix(hashes) >> np.uint64(64 - bits)).astype(np.int64)
+
+    def hold(self, hashes: np.ndarray) -> np.ndarray:
+        """Whether each phrase may be frequent; surely not where this is false."""
+        bins = self.of(hashes, self.bits)
+        return (self.frequent[bins >> 3] >> (7 - (bins & 7)) & 1).astype(bool)
 
 
 def text_hashes(values: pa.Array) -> np.ndarray:
@@ -59,45 +81,66 @@ def text_hashes(values: pa.Array) -> np.ndarray:
     return RangeHash(chars).of(offsets[:-1], offsets[1:])
 
 
-def to_bins(hashes: np.ndarray) -> np.ndarray:
-    return (mix(hashes) >> np.uint64(64 - BIN_BITS)).astype(np.int64)
+def short_phrases(words: WordBatch) -> Iterator[np.ndarray]:
+    """Hashes of all words, then of all pairs."""
+    yield words.hashes
+    starts = np.flatnonzero(words.joined)
+    yield words.extend(starts, words.hashes[starts], 2)
+
 
+def frequent_pairs(words: WordBatch, short: Bins) -> tuple[np.ndarray, np.ndarray]:
+    """Where pairs start that may be frequent, and their hashes."""
+    starts = np.flatnonzero(words.joined)
+    hashes = words.extend(starts, words.hashes[starts], 2)
+    held = short.hold(hashes)
+    return starts[held], hashes[held]
 
-def frequent_bins(texts: DataFrame, min_count: int) -> np.ndarray:
-    """Bits of the bins with at least ``min_count`` words or pairs of adjacent words.
 
-    Takes columns lang and text. Counts stop at ``min_count``, so they stay small; a bin reaches
-    it with stopped counts exactly if it does without. The result has one size for any input.
+def long_phrases(words: WordBatch, short: Bins, max_words: int) -> Iterator[np.ndarray]:
+    """Hashes of the phrases of 3 words and more whose pairs may all be frequent."""
+    starts, hashes = frequent_pairs(words, short)
+    pairs = np.zeros(words.codes.size + 1, bool)
+    pairs[starts] = True
+    for size in range(3, max_words + 1):
+        going = pairs[starts + size - 2]
+        starts = starts[going]
+        hashes = words.extend(starts, hashes[going], size)
+        yield hashes
+
+
+def frequent_bins(texts: DataFrame, phrases: Callable, min_count: int, bits: int) -> Bins:
+    """The bins that at least ``min_count`` phrases fall into.
+
+    Takes columns lang and text; ``phrases`` gives arrays of hashes for a batch of words. Counts stop at
+    ``min_count``, so they stay small; a bin reaches it with stopped counts exactly if it does without.
     """
-    kind = np.min_scalar_type(min_count)
+    kind, width = np.min_scalar_type(min_count), (1 << bits) // BIN_PARTS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << BIN_BITS, np.uint32)
+        total = np.zeros(1 << bits, kind)
         for batch in batches:
             for part in text_slices(batch, "text"):
-                words = WordBatch(part.column("lang"), part.column("text"))
-                np.add.at(total, words.word_bins, np.uint32(1))
-                np.add.at(total, words.pair_bins[words.joined], np.uint32(1))
-            np.minimum(total, min_count, out=total)
-        for number, counts in enumerate(total.reshape(BIN_PARTS, -1)):
+                for hashes in phrases(WordBatch(part.column("lang"), part.column("text"))):
+                    bins, counts = np.unique(Bins.of(hashes, bits), return_counts=True)
+                    total[bins] = np.minimum(total[bins] + counts, min_count)
+        for number, counts in enumerate(total.reshape(BIN_PARTS, width)):
             if counts.any():
-                yield pa.RecordBatch.from_pydict({"part": [number], "counts": [counts.astype(kind).tobytes()]})
+                yield pa.RecordBatch.from_pydict({"part": [number], "counts": [counts.tobytes()]})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
             for number, counts in zip(batch.column("part").to_pylist(), batch.column("counts"), strict=True):
-                total = totals.setdefault(number, np.zeros((1 << BIN_BITS) // BIN_PARTS, np.uint32))
-                total += np.frombuffer(counts.as_buffer(), kind)
-                np.minimum(total, min_count, out=total)
+                total = totals.setdefault(number, np.zeros(width, np.int64))
+                np.minimum(total + np.frombuffer(counts.as_buffer(), kind), min_count, out=total)
         for number, total in totals.items():
             yield pa.RecordBatch.from_pydict({"part": [number], "bits": [np.packbits(total >= min_count).tobytes()]})
 
     counted = texts.mapInArrow(count, "part long, counts binary")
-    bits = np.zeros((BIN_PARTS, (1 << BIN_BITS) // BIN_PARTS // 8), np.uint8)
-    for row in counted.repartition("part").mapInArrow(add, "part long, bits binary").collect():
-        bits[row["part"]] = np.frombuffer(row["bits"], np.uint8)
-    return bits.reshape(-1)
+    frequent = np.zeros((BIN_PARTS, width // 8), np.uint8)
+    for row in counted.repartition("part").mapInArrow(add, "part long, bits binary").toLocalIterator():
+        frequent[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    return Bins(bits, frequent.reshape(-1))
 
 
 def longest_windows(texts: DataFrame, min_count: int, max_words: int) -> DataFrame:
@@ -105,36 +148,40 @@ def longest_windows(texts: DataFrame, min_count: int, max_words: int) -> DataFra
 
     Takes columns lang and text. Words that can be in no frequent phrase stand as empty windows.
     """
-    frequent = texts.sparkSession.sparkContext.broadcast(frequent_bins(texts, min_count))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = min(max((size // BYTES_PER_BIN).bit_length(), BIN_BITS[0]), BIN_BITS[1])
+    share = texts.sparkSession.sparkContext.broadcast
+    short = share(frequent_bins(texts, short_phrases, min_count, bits))
+    long = share(frequent_bins(texts, lambda words: long_phrases(words, short.value, max_words), min_count, bits))
     columns = [f"w{i + 1}" for i in range(max_words)]
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def is_frequent(bins: np.ndarray) -> np.ndarray:
-            return (frequent.value[bins >> 3] >> (7 - (bins & 7)) & 1).astype(bool)
-
         for batch in batches:
             for part in text_slices(batch, "text"):
                 words = WordBatch(part.column("lang"), part.column("text"))
                 pad = len(words.dictionary)
-                values = pa.concat_arrays([words.dictionary, pa.array([""])])
-                pairs = words.joined.copy()
-                pairs[pairs] = is_frequent(words.pair_bins[pairs])
-                starts = np.flatnonzero(pairs)
-                lead, going = [words.codes[starts], words.codes[starts + 1]], np.ones(starts.size, bool)
-                end = words.codes.size - 1
+                starts, hashes = frequent_pairs(words, short.value)
+                lead = np.full((max_words, starts.size), pad)
+                lead[:2] = words.codes[starts], words.codes[starts + 1]
+                pairs = np.zeros(words.codes.size + 1, bool)
+                pairs[starts] = True
+                going = np.arange(starts.size)
                 for i in range(2, max_words):
-                    going = going & pairs[np.minimum(starts + i - 1, end)]
-                    lead.append(np.where(going, words.codes[np.minimum(starts + i, end)], pad))
+                    going = going[pairs[starts[going] + i - 1]]
+                    hashes[going] = words.extend(starts[going], hashes[going], i + 1)
+                    going = going[long.value.hold(hashes[going])]
+                    lead[i, going] = words.codes[starts[going] + i]
                 # The other words are counted here; rare ones only add to their language.
-                alone = np.flatnonzero(~pairs)
-                codes = np.where(is_frequent(words.word_bins[alone]), words.codes[alone], pad)
+                alone = np.flatnonzero(~pairs[:-1])
+                codes = np.where(short.value.hold(words.hashes[alone]), words.codes[alone], pad)
                 keys, counts = np.unique(words.langs[alone].astype(np.int64) * (pad + 1) + codes, return_counts=True)
-                lead = [np.r_[c, keys % (pad + 1) if i == 0 else np.full(keys.size, pad)] for i, c in enumerate(lead)]
-                langs = np.r_[words.langs[starts], keys // (pad + 1)]
+                rest = np.full((max_words, keys.size), pad)
+                rest[0] = keys % (pad + 1)
+                values = pa.concat_arrays([words.dictionary, pa.array([""])])
                 yield pa.RecordBatch.from_arrays(
                     [
-                        words.names.take(pa.array(langs)),
-                        *[values.take(pa.array(c)) for c in lead],
+                        words.names.take(pa.array(np.r_[words.langs[starts], keys // (pad + 1)])),
+                        *[values.take(pa.array(c)) for c in np.c_[lead, rest]],
                         pa.array(np.r_[np.ones(starts.size, np.int64), counts]),
                     ],
                     ["lang", *columns, "n"],
@@ -213,7 +260,7 @@ def collocations(
     scored = (
         cuts.join(heads, ["lang", "head"])
         .join(tails, ["lang", "tail"])
-        .join(totals, "lang")
+        .join(bounded_broadcast(totals), "lang")
         .groupBy("lang", "phrase", "a", F.col("words").alias("n"))
         .agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
         .select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")

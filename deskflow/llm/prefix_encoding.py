@@ -28,7 +28,7 @@ NEVER = 1 << 60
 # Added to the last character of a word, whose symbol differs from the same character elsewhere.
 WORD_END = 0x1000
 # Known words are forgotten beyond this number, which bounds a worker's memory.
-MAX_KNOWN = 1_000_000
+MAX_KNOWN = 400_000
 KNOWN_PAIRS = 1 << 18
 
 
