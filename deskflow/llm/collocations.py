@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from deskflow.llm.common import stored, text_slices
-from deskflow.llm.hashing import RangeHash, mix
+from deskflow.llm.hashing import mix, text_hashes
 from deskflow.llm.words import split_words
 from deskflow.operators.joins import bounded_broadcast
 
@@ -73,14 +73,6 @@ class Bins(NamedTuple):
         return (self.frequent[bins >> 3] >> (7 - (bins & 7)) & 1).astype(bool)
 
 
-def text_hashes(values: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each string."""
-    offsets = np.frombuffer(values.buffers()[1], np.int32)[values.offset : values.offset + len(values) + 1].astype(np.int64)
-    data = values.buffers()[2]
-    chars = np.frombuffer(data, np.uint8)[: offsets[-1]] if data is not None else np.zeros(0, np.uint8)
-    return RangeHash(chars).of(offsets[:-1], offsets[1:])
-
-
 def short_phrases(words: WordBatch) -> Iterator[np.ndarray]:
     """Hashes of all words, then of all pairs."""
     yield words.hashes

@@ -13,12 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskflow.llm.common import stored, with_group_ids
+from deskflow.operators.joins import bounded_broadcast
 
 # 32 MB: the filter is broadcast, so its size must not follow the data. A fuller filter only
 # sends more rows through the shuffle; results stay the same.
 MAX_FILTER_BITS = 1 << 28
 SLOTS_PER_ROW = 16
 SEEDS = (17, 71)
+# Ids and hashes of so many copies take about 50 MB; more are joined by shuffle.
+MAX_BROADCAST_COPIES = 500_000
 
 
 def _slot(hash_col: Column, seed: int, bits: int) -> Column:
@@ -89,3 +92,24 @@ def exact_dedup(
         "text_sha256",
     )
     return unique.unionByName(grouped)
+
+
+def distinct_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row of each group with equal texts, all columns unchanged.
+
+    The row with the largest id stays; of rows that share this id, or of a group without ids, any
+    one. Ids may repeat or be null. A null text counts as empty.
+    """
+    key = "text_sha256"
+    while key in docs.columns:
+        key += "_"
+    found = exact_dedup(docs, id_col, text_col).filter("group_size > 1")
+    copies = stored(found.select(F.col("doc_id").alias("copy_id"), F.unhex("text_sha256").alias("copy_of"), "kept"), "copies")
+    hashed = docs.withColumn(key, F.unhex(F.sha2(F.coalesce(text_col, F.lit("")), 256)))
+    dropped = bounded_broadcast(copies.filter("not kept").select("copy_id", "copy_of").distinct(), MAX_BROADCAST_COPIES)
+    same = (F.col(key) == F.col("copy_of")) & F.col(id_col).eqNullSafe(F.col("copy_id"))
+    left = hashed.join(dropped, same, "left_anti")
+    repeated = copies.filter("kept").groupBy(F.col("copy_of").alias(key)).count().filter("count > 1").select(key)
+    if not repeated.isEmpty():
+        left = left.join(repeated, key, "left_anti").unionByName(left.join(repeated, key, "left_semi").dropDuplicates([key]))
+    return left.select(*docs.columns)

@@ -17,10 +17,12 @@ from pyspark.sql.window import Window
 from deskflow.llm.common import filter_texts, map_texts
 
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+NOT_DIGITS = re.compile(r"[^\W\d_]")
 # Long texts are encoded in pieces of this many bytes, so that every piece leans on the dictionary.
 PIECE_BYTES = 2048
 LEVEL = 6
+# The hashes of a language's texts are sampled in this many parts first.
+SAMPLE_PARTS = 64
 # The best code must be shorter than the next best by this share of the latter. Measured against
 # the code, not the text, as repetitive texts have short codes. Of held-out texts in four languages
 # this accepts about 99 %, and 3 to 6 % when their own language has no dictionary.
@@ -28,31 +30,36 @@ MIN_MARGIN = 0.04
 
 
 def learn_dictionaries(
-    labelled: DataFrame, texts: int = 200, chars: int = 1000, text_col: str = "text", lang_col: str = "lang"
+    labelled: DataFrame, max_bytes: int = 200_000, text_col: str = "text", lang_col: str = "lang"
 ) -> dict[str, bytes]:
     """A dictionary for each language from a bounded sample of labelled texts.
 
-    Cuts texts to their first ``chars`` characters and takes, for each language, the ``texts``
-    different ones with the lowest hashes, so that copies use up no places; rows with a null text
-    or language are left out. That is about 200 KB for a language, whatever the size of the input.
-    Languages come in descending order of their number of labelled texts, which decides between
-    equally good ones.
+    Takes whole texts in the order of their hashes until a language has ``max_bytes`` bytes. Longer
+    texts are left out, so that none fills a dictionary alone, and copies count once. Rows with a
+    null or empty text or a null language teach nothing. Languages come in descending order of their
+    number of labelled texts, which decides between equally good ones.
     """
-    known = labelled.select(F.col(lang_col).alias("lang"), F.substring(F.col(text_col), 1, chars).alias("text")).filter(
-        "lang is not null and text is not null"
-    )
-    hashed = known.withColumn("order", F.xxhash64("text"))
-    # Only hashes are shuffled to find the sample; its texts are looked up afterwards.
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("order"))
-    chosen = hashed.select("lang", "order").distinct().withColumn("place", place).filter(F.col("place") <= texts)
-    rows = hashed.join(F.broadcast(chosen), ["lang", "order"]).select("lang", "place", "text").distinct().collect()
+    known = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.octet_length(text_col).alias("size"))
+    known = known.filter(f"lang is not null and size between 1 and {max_bytes // 10}").withColumn("order", F.xxhash64("text"))
+    # Only hashes are shuffled to find the sample; its texts are looked up afterwards. Each part of a
+    # language gives as much as the whole language may take, so that no task sorts all of it.
+    parts, before = Window.partitionBy("lang", F.pmod("order", F.lit(SAMPLE_PARTS))), F.sum("size")
+    first = known.select("lang", "order", "size").distinct().withColumn("before", before.over(parts.orderBy("order", "size")))
+    language = Window.partitionBy("lang").orderBy("order", "size")
+    chosen = first.filter(F.col("before") <= max_bytes).withColumn("before", before.over(language)).filter(F.col("before") <= max_bytes)
+    rows = known.join(F.broadcast(chosen), ["lang", "order", "size"]).select("lang", "order", "text").distinct().collect()
     frequent = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
     found: dict[str, list[str]] = {row["lang"]: [] for row in frequent}
-    for row in sorted(rows, key=lambda r: (r["place"], r["text"])):
+    for row in sorted(rows, key=lambda r: (r["order"], r["text"])):
         found[row["lang"]].append(row["text"])
     return {lang: "\n".join(parts).lower().encode() for lang, parts in found.items()}
 
 
+def has_letter(text: str) -> bool:
+    """Whether any character is a letter; signs such as ½ or Ⅷ are numbers."""
+    return any(found[0].isalpha() for found in NOT_DIGITS.finditer(text))
+
+
 class CompressionClassifier:
     def __init__(self, dictionaries: dict[str, bytes]) -> None:
         import zstandard
@@ -68,7 +75,7 @@ class CompressionClassifier:
         """(language, score, margin): score is the share of the best among the likelihoods
         that the code lengths imply, margin the share of bytes saved over the next best.
         """
-        if not text or not self.coders or not LETTER.search(text):
+        if not text or not self.coders or not has_letter(text):
             return UNKNOWN, 0.0, 0.0
         data = text.lower().encode()
         pieces = [data[i : i + PIECE_BYTES] for i in range(0, len(data), PIECE_BYTES)]

@@ -55,7 +55,12 @@ BOILERPLATE_HINTS = {
     "navigation", "newsletter", "notice", "pager", "pagination", "popup", "promo", "promoted", "related", "replies", "respond",
     "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+# Words at the end of a class name that say where the element is, and words at its start that tell a state.
+PLACES = {"left", "right", "top", "bottom", "first", "last", "primary", "secondary"}
+STATES = {"has", "no", "with", "without", "is", "not", "show", "hide", "enable", "disable"}
 CONTENT_HINTS = {"article", "body", "content", "entry", "main", "post", "story", "text"}
+# So many of the elements around a text that speak for boilerplate are remembered.
+MAX_DEPTH = 20
 # Capacities, in hundredths of a unit of log-odds.
 NEXT_TO, SAME_PARENT = 60, 90
 
@@ -66,20 +71,32 @@ class Block:
     linked: int
     parent: int
     content: int
-    boilerplate: int
+    against: tuple[int, ...]
+    boilerplate: int = 0
+
+
+def _names_boilerplate(words: list[str]) -> bool:
+    """Whether a class name, cut into words, names a kind of boilerplate.
+
+    Its last word says what the element is: ``cookie-notice`` is a notice, but ``comments-open`` and
+    ``has-sidebar`` describe a page that may hold an article.
+    """
+    named = [w for i, w in enumerate(words) if w not in PLACES or not i]
+    return bool(named) and named[-1] in BOILERPLATE_HINTS and named[0] not in STATES
 
 
 def _hint_cost(tag: str, attributes: str) -> tuple[int, int]:
     """What an element says about the text in it: evidence for content and for boilerplate."""
     content = 500 if tag in CONTENT_TAGS else 0
     boilerplate = 1500 if tag in BOILERPLATE_TAGS else 0
-    if "=" in attributes:
+    if "=" in attributes and tag not in ("html", "body"):
         for found in HINT.finditer(attributes):
-            words = {w.lower() for w in WORDS.findall(found[1] or found[2] or found[3] or "")}
-            if words & BOILERPLATE_HINTS:
-                boilerplate = max(boilerplate, 1500)
-            elif words & CONTENT_HINTS:
-                content = max(content, 200)
+            for name in (found[1] or found[2] or found[3] or "").split():
+                words = [w.lower() for w in WORDS.findall(name)]
+                if _names_boilerplate(words):
+                    boilerplate = 1500
+                elif CONTENT_HINTS.intersection(words):
+                    content = max(content, 200)
     return content, boilerplate
 
 
@@ -102,8 +119,10 @@ def _nested_ends(html: str, tag: str) -> dict[int, int]:
 def blocks_of(html: str) -> list[Block]:
     """The text blocks of a page in order, each with the evidence of the elements around it."""
     blocks: list[Block] = []
-    # Open elements: tag, number, evidence for content, evidence for boilerplate, in an article.
-    stack = [("", 0, 0, 0, False)]
+    # Open elements: tag, number, evidence for content, elements that speak for boilerplate, in an article.
+    stack: list[tuple[str, int, int, tuple[int, ...], bool]] = [("", 0, 0, (), False)]
+    # Elements around the first article; whatever they are called, they are no boilerplate.
+    around_article: set[int] | None = None
     parts: list[str] = []
     linked = number = 0
     links = 0
@@ -182,15 +201,17 @@ def blocks_of(html: str) -> list[Block]:
             continue
         number += 1
         content, boilerplate = _hint_cost(tag, token[3])
-        _, _, outer_content, outer_boilerplate, article = stack[-1]
+        _, _, outer_content, against, article = stack[-1]
+        if tag in CONTENT_TAGS and around_article is None:
+            around_article = {*against}
         # A page header is boilerplate, the header of an article holds its title.
-        if tag == "header" and not article:
-            boilerplate = 1500
-        stack.append(
-            (tag, number, max(content, outer_content), max(boilerplate, outer_boilerplate), article or tag in CONTENT_TAGS)
-        )
+        if boilerplate or tag == "header" and not article:
+            against = (*against[-MAX_DEPTH:], number)
+        stack.append((tag, number, max(content, outer_content), against, article or tag in CONTENT_TAGS))
         links += tag == "a"
     flush()
+    for block in blocks:
+        block.boilerplate = 1500 if set(block.against) - (around_article or set()) else 0
     return blocks
 
 

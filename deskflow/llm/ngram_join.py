@@ -327,11 +327,15 @@ def _other_pairs(undecided: DataFrame, sets: DataFrame, percent: int) -> DataFra
     )
 
 
-def without_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The documents with one of each linked group left, all columns unchanged.
+def without_near_copies(docs: DataFrame, words: int = 5, percent: int = 80, text_col: str = "text") -> DataFrame:
+    """The documents with one text of each linked group left, all columns unchanged.
 
-    The document with the smallest id stays; documents without words or id stay, too.
+    Rows are told apart by a 64-bit hash of their text, so ids may repeat or be missing. Equal
+    texts stay or go together. Documents without words stay.
     """
-    found = ngram_components(docs, words, percent)
-    dropped = found.filter("doc_id != component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    key = "text_hash"
+    while key in docs.columns:
+        key += "_"
+    found = ngram_components(docs.select(F.xxhash64(text_col).alias("doc_id"), F.col(text_col).alias("text")), words, percent)
+    dropped = found.filter("doc_id != component_id").select(F.col("doc_id").alias(key)).distinct()
+    return docs.withColumn(key, F.xxhash64(text_col)).join(dropped, key, "left_anti").select(*docs.columns)

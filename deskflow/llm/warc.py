@@ -29,15 +29,20 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 FILES = "path string, n_records long"
 
 
-def record_id(page_id: int) -> str:
-    """A record's UUID (version 8), which holds the page id."""
+def record_id(page_id: int | None) -> str:
+    """A record's UUID: version 8, which holds the page id, or a random one for a page without an id."""
+    if page_id is None:
+        return f"<urn:uuid:{uuid.uuid4()}>"
     bits = page_id & (1 << 64) - 1
     return f"<urn:uuid:{uuid.UUID(int=(bits >> 62) << 80 | 8 << 76 | 2 << 62 | bits & (1 << 62) - 1)}>"
 
 
-def page_of(record: str) -> int:
-    """The page id in a record's UUID."""
-    value = uuid.UUID(record.strip("<>").removeprefix("urn:uuid:")).int
+def page_of(record: str) -> int | None:
+    """The page id in a record's UUID, if it holds one."""
+    found = uuid.UUID(record.strip("<>").removeprefix("urn:uuid:"))
+    if found.version != 8:
+        return None
+    value = found.int
     bits = (value >> 80) << 62 | value & (1 << 62) - 1
     return bits - (1 << 64) if bits >> 63 else bits
 
@@ -46,7 +51,7 @@ def digest_of(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def make_record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def make_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """One WARC record: a full HTTP response, or a revisit that has its headers only."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http + payload if refers_to is None else http
@@ -116,14 +121,14 @@ def write_archives(
 
     Of pages with equal payloads of at least ``min_revisit_bytes`` bytes, the one with the
     smallest id is a full response and the others are revisits that refer to it. A null page
-    has an empty payload. Rows without an id are left out, as a record needs one. Returns the
-    files: path and n_records.
+    has an empty payload. A row without an id gets a record with a random one, whose page_id is
+    null when it is read; it is always a response. Returns the files: path and n_records.
     """
     payload = F.coalesce(F.col(html_col), F.lit(""))
-    rows = pages.filter(F.col(id_col).isNotNull()).select(
+    rows = pages.select(
         F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"), payload.alias("text")
     )
-    hashed = stored(rows.select("id", F.unhex(F.sha1("text")).alias("digest"), F.octet_length("text").alias("size")), "page-digests")
+    hashed = stored(rows.filter("id is not null").select("id", F.unhex(F.sha1("text")).alias("digest"), F.octet_length("text").alias("size")), "page-digests")
     groups = hashed.filter(F.col("size") >= min_revisit_bytes).groupBy("digest").agg(F.min("id").alias("refers_to"), F.count("id").alias("n"))
     # Stored first, so that Spark knows its size when it plans the join with the pages.
     repeated = stored(groups.filter("n > 1").drop("n"), "repeated-payloads")

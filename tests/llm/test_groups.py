@@ -77,7 +77,13 @@ def test_near_copies_of_odd_rows(odd_docs, odd_texts, no_docs):
     assert ngram_join.ngram_components(no_docs).collect() == []
     kept = ngram_join.without_near_copies(odd_docs)
     assert kept.columns == odd_docs.columns
-    assert {r["doc_id"] for r in kept.collect()} == {None} | {i for i, (_, c) in expected.items() if i == c}
+    groups = defaultdict(set)
+    for i, text in enumerate(odd_texts):
+        groups[expected[8 if i == 7 else i][1]].add(text)
+    left = [r["text"] for r in kept.collect()]
+    # One text of each group, as often as it is there.
+    assert all(len(texts.intersection(left)) == 1 for texts in groups.values())
+    assert all(left.count(t) == odd_texts.count(t) for t in left)
 
 
 def test_components_of_a_long_chain_and_a_star(spark):
@@ -107,6 +113,15 @@ def test_copies_equal_brute_force(spark, data_root, odd_docs, no_docs):
     assert exact_dedup.exact_dedup(no_docs).collect() == []
 
 
+def test_one_row_of_each_text_is_left(spark):
+    """Made-up rows with copies that share an id, have none, or share an id with another text."""
+    rows = [(1, "a"), (1, "a"), (2, "a"), (2, "b"), (3, "b"), (None, "b"), (None, "c"), (None, "c"), (3, "d"), (4, None), (5, ""), (3, "d")]
+    docs = spark.createDataFrame([(*r, n) for n, r in enumerate(rows)], "doc_id long, text string, text_sha256 int").repartition(3)
+    kept = exact_dedup.distinct_texts(docs)
+    assert kept.columns == docs.columns
+    assert sorted(((r["text"] or "", r["doc_id"]) for r in kept.collect()), key=str) == [("", 5), ("a", 2), ("b", 3), ("c", None), ("d", 3)]
+
+
 def test_copies_with_a_full_filter_and_one_hot_text(spark, monkeypatch):
     monkeypatch.setattr(exact_dedup, "MAX_FILTER_BITS", 1 << 8)
     docs = spark.range(3000).select(

@@ -46,22 +46,40 @@ def test_contamination_equals_brute_force(spark, data_root):
 
 @pytest.mark.parametrize("block_bytes", [1 << 20, 60])
 def test_short_null_and_overlapping_items(spark, monkeypatch, block_bytes):
-    """Also with a benchmark searched for in several passes. Texts are made up."""
+    """Also with a benchmark searched for in several passes. Texts are made up; ids are null or repeat."""
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)
     line = "a b c d e f g h i j k l m n"
-    items = [(1, line), (2, "x Y"), (3, None), (4, "..."), (None, "lone"), (5, "x y"), (5, "z"), (6, "c d e f g h i j k l m n o")]
-    texts = {1: None, 2: "", 3: "!?", 4: line.upper(), 5: f"q {line} x-y z {line}", 6: "x x y lone", 7: "a b c d e f g h i", 8: "y x"}
-    docs = spark.createDataFrame([(i, t, "7") for i, t in texts.items()], "doc_id long, text string, n_words string")
+    items = [
+        (1, line), (2, "x Y"), (3, None), (4, "..."), (None, "lone"), (5, "x y"), (5, "z"), (6, "c d e f g h i j k l m n o"),
+        (7, "o o o o o o o o o o o o o o o"),
+    ]
+    texts = [
+        None, "", "!?", line.upper(), f"q {line} x-y z {line}", "x x y lone", "a b c d e f g h i", "y x", "x", "y", f"{line} {'o ' * 40}",
+        line.upper(), "x x y lone",
+    ]
+    ids = [i if i < 9 else None if i < 11 else 3 for i in range(len(texts))]
+    docs = spark.createDataFrame([(i, t, "7") for i, t in zip(ids, texts, strict=True)], "doc_id long, text string, n_words string")
     bench = spark.createDataFrame(items, "item_id long, text string")
-    found = {r["doc_id"]: r for r in decontamination.benchmark_hits(docs, bench).collect()}
-    for i, text in texts.items():
-        n_words, n_hit, n_items, _, contaminated = expected_hits(text, items)
-        row = found[i]
-        assert (row["n_words"], sum(b - a for a, b in row["spans"]), len(row["items"])) == (n_words, n_hit, n_items)
-        assert bool(row["spans"]) == contaminated
+    found = [
+        (r["doc_id"], r["n_words"], sum(b - a for a, b in r["spans"]), len(r["items"]), bool(r["spans"]))
+        for r in decontamination.benchmark_hits(docs, bench).collect()
+    ]
+    expected = [expected_hits(t, items) for t in texts]
+    assert sorted(found, key=str) == sorted([(i, n, hit, k, bad) for i, (n, hit, k, _, bad) in zip(ids, expected, strict=True)], key=str)
     clean = decontamination.without_benchmark(docs, bench)
     assert clean.columns == docs.columns
-    assert {r["doc_id"] for r in clean.collect()} == {i for i, t in texts.items() if not expected_hits(t, items)[-1]}
+    kept = [(i, t) for i, t, e in zip(ids, texts, expected, strict=True) if not e[-1]]
+    assert sorted([(r["doc_id"], r["text"]) for r in clean.collect()], key=str) == sorted(kept, key=str)
+
+
+def test_an_index_takes_few_times_its_text():
+    import pickle
+    import random
+
+    chosen = random.Random(2)
+    texts = [" ".join(f"w{chosen.randrange(50_000)}" for _ in range(400)) for _ in range(1_000)]
+    index = decontamination.BenchmarkIndex([str(i) for i in range(1_000)], texts, 10)
+    assert len(pickle.dumps(index)) < 8 * sum(map(len, texts))
 
 
 def test_short_items_drop_no_documents(spark, tmp_path):
@@ -124,16 +142,36 @@ def test_unclear_languages_are_rejected(spark, data_root):
 
 
 def test_copies_take_no_places_in_a_dictionary(spark):
-    """Made-up texts; the one with the lowest hash is there 300 times, another with several endings."""
-    names = [f"text {i}" for i in range(50)]
-    hashes = spark.createDataFrame([(n,) for n in names], "text string").orderBy(F.xxhash64("text")).collect()
-    first = hashes[0]["text"]
-    rows = [("en", n) for n in names] + [("en", first)] * 300 + [("en", "text 7".ljust(20) + str(i)) for i in range(300)]
+    """Made-up texts of 40 bytes; the one with the lowest hash is there 300 times."""
+    names = [f"text {i}".ljust(39) + "." for i in range(50)]
+    ordered = [r["text"] for r in spark.createDataFrame([(n,) for n in names], "text string").orderBy(F.xxhash64("text")).collect()]
+    rows = [("en", n) for n in names] + [("en", ordered[0])] * 300 + [("en", "long " * 30), ("en", None), ("en", ""), (None, "x")]
     docs = spark.createDataFrame(rows, "lang string, text string").repartition(3)
-    learnt = language_id.learn_dictionaries(docs, texts=200, chars=20)
-    assert sorted(learnt["en"].decode().split("\n")) == sorted([*names, "text 7".ljust(20)])
-    few = language_id.learn_dictionaries(docs.filter(F.length("text") < 20), texts=20)
-    assert few["en"].decode().split("\n") == [r["text"] for r in hashes[:20]]
+    assert language_id.learn_dictionaries(docs, max_bytes=1000) == {"en": "\n".join(ordered[:25]).encode()}
+
+
+def test_signs_that_are_no_letters_have_no_language():
+    classify = language_id.CompressionClassifier({"en": b"the station of the water " * 9}).classify
+    assert {classify(t)[0] for t in ("½", "² ³", "Ⅷ", "12 ①", "_", "٣", None)} == {"und"}
+    assert {classify(t)[0] for t in ("½ a", "é", "字", "Ⅷ.b")} == {"en"}
+
+
+def test_the_language_is_the_one_with_the_shortest_code(spark, data_root):
+    """Every text compressed anew with every dictionary, by the library's plain interface."""
+    import zstandard
+
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.001", "documents.parquet"))
+    known = language_id.learn_dictionaries(docs, max_bytes=20_000)
+    found = {r["doc_id"]: r["lang_pred"] for r in language_id.identify_language(docs, known).collect()}
+    for row in docs.collect():
+        data, sizes = (row["text"] or "").lower().encode(), {}
+        for lang, content in known.items():
+            words = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            coder = zstandard.ZstdCompressor(level=language_id.LEVEL, dict_data=words, write_content_size=False, write_dict_id=False)
+            size = language_id.PIECE_BYTES
+            sizes[lang] = sum(len(coder.compress(data[i : i + size])) for i in range(0, len(data), size))
+        if any(c.isalpha() for c in row["text"] or ""):
+            assert sizes[found[row["doc_id"]]] <= min(sizes.values()) + 2 * len(data) // language_id.PIECE_BYTES
 
 
 def test_archives_hold_all_pages(spark):
@@ -143,6 +181,8 @@ def test_archives_hold_all_pages(spark):
     rows = [(i, None if i == 9 else f"http://h/{i} a", h, "x") for i, h in zip(ids, htmls, strict=True)]
     pages = spark.createDataFrame([*rows, (None, "u", "lost", "x")], "page_id long, url string, html string, path string")
     found = {r["page_id"]: r for r in warc.read_archives(warc.normalise_archives(warc.write_archives(pages))).collect()}
+    lost = found.pop(None)
+    assert (lost["record_type"], lost["payload"], lost["refers_to"]) == ("response", b"lost", None)
     assert set(found) == set(ids)
     for i, html in zip(ids, htmls, strict=True):
         data = (html or "").encode()
@@ -211,6 +251,18 @@ def test_formulas_belong_to_their_paragraph():
     assert main_text.main_text(page) == "In this equation x=2 holds for all of the values."
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    ['body class="single has-sidebar"', 'div id="content" class="with-widget"', 'div class="comments-open"', 'form id="page"', 'div class="widget"'],
+)
+def test_names_of_wrappers_drop_no_article(wrapper):
+    """A made-up page inside an element that is named after its sidebar, comments or widgets."""
+    text = "A paragraph with quite a number of words in it, as articles have."
+    rest = "".join(f'<div class="{c}"><p>{text}</p></div>' for c in ("sidebar", "cookie-notice", "sidebar-left", "post comments", "siteFooter"))
+    page = f"<{wrapper}><article><p>{text}</p></article>{rest}<aside><article><p>{text}</p></article></aside></{wrapper.split()[0]}>"
+    assert main_text.main_text(page) == text
+
+
 def test_short_blocks_follow_their_neighbours():
     text = "A paragraph with quite a number of words in it, as articles have."
     assert main_text.main_text(f"<div><p>{text}</p><p>Hm</p><p>{text}</p></div>") == f"{text}\nHm\n{text}"
