@@ -356,9 +356,10 @@ def conversation_assignee_counts(intervals_chunked: DataFrame) -> DataFrame:
     last = events.groupBy(*chunk).agg(F.max_by("interval_state", "event_sequence").alias("last"))
     before = last.select(*chunk, F.lag("last").over(Window.partitionBy(*CONVERSATION_KEY).orderBy(EVENT_CHUNK)).alias("_before"))
     previous = F.lag("interval_state").over(Window.partitionBy(*chunk).orderBy("event_sequence"))
-    with_prev = events.withColumn("_prev_state", previous).join(before, on=chunk).withColumn(
-        "_prev_state", F.coalesce("_prev_state", "_before")
-    )
+    # Only cut conversations have a chunk before; null key parts match like values.
+    before = before.where(F.col("_before").isNotNull()).select(F.struct(*chunk).alias("_chunk"), "_before")
+    with_prev = events.withColumn("_prev_state", previous).join(before, F.struct(*chunk) == F.col("_chunk"), "left")
+    with_prev = with_prev.withColumn("_prev_state", F.coalesce("_prev_state", "_before"))
     state = F.col("interval_state")
     return with_prev.groupBy(*CONVERSATION_KEY).agg(
         F.count_distinct(F.when(state == STATE_HUMAN, F.col("event_id"))).cast("bigint").alias("human_intervals"),

@@ -20,7 +20,7 @@ from deskflow.functions.expr import (
     minutes_between,
 )
 from deskflow.operators.joins import bounded_broadcast
-from deskflow.operators.sequence import sequence_with_next
+from deskflow.operators.sequence import WHOLE, chunk_table, sequence_with_next
 from deskflow.plans.staging import CONVERSATION_KEY, EVENT_CHUNK
 
 TIMELINE_COLUMNS = [
@@ -66,23 +66,26 @@ def dim_agents_by_user(stg_agents: DataFrame) -> DataFrame:
     )
 
 
-def timeline_with_chunks(stg_events_chunked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Timeline rows that keep the time chunk column, and the list of (conversation, chunk)."""
-    seq, chunks = sequence_with_next(
+NEXT_EVENT = {"next_event_at_utc": "created_at_utc", "next_event_type": "event_type"}
+
+
+def event_chunks(stg_events_chunked: DataFrame) -> DataFrame:
+    """The time chunks of the conversations that are cut, with what joins them together again."""
+    return chunk_table(stg_events_chunked, CONVERSATION_KEY, EVENT_CHUNK, TIMELINE_ORDER, NEXT_EVENT)
+
+
+def timeline_chunked(stg_events_chunked: DataFrame, chunks: DataFrame | None = None) -> DataFrame:
+    """Timeline rows that keep the time chunk column, partitioned on (conversation, chunk)."""
+    rows = sequence_with_next(
         stg_events_chunked,
         keys=CONVERSATION_KEY,
         chunk_col=EVENT_CHUNK,
         order_cols=TIMELINE_ORDER,
-        next_cols={"next_event_at_utc": "created_at_utc", "next_event_type": "event_type"},
+        next_cols=NEXT_EVENT,
         position_col="event_sequence",
-        with_chunks=True,
+        chunks=chunks,
     )
-    return seq.withColumnRenamed("created_at_utc", "event_at_utc"), chunks
-
-
-def timeline_chunked(stg_events_chunked: DataFrame) -> DataFrame:
-    """Timeline rows that keep the time chunk column, partitioned on (conversation, chunk)."""
-    return timeline_with_chunks(stg_events_chunked)[0]
+    return rows.withColumnRenamed("created_at_utc", "event_at_utc")
 
 
 def conversation_event_timeline(stg_events_chunked: DataFrame) -> DataFrame:
@@ -106,16 +109,16 @@ def conversation_journey_intervals(
     stg_conversations: DataFrame,
     stg_accounts: DataFrame,
     dim_agents: DataFrame,
+    chunks: DataFrame,
     keep_chunk: bool = False,
-    chunks: DataFrame | None = None,
 ) -> DataFrame:
     """One classified interval per timeline row and matching conversation and account row.
 
-    ``timeline`` is the output of :func:`timeline_chunked`. Conversation context is joined
-    per (conversation, chunk) rather than per event: the chunk list is small, so the
-    event side keeps its (conversation, chunk) partitioning and a conversation holding a
-    large share of events is never gathered into one task. Accounts and agents are
-    dimension tables and are broadcast after a size check.
+    ``timeline`` is the output of :func:`timeline_chunked`, ``chunks`` that of :func:`event_chunks`.
+    A conversation's context is repeated for each of its chunks, if it is cut, so the event side
+    keeps its (conversation, chunk) partitioning and a conversation holding a large share of
+    events is never gathered into one task. Accounts and agents are dimension tables and are
+    broadcast after a size check.
     """
     conv_ctx = stg_conversations.select(
         *CONVERSATION_KEY,
@@ -123,8 +126,8 @@ def conversation_journey_intervals(
         F.col("status").alias("current_status"),
         "resolution_level",
     )
-    chunk_keys = chunks if chunks is not None else timeline.select(*CONVERSATION_KEY, EVENT_CHUNK).distinct()
-    chunk_ctx = chunk_keys.join(conv_ctx, on=CONVERSATION_KEY, how="left")
+    cut = bounded_broadcast(chunks.select(*CONVERSATION_KEY, EVENT_CHUNK))
+    chunk_ctx = conv_ctx.join(cut, on=CONVERSATION_KEY, how="left").withColumn(EVENT_CHUNK, F.coalesce(EVENT_CHUNK, F.lit(WHOLE)))
 
     accounts = bounded_broadcast(
         stg_accounts.select("instance", "account_id", "account_name", "timezone")

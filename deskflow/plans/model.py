@@ -11,6 +11,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from deskflow.operators.sequence import ROWS_PER_TASK, frequent_keys
 from deskflow.plans import escalation, journey, metrics, quality, reports, staging
 from deskflow.sources.tables import RawTables
 
@@ -23,13 +24,18 @@ class HelpdeskModel:
         raw: RawTables | None,
         chunk_seconds: int = staging.DEFAULT_CHUNK_SECONDS,
         staged: RawTables | None = None,
+        rows_per_task: int = ROWS_PER_TASK,
     ):
-        """Build from ``raw`` tables, or from already ``staged`` tables (same four slots)."""
+        """Build from ``raw`` tables, or from already ``staged`` tables (same four slots).
+
+        Conversations with more than ``rows_per_task`` events are cut into chunks of ``chunk_seconds``.
+        """
         if raw is None and staged is None:
             raise ValueError("either raw or staged tables are needed")
         self.raw = raw
         self.staged = staged
         self.chunk_seconds = chunk_seconds
+        self.rows_per_task = rows_per_task
 
     @classmethod
     def from_staged(cls, staged: RawTables, chunk_seconds: int = staging.DEFAULT_CHUNK_SECONDS) -> "HelpdeskModel":
@@ -54,15 +60,26 @@ class HelpdeskModel:
             return self.staged.conversations
         return staging.stg_conversations(self.raw.conversations)
 
+    @cached_property
+    def cut_conversations(self) -> list[int]:
+        """Hashes of the conversations with very many events."""
+        if self.staged is not None:
+            return frequent_keys(self.staged.conversation_events, staging.CONVERSATION_KEY, self.rows_per_task)
+        return staging.frequent_conversations(self.raw.conversation_events, self.rows_per_task)
+
     @cached_property
     def stg_events_chunked(self) -> DataFrame:
         if self.staged is not None:
-            return staging.chunk_staged_events(self.staged.conversation_events, self.chunk_seconds)
-        return staging.stg_conversation_events_chunked(self.raw.conversation_events, self.chunk_seconds)
+            return staging.chunk_staged_events(self.staged.conversation_events, self.cut_conversations, self.chunk_seconds)
+        return staging.stg_conversation_events_chunked(
+            self.raw.conversation_events, self.cut_conversations, self.chunk_seconds
+        )
 
     @cached_property
     def stg_conversation_events(self) -> DataFrame:
-        return self.stg_events_chunked.drop(staging.EVENT_CHUNK)
+        if self.staged is not None:
+            return self.staged.conversation_events
+        return staging.stg_conversation_events(self.raw.conversation_events)
 
     # Journey
     @cached_property
@@ -70,12 +87,12 @@ class HelpdeskModel:
         return journey.dim_agents_by_user(self.stg_agents)
 
     @cached_property
-    def _timeline_and_chunks(self) -> tuple[DataFrame, DataFrame]:
-        return journey.timeline_with_chunks(self.stg_events_chunked)
+    def event_chunks(self) -> DataFrame:
+        return journey.event_chunks(self.stg_events_chunked)
 
     @cached_property
     def timeline_chunked(self) -> DataFrame:
-        return self._timeline_and_chunks[0]
+        return journey.timeline_chunked(self.stg_events_chunked, self.event_chunks)
 
     @cached_property
     def conversation_event_timeline(self) -> DataFrame:
@@ -86,14 +103,14 @@ class HelpdeskModel:
         """Intervals that keep the time chunk, for analyses that split hot conversations."""
         return journey.conversation_journey_intervals(
             self.timeline_chunked, self.stg_conversations, self.stg_accounts, self.dim_agents_by_user,
-            keep_chunk=True, chunks=self._timeline_and_chunks[1],
+            self.event_chunks, keep_chunk=True,
         )
 
     @cached_property
     def conversation_journey_intervals(self) -> DataFrame:
         return journey.conversation_journey_intervals(
             self.timeline_chunked, self.stg_conversations, self.stg_accounts, self.dim_agents_by_user,
-            chunks=self._timeline_and_chunks[1],
+            self.event_chunks,
         )
 
     @cached_property

@@ -47,8 +47,8 @@ def chunk_matches(stg_events_chunked: DataFrame, stg_conversations: DataFrame) -
     """(conversation, time chunk) pairs of the events, flagged when a staged conversation row exists.
 
     Matching chunks instead of events keeps a conversation with a very large number of
-    events from landing in one join task: the chunk list has at most one row per hour
-    per conversation.
+    events from landing in one join task. The list has one row for each conversation, and one per
+    hour for those that are cut.
     """
     chunks = stg_events_chunked.select(*CONVERSATION_KEY, EVENT_CHUNK).distinct()
     known = stg_conversations.select(*CONVERSATION_KEY).distinct().select("*", F.lit(True).alias("_known"))
@@ -57,11 +57,10 @@ def chunk_matches(stg_events_chunked: DataFrame, stg_conversations: DataFrame) -
 
 def orphan_events(stg_events_chunked: DataFrame, stg_conversations: DataFrame) -> DataFrame:
     """Staged events whose conversation has no staged row (inbox not compared)."""
-    orphan_chunks = chunk_matches(stg_events_chunked, stg_conversations).where(F.col("_known").isNull())
-    columns = [c for c in stg_events_chunked.columns if c != EVENT_CHUNK]
-    return stg_events_chunked.join(
-        orphan_chunks.select(*CONVERSATION_KEY, EVENT_CHUNK), on=CONVERSATION_KEY + [EVENT_CHUNK], how="left_semi"
-    ).select(*columns)
+    matched = chunk_matches(stg_events_chunked, stg_conversations).where(F.col("_known").isNotNull())
+    # Events without a whole conversation key match nothing, so they are orphans.
+    orphans = stg_events_chunked.join(matched.drop("_known"), on=CONVERSATION_KEY + [EVENT_CHUNK], how="left_anti")
+    return orphans.drop(EVENT_CHUNK)
 
 
 def data_quality_checks(

@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from deskflow.operators.numbering import with_row_numbers
-from deskflow.operators.sequence import time_chunk
 from deskflow.plans import analysis, escalation, journey, metrics, quality, reports, validation
 from deskflow.plans.model import HelpdeskModel
-from deskflow.plans.staging import EVENT_CHUNK, chunk_staged_events
+from deskflow.plans.staging import chunk_staged_events
 from deskflow.sources.files import (
     export_csv,
     ingest_directory,
@@ -99,12 +98,12 @@ def journey_run(spark: SparkSession, warehouse: str) -> DataFrame:
         model.conversation_event_timeline, warehouse, "conversation_event_timeline", ANALYTICS
     )
     # The stored timeline gets its time chunk back (a function of the event time), so the
-    # interval join keeps conversations with many events spread over many tasks.
-    timeline_chunked = timeline.select(
-        "*", time_chunk("event_at_utc", "event_id", model.chunk_seconds).alias(EVENT_CHUNK)
-    ).repartition("instance", "account_id", "conversation_id", EVENT_CHUNK)
+    # interval join keeps conversations with very many events spread over many tasks.
+    timeline_chunked = chunk_staged_events(timeline, model.cut_conversations, model.chunk_seconds, "event_at_utc")
     intervals = materialize_table(
-        journey.conversation_journey_intervals(timeline_chunked, staged.conversations, staged.accounts, dim),
+        journey.conversation_journey_intervals(
+            timeline_chunked, staged.conversations, staged.accounts, dim, model.event_chunks
+        ),
         warehouse, "conversation_journey_intervals", ANALYTICS,
     )
     event_summary = materialize_table(

@@ -7,6 +7,8 @@ anywhere all survive; later layers rely on that.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -19,8 +21,7 @@ from deskflow.functions.expr import (
     strict_int,
     trimmed,
 )
-from deskflow.operators.sequence import time_chunk
-
+from deskflow.operators.sequence import ROWS_PER_TASK, chunk_of, frequent_keys
 
 
 def _strict64(c: str, t: DataType) -> Column:
@@ -164,24 +165,36 @@ def stg_conversations(conversations: DataFrame) -> DataFrame:
     return conform(conversations, CONVERSATION_RULES).distinct()
 
 
-def stg_conversation_events_chunked(events: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
-    """Staged events plus the time chunk used to order each conversation in parallel.
+def frequent_conversations(events: DataFrame, rows: int = ROWS_PER_TASK) -> list[int]:
+    """Which conversations of raw events hold so many that their timeline is cut into chunks."""
+    wanted = [rule for rule in EVENT_RULES if rule[0] in CONVERSATION_KEY]
+    return frequent_keys(conform(events, wanted), CONVERSATION_KEY, rows)
+
+
+def stg_conversation_events_chunked(
+    events: DataFrame, cut: Sequence[int], chunk_seconds: int = DEFAULT_CHUNK_SECONDS
+) -> DataFrame:
+    """Staged events plus the time chunk used to order very long conversations in parallel.
 
-    Rows are hash-partitioned on (conversation key, chunk) before the distinct. That
-    partitioning already satisfies the distinct (the chunk is a function of the row) and
-    the timeline window, so the events are shuffled once up to the journey intervals,
-    and a conversation with a large share of all events still spreads over many tasks.
+    ``cut`` comes from :func:`frequent_conversations`. Rows are hash-partitioned on (conversation key,
+    chunk) before the distinct. That partitioning already satisfies the distinct (the chunk is a
+    function of the row) and the timeline window, so the events are shuffled once up to the journey
+    intervals, and a conversation with a large share of all events still spreads over many tasks.
     """
     staged = conform(events, EVENT_RULES)
-    staged = staged.select("*", time_chunk("created_at_utc", "event_id", chunk_seconds).alias(EVENT_CHUNK))
-    return staged.repartition(*CONVERSATION_KEY, EVENT_CHUNK).distinct()
+    chunk = chunk_of(CONVERSATION_KEY, cut, "created_at_utc", "event_id", chunk_seconds)
+    return staged.select("*", chunk.alias(EVENT_CHUNK)).repartition(*CONVERSATION_KEY, EVENT_CHUNK).distinct()
 
 
 def stg_conversation_events(events: DataFrame) -> DataFrame:
     return conform(events, EVENT_RULES).distinct()
 
 
-def chunk_staged_events(stg_events: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+def chunk_staged_events(
+    stg_events: DataFrame, cut: Sequence[int] | None = None, chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+    time_col: str = "created_at_utc",
+) -> DataFrame:
     """Already staged (distinct) events with their time chunk, partitioned for the timeline."""
-    chunked = stg_events.select("*", time_chunk("created_at_utc", "event_id", chunk_seconds).alias(EVENT_CHUNK))
-    return chunked.repartition(*CONVERSATION_KEY, EVENT_CHUNK)
+    cut = frequent_keys(stg_events, CONVERSATION_KEY) if cut is None else cut
+    chunk = chunk_of(CONVERSATION_KEY, cut, time_col, "event_id", chunk_seconds)
+    return stg_events.select("*", chunk.alias(EVENT_CHUNK)).repartition(*CONVERSATION_KEY, EVENT_CHUNK)

@@ -102,15 +102,41 @@ def test_report_kpis(model):
     assert tuple(row) == (5, 4, 1, 66.67, 2.4, 24.8, 1.6, 20.2, 3.67, 2)
 
 
-def _values(df):
-    return [r["check_value"] for r in df.collect()]
+def _checks(df):
+    return {(r["dataset"], r["check_name"]): r["check_value"] for r in df.collect()}
+
+
+def test_staging_checks(model):
+    conversations, events = "conversations", "conversation_events"
+    assert _checks(model.data_quality_checks) == {
+        ("accounts", "rows"): 2, ("agents", "rows"): 3, (conversations, "rows"): 5, (events, "rows"): 15,
+        (conversations, "duplicate_conversation_key"): 0, (events, "duplicate_event_key"): 0,
+        (conversations, "raw_exact_duplicates_removed"): 0, (events, "raw_exact_duplicates_removed"): 1,
+        (conversations, "missing_created_at"): 0, (events, "missing_created_at"): 0,
+        (events, "events_without_matching_conversation"): 1, (events, "unknown_event_type"): 1,
+    }
 
 
-def test_checks(model):
-    assert _values(model.data_quality_checks) == [2, 3, 5, 15, 0, 0, 0, 1, 0, 0, 1, 1]
-    assert _values(model.journey_quality_checks) == [15, 0, 5, 1, 5, 1, 2, 2, 0]
-    assert _values(model.service_metrics_quality_checks) == [5, 1, 0, 0, 2]
-    assert _values(model.human_escalation_quality_checks) == [2, 0, 1, 1, 0]
+def test_checks_of_later_layers(model):
+    intervals, summary = "conversation_journey_intervals", "conversation_journey_summary"
+    assert _checks(model.journey_quality_checks) == {
+        ("conversation_event_timeline", "rows"): 15, (intervals, "negative_intervals"): 0,
+        (intervals, "terminal_intervals"): 5, (intervals, "unknown_assignee_service_intervals"): 1,
+        (summary, "rows"): 5, (summary, "conversations_without_events"): 1,
+        (summary, "conversations_without_created_event"): 2, (summary, "conversations_without_resolution_event"): 2,
+        (summary, "conversations_without_created_at_fallback"): 0,
+    }
+    facts = "service_time_metrics"
+    assert _checks(model.service_metrics_quality_checks) == {
+        (facts, "rows"): 5, (facts, "resolved_without_resolution_time"): 1, (facts, "negative_resolution_time"): 0,
+        (facts, "negative_first_reply_time"): 0, (facts, "conversations_with_quality_issue"): 2,
+    }
+    escalated = "human_escalation_metrics"
+    assert _checks(model.human_escalation_quality_checks) == {
+        (escalated, "rows"): 2, (escalated, "missing_first_human_reply"): 0,
+        (escalated, "negative_human_wait_until_first_reply"): 1, (escalated, "reply_before_assignment"): 1,
+        (escalated, "conversations_with_quality_issue"): 0,
+    }
 
 
 def test_key_insights(model):

@@ -35,6 +35,12 @@ def test_events_are_partitioned_by_conversation_and_time_chunk(spark, data_root)
     assert window_lines and all("_time_chunk" in line for line in window_lines if "row_number" in line)
 
 
+def test_only_very_long_conversations_are_cut(spark, data_root):
+    m = jobs.model(spark, os.path.join(data_root, "sf0.01"))
+    assert {tuple(r)[:3] for r in m.event_chunks.collect()} == {(1, 1, 1)}
+    assert m.stg_events_chunked.where("_time_chunk >= 0").select("conversation_id").distinct().count() == 1
+
+
 def test_dimensions_are_broadcast(spark, data_root):
     plan = _plan(jobs.conversation_journey_intervals(spark, os.path.join(data_root, "sf0.001")))
     assert plan.count("BroadcastHashJoin") >= 2

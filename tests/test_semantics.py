@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from builders import account, agent, conversation, event, raw_tables
 from deskflow.operators.percentiles import exact_percentiles
-from deskflow.operators.sequence import sequence_with_next, time_chunk
+from deskflow.operators.sequence import WHOLE, chunk_of, frequent_keys, sequence_with_next
 from deskflow.plans.model import HelpdeskModel
 from deskflow.plans import staging
+from deskflow.plans.analysis import conversation_assignee_counts
 
 CREATED = "conversation_created"
 ASSIGN = "conversation_assignment_changed"
@@ -125,24 +126,47 @@ def test_chunked_sequence_equals_one_window_per_key(spark):
     plain window over each whole key (the brute-force definition)."""
     rng = random.Random(7)
     rows = []
-    for i in range(400):
-        key = rng.choice([1, 2, 3])
+    for i in range(600):
+        key = rng.choice([1, 2, 3, None, None])
         minute = rng.randrange(0, 600)
         t = None if rng.random() < 0.05 else f"2025-01-01 {minute // 60:02d}:{minute % 60:02d}:{rng.randrange(60):02d}"
         rows.append((key, (i % 37 << 13) or None, t, rng.choice(["a", "b", None])))
     df = spark.createDataFrame(rows, "k bigint, id bigint, t string, v string").select(
         "k", "id", F.col("t").cast("timestamp_ntz").alias("t"), "v"
     )
-    chunked = df.select("*", time_chunk("t", "id", 600).alias("_c"))
-    got = sequence_with_next(chunked, ["k"], "_c", ["t", "id", "v"], {"next_t": "t", "next_v": "v"}, "pos")
     w = Window.partitionBy("k").orderBy(F.col("t").asc_nulls_last(), F.col("id").asc_nulls_last(), F.col("v").asc_nulls_last())
     expected = df.select("k", "id", "t", "v", F.row_number().over(w).alias("pos"),
                          F.lead("t").over(w).alias("next_t"), F.lead("v").over(w).alias("next_v"))
     cols = ["k", "pos", "id", "t", "v", "next_t", "next_v"]
-    a = sorted(tuple(r) for r in got.select(*cols).collect())
-    b = sorted(tuple(r) for r in expected.select(*cols).collect())
-    # Rows equal in every ordering column are identical here, so the multisets agree.
-    assert a == b
+    b = sorted((tuple(r) for r in expected.select(*cols).collect()), key=str)
+    hashes = {r["h"]: r["k"] for r in df.select("k", F.xxhash64("k").alias("h")).distinct().collect()}
+    # The most frequent key, here the null one, is always cut; a lower bound cuts all of them.
+    for least, cut_keys in ((1_000, {None}), (1, {1, 2, 3, None})):
+        cut = frequent_keys(df, ["k"], least)
+        assert {hashes[h] for h in cut} == cut_keys
+        chunked = df.select("*", chunk_of(["k"], cut, "t", "id", 600).alias("_c"))
+        assert {r["k"] for r in chunked.where(F.col("_c") != WHOLE).collect()} == cut_keys
+        got = sequence_with_next(chunked, ["k"], "_c", ["t", "id", "v"], {"next_t": "t", "next_v": "v"}, "pos")
+        # Rows equal in every ordering column are identical here, so the multisets agree.
+        assert sorted((tuple(r) for r in got.select(*cols).collect()), key=str) == b
+
+
+def test_events_without_a_whole_key_are_kept(spark):
+    """Such events form conversations of their own, without a header, whether cut or not."""
+    events = [event(i, 1, 1, None, f"1{i}:00", ASSIGN if i % 2 else CREATED, 10 if i % 2 else None) for i in range(6)]
+    events += [event(6, 1, None, 1, "10:00", CREATED), event(7, 1, 1, 1, "10:00", CREATED)]
+    headers = [conversation(1, 1, 1, "open", "n1", "10:00"), conversation(None, 1, 1, "open", "n1", "10:00")]
+    for chunk_seconds in (3600, 1 << 40):
+        m = _model(spark, headers, events, chunk_seconds=chunk_seconds)
+        rows = {r["event_id"]: r for r in m.conversation_event_timeline.collect()}
+        assert [rows[i]["event_sequence"] for i in range(8)] == [1, 2, 3, 4, 5, 6, 1, 1]
+        assert _states(m) == {0: "queue", 1: "human_service", 2: "queue", 3: "human_service", 4: "queue",
+                              5: "terminal", 6: "terminal", 7: "terminal"}
+        assert {r["event_id"] for r in m.orphan_events.collect()} == set(range(7))
+        (orphans,) = [r for r in m.data_quality_checks.collect() if r["check_name"] == "events_without_matching_conversation"]
+        assert orphans["check_value"] == 7
+        counts = {r["conversation_id"]: r for r in conversation_assignee_counts(m.intervals_chunked).collect() if r["account_id"]}
+        assert (counts[None]["human_intervals"], counts[None]["queue_returns"]) == (2, 2)
 
 
 def test_exact_percentiles_match_numpy(spark):
