@@ -339,7 +339,6 @@ def sql_on_stored_tables(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)
     warehouse = scratch_warehouse(spark)
     runs.full_refresh_run(read_raw_tables(spark, folder), warehouse)
-    runs.publish_sql_names(spark, warehouse)
     return runs.sql_table_sizes(spark)
 
 

@@ -41,12 +41,17 @@ def exact_percentiles(
     value_col: str,
     quantiles: Mapping[str, float],
     bucket_width: float = 60.0,
+    count_col: str | None = None,
 ) -> DataFrame:
-    """One row per group having a non-null value: ``_group`` plus one column per quantile."""
-    vals = df.select(group_struct(keys), F.col(value_col).cast("double").alias("_v")).where(
+    """One row per group having a non-null value: ``_group`` plus one column per quantile.
+
+    If ``df`` is a histogram already, ``count_col`` tells how often each of its rows counts.
+    """
+    count = F.col(count_col) if count_col else F.lit(1)
+    vals = df.select(group_struct(keys), F.col(value_col).cast("double").alias("_v"), count.alias("_c")).where(
         F.col("_v").isNotNull()
     )
-    hist = vals.groupBy(GROUP, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    hist = vals.groupBy(GROUP, "_v").agg(F.sum("_c").alias("_c"))
     hist = hist.withColumn("_b", F.floor(F.col("_v") / F.lit(bucket_width)).cast("bigint"))
 
     # Running counts over coarse buckets; each bucket row knows its group's total N.

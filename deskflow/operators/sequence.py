@@ -25,7 +25,7 @@ from pyspark.sql.window import Window
 
 from deskflow.functions.expr import epoch_seconds
 from deskflow.operators.joins import bounded_broadcast
-from deskflow.session import ensure_checkpoint_dir
+from deskflow.sources.files import stored_once
 
 # Chunk id of all rows of a key that is not cut; smaller than any real chunk.
 WHOLE = -(1 << 62)
@@ -101,8 +101,7 @@ def chunk_table(
         (through - F.col("_chunk_rows")).alias("_chunk_offset"),
         *[F.lead(F.col(f"_first.p_{out}")).over(order).alias(f"_after_{out}") for out in next_cols],
     )
-    ensure_checkpoint_dir(df.sparkSession)
-    return table.checkpoint()
+    return stored_once(table, "event-chunks")
 
 
 def sequence_with_next(

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from deskflow.operators.joins import bounded_broadcast
 from deskflow.operators.upsert import upsert_table
 from deskflow.plans.model import HelpdeskModel
-from deskflow.plans.runs import ANALYTICS, STAGING, store_rollups, stored_staging
+from deskflow.plans.runs import ANALYTICS, STAGING, publish_sql_names, store_rollups, stored_staging
 from deskflow.plans.staging import CONVERSATION_KEY
 from deskflow.sources.files import materialize_table
 from deskflow.sources.tables import RawTables
@@ -105,4 +105,5 @@ def incremental_refresh(spark: SparkSession, warehouse: str, new_raw: RawTables)
         spark, warehouse, "service_time_metrics", ANALYTICS, part.service_time_metrics, touched, CONVERSATION_KEY
     )
     store_rollups(facts, warehouse)
+    publish_sql_names(spark, warehouse)
     return facts

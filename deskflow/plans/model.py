@@ -137,9 +137,13 @@ class HelpdeskModel:
         )
         return metrics.service_time_metrics(summary, carry=["cached_label_list"])
 
+    @cached_property
+    def rollup_facts(self) -> DataFrame:
+        return metrics.rollup_facts(self.service_time_metrics)
+
     @cached_property
     def service_time_by_account(self) -> DataFrame:
-        return metrics.service_time_by_account(self.service_time_metrics)
+        return metrics.service_time_by_account(self.rollup_facts)
 
     @cached_property
     def service_time_by_inbox(self) -> DataFrame:
@@ -151,7 +155,7 @@ class HelpdeskModel:
 
     @cached_property
     def service_time_by_resolution_level(self) -> DataFrame:
-        return metrics.service_time_by_resolution_level(self.service_time_metrics)
+        return metrics.service_time_by_resolution_level(self.rollup_facts)
 
     # Escalation
     @cached_property

@@ -118,14 +118,9 @@ def journey_run(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def store_rollups(facts: DataFrame, warehouse: str) -> None:
-    """Store the four rollups of the fact table."""
-    for name, build in [
-        ("service_time_by_account", metrics.service_time_by_account),
-        ("service_time_by_inbox", metrics.service_time_by_inbox),
-        ("service_time_by_team", metrics.service_time_by_team),
-        ("service_time_by_resolution_level", metrics.service_time_by_resolution_level),
-    ]:
-        materialize_table(build(facts), warehouse, name, ANALYTICS)
+    """Store the four rollups of the stored fact table."""
+    for name, table in metrics.service_time_rollups(facts).items():
+        materialize_table(table, warehouse, name, ANALYTICS)
 
 
 def service_metrics_run(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -196,14 +191,19 @@ def stakeholder_report_run(spark: SparkSession, warehouse: str, export_folder: s
     return stored["report_kpis"]
 
 
-def full_refresh_run(raw: RawTables, warehouse: str) -> DataFrame:
-    """All five steps in order on the raw tables; the union of the 31 check rows."""
+def full_refresh_run(raw: RawTables, warehouse: str, publish: bool = True) -> DataFrame:
+    """All five steps in order on the raw tables; the union of the 31 check rows.
+
+    At the end the SQL names change over to the new tables, unless ``publish`` is false.
+    """
     spark = raw.accounts.sparkSession
     staging_checks = _stored_checks(staging_run(raw, warehouse), warehouse, "staging_checks")
     journey_checks = _stored_checks(journey_run(spark, warehouse), warehouse, "journey_checks")
     service_checks = _stored_checks(service_metrics_run(spark, warehouse), warehouse, "service_checks")
     escalation_checks = _stored_checks(human_escalation_run(spark, warehouse), warehouse, "escalation_checks")
     stakeholder_report_run(spark, warehouse)
+    if publish:
+        publish_sql_names(spark, warehouse)
     return staging_checks.unionByName(journey_checks).unionByName(service_checks).unionByName(escalation_checks)
 
 
@@ -233,11 +233,14 @@ SQL_NAMES = {
 def publish_sql_names(spark: SparkSession, warehouse: str) -> None:
     """Let SQL read the newest stored tables as ``staging.<name>`` and ``analytics.<name>``.
 
-    The names are views in the session's catalog; call this again after each refresh.
+    The names are views in the session's catalog. Every refresh calls this at its end; names whose
+    table is not stored yet are left out.
     """
     for schema in (STAGING, ANALYTICS):
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
     for (schema, name), (namespace, stored) in SQL_NAMES.items():
+        if not table_exists(spark, warehouse, stored, namespace):
+            continue
         path = newest_version(spark, warehouse, stored, namespace)
         spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS SELECT * FROM parquet.`{path}`")
 
@@ -283,14 +286,15 @@ def checked_release_run(raw: RawTables, warehouse: str, max_share: float = 0.02)
 
     Each run builds a warehouse of its own under ``builds``. A release stores that folder's
     path in the one-row table ``releases/current``, which :func:`released_warehouse` reads, so
-    readers change over at once or keep the earlier version. The results of the checks are
+    readers change over at once or keep the earlier version; so do the SQL names. The results of the checks are
     stored under ``checks/release_checks`` of each build, rejected ones included.
     """
     spark = raw.accounts.sparkSession
     build = f"{warehouse.rstrip('/')}/builds/{new_version_name()}"
-    checks = _stored_checks(critical_checks(full_refresh_run(raw, build), max_share), build, "release_checks")
+    checks = _stored_checks(critical_checks(full_refresh_run(raw, build, publish=False), max_share), build, "release_checks")
     if checks.first()["is_released"]:
         materialize_table(spark.range(1).select(F.lit(build).alias("path")), warehouse, "current", "releases")
+        publish_sql_names(spark, build)
     return checks
 
 

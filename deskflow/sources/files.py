@@ -18,7 +18,7 @@ from pyspark.sql.types import DoubleType, FloatType, StructType
 
 from deskflow.functions.expr import parse_time
 from deskflow.operators.numbering import with_row_numbers
-from deskflow.session import checkpoint_dir
+from deskflow.session import ensure_checkpoint_dir
 
 SUPPORTED_EXTENSIONS = {".csv": "csv", ".json": "json", ".jsonl": "json", ".ndjson": "json", ".parquet": "parquet"}
 CSV_DELIMITERS = [",", ";", "\t", "|"]
@@ -61,12 +61,17 @@ def _delete(spark: SparkSession, path: str) -> None:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the session's shared checkpoint folder."""
-    base = checkpoint_dir(spark)
-    if not base:
-        raise RuntimeError("no checkpoint folder is set (spark.checkpoint.dir)")
+    base = ensure_checkpoint_dir(spark)
     return f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored_once(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a new scratch folder and read back, for results that several steps read."""
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # Scans ----------------------------------------------------------------------------------
 
 def _first_line(spark: SparkSession, path: str) -> str | None:

@@ -5,8 +5,11 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from deskflow import jobs
+from deskflow.plans import metrics
+from deskflow.sources.files import stored_once
 
 CORE = ["conversation_journey_intervals", "service_time_metrics", "service_time_by_resolution_level",
         "human_escalation_by_agent", "journey_path_frequencies", "hourly_queue_backlog"]
@@ -82,3 +85,30 @@ def test_staging_checks_read_the_events_once(spark, data_root):
     scans = [line for line in final.splitlines() if "FileScan" in line and "conversation_events.parquet" in line]
     # Counting the raw rows reads no column.
     assert len([line for line in scans if "ReadSchema: struct<>" not in line]) == 1
+
+
+def event_scans(df) -> int:
+    """How often the executed plan of ``df`` reads the events, reused stages counted once."""
+    df.collect()
+    final = _plan(df).split("Initial Plan")[0]
+    return sum("FileScan" in line and "conversation_events.parquet" in line for line in final.splitlines())
+
+
+def test_rollups_with_medians_read_stored_facts(spark, data_root):
+    m = jobs.model(spark, os.path.join(data_root, "sf0.001"))
+    assert event_scans(m.service_time_metrics) == 1
+    assert event_scans(m.service_time_by_account) == event_scans(m.service_time_by_resolution_level) == 0
+
+
+def test_all_rollups_at_once_equal_those_one_by_one(spark, data_root):
+    """With rows added that have nulls in keys and values."""
+    facts = jobs.model(spark, os.path.join(data_root, "sf0.01")).rollup_facts
+    unknown = [F.lit(None).cast(facts.schema[c].dataType).alias(c) if c in ("account_id", "resolution_level") else c for c in facts.columns]
+    facts = facts.union(facts.select(*unknown).limit(50)).union(facts.limit(3).select(*[F.lit(None) for _ in facts.columns]))
+    facts = stored_once(facts, "test-facts")
+    found = metrics.service_time_rollups(facts)
+    assert list(found) == list(metrics.ROLLUP_KEYS)
+    for name, table in found.items():
+        single = getattr(metrics, name)(facts)
+        assert table.columns == single.columns
+        assert sorted(map(tuple, table.collect()), key=str) == sorted(map(tuple, single.collect()), key=str)

@@ -102,7 +102,6 @@ def test_sql_reads_the_newest_tables_by_name(spark):
     query = """SELECT m.conversation_id, a.account_name, m.resolution_time_minutes FROM analytics.service_time_metrics m
                JOIN staging.stg_accounts a USING (instance, account_id) ORDER BY 1"""
     runs.full_refresh_run(raw, warehouse)
-    runs.publish_sql_names(spark, warehouse)
     assert list(map(tuple, spark.sql(query).collect())) == [(1, "Acme", 30.0)]
     sizes = {(r["table_schema"], r["table_name"]): (r["row_count"], r["column_count"]) for r in runs.sql_table_sizes(spark).collect()}
     assert len(sizes) == 28 and sizes["staging", "stg_conversation_events"] == (3, 9)
@@ -110,7 +109,6 @@ def test_sql_reads_the_newest_tables_by_name(spark):
 
     more = raw_tables(spark, [], [], [conversation(2, 1, 1, "open", "n1", "11:00")], []).conversations
     runs.full_refresh_run(RawTables(raw.accounts, raw.agents, raw.conversations.union(more), raw.conversation_events), warehouse)
-    runs.publish_sql_names(spark, warehouse)
     assert [r[0] for r in spark.sql(query).collect()] == [1, 2]
 
 
