@@ -109,6 +109,8 @@ def frequent_bins(texts: DataFrame, phrases: Callable, min_count: int, bits: int
     kind, width = np.min_scalar_type(min_count), (1 << bits) // BIN_PARTS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import zstandard
+
         total = np.zeros(1 << bits, kind)
         for batch in batches:
             for part in text_slices(batch, "text"):
@@ -117,14 +119,16 @@ def frequent_bins(texts: DataFrame, phrases: Callable, min_count: int, bits: int
                     total[bins] = np.minimum(total[bins] + counts, min_count)
         for number, counts in enumerate(total.reshape(BIN_PARTS, width)):
             if counts.any():
-                yield pa.RecordBatch.from_pydict({"part": [number], "counts": [counts.tobytes()]})
+                yield pa.RecordBatch.from_pydict({"part": [number], "counts": [zstandard.compress(counts.tobytes(), 1)]})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import zstandard
+
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
             for number, counts in zip(batch.column("part").to_pylist(), batch.column("counts"), strict=True):
                 total = totals.setdefault(number, np.zeros(width, np.int64))
-                np.minimum(total + np.frombuffer(counts.as_buffer(), kind), min_count, out=total)
+                np.minimum(total + np.frombuffer(zstandard.decompress(counts.as_py()), kind), min_count, out=total)
         for number, total in totals.items():
             yield pa.RecordBatch.from_pydict({"part": [number], "bits": [np.packbits(total >= min_count).tobytes()]})
 
