@@ -28,7 +28,7 @@ NEVER = 1 << 60
 # Added to the last character of a word, whose symbol differs from the same character elsewhere.
 WORD_END = 0x1000
 # Known words are forgotten beyond this number, which bounds a worker's memory.
-MAX_KNOWN = 400_000
+MAX_KNOWN = 600_000
 KNOWN_PAIRS = 1 << 18
 
 
@@ -122,7 +122,9 @@ class PrefixEncoder:
             if piece in self.special:
                 ids += pack("<I", self.special[piece])
             elif piece:
-                for word, _ in self.cut(self.normalize(piece)):
+                # Plain letters are one word; anything else is for the library to cut.
+                plain = piece.isascii() and piece.isalpha()
+                for word in [piece.lower()] if plain else [word for word, _ in self.cut(self.normalize(piece))]:
                     found = self.known_words.get(word)
                     if found is None:
                         found = self.known_words[word] = self.encode_word(word)
