@@ -60,7 +60,7 @@ def orphan_events(stg_events_chunked: DataFrame, stg_conversations: DataFrame) -
     matched = chunk_matches(stg_events_chunked, stg_conversations).where(F.col("_known").isNotNull())
     # Events without a whole conversation key match nothing, so they are orphans.
     orphans = stg_events_chunked.join(matched.drop("_known"), on=CONVERSATION_KEY + [EVENT_CHUNK], how="left_anti")
-    return orphans.drop(EVENT_CHUNK)
+    return orphans.select(*[c for c in stg_events_chunked.columns if c != EVENT_CHUNK])
 
 
 def data_quality_checks(
