@@ -1,21 +1,16 @@
-"""Replace the rows of some keys in a stored table.
+"""Replace the rows of some keys in a table.
 
-The new version of the table is the stored rows of untouched keys plus the new rows of
-the touched keys, written as a new version (see
-:func:`deskflow.sources.files.materialize_table`), so readers switch from the old to the
-new content at once and a failed upsert changes nothing. The anti-join on the touched
-keys is an equi-join on the key struct, which spreads evenly over tasks.
+The anti-join on the touched keys is an equi-join on the key struct, which spreads evenly over
+tasks and matches keys with null parts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskflow.sources.files import materialize_table, read_table, table_exists
-
 
 def replace_keys(stored: DataFrame | None, new_rows: DataFrame, touched_keys: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``stored`` without the rows of ``touched_keys``, plus ``new_rows`` (which hold only touched keys)."""
@@ -25,17 +20,3 @@ def replace_keys(stored: DataFrame | None, new_rows: DataFrame, touched_keys: Da
     touched = touched_keys.select(key.alias("_touched")).distinct()
     kept = stored.join(touched, on=key == F.col("_touched"), how="left_anti")
     return kept.unionByName(new_rows.select(*stored.columns))
-
-
-def upsert_table(
-    spark: SparkSession,
-    warehouse: str,
-    name: str,
-    namespace: str | None,
-    new_rows: DataFrame,
-    touched_keys: DataFrame,
-    keys: Sequence[str],
-) -> DataFrame:
-    """Make the stored rows of every touched key equal to its ``new_rows``; returns the table."""
-    stored = read_table(spark, warehouse, name, namespace) if table_exists(spark, warehouse, name, namespace) else None
-    return materialize_table(replace_keys(stored, new_rows, touched_keys, keys), warehouse, name, namespace)

@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskflow.operators.joins import bounded_broadcast
-from deskflow.operators.upsert import upsert_table
+from deskflow.operators.upsert import replace_keys
 from deskflow.plans.model import HelpdeskModel
 from deskflow.plans.runs import ANALYTICS, STAGING, publish_sql_names, store_rollups, stored_staging
 from deskflow.plans.staging import CONVERSATION_KEY
-from deskflow.sources.files import materialize_table
+from deskflow.sources.buckets import read_touched, rewrite_touched
+from deskflow.sources.files import materialize_table, read_table
 from deskflow.sources.tables import RawTables
 
 
@@ -29,9 +30,11 @@ from deskflow.sources.tables import RawTables
 BROADCAST_KEYS = 2_000_000
 
 
-def restrict_to(df: DataFrame, keys: DataFrame, broadcast_limit: int = BROADCAST_KEYS) -> DataFrame:
+def restrict_to(df: DataFrame, keys: DataFrame, broadcast_limit: int = BROADCAST_KEYS, how: str = "left_semi") -> DataFrame:
     """Rows of ``df`` whose conversation key is in ``keys`` (a semi-join on the key struct).
 
+    With ``how="left_anti"`` all other rows.
+
     The touched keys of one batch are usually far fewer than the stored rows; when they
     are within ``broadcast_limit`` (checked with a count), they are broadcast, so the large
     side is filtered where it is read and a conversation with very many events is never
@@ -40,20 +43,22 @@ def restrict_to(df: DataFrame, keys: DataFrame, broadcast_limit: int = BROADCAST
     k = keys.select(F.struct(*CONVERSATION_KEY).alias("_k")).distinct()
     if k.limit(broadcast_limit + 1).count() <= broadcast_limit:
         k = F.broadcast(k)
-    return df.join(k, on=F.struct(*[F.col(c) for c in CONVERSATION_KEY]) == F.col("_k"), how="left_semi")
+    return df.join(k, on=F.struct(*[F.col(c) for c in CONVERSATION_KEY]) == F.col("_k"), how=how)
 
 
 def _touched_keys(batch: RawTables, merged: RawTables) -> DataFrame:
-    """Keys of all conversations whose results the staged rows of a batch can change."""
-    tenants = bounded_broadcast(batch.accounts.select("instance", "account_id").distinct())
-    users = bounded_broadcast(batch.agents.select("instance", "user_id").distinct())
-    parts = [
-        batch.conversations,
-        batch.conversation_events,
-        merged.conversations.join(tenants, ["instance", "account_id"], "left_semi"),
-        merged.conversation_events.join(tenants, ["instance", "account_id"], "left_semi"),
-        merged.conversation_events.join(users, ["instance", "user_id"], "left_semi"),
-    ]
+    """Keys of all conversations whose results the staged rows of a batch can change.
+
+    The stored conversations are searched only if the batch has account or agent rows.
+    """
+    parts = [batch.conversations, batch.conversation_events]
+    if not batch.accounts.isEmpty():
+        tenants = bounded_broadcast(batch.accounts.select("instance", "account_id").distinct())
+        parts += [t.join(tenants, ["instance", "account_id"], "left_semi")
+                  for t in (merged.conversations, merged.conversation_events)]
+    if not batch.agents.isEmpty():
+        users = bounded_broadcast(batch.agents.select("instance", "user_id").distinct())
+        parts.append(merged.conversation_events.join(users, ["instance", "user_id"], "left_semi"))
     return reduce(DataFrame.unionByName, [part.select(*CONVERSATION_KEY) for part in parts]).distinct()
 
 
@@ -61,7 +66,8 @@ def incremental_refresh(spark: SparkSession, warehouse: str, new_raw: RawTables)
     """Merge ``new_raw`` into the stored staging and refresh the touched conversations.
 
     Updates the stored staged tables, agent dimension, timeline, intervals, journey
-    summaries, fact table and its rollups; returns the refreshed fact table.
+    summaries, fact table and its rollups; returns the refreshed fact table. Of the tables with
+    rows of single conversations, only the buckets of touched conversations are read and rewritten.
     """
     stored = stored_staging(spark, warehouse)
     fresh = HelpdeskModel(new_raw)
@@ -71,39 +77,40 @@ def incremental_refresh(spark: SparkSession, warehouse: str, new_raw: RawTables)
         conversations=fresh.stg_conversations,
         conversation_events=fresh.stg_conversation_events,
     )
+
+    def merge(name: str, new: DataFrame) -> DataFrame:
+        return rewrite_touched(spark, warehouse, name, STAGING, new, lambda old: old.unionByName(new).distinct())
+
     merged = RawTables(
         accounts=materialize_table(
             stored.accounts.unionByName(new_staged.accounts).distinct(), warehouse, "stg_accounts", STAGING),
         agents=materialize_table(
             stored.agents.unionByName(new_staged.agents).distinct(), warehouse, "stg_agents", STAGING),
-        conversations=materialize_table(
-            stored.conversations.unionByName(new_staged.conversations).distinct(),
-            warehouse, "stg_conversations", STAGING),
-        conversation_events=materialize_table(
-            stored.conversation_events.unionByName(new_staged.conversation_events).distinct(),
-            warehouse, "stg_conversation_events", STAGING),
+        conversations=merge("stg_conversations", new_staged.conversations),
+        conversation_events=merge("stg_conversation_events", new_staged.conversation_events),
     )
 
-    touched = _touched_keys(new_staged, merged)
+    touched = materialize_table(_touched_keys(new_staged, merged), warehouse, "touched_conversations", "refresh")
     part = HelpdeskModel.from_staged(RawTables(
         accounts=merged.accounts,
         agents=merged.agents,
-        conversations=restrict_to(merged.conversations, touched),
-        conversation_events=restrict_to(merged.conversation_events, touched),
+        conversations=restrict_to(read_touched(spark, warehouse, "stg_conversations", STAGING, touched), touched),
+        conversation_events=restrict_to(
+            read_touched(spark, warehouse, "stg_conversation_events", STAGING, touched), touched),
     ))
     materialize_table(
         HelpdeskModel.from_staged(merged).dim_agents_by_user, warehouse, "dim_agents_by_user", ANALYTICS
     )
-    for name, rows in [
-        ("conversation_event_timeline", part.conversation_event_timeline),
-        ("conversation_journey_intervals", part.conversation_journey_intervals),
-        ("conversation_journey_event_summary", part.conversation_journey_event_summary),
-        ("conversation_journey_summary", part.conversation_journey_summary),
-    ]:
-        upsert_table(spark, warehouse, name, ANALYTICS, rows, touched, CONVERSATION_KEY)
-    facts = upsert_table(
-        spark, warehouse, "service_time_metrics", ANALYTICS, part.service_time_metrics, touched, CONVERSATION_KEY
-    )
+    for name in (
+        "conversation_event_timeline", "conversation_journey_intervals", "conversation_journey_event_summary",
+        "conversation_journey_summary", "service_time_metrics",
+    ):
+        rows = getattr(part, name)
+        rewrite_touched(
+            spark, warehouse, name, ANALYTICS, touched,
+            lambda old, rows=rows: replace_keys(old, rows, touched, CONVERSATION_KEY),
+        )
+    facts = read_table(spark, warehouse, "service_time_metrics", ANALYTICS)
     store_rollups(facts, warehouse)
     publish_sql_names(spark, warehouse)
     return facts

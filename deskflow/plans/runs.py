@@ -19,6 +19,7 @@ from deskflow.operators.numbering import with_row_numbers
 from deskflow.plans import analysis, escalation, journey, metrics, quality, reports, validation
 from deskflow.plans.model import HelpdeskModel
 from deskflow.plans.staging import chunk_staged_events
+from deskflow.sources.buckets import bucket_count, materialize_buckets
 from deskflow.sources.files import (
     export_csv,
     ingest_directory,
@@ -29,6 +30,7 @@ from deskflow.sources.files import (
     profile_table,
     read_table,
     table_exists,
+    version_query,
 )
 from deskflow.sources.tables import RawTables
 
@@ -36,6 +38,17 @@ STAGING = "staging"
 ANALYTICS = "analytics"
 REPORTS = "reports"
 
+# Tables with rows of single conversations. They are stored in buckets of conversation ids, so that
+# a refresh or an erasure rewrites only the buckets of the conversations it concerns.
+CONVERSATION_TABLES = [
+    (STAGING, "stg_conversations"), (STAGING, "stg_conversation_events"),
+    (ANALYTICS, "conversation_event_timeline"), (ANALYTICS, "conversation_journey_intervals"),
+    (ANALYTICS, "conversation_journey_event_summary"), (ANALYTICS, "conversation_journey_summary"),
+    (ANALYTICS, "service_time_metrics"),
+]
+# The number of buckets grows with the number of conversations.
+CONVERSATIONS_PER_BUCKET = 200_000
+
 REPORT_NAMES = [
     "report_kpis", "report_resolution_level", "report_account_ranking",
     "report_human_wait_by_team", "report_human_wait_by_agent", "report_key_insights",
@@ -66,14 +79,22 @@ def load_raw_tables(spark: SparkSession, source_folder: str, warehouse: str, mul
 def staging_run(raw: RawTables, warehouse: str) -> DataFrame:
     """Stage the four raw tables, store them, and return the twelve staging checks."""
     model = HelpdeskModel(raw)
+    buckets = 1 + raw.conversations.count() // CONVERSATIONS_PER_BUCKET
     stored = RawTables(
         accounts=materialize_table(model.stg_accounts, warehouse, "stg_accounts", STAGING),
         agents=materialize_table(model.stg_agents, warehouse, "stg_agents", STAGING),
-        conversations=materialize_table(model.stg_conversations, warehouse, "stg_conversations", STAGING),
-        conversation_events=materialize_table(
-            model.stg_conversation_events, warehouse, "stg_conversation_events", STAGING
+        conversations=materialize_buckets(
+            model.stg_conversations, warehouse, "stg_conversations", STAGING, "conversation_id", buckets
+        ),
+        conversation_events=materialize_buckets(
+            model.stg_conversation_events, warehouse, "stg_conversation_events", STAGING, "conversation_id", buckets
         ),
     )
+    return staging_checks(raw, stored)
+
+
+def staging_checks(raw: RawTables, stored: RawTables) -> DataFrame:
+    """The twelve staging checks of stored staged tables; of the raw ones, only rows are counted."""
     return quality.data_quality_checks(
         raw.conversations, raw.conversation_events, stored.accounts, stored.agents,
         stored.conversations, chunk_staged_events(stored.conversation_events),
@@ -89,30 +110,34 @@ def stored_staging(spark: SparkSession, warehouse: str) -> RawTables:
     )
 
 
+def _store_by_conversation(table: DataFrame, warehouse: str, name: str) -> DataFrame:
+    """Store an analytics table in as many buckets as the staged conversations have."""
+    buckets = bucket_count(table.sparkSession, warehouse, "stg_conversations", STAGING)
+    return materialize_buckets(table, warehouse, name, ANALYTICS, "conversation_id", buckets)
+
+
 def journey_run(spark: SparkSession, warehouse: str) -> DataFrame:
     """Build and store the five journey tables from the stored staging; return nine checks."""
     staged = stored_staging(spark, warehouse)
     model = HelpdeskModel.from_staged(staged)
     dim = materialize_table(model.dim_agents_by_user, warehouse, "dim_agents_by_user", ANALYTICS)
-    timeline = materialize_table(
-        model.conversation_event_timeline, warehouse, "conversation_event_timeline", ANALYTICS
-    )
+    timeline = _store_by_conversation(model.conversation_event_timeline, warehouse, "conversation_event_timeline")
     # The stored timeline gets its time chunk back (a function of the event time), so the
     # interval join keeps conversations with very many events spread over many tasks.
     timeline_chunked = chunk_staged_events(timeline, model.cut_conversations, model.chunk_seconds, "event_at_utc")
-    intervals = materialize_table(
+    intervals = _store_by_conversation(
         journey.conversation_journey_intervals(
             timeline_chunked, staged.conversations, staged.accounts, dim, model.event_chunks
         ),
-        warehouse, "conversation_journey_intervals", ANALYTICS,
+        warehouse, "conversation_journey_intervals",
     )
-    event_summary = materialize_table(
+    event_summary = _store_by_conversation(
         journey.conversation_journey_event_summary(intervals),
-        warehouse, "conversation_journey_event_summary", ANALYTICS,
+        warehouse, "conversation_journey_event_summary",
     )
-    summary = materialize_table(
+    summary = _store_by_conversation(
         journey.conversation_journey_summary(staged.conversations, staged.accounts, event_summary),
-        warehouse, "conversation_journey_summary", ANALYTICS,
+        warehouse, "conversation_journey_summary",
     )
     return quality.journey_quality_checks(timeline, intervals, summary)
 
@@ -126,7 +151,7 @@ def store_rollups(facts: DataFrame, warehouse: str) -> None:
 def service_metrics_run(spark: SparkSession, warehouse: str) -> DataFrame:
     """Build and store the fact table and its four rollups; return the five service checks."""
     summary = read_table(spark, warehouse, "conversation_journey_summary", ANALYTICS)
-    stm = materialize_table(metrics.service_time_metrics(summary), warehouse, "service_time_metrics", ANALYTICS)
+    stm = _store_by_conversation(metrics.service_time_metrics(summary), warehouse, "service_time_metrics")
     store_rollups(stm, warehouse)
     return quality.service_metrics_quality_checks(stm)
 
@@ -197,14 +222,14 @@ def full_refresh_run(raw: RawTables, warehouse: str, publish: bool = True) -> Da
     At the end the SQL names change over to the new tables, unless ``publish`` is false.
     """
     spark = raw.accounts.sparkSession
-    staging_checks = _stored_checks(staging_run(raw, warehouse), warehouse, "staging_checks")
-    journey_checks = _stored_checks(journey_run(spark, warehouse), warehouse, "journey_checks")
-    service_checks = _stored_checks(service_metrics_run(spark, warehouse), warehouse, "service_checks")
-    escalation_checks = _stored_checks(human_escalation_run(spark, warehouse), warehouse, "escalation_checks")
+    staged = store_checks(staging_run(raw, warehouse), warehouse, "staging_checks")
+    journey_checks = store_checks(journey_run(spark, warehouse), warehouse, "journey_checks")
+    service_checks = store_checks(service_metrics_run(spark, warehouse), warehouse, "service_checks")
+    escalation_checks = store_checks(human_escalation_run(spark, warehouse), warehouse, "escalation_checks")
     stakeholder_report_run(spark, warehouse)
     if publish:
         publish_sql_names(spark, warehouse)
-    return staging_checks.unionByName(journey_checks).unionByName(service_checks).unionByName(escalation_checks)
+    return staged.unionByName(journey_checks).unionByName(service_checks).unionByName(escalation_checks)
 
 
 # Schemas and names under which SQL reads the stored tables, with the place of each table.
@@ -241,8 +266,8 @@ def publish_sql_names(spark: SparkSession, warehouse: str) -> None:
     for (schema, name), (namespace, stored) in SQL_NAMES.items():
         if not table_exists(spark, warehouse, stored, namespace):
             continue
-        path = newest_version(spark, warehouse, stored, namespace)
-        spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS SELECT * FROM parquet.`{path}`")
+        query = version_query(spark, newest_version(spark, warehouse, stored, namespace))
+        spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS {query}")
 
 
 def sql_table_sizes(spark: SparkSession) -> DataFrame:
@@ -291,7 +316,7 @@ def checked_release_run(raw: RawTables, warehouse: str, max_share: float = 0.02)
     """
     spark = raw.accounts.sparkSession
     build = f"{warehouse.rstrip('/')}/builds/{new_version_name()}"
-    checks = _stored_checks(critical_checks(full_refresh_run(raw, build, publish=False), max_share), build, "release_checks")
+    checks = store_checks(critical_checks(full_refresh_run(raw, build, publish=False), max_share), build, "release_checks")
     if checks.first()["is_released"]:
         materialize_table(spark.range(1).select(F.lit(build).alias("path")), warehouse, "current", "releases")
         publish_sql_names(spark, build)
@@ -303,7 +328,7 @@ def released_warehouse(spark: SparkSession, warehouse: str) -> str:
     return read_table(spark, warehouse, "current", "releases").first()["path"]
 
 
-def _stored_checks(checks: DataFrame, warehouse: str, name: str) -> DataFrame:
+def store_checks(checks: DataFrame, warehouse: str, name: str) -> DataFrame:
     """Checks are stored with their layer, so a later failure keeps them readable."""
     return materialize_table(checks, warehouse, name, "checks")
 
@@ -332,7 +357,7 @@ def validated_staging_run(numbered_tables: dict[str, DataFrame], warehouse: str)
     raw = RawTables(
         readable["accounts"], readable["agents"], readable["support_conversations"], readable["conversation_events"]
     )
-    _stored_checks(staging_run(raw, warehouse), warehouse, "staging_checks")
+    store_checks(staging_run(raw, warehouse), warehouse, "staging_checks")
     return values
 
 

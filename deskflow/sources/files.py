@@ -53,6 +53,14 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
     return sorted(out)
 
 
+def list_folders(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folders directly inside ``folder``."""
+    fs, p = _fs_path(spark, folder)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+
 def _delete(spark: SparkSession, path: str) -> None:
     fs, p = _fs_path(spark, path)
     if fs.exists(p):
@@ -250,6 +258,15 @@ def new_version_name() -> str:
     return f"v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+# Names of the table folders that this process wrote; only these may be removed again.
+_written: set[str] = set()
+
+
+def written_here(path: str) -> None:
+    """Note that this process writes the folder ``path``, whose name no other folder has."""
+    _written.add(path.rsplit("/", 1)[-1])
+
+
 def materialize_table(df: DataFrame, warehouse: str, name: str, namespace: str | None = None,
                       partition_by: list[str] | None = None) -> DataFrame:
     """Store ``df`` as Parquet under the name, replacing any earlier table whole.
@@ -265,6 +282,7 @@ def materialize_table(df: DataFrame, warehouse: str, name: str, namespace: str |
     writer = df.write.mode("errorifexists").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    written_here(version)
     writer.parquet(version)
     return spark.read.parquet(version)
 
@@ -283,7 +301,86 @@ def newest_version(spark: SparkSession, warehouse: str, name: str, namespace: st
 
 def read_table(spark: SparkSession, warehouse: str, name: str, namespace: str | None = None) -> DataFrame:
     """The newest committed version of a stored table."""
-    return spark.read.parquet(newest_version(spark, warehouse, name, namespace))
+    return read_version(spark, newest_version(spark, warehouse, name, namespace))
+
+
+# Column that names a row's bucket, and the ending of versions that list buckets
+# (see :mod:`deskflow.sources.buckets`).
+BUCKET = "_bucket"
+BUCKETED = "-buckets"
+
+
+@dataclass(frozen=True)
+class BucketList:
+    """Where the buckets of one version lie; ``places`` maps each bucket that has rows to its folder."""
+
+    key: str
+    buckets: int
+    schema: StructType
+    places: dict[int, str]
+
+
+def bucket_list(spark: SparkSession, version: str) -> BucketList:
+    """The buckets of a version; there are few, however many rows they hold."""
+    if not version.endswith(BUCKETED):
+        raise ValueError(f"{version} is not stored in buckets; a full refresh stores it so")
+    rows = spark.read.parquet(version).collect()
+    head = next(r for r in rows if r["schema"])
+    places = {r["bucket"]: r["folder"] for r in rows if r["folder"]}
+    return BucketList(head["key"], head["buckets"], StructType.fromJson(json.loads(head["schema"])), places)
+
+
+def version_query(spark: SparkSession, version: str, buckets: set[int] | None = None) -> str:
+    """SQL that reads a version, or only some ``buckets`` of it; Spark skips the files of all others."""
+    if not version.endswith(BUCKETED):
+        return f"SELECT * FROM parquet.`{version}`"
+    listed = bucket_list(spark, version)
+    folders: dict[str, list[int]] = {}
+    for bucket, folder in listed.places.items():
+        if buckets is None or bucket in buckets:
+            folders.setdefault(folder, []).append(bucket)
+    # A part without rows gives the columns of a table that has none.
+    typed = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in listed.schema.fields)
+    names = ", ".join(f"`{f.name}`" for f in listed.schema.fields)
+    return " UNION ALL ".join([f"SELECT {typed} WHERE false"] + [
+        f"SELECT {names} FROM parquet.`{folder}` WHERE {BUCKET} IN ({', '.join(map(str, sorted(found)))})"
+        for folder, found in folders.items()
+    ])
+
+
+def read_version(spark: SparkSession, version: str, buckets: set[int] | None = None) -> DataFrame:
+    """The rows of one version, or of some of its buckets."""
+    if version.endswith(BUCKETED):
+        return spark.sql(version_query(spark, version, buckets))
+    return spark.read.parquet(version)
+
+
+def remove_older_versions(spark: SparkSession, warehouse: str, name: str, namespace: str | None = None) -> list[str]:
+    """Remove what the newest version of a table no longer uses, as far as this process wrote it.
+
+    Returns the unused folders that other processes wrote. They stay, for the storage's own
+    retention to remove.
+    """
+    folder = table_path(warehouse, name, namespace)
+    newest = newest_version(spark, warehouse, name, namespace)
+    places = bucket_list(spark, newest).places if newest.endswith(BUCKETED) else {}
+    used: dict[str, set[str]] = {}
+    for bucket, place in places.items():
+        used.setdefault(place.rsplit("/", 1)[-1], set()).add(f"{BUCKET}={bucket}")
+    left = []
+    for found in list_folders(spark, folder):
+        if found == newest.rsplit("/", 1)[-1] or not found.startswith(("v=", "rows=")):
+            continue
+        inside = used.get(found)
+        unused = [found] if inside is None else [
+            f"{found}/{part}" for part in list_folders(spark, f"{folder}/{found}") if part not in inside
+        ]
+        for path in unused:
+            if found in _written:
+                _delete(spark, f"{folder}/{path}")
+            else:
+                left.append(f"{folder}/{path}")
+    return left
 
 
 def profile_table(df: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
