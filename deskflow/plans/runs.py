@@ -11,6 +11,9 @@ tables, since every step is deterministic and overwrites its outputs.
 
 from __future__ import annotations
 
+import time
+from dataclasses import astuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -21,14 +24,18 @@ from deskflow.plans.model import HelpdeskModel
 from deskflow.plans.staging import chunk_staged_events
 from deskflow.sources.buckets import bucket_count, materialize_buckets
 from deskflow.sources.files import (
+    IngestedTable,
+    SourceFile,
     export_csv,
-    ingest_directory,
     ingest_summary,
     materialize_table,
     new_version_name,
     newest_version,
+    path_exists,
     profile_table,
     read_table,
+    scan_file,
+    source_files,
     table_exists,
     version_query,
 )
@@ -62,18 +69,41 @@ def store_profile(table: DataFrame, name: str, warehouse: str) -> DataFrame:
     return materialize_table(columns, warehouse, name, "profiles")
 
 
-def load_raw_tables(spark: SparkSession, source_folder: str, warehouse: str, multi_line: bool = True) -> DataFrame:
+LEDGER_SCHEMA = "name string, path string, length bigint, modified bigint, loaded_at bigint"
+
+
+def _loaded_files(spark: SparkSession, ledger: str) -> set[SourceFile]:
+    """The file behind each raw table, as it was when last loaded."""
+    if not path_exists(spark, ledger):
+        return set()
+    entries = spark.read.schema(LEDGER_SCHEMA).parquet(ledger).orderBy("loaded_at").collect()
+    latest = {r["name"]: SourceFile(r["name"], r["path"], r["length"], r["modified"]) for r in entries}
+    return set(latest.values())
+
+
+def load_raw_tables(
+    spark: SparkSession, source_folder: str, warehouse: str, multi_line: bool = True, only_changed: bool = False
+) -> DataFrame:
     """Store every supported file under ``source_folder`` as a raw table and profile it.
 
     Pass ``multi_line=False`` if no CSV field holds a line break, so that large files are split.
+    With ``only_changed``, files that an earlier load into this warehouse finished are not read again,
+    unless their length or time of change differs. A ledger notes each file once its table and profile
+    are stored, so a load that follows an interrupted one goes on with the next file.
     Returns one row per file: table_name, file_path, row_count, column_count.
     """
-    tables = ingest_directory(spark, source_folder, multi_line)
-    for t in tables:
-        stored = materialize_table(t.table, warehouse, t.name, "raw")
-        store_profile(stored, t.name, warehouse)
-    stored_tables = [type(t)(t.name, t.path, read_table(spark, warehouse, t.name, "raw")) for t in tables]
-    return ingest_summary(spark, stored_tables, with_columns=True)
+    ledger = f"{warehouse.rstrip('/')}/ledger"
+    found = source_files(spark, source_folder)
+    loaded = _loaded_files(spark, ledger) if only_changed else set()
+    for file in found:
+        if file in loaded:
+            continue
+        stored = materialize_table(scan_file(spark, file.path, multi_line), warehouse, file.name, "raw")
+        store_profile(stored, file.name, warehouse)
+        entry = (*astuple(file), time.time_ns())
+        spark.createDataFrame([entry], LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(ledger)
+    tables = [IngestedTable(f.name, f.path, read_table(spark, warehouse, f.name, "raw")) for f in found]
+    return ingest_summary(spark, tables, with_columns=True)
 
 
 def staging_run(raw: RawTables, warehouse: str) -> DataFrame:

@@ -211,13 +211,33 @@ class IngestedTable:
     table: DataFrame
 
 
+@dataclass(frozen=True)
+class SourceFile:
+    """A file to load, the name of its table, and what tells whether it has changed."""
+
+    name: str
+    path: str
+    length: int
+    modified: int
+
+
+def source_files(spark: SparkSession, folder: str) -> list[SourceFile]:
+    """Every supported file under ``folder`` (recursively, sorted)."""
+    paths = [p for p in list_files(spark, folder) if _extension(p) in SUPPORTED_EXTENSIONS]
+    out = []
+    for name, path in zip(unique_names(paths), paths):
+        fs, p = _fs_path(spark, path)
+        status = fs.getFileStatus(p)
+        out.append(SourceFile(name, path, status.getLen(), status.getModificationTime()))
+    return out
+
+
 def ingest_directory(spark: SparkSession, folder: str, multi_line: bool = True) -> list[IngestedTable]:
     """Every supported file under ``folder`` (recursively, sorted) as a named lazy table.
 
     Pass ``multi_line=False`` if no CSV field holds a line break, so that large files are split.
     """
-    files = [p for p in list_files(spark, folder) if _extension(p) in SUPPORTED_EXTENSIONS]
-    return [IngestedTable(n, p, scan_file(spark, p, multi_line)) for n, p in zip(unique_names(files), files)]
+    return [IngestedTable(f.name, f.path, scan_file(spark, f.path, multi_line)) for f in source_files(spark, folder)]
 
 
 def ingest_summary(spark: SparkSession, tables: list[IngestedTable], with_columns: bool = False) -> DataFrame:

@@ -83,6 +83,35 @@ def test_unreadable_rows_are_set_apart_and_the_rest_is_staged(spark):
     assert sorted(r["event_id"] for r in staged) == [1, 3]
 
 
+def test_only_new_and_changed_files_are_loaded_again(spark, tmp_path, monkeypatch):
+    source, warehouse = tmp_path / "exports", str(tmp_path / "warehouse")
+    source.mkdir()
+    for name in "ab":
+        (source / f"{name}.csv").write_text("x\n1\n")
+    read, scan = [], files.scan_file
+
+    def noted(spark, path, multi_line):
+        name = path.rsplit("/", 1)[-1]
+        read.append(name)
+        if name == "b.csv" and len(read) == 2:
+            raise RuntimeError("stopped")
+        return scan(spark, path, multi_line)
+
+    def load():
+        read.clear()
+        rows = runs.load_raw_tables(spark, str(source), warehouse, only_changed=True).collect()
+        return list(read), {r["table_name"]: r["row_count"] for r in rows}
+
+    monkeypatch.setattr(runs, "scan_file", noted)
+    with pytest.raises(RuntimeError, match="stopped"):
+        load()
+    assert load() == (["b.csv"], {"a": 1, "b": 1})
+    (source / "a.csv").write_text("x\n1\n2\n")
+    (source / "c.csv").write_text("x\n")
+    assert load() == (["a.csv", "c.csv"], {"a": 2, "b": 1, "c": 0})
+    assert load() == ([], {"a": 2, "b": 1, "c": 0})
+
+
 def test_exported_files_become_reports(spark, tmp_path):
     good = _raw(spark)
     for name in ("accounts", "agents", "conversations", "conversation_events"):
