@@ -9,11 +9,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskflow.plans import alerts, analysis, business_hours, reports, risk, runs, staging
+from deskflow.plans import (
+    alerts,
+    analysis,
+    business_hours,
+    dashboard,
+    outcomes,
+    reports,
+    restatement,
+    risk,
+    runs,
+    staging,
+)
 from deskflow.plans.model import HelpdeskModel
 from deskflow.session import configure, ensure_checkpoint_dir
 from deskflow.sources import files
 from deskflow.sources.tables import read_raw_tables
+from deskflow.streaming import waiting
 
 
 def model(spark: SparkSession, folder: str) -> HelpdeskModel:
@@ -432,3 +444,31 @@ def open_adjusted_resolution_curve(spark: SparkSession, folder: str) -> DataFram
     return analysis.open_adjusted_resolution_curve(
         m.service_time_metrics, analysis.latest_event_time(m.raw.conversation_events)
     )
+
+
+def first_contact_resolution(spark: SparkSession, folder: str) -> DataFrame:
+    """How many first resolutions last a week, per tenant, with and without a human."""
+    m = model(spark, folder)
+    latest = analysis.latest_event_time(m.raw.conversation_events)
+    return outcomes.first_contact_resolution(m.event_intervals, m.stg_conversations, latest)
+
+
+def ai_first_savings(spark: SparkSession, folder: str) -> DataFrame:
+    """Human minutes that answering with AI first saves, per tenant."""
+    return outcomes.ai_first_savings(model(spark, folder).event_intervals)
+
+
+def waiting_board(spark: SparkSession, folder: str) -> DataFrame:
+    """Conversations waiting without an agent after the last stored event, per tenant and inbox."""
+    return waiting.waiting_board(waiting.open_runs(model(spark, folder).stg_conversation_events))
+
+
+def dashboard_cube_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Service figures for every choice of dashboard filters, stored as one table."""
+    return dashboard.dashboard_cube_run(model(spark, folder).service_time_metrics, scratch_warehouse(spark))
+
+
+def restated_metrics_run(spark: SparkSession, folder: str) -> DataFrame:
+    """What late events changed in service times published without them, per tenant and metric."""
+    configure(spark)
+    return restatement.restated_metrics_run(read_raw_tables(spark, folder), scratch_warehouse(spark))

@@ -63,8 +63,7 @@ def write_delta(spark: SparkSession, folder: str, batch_id: int, rows: DataFrame
                 keys: Sequence[str]) -> None:
     """Record that ``batch_id`` replaced the rows of the ``touched`` keys with ``rows``."""
     key = F.struct(*[F.col(k) for k in keys]).alias(KEY)
-    (touched.select(key).distinct().coalesce(1).write.mode("overwrite")
-     .parquet(f"{folder}/touched/{BATCH}={batch_id}"))
+    touched.select(key).distinct().write.mode("overwrite").parquet(f"{folder}/touched/{BATCH}={batch_id}")
     rows.write.mode("overwrite").parquet(f"{folder}/deltas/{BATCH}={batch_id}")
 
 

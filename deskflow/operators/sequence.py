@@ -69,7 +69,7 @@ def chunk_of(keys: Sequence[str], cut: Sequence[int], time_col: str, id_col: str
     return F.when(F.xxhash64(*keys).isin(*cut), time_chunk(time_col, id_col, chunk_seconds)).otherwise(F.lit(WHOLE))
 
 
-def _order_struct(order_cols: Sequence[str], payload: dict[str, str]) -> Column:
+def order_struct(order_cols: Sequence[str], payload: dict[str, str]) -> Column:
     """A struct whose natural ordering is ``order_cols`` ascending with nulls last.
 
     Each column is preceded by its null flag (false sorts before true), so ``min`` of
@@ -90,7 +90,7 @@ def chunk_table(
 
     The table is stored under the session's checkpoint folder, since several steps read it.
     """
-    first = F.min(_order_struct(order_cols, next_cols)).alias("_first")
+    first = F.min(order_struct(order_cols, next_cols)).alias("_first")
     sizes = df.where(F.col(chunk_col) != WHOLE).groupBy(*keys, chunk_col).agg(F.count(F.lit(1)).alias("_chunk_rows"), first)
     order = Window.partitionBy(*keys).orderBy(F.col(chunk_col).asc())
     through = F.sum("_chunk_rows").over(order.rowsBetween(Window.unboundedPreceding, 0))

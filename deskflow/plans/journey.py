@@ -104,6 +104,34 @@ def _interval_state() -> F.Column:
     )
 
 
+def _with_agents(events: DataFrame, dim_agents: DataFrame) -> DataFrame:
+    """Events with the name, role and kind of their assignee, if known."""
+    agents = bounded_broadcast(
+        dim_agents.select(
+            F.col("instance").alias("dim_instance"),
+            F.col("user_id").alias("dim_user_id"),
+            F.col("agent_name").alias("assigned_agent_name"),
+            F.col("agent_role").alias("assigned_agent_role"),
+            F.col("is_ai_agent").alias("dim_is_ai"),
+        )
+    )
+    same_user = (F.col("instance") == F.col("dim_instance")) & (F.col("user_id") == F.col("dim_user_id"))
+    return events.join(agents, on=same_user, how="left")
+
+
+def event_intervals(timeline: DataFrame, dim_agents: DataFrame) -> DataFrame:
+    """One classified interval per timeline event, also for conversations without or with several headers."""
+    return _with_agents(timeline, dim_agents).select(
+        *CONVERSATION_KEY,
+        "inbox_id",
+        "event_sequence",
+        "event_type",
+        F.col("event_at_utc").alias("interval_start_at_utc"),
+        F.col("next_event_at_utc").alias("interval_end_at_utc"),
+        _interval_state().alias("interval_state"),
+    )
+
+
 def conversation_journey_intervals(
     timeline: DataFrame,
     stg_conversations: DataFrame,
@@ -132,25 +160,11 @@ def conversation_journey_intervals(
     accounts = bounded_broadcast(
         stg_accounts.select("instance", "account_id", "account_name", "timezone")
     )
-    agents = bounded_broadcast(
-        dim_agents.select(
-            F.col("instance").alias("dim_instance"),
-            F.col("user_id").alias("dim_user_id"),
-            F.col("agent_name").alias("assigned_agent_name"),
-            F.col("agent_role").alias("assigned_agent_role"),
-            F.col("is_ai_agent").alias("dim_is_ai"),
-        )
-    )
 
-    joined = (
-        timeline.join(chunk_ctx, on=CONVERSATION_KEY + [EVENT_CHUNK], how="left")
-        .join(accounts, on=["instance", "account_id"], how="left")
-        .join(
-            agents,
-            on=(F.col("instance") == F.col("dim_instance")) & (F.col("user_id") == F.col("dim_user_id")),
-            how="left",
-        )
+    with_context = timeline.join(chunk_ctx, on=CONVERSATION_KEY + [EVENT_CHUNK], how="left").join(
+        accounts, on=["instance", "account_id"], how="left"
     )
+    joined = _with_agents(with_context, dim_agents)
     return joined.select(
         *CONTEXT_COLUMNS,
         "event_id",

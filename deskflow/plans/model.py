@@ -98,6 +98,11 @@ class HelpdeskModel:
     def conversation_event_timeline(self) -> DataFrame:
         return self.timeline_chunked.select(*journey.TIMELINE_COLUMNS)
 
+    @cached_property
+    def event_intervals(self) -> DataFrame:
+        """Intervals without headers and accounts, so that none of them repeats an event."""
+        return journey.event_intervals(self.timeline_chunked, self.dim_agents_by_user)
+
     @cached_property
     def intervals_chunked(self) -> DataFrame:
         """Intervals that keep the time chunk, for analyses that split hot conversations."""

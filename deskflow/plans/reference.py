@@ -67,6 +67,10 @@ DERIVATION_ORDER = [
     "reply_sla_breaches_by_account",
     "reply_sla_targets",
     "open_adjusted_resolution_curve",
+    "first_contact_resolution",
+    "ai_first_savings",
+    "waiting_board",
+    "dashboard_cube_run",
 ]
 
 

@@ -24,6 +24,7 @@ from deskflow.plans.incremental import restrict_to
 from deskflow.plans.model import HelpdeskModel
 from deskflow.plans.staging import CONVERSATION_KEY, EVENT_RULES, conform
 from deskflow.sources.files import materialize_table, path_exists, table_exists
+from deskflow.sources.tables import RawTables
 
 BUCKET = "_bucket"
 DEFAULT_BUCKETS = 64
@@ -32,13 +33,14 @@ DEFAULT_BUCKETS = 64
 def bucket_of(keys, buckets: int):
     """A stable bucket of the conversation key, used to partition the staged events."""
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-from deskflow.sources.tables import RawTables
+
 
 # State for whole-row deduplication lives in RocksDB, off the JVM heap.
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _event_stream(spark: SparkSession, source_dir: str, raw_schema: StructType, files_per_batch: int) -> DataFrame:
+def event_stream(spark: SparkSession, source_dir: str, raw_schema: StructType, files_per_batch: int) -> DataFrame:
+    """The raw event files arriving in ``source_dir``, at most ``files_per_batch`` in each batch."""
     return spark.readStream.schema(raw_schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
 
 
@@ -56,7 +58,7 @@ def stage_events_stream(
     later to pick up new files. Output rows equal batch staging of all rows read so far.
     """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    staged = conform(_event_stream(spark, source_dir, raw_schema, files_per_batch), EVENT_RULES).dropDuplicates()
+    staged = conform(event_stream(spark, source_dir, raw_schema, files_per_batch), EVENT_RULES).dropDuplicates()
     return (
         staged.writeStream.format("parquet")
         .option("path", sink_dir)
@@ -123,7 +125,7 @@ def maintain_journey_stream(
         if deltas.pending_batches(spark, out_dir) >= compact_every:
             deltas.compact(spark, out_dir, CONVERSATION_KEY)
 
-    staged_stream = conform(_event_stream(spark, source_dir, raw_schema, files_per_batch), EVENT_RULES)
+    staged_stream = conform(event_stream(spark, source_dir, raw_schema, files_per_batch), EVENT_RULES)
     return (
         staged_stream.writeStream.foreachBatch(process)
         .option("checkpointLocation", checkpoint_dir)
