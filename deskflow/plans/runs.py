@@ -22,7 +22,7 @@ from deskflow.operators.numbering import with_row_numbers
 from deskflow.plans import analysis, escalation, journey, metrics, quality, reports, validation
 from deskflow.plans.model import HelpdeskModel
 from deskflow.plans.staging import chunk_staged_events
-from deskflow.sources.buckets import bucket_count, materialize_buckets
+from deskflow.sources.buckets import bucket_count, materialize_buckets, read_id
 from deskflow.sources.files import (
     IngestedTable,
     SourceFile,
@@ -197,6 +197,12 @@ def human_escalation_run(spark: SparkSession, warehouse: str) -> DataFrame:
     return quality.human_escalation_quality_checks(hem)
 
 
+def stored_conversation_lookup(spark: SparkSession, warehouse: str, conversation_id: int) -> DataFrame:
+    """Every stored fact row with this id, in any tenant, without reading the rest of the table."""
+    found = read_id(spark, warehouse, "service_time_metrics", ANALYTICS, conversation_id)
+    return reports.conversation_lookup(found, conversation_id)
+
+
 def report_order(name: str) -> list:
     """Sort order of a stored report (Parquet keeps no row order, so exports re-apply it)."""
     orders = {

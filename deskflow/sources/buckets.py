@@ -5,7 +5,8 @@ one sub-folder for each bucket. A version is a small list of (bucket, folder), w
 take the newest list that is complete, so they see a change whole or not at all, and a write that
 fails leaves the table as it was.
 
-Neighbouring ids share a bucket: a new batch mostly concerns the newest ids, so it touches few.
+Neighbouring ids share a bucket: a new batch mostly concerns the newest ids, so it touches few. Inside
+a file rows are sorted by id, so that a search for one id (:func:`read_id`) reads few pages of few files.
 """
 
 from __future__ import annotations
@@ -50,7 +51,7 @@ def _write(df: DataFrame, table_dir: str, key: str, buckets: int, kept: dict[int
         # Brings the rows of a bucket together, and splits large buckets over several tasks.
         rows = rows.hint("rebalance", BUCKET)
     written_here(folder)
-    rows.write.mode("errorifexists").partitionBy(BUCKET).parquet(folder)
+    rows.sortWithinPartitions(BUCKET, key).write.mode("errorifexists").partitionBy(BUCKET).parquet(folder)
     places = kept | {int(name.split("=")[1]): folder for name in list_folders(spark, folder) if name.startswith(f"{BUCKET}=")}
     # The first row keeps the schema, also of a table without rows.
     entries = [(None, None, buckets, key, df.schema.json())] + [(b, f, None, None, None) for b, f in sorted(places.items())]
@@ -90,6 +91,14 @@ def read_touched(spark: SparkSession, warehouse: str, name: str, namespace: str
     return read_version(spark, version, _buckets_of(touched, listed.key, listed.buckets))
 
 
+def read_id(spark: SparkSession, warehouse: str, name: str, namespace: str | None, value: int) -> DataFrame:
+    """The stored rows with one id; only its bucket is searched."""
+    version = newest_version(spark, warehouse, name, namespace)
+    listed = bucket_list(spark, version)
+    wanted = spark.range(1).select(F.lit(value).cast("bigint").alias(listed.key))
+    return read_version(spark, version, _buckets_of(wanted, listed.key, listed.buckets)).where(F.col(listed.key) == F.lit(value))
+
+
 def _buckets_of(touched: DataFrame, key: str, buckets: int) -> set[int]:
     # At most one row for each bucket comes back.
     return {r[0] for r in touched.select(bucket_of(key, buckets)).distinct().collect()}

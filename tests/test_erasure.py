@@ -8,7 +8,8 @@ from __future__ import annotations
 import pytest
 
 from builders import account, agent, conversation, event, raw_tables
-from deskflow.plans import erasure, incremental, runs
+from deskflow.plans import erasure, incremental, reports, runs
+from deskflow.plans.model import HelpdeskModel
 from deskflow.sources import buckets, files
 
 FAR = 100_000  # Ids this far apart lie in different blocks.
@@ -116,3 +117,35 @@ def test_versions_of_other_processes_are_listed_and_stay(spark, tmp_path, monkey
     left = files.remove_older_versions(spark, warehouse, "t")
     assert len(left) == 1 and len(files.list_folders(spark, f"{warehouse}/t")) == 2
     assert files.path_exists(spark, left[0])
+
+
+def _rows_scanned(df) -> int:
+    """Rows that the file scans of an executed query handed on."""
+    plan = df._jdf.queryExecution().executedPlan()
+    leaves = plan.collectLeaves()
+    scans = [leaves.apply(i) for i in range(leaves.size())]
+    return sum(s.metrics().apply("numOutputRows").value() for s in scans if s.nodeName().startswith("Scan parquet"))
+
+
+def test_a_search_for_one_id_reads_few_rows(spark, tmp_path):
+    warehouse = str(tmp_path)
+    rows = spark.range(1_000_000).selectExpr("pmod(xxhash64(id), 300000) AS id", "id AS v")
+    buckets.materialize_buckets(rows, warehouse, "t", None, "id", 4)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = buckets.read_id(spark, warehouse, "t", None, 150_000)
+        assert sorted(r["v"] for r in found.collect()) == sorted(r["v"] for r in rows.where("id = 150000").collect())
+        # A page of a file holds up to 20,000 rows.
+        assert 0 < _rows_scanned(found) <= 100_000
+        assert buckets.read_id(spark, warehouse, "t", None, 10**12).isEmpty()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_lookup_in_stored_facts_equals_the_computed_one(spark, tmp_path):
+    warehouse, facts = str(tmp_path), HelpdeskModel(_raw(spark, [1, FAR, 2 * FAR])).service_time_metrics
+    buckets.materialize_buckets(facts, warehouse, "service_time_metrics", "analytics", "conversation_id", 3)
+    found = runs.stored_conversation_lookup(spark, warehouse, FAR).collect()
+    expected = reports.conversation_lookup(facts, FAR).collect()
+    assert len(found) == 1 and found == expected
+    assert runs.stored_conversation_lookup(spark, warehouse, 5).isEmpty()
