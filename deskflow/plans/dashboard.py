@@ -59,7 +59,8 @@ def dashboard_cube(stm: DataFrame) -> DataFrame:
     means = {f"avg_{c}": F.try_divide(F.col(f"seconds_{c}").cast("double"), F.col(f"known_{c}")) / 60 for c in AVERAGED}
 
     times = facts.where(F.col(MEDIAN_OF).isNotNull()).groupBy(*TENANT, *FILTERS, MEDIAN_OF).agg(F.count(F.lit(1)).alias("times"))
-    histogram = _every_choice(times, MEDIAN_OF).agg(_chosen(), F.sum("times").alias("times"))
+    # The percentiles read the histogram more than once.
+    histogram = stored_once(_every_choice(times, MEDIAN_OF).agg(_chosen(), F.sum("times").alias("times")), "dashboard-times")
     key = [*TENANT, "filters", *FILTERS]
     medians = exact_percentiles(histogram, key, MEDIAN_OF, {f"median_{MEDIAN_OF}": 0.5}, count_col="times")
     figures = cube.select("*", group_struct(key)).join(medians, GROUP, "left").withColumns(means)
