@@ -82,11 +82,11 @@ def _loaded_files(spark: SparkSession, ledger: str) -> set[SourceFile]:
 
 
 def load_raw_tables(
-    spark: SparkSession, source_folder: str, warehouse: str, multi_line: bool = True, only_changed: bool = False
+    spark: SparkSession, source_folder: str, warehouse: str, multi_line: bool | None = None, only_changed: bool = False
 ) -> DataFrame:
     """Store every supported file under ``source_folder`` as a raw table and profile it.
 
-    Pass ``multi_line=False`` if no CSV field holds a line break, so that large files are split.
+    ``multi_line`` is as in :func:`deskflow.sources.files.scan_csv`.
     With ``only_changed``, files that an earlier load into this warehouse finished are not read again,
     unless their length or time of change differs. A ledger notes each file once its table and profile
     are stored, so a load that follows an interrupted one goes on with the next file.
@@ -412,7 +412,7 @@ def report_cells(report: DataFrame, name: str) -> DataFrame:
     return numbered.select(F.lit(name).alias("report_name"), "row_number", F.inline(F.array(*cells)))
 
 
-def files_to_reports_run(spark: SparkSession, source_folder: str, warehouse: str, multi_line: bool = True) -> DataFrame:
+def files_to_reports_run(spark: SparkSession, source_folder: str, warehouse: str, multi_line: bool | None = None) -> DataFrame:
     """From a folder of exported files to the six stakeholder reports, every layer stored on the way.
 
     The folder holds accounts, agents, conversations and conversation_events in any supported

@@ -98,16 +98,33 @@ def detect_delimiter(header: str) -> str:
     return max(CSV_DELIMITERS, key=lambda d: (header.count(d), -CSV_DELIMITERS.index(d)))
 
 
+def _needs_whole_files(spark: SparkSession, path: str) -> bool:
+    """Whether a CSV field holds a line break, or a line is read differently if files are split.
+
+    Such a line has an odd number of quotes, a carriage return before its end, or only white space.
+    """
+    line = F.col("value")
+    quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
+    returns = F.instr(line, "\r")
+    blank = line.rlike(r"^[\x00-\x20]+$") & (line != "\r")
+    lines = spark.read.option("lineSep", "\n").text(path)
+    return not lines.where((quotes % 2 == 1) | ((returns > 0) & (returns < F.length(line))) | blank).isEmpty()
+
+
 def scan_csv(
-    spark: SparkSession, path: str, delimiter: str | None = None, schema: StructType | str | None = None, multi_line: bool = True
+    spark: SparkSession, path: str, delimiter: str | None = None, schema: StructType | str | None = None,
+    multi_line: bool | None = None,
 ) -> DataFrame:
     """Read CSV with a header row; an empty field reads as null.
 
     The delimiter is detected from the header line when not given. Without a schema the
     types are inferred, and a column whose values do not all parse as one type stays
-    text. Quoted fields may hold delimiters, doubled quotes and line breaks. Line breaks make
-    one task read each file: pass ``multi_line=False`` for large files that have none in fields.
+    text. Quoted fields may hold delimiters, doubled quotes and line breaks. Line breaks in
+    fields make one task read each file; files without any are split over many. A first pass
+    over the lines finds out, unless ``multi_line`` tells.
     """
+    if multi_line is None:
+        multi_line = _needs_whole_files(spark, path)
     if delimiter is None:
         header = _first_line(spark, path) or ""
         delimiter = detect_delimiter(header)
@@ -159,7 +176,7 @@ def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def scan_file(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def scan_file(spark: SparkSession, path: str, multi_line: bool | None = None) -> DataFrame:
     """Read one supported file by its extension (case ignored); ``multi_line`` as in ``scan_csv``."""
     kind = SUPPORTED_EXTENSIONS[_extension(path)]
     if kind == "csv":
@@ -232,10 +249,10 @@ def source_files(spark: SparkSession, folder: str) -> list[SourceFile]:
     return out
 
 
-def ingest_directory(spark: SparkSession, folder: str, multi_line: bool = True) -> list[IngestedTable]:
+def ingest_directory(spark: SparkSession, folder: str, multi_line: bool | None = None) -> list[IngestedTable]:
     """Every supported file under ``folder`` (recursively, sorted) as a named lazy table.
 
-    Pass ``multi_line=False`` if no CSV field holds a line break, so that large files are split.
+    ``multi_line`` is as in :func:`scan_csv`.
     """
     return [IngestedTable(f.name, f.path, scan_file(spark, f.path, multi_line)) for f in source_files(spark, folder)]
 

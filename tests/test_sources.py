@@ -164,3 +164,22 @@ def test_large_csv_files_of_a_folder_are_split(spark, tmp_path):
         assert [r["row_count"] for r in stored.collect()] == [20_000]
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_csv_files_are_split_unless_a_field_holds_a_line_break(spark, folder):
+    """The texts are made up for the test."""
+    rows = "".join(f'{i},"a, ""b"""\n' for i in range(5_000))
+    texts = {"plain": rows, "windows": rows.replace("\n", "\r\n"), "broken": rows + '5000,"two\nlines"\n', "return": rows + '5000,"x\ry"\n'}
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        for name, text in texts.items():
+            path = os.path.join(folder, f"{name}.csv")
+            with open(path, "w", encoding="utf-8", newline="") as f:
+                f.write("id,note\n" + text)
+            found = files.scan_csv(spark, path)
+            tasks = found.select(F.spark_partition_id()).distinct().count()
+            assert (tasks > 1) == (name in ("plain", "windows"))
+            assert sorted(map(tuple, found.collect())) == sorted(map(tuple, files.scan_csv(spark, path, multi_line=True).collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
