@@ -239,13 +239,26 @@ class SourceFile:
 
 
 def source_files(spark: SparkSession, folder: str) -> list[SourceFile]:
-    """Every supported file under ``folder`` (recursively, sorted)."""
-    paths = [p for p in list_files(spark, folder) if _extension(p) in SUPPORTED_EXTENSIONS]
+    """Every supported file under ``folder`` (recursively, sorted).
+
+    A folder that Spark wrote under a file's name, such as ``events.csv/`` with its part files and
+    ``_SUCCESS`` marker, counts as one file.
+    """
+    found = list_files(spark, folder)
+    markers = [p.removesuffix("/_SUCCESS") for p in found if p.endswith("/_SUCCESS")]
+    written = {p for p in markers if _extension(p) in SUPPORTED_EXTENSIONS}
+    parts: dict[str, list[str]] = {}
+    for path in found:
+        above = [path[:i] for i, c in enumerate(path) if c == "/" and path[:i] in written]
+        if above or _extension(path) in SUPPORTED_EXTENSIONS:
+            parts.setdefault(above[0] if above else path, []).append(path)
     out = []
-    for name, path in zip(unique_names(paths), paths):
-        fs, p = _fs_path(spark, path)
-        status = fs.getFileStatus(p)
-        out.append(SourceFile(name, path, status.getLen(), status.getModificationTime()))
+    for name, path in zip(unique_names(sorted(parts)), sorted(parts)):
+        fs, _ = _fs_path(spark, path)
+        statuses = [fs.getFileStatus(_jvm(spark).org.apache.hadoop.fs.Path(p)) for p in parts[path]]
+        out.append(SourceFile(
+            name, path, sum(s.getLen() for s in statuses), max(s.getModificationTime() for s in statuses)
+        ))
     return out
 
 

@@ -183,3 +183,13 @@ def test_csv_files_are_split_unless_a_field_holds_a_line_break(spark, folder):
             assert sorted(map(tuple, found.collect())) == sorted(map(tuple, files.scan_csv(spark, path, multi_line=True).collect()))
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_a_folder_that_spark_wrote_counts_as_one_file(spark, folder):
+    spark.range(10).repartition(3).write.option("header", True).csv(f"{folder}/a/Some Rows.csv")
+    spark.range(4).repartition(2).write.json(f"{folder}/b.json")
+    spark.range(5).repartition(1).write.parquet(f"{folder}/plain")
+    found = files.ingest_summary(spark, files.ingest_directory(spark, folder)).collect()
+    assert [(r["table_name"], r["row_count"]) for r in found][:2] == [("some_rows", 10), ("b", 4)]
+    assert [r["row_count"] for r in found][2:] == [5]
+    assert found[0]["file_path"].endswith("/a/Some Rows.csv")
