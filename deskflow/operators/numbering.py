@@ -35,3 +35,22 @@ def with_row_numbers(df: DataFrame, name: str = "row_number") -> DataFrame:
     return numbered.select(
         *[F.col(c) for c in df.columns], (F.col("_offset") + F.col("_pos") + 1).cast("bigint").alias(name)
     )
+
+
+def with_file_row_numbers(df: DataFrame, name: str = "row_number") -> DataFrame:
+    """A scan of files plus a 1-based ``name`` column, through all files in the order of their paths.
+
+    Spark deals files and their blocks to tasks by size, so the numbers follow from each block's
+    place and row count: a small table with a row for each block.
+    """
+    block = ["_file", "_start"]
+    tagged = df.select(
+        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_mid"),
+    )
+    blocks = tagged.groupBy(*block).agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    before = F.sum("_n").over(Window.orderBy(*block).rowsBetween(Window.unboundedPreceding, 0)) - F.col("_n")
+    offsets = blocks.select(*block, (before - F.col("_first")).alias("_offset"))
+    return tagged.join(F.broadcast(offsets), on=block).select(
+        *[F.col(c) for c in df.columns], (F.col("_mid") + F.col("_offset") + 1).cast("bigint").alias(name)
+    )

@@ -11,17 +11,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskflow.functions.expr import is_strict_bool_text, is_strict_int_text
-from deskflow.operators.numbering import with_row_numbers
+from deskflow.operators.numbering import with_file_row_numbers
 from deskflow.plans.staging import STRICT_COLUMNS
+from deskflow.sources.files import needs_whole_files
 
 
 def read_csv_numbered(spark: SparkSession, path: str, delimiter: str = ",") -> DataFrame:
-    """A CSV file with a header, every column as text, plus ``row_number`` (1-based data line)."""
+    """A CSV file with a header, every column as text, plus ``row_number`` (1-based data line).
+
+    The part files of a folder that Spark wrote are numbered on in the order of their names. Files
+    are split over many tasks unless a field holds a line break.
+    """
     text = (
         spark.read.option("header", True).option("sep", delimiter).option("quote", '"').option("escape", '"')
-        .option("multiLine", True).option("inferSchema", False).csv(path)
+        .option("multiLine", needs_whole_files(spark, path)).option("inferSchema", False).csv(path)
     )
-    return with_row_numbers(text, "row_number")
+    return with_file_row_numbers(text, "row_number")
 
 
 def unreadable_values(table: DataFrame, dataset: str) -> Column:

@@ -98,7 +98,7 @@ def detect_delimiter(header: str) -> str:
     return max(CSV_DELIMITERS, key=lambda d: (header.count(d), -CSV_DELIMITERS.index(d)))
 
 
-def _needs_whole_files(spark: SparkSession, path: str) -> bool:
+def needs_whole_files(spark: SparkSession, path: str) -> bool:
     """Whether a CSV field holds a line break, or a line is read differently if files are split.
 
     Such a line has an odd number of quotes, a carriage return before its end, or only white space.
@@ -124,7 +124,7 @@ def scan_csv(
     over the lines finds out, unless ``multi_line`` tells.
     """
     if multi_line is None:
-        multi_line = _needs_whole_files(spark, path)
+        multi_line = needs_whole_files(spark, path)
     if delimiter is None:
         header = _first_line(spark, path) or ""
         delimiter = detect_delimiter(header)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from builders import account, agent, conversation, event, raw_tables
 from deskflow.plans import analysis, incremental, runs
 from deskflow.plans.model import HelpdeskModel
+from deskflow.plans.validation import read_csv_numbered
 from deskflow.sources import files
 from deskflow.sources.tables import RawTables
 
@@ -193,3 +194,15 @@ def test_a_folder_that_spark_wrote_counts_as_one_file(spark, folder):
     assert [(r["table_name"], r["row_count"]) for r in found][:2] == [("some_rows", 10), ("b", 4)]
     assert [r["row_count"] for r in found][2:] == [5]
     assert found[0]["file_path"].endswith("/a/Some Rows.csv")
+
+
+def test_numbered_csv_is_split_and_numbered_in_file_order(spark, folder):
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.range(20_000).coalesce(1).write.option("header", True).option("maxRecordsPerFile", 7_000).csv(f"{folder}/rows.csv")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        rows = read_csv_numbered(spark, f"{folder}/rows.csv")
+        assert rows.where("row_number = id + 1").count() == 20_000
+        assert rows.select(F.spark_partition_id()).distinct().count() > 3
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
