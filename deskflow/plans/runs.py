@@ -21,7 +21,7 @@ from pyspark.sql.types import StringType
 from deskflow.operators.numbering import with_row_numbers
 from deskflow.plans import analysis, escalation, journey, metrics, quality, reports, validation
 from deskflow.plans.model import HelpdeskModel
-from deskflow.plans.staging import chunk_staged_events
+from deskflow.plans.staging import CONVERSATION_RULES, EVENT_RULES, chunk_staged_events, conform
 from deskflow.sources.buckets import bucket_count, materialize_buckets, read_id
 from deskflow.sources.files import (
     IngestedTable,
@@ -114,10 +114,12 @@ def staging_run(raw: RawTables, warehouse: str) -> DataFrame:
         accounts=materialize_table(model.stg_accounts, warehouse, "stg_accounts", STAGING),
         agents=materialize_table(model.stg_agents, warehouse, "stg_agents", STAGING),
         conversations=materialize_buckets(
-            model.stg_conversations, warehouse, "stg_conversations", STAGING, "conversation_id", buckets
+            conform(raw.conversations, CONVERSATION_RULES), warehouse, "stg_conversations", STAGING,
+            "conversation_id", buckets, distinct=True,
         ),
         conversation_events=materialize_buckets(
-            model.stg_conversation_events, warehouse, "stg_conversation_events", STAGING, "conversation_id", buckets
+            conform(raw.conversation_events, EVENT_RULES), warehouse, "stg_conversation_events", STAGING,
+            "conversation_id", buckets, distinct=True,
         ),
     )
     return staging_checks(raw, stored)
@@ -140,10 +142,13 @@ def stored_staging(spark: SparkSession, warehouse: str) -> RawTables:
     )
 
 
-def _store_by_conversation(table: DataFrame, warehouse: str, name: str) -> DataFrame:
-    """Store an analytics table in as many buckets as the staged conversations have."""
+def _store_by_conversation(table: DataFrame, warehouse: str, name: str, in_place: bool = False) -> DataFrame:
+    """Store an analytics table in as many buckets as the staged conversations have.
+
+    ``in_place`` is as in :func:`deskflow.sources.buckets.materialize_buckets`.
+    """
     buckets = bucket_count(table.sparkSession, warehouse, "stg_conversations", STAGING)
-    return materialize_buckets(table, warehouse, name, ANALYTICS, "conversation_id", buckets)
+    return materialize_buckets(table, warehouse, name, ANALYTICS, "conversation_id", buckets, in_place=in_place)
 
 
 def journey_run(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -181,7 +186,7 @@ def store_rollups(facts: DataFrame, warehouse: str) -> None:
 def service_metrics_run(spark: SparkSession, warehouse: str) -> DataFrame:
     """Build and store the fact table and its four rollups; return the five service checks."""
     summary = read_table(spark, warehouse, "conversation_journey_summary", ANALYTICS)
-    stm = _store_by_conversation(metrics.service_time_metrics(summary), warehouse, "service_time_metrics")
+    stm = _store_by_conversation(metrics.service_time_metrics(summary), warehouse, "service_time_metrics", in_place=True)
     store_rollups(stm, warehouse)
     return quality.service_metrics_quality_checks(stm)
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from deskflow.sources.files import (
     BUCKET,
     BUCKETED,
+    COMPRESSION,
     bucket_list,
     list_folders,
     new_version_name,
@@ -33,6 +34,9 @@ from deskflow.sources.files import (
 BLOCK_BITS = 16
 # A table's rows lie in the folders of at most this many writes.
 MAX_WRITES = 16
+# Repeated rows are looked for in this many parts of each bucket, so that no task gets a whole one.
+SLICES = 8
+SLICE = "_slice"
 
 
 def bucket_of(key: str, buckets: int) -> Column:
@@ -41,17 +45,29 @@ def bucket_of(key: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(block), F.lit(buckets)).cast("int")
 
 
-def _write(df: DataFrame, table_dir: str, key: str, buckets: int, kept: dict[int, str]) -> DataFrame:
+def _gathered(rows: DataFrame, buckets: int, distinct: bool, in_place: bool) -> DataFrame:
+    """Bring the rows of a bucket together, and spread large buckets over several tasks."""
+    if distinct and buckets > 1:
+        # Equal rows share bucket and slice, so this shuffle also serves the distinct.
+        part = F.pmod(F.xxhash64(*rows.columns), F.lit(SLICES)).alias(SLICE)
+        return rows.select("*", part).repartition(BUCKET, SLICE).distinct().drop(SLICE)
+    if distinct:
+        return rows.distinct()
+    return rows if in_place or buckets == 1 else rows.hint("rebalance", BUCKET)
+
+
+def _write(
+    df: DataFrame, table_dir: str, key: str, buckets: int, kept: dict[int, str],
+    distinct: bool = False, in_place: bool = False,
+) -> DataFrame:
     """Write ``df`` into buckets, then the list that joins them with the ``kept`` ones."""
     spark = df.sparkSession
     version = new_version_name()
     folder = f"{table_dir}/rows={version[2:]}"
-    rows = df.withColumn(BUCKET, bucket_of(key, buckets))
-    if buckets > 1:
-        # Brings the rows of a bucket together, and splits large buckets over several tasks.
-        rows = rows.hint("rebalance", BUCKET)
+    rows = _gathered(df.withColumn(BUCKET, bucket_of(key, buckets)), buckets, distinct, in_place)
     written_here(folder)
-    rows.sortWithinPartitions(BUCKET, key).write.mode("errorifexists").partitionBy(BUCKET).parquet(folder)
+    (rows.sortWithinPartitions(BUCKET, key).write.mode("errorifexists").option("compression", COMPRESSION)
+     .partitionBy(BUCKET).parquet(folder))
     places = kept | {int(name.split("=")[1]): folder for name in list_folders(spark, folder) if name.startswith(f"{BUCKET}=")}
     # The first row keeps the schema, also of a table without rows.
     entries = [(None, None, buckets, key, df.schema.json())] + [(b, f, None, None, None) for b, f in sorted(places.items())]
@@ -63,9 +79,16 @@ def _write(df: DataFrame, table_dir: str, key: str, buckets: int, kept: dict[int
     return read_version(spark, path)
 
 
-def materialize_buckets(df: DataFrame, warehouse: str, name: str, namespace: str | None, key: str, buckets: int) -> DataFrame:
-    """Store ``df`` in ``buckets`` buckets of the id ``key``, replacing any earlier table whole."""
-    return _write(df, table_path(warehouse, name, namespace), key, buckets, {})
+def materialize_buckets(
+    df: DataFrame, warehouse: str, name: str, namespace: str | None, key: str, buckets: int,
+    distinct: bool = False, in_place: bool = False,
+) -> DataFrame:
+    """Store ``df`` in ``buckets`` buckets of the id ``key``, replacing any earlier table whole.
+
+    With ``distinct``, equal rows are stored once. Pass ``in_place`` if ``df`` only selects from a table
+    in the same buckets: its rows lie together already and needn't be shuffled.
+    """
+    return _write(df, table_path(warehouse, name, namespace), key, buckets, {}, distinct, in_place)
 
 
 def bucket_count(spark: SparkSession, warehouse: str, name: str, namespace: str | None = None) -> int:

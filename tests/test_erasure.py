@@ -6,6 +6,7 @@ All rows are made up for the tests.
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from builders import account, agent, conversation, event, raw_tables
 from deskflow.plans import erasure, incremental, reports, runs
@@ -149,3 +150,12 @@ def test_lookup_in_stored_facts_equals_the_computed_one(spark, tmp_path):
     expected = reports.conversation_lookup(facts, FAR).collect()
     assert len(found) == 1 and found == expected
     assert runs.stored_conversation_lookup(spark, warehouse, 5).isEmpty()
+
+
+def test_distinct_rows_are_stored_with_one_shuffle(spark, tmp_path):
+    rows = spark.range(0, 1_000_000, 1_000).select("id", F.lit("a").alias("v"))
+    twice = rows.unionByName(rows).unionByName(spark.createDataFrame([(None, None)] * 2, "id bigint, v string"))
+    stored = buckets.materialize_buckets(twice, str(tmp_path), "t", None, "id", 4, distinct=True)
+    assert sorted(map(tuple, stored.collect()), key=str) == sorted(map(tuple, twice.distinct().collect()), key=str)
+    placed = buckets._gathered(twice.withColumn("_bucket", buckets.bucket_of("id", 4)), 4, distinct=True, in_place=False)
+    assert placed._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
