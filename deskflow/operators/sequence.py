@@ -112,6 +112,7 @@ def sequence_with_next(
     next_cols: dict[str, str],
     position_col: str,
     chunks: DataFrame | None = None,
+    place: Sequence[str] = (),
 ) -> DataFrame:
     """Add a 1-based ``position_col`` and the following row's values per key.
 
@@ -119,12 +120,13 @@ def sequence_with_next(
     like values do. ``df`` must carry ``chunk_col``: ``WHOLE``, or for keys that are cut a chunk id
     that is non-decreasing along that order (see :func:`chunk_of`). ``next_cols`` maps output names
     to source columns whose next-row value is wanted; the last row of a key gets nulls.
-    ``chunks`` is the result of :func:`chunk_table`, if there is one already.
+    ``chunks`` is the result of :func:`chunk_table`, if there is one already. ``place`` names columns
+    that follow from key and chunk, if ``df`` is partitioned by them.
     """
     keys = list(keys)
     if chunks is None:
         chunks = chunk_table(df, keys, chunk_col, order_cols, next_cols)
-    w = Window.partitionBy(*keys, chunk_col).orderBy(*[F.col(c).asc_nulls_last() for c in order_cols])
+    w = Window.partitionBy(*place, *keys, chunk_col).orderBy(*[F.col(c).asc_nulls_last() for c in order_cols])
     local = df.select(
         "*",
         F.row_number().over(w).cast("bigint").alias("_pos_in_chunk"),

@@ -22,6 +22,7 @@ from deskflow.functions.expr import (
 from deskflow.operators.joins import bounded_broadcast
 from deskflow.operators.sequence import WHOLE, chunk_table, sequence_with_next
 from deskflow.plans.staging import CONVERSATION_KEY, EVENT_CHUNK
+from deskflow.sources.buckets import PLACE, Layout, placed
 
 TIMELINE_COLUMNS = [
     "event_id", "instance", "account_id", "inbox_id", "conversation_id", "event_type", "user_id",
@@ -84,6 +85,7 @@ def timeline_chunked(stg_events_chunked: DataFrame, chunks: DataFrame | None = N
         next_cols=NEXT_EVENT,
         position_col="event_sequence",
         chunks=chunks,
+        place=[c for c in PLACE if c in stg_events_chunked.columns],
     )
     return rows.withColumnRenamed("created_at_utc", "event_at_utc")
 
@@ -139,6 +141,7 @@ def conversation_journey_intervals(
     dim_agents: DataFrame,
     chunks: DataFrame,
     keep_chunk: bool = False,
+    layout: Layout | None = None,
 ) -> DataFrame:
     """One classified interval per timeline row and matching conversation and account row.
 
@@ -146,7 +149,7 @@ def conversation_journey_intervals(
     A conversation's context is repeated for each of its chunks, if it is cut, so the event side
     keeps its (conversation, chunk) partitioning and a conversation holding a large share of
     events is never gathered into one task. Accounts and agents are dimension tables and are
-    broadcast after a size check.
+    broadcast after a size check. Give ``layout`` if the timeline was placed by it.
     """
     conv_ctx = stg_conversations.select(
         *CONVERSATION_KEY,
@@ -161,7 +164,10 @@ def conversation_journey_intervals(
         stg_accounts.select("instance", "account_id", "account_name", "timezone")
     )
 
-    with_context = timeline.join(chunk_ctx, on=CONVERSATION_KEY + [EVENT_CHUNK], how="left").join(
+    on = CONVERSATION_KEY + [EVENT_CHUNK]
+    if layout:
+        chunk_ctx, on = placed(chunk_ctx, layout, on), PLACE + on
+    with_context = timeline.join(chunk_ctx, on=on, how="left").join(
         accounts, on=["instance", "account_id"], how="left"
     )
     joined = _with_agents(with_context, dim_agents)
@@ -239,12 +245,14 @@ MINUTE_TOTALS = [
 
 
 def conversation_journey_summary(
-    stg_conversations: DataFrame, stg_accounts: DataFrame, event_summary: DataFrame, carry=()
+    stg_conversations: DataFrame, stg_accounts: DataFrame, event_summary: DataFrame, carry=(),
+    layout: Layout | None = None,
 ) -> DataFrame:
     """One journey row per staged conversation row, with the creation-time fallback.
 
     ``created_at_utc`` prefers the created event and falls back to the header; reply
-    times are always measured from the header.
+    times are always measured from the header. With ``layout``, the result can be stored in
+    its buckets without another shuffle.
     """
     accounts = bounded_broadcast(stg_accounts.select("instance", "account_id", "account_name", "timezone"))
     e = event_summary.select(
@@ -257,8 +265,12 @@ def conversation_journey_summary(
         *MINUTE_TOTALS,
         F.lit(True).alias("_matched"),
     )
-    c = stg_conversations.join(accounts, on=["instance", "account_id"], how="left")
-    j = c.join(e, on=SUMMARY_KEY, how="left")
+    headers, on = stg_conversations, SUMMARY_KEY
+    if layout:
+        headers, e = (placed(t, layout, SUMMARY_KEY) for t in (headers, e))
+        on = PLACE + SUMMARY_KEY
+    c = headers.join(accounts, on=["instance", "account_id"], how="left")
+    j = c.join(e, on=on, how="left")
     created = F.coalesce(F.col("event_created_at_utc"), F.col("created_at_utc"))
     return j.select(
         "instance", "account_id", "account_name", "timezone", "inbox_id", "inbox_name", "team_name",

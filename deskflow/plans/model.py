@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from deskflow.operators.sequence import ROWS_PER_TASK, frequent_keys
 from deskflow.plans import escalation, journey, metrics, quality, reports, staging
+from deskflow.sources.buckets import Layout
 from deskflow.sources.tables import RawTables
 
 
@@ -25,10 +26,12 @@ class HelpdeskModel:
         chunk_seconds: int = staging.DEFAULT_CHUNK_SECONDS,
         staged: RawTables | None = None,
         rows_per_task: int = ROWS_PER_TASK,
+        layout: Layout | None = None,
     ):
         """Build from ``raw`` tables, or from already ``staged`` tables (same four slots).
 
         Conversations with more than ``rows_per_task`` events are cut into chunks of ``chunk_seconds``.
+        With ``layout``, the timeline of staged tables can be stored in its buckets without another shuffle.
         """
         if raw is None and staged is None:
             raise ValueError("either raw or staged tables are needed")
@@ -36,10 +39,13 @@ class HelpdeskModel:
         self.staged = staged
         self.chunk_seconds = chunk_seconds
         self.rows_per_task = rows_per_task
+        self.layout = layout
 
     @classmethod
-    def from_staged(cls, staged: RawTables, chunk_seconds: int = staging.DEFAULT_CHUNK_SECONDS) -> "HelpdeskModel":
-        return cls(None, chunk_seconds, staged=staged)
+    def from_staged(
+        cls, staged: RawTables, chunk_seconds: int = staging.DEFAULT_CHUNK_SECONDS, layout: Layout | None = None
+    ) -> "HelpdeskModel":
+        return cls(None, chunk_seconds, staged=staged, layout=layout)
 
     # Staging
     @cached_property
@@ -70,7 +76,9 @@ class HelpdeskModel:
     @cached_property
     def stg_events_chunked(self) -> DataFrame:
         if self.staged is not None:
-            return staging.chunk_staged_events(self.staged.conversation_events, self.cut_conversations, self.chunk_seconds)
+            return staging.chunk_staged_events(
+                self.staged.conversation_events, self.cut_conversations, self.chunk_seconds, layout=self.layout
+            )
         return staging.stg_conversation_events_chunked(
             self.raw.conversation_events, self.cut_conversations, self.chunk_seconds
         )

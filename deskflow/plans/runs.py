@@ -12,6 +12,7 @@ tables, since every step is deterministic and overwrites its outputs.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from deskflow.operators.numbering import with_row_numbers
+from deskflow.operators.sequence import WHOLE
 from deskflow.plans import analysis, escalation, journey, metrics, quality, reports, validation
 from deskflow.plans.model import HelpdeskModel
-from deskflow.plans.staging import CONVERSATION_RULES, EVENT_RULES, chunk_staged_events, conform
-from deskflow.sources.buckets import bucket_count, materialize_buckets, read_id
+from deskflow.plans.staging import CONVERSATION_RULES, EVENT_CHUNK, EVENT_RULES, chunk_staged_events, conform
+from deskflow.sources.buckets import Layout, bucket_count, layout_of, materialize_buckets, read_id
 from deskflow.sources.files import (
     IngestedTable,
     SourceFile,
@@ -126,10 +128,13 @@ def staging_run(raw: RawTables, warehouse: str) -> DataFrame:
 
 
 def staging_checks(raw: RawTables, stored: RawTables) -> DataFrame:
-    """The twelve staging checks of stored staged tables; of the raw ones, only rows are counted."""
+    """The twelve staging checks of stored staged tables; of the raw ones, only rows are counted.
+
+    Events are counted per conversation where they are read, so conversations needn't be cut.
+    """
     return quality.data_quality_checks(
         raw.conversations, raw.conversation_events, stored.accounts, stored.agents,
-        stored.conversations, chunk_staged_events(stored.conversation_events),
+        stored.conversations, stored.conversation_events.withColumn(EVENT_CHUNK, F.lit(WHOLE)),
     )
 
 
@@ -151,30 +156,55 @@ def _store_by_conversation(table: DataFrame, warehouse: str, name: str, in_place
     return materialize_buckets(table, warehouse, name, ANALYTICS, "conversation_id", buckets, in_place=in_place)
 
 
-def journey_run(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Build and store the five journey tables from the stored staging; return nine checks."""
-    staged = stored_staging(spark, warehouse)
-    model = HelpdeskModel.from_staged(staged)
-    dim = materialize_table(model.dim_agents_by_user, warehouse, "dim_agents_by_user", ANALYTICS)
-    timeline = _store_by_conversation(model.conversation_event_timeline, warehouse, "conversation_event_timeline")
+def conversation_layout(staged: RawTables, warehouse: str) -> Layout:
+    """How the steps of a run deal out rows, so that they can store them without another shuffle."""
+    spark = staged.conversations.sparkSession
+    buckets = bucket_count(spark, warehouse, "stg_conversations", STAGING)
+    return layout_of(staged.conversations, "conversation_id", buckets)
+
+
+def store_journey(
+    staged: RawTables, dim_agents: DataFrame, layout: Layout, store: Callable[[DataFrame, str, bool], DataFrame]
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Build the four journey tables of the staged conversations one from another.
+
+    ``store`` takes rows, the table's name and whether the rows lie in place, and returns them as stored.
+    Returns the timeline, the intervals and the journey summary.
+    """
+    model = HelpdeskModel.from_staged(staged, layout=layout)
+    timeline = store(model.conversation_event_timeline, "conversation_event_timeline", True)
     # The stored timeline gets its time chunk back (a function of the event time), so the
     # interval join keeps conversations with very many events spread over many tasks.
-    timeline_chunked = chunk_staged_events(timeline, model.cut_conversations, model.chunk_seconds, "event_at_utc")
-    intervals = _store_by_conversation(
+    timeline_chunked = chunk_staged_events(
+        timeline, model.cut_conversations, model.chunk_seconds, "event_at_utc", layout
+    )
+    intervals = store(
         journey.conversation_journey_intervals(
-            timeline_chunked, staged.conversations, staged.accounts, dim, model.event_chunks
+            timeline_chunked, staged.conversations, staged.accounts, dim_agents, model.event_chunks, layout=layout
         ),
-        warehouse, "conversation_journey_intervals",
+        "conversation_journey_intervals", True,
     )
-    event_summary = _store_by_conversation(
-        journey.conversation_journey_event_summary(intervals),
-        warehouse, "conversation_journey_event_summary",
+    event_summary = store(
+        journey.conversation_journey_event_summary(intervals), "conversation_journey_event_summary", False
     )
-    summary = _store_by_conversation(
-        journey.conversation_journey_summary(staged.conversations, staged.accounts, event_summary),
-        warehouse, "conversation_journey_summary",
+    summary = store(
+        journey.conversation_journey_summary(staged.conversations, staged.accounts, event_summary, layout=layout),
+        "conversation_journey_summary", True,
     )
-    return quality.journey_quality_checks(timeline, intervals, summary)
+    return timeline, intervals, summary
+
+
+def journey_run(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Build and store the five journey tables from the stored staging; return nine checks."""
+    staged = stored_staging(spark, warehouse)
+    dim = materialize_table(
+        HelpdeskModel.from_staged(staged).dim_agents_by_user, warehouse, "dim_agents_by_user", ANALYTICS
+    )
+
+    def store(rows: DataFrame, name: str, in_place: bool) -> DataFrame:
+        return _store_by_conversation(rows, warehouse, name, in_place)
+
+    return quality.journey_quality_checks(*store_journey(staged, dim, conversation_layout(staged, warehouse), store))
 
 
 def store_rollups(facts: DataFrame, warehouse: str) -> None:

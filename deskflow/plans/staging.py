@@ -22,6 +22,7 @@ from deskflow.functions.expr import (
     trimmed,
 )
 from deskflow.operators.sequence import ROWS_PER_TASK, chunk_of, frequent_keys
+from deskflow.sources.buckets import Layout, placed
 
 
 def _strict64(c: str, t: DataType) -> Column:
@@ -192,9 +193,15 @@ def stg_conversation_events(events: DataFrame) -> DataFrame:
 
 def chunk_staged_events(
     stg_events: DataFrame, cut: Sequence[int] | None = None, chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
-    time_col: str = "created_at_utc",
+    time_col: str = "created_at_utc", layout: Layout | None = None,
 ) -> DataFrame:
-    """Already staged (distinct) events with their time chunk, partitioned for the timeline."""
+    """Already staged (distinct) events with their time chunk, partitioned for the timeline.
+
+    With ``layout``, partitioned so that results can be stored in its buckets without another shuffle.
+    """
     cut = frequent_keys(stg_events, CONVERSATION_KEY) if cut is None else cut
     chunk = chunk_of(CONVERSATION_KEY, cut, time_col, "event_id", chunk_seconds)
-    return stg_events.select("*", chunk.alias(EVENT_CHUNK)).repartition(*CONVERSATION_KEY, EVENT_CHUNK)
+    chunked = stg_events.select("*", chunk.alias(EVENT_CHUNK))
+    if layout:
+        return placed(chunked, layout, [*CONVERSATION_KEY, EVENT_CHUNK])
+    return chunked.repartition(*CONVERSATION_KEY, EVENT_CHUNK)

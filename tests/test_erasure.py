@@ -6,11 +6,13 @@ All rows are made up for the tests.
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from builders import account, agent, conversation, event, raw_tables
 from deskflow.plans import erasure, incremental, reports, runs
 from deskflow.plans.model import HelpdeskModel
+from deskflow.session import setting
 from deskflow.sources import buckets, files
 
 FAR = 100_000  # Ids this far apart lie in different blocks.
@@ -159,3 +161,24 @@ def test_distinct_rows_are_stored_with_one_shuffle(spark, tmp_path):
     assert sorted(map(tuple, stored.collect()), key=str) == sorted(map(tuple, twice.distinct().collect()), key=str)
     placed = buckets._gathered(twice.withColumn("_bucket", buckets.bucket_of("id", 4)), 4, distinct=True, in_place=False)
     assert placed._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
+def test_placed_tables_are_shuffled_once_for_window_join_and_storage(spark):
+    rows = spark.range(200).selectExpr("id % 20 AS id", "id AS v")
+    layout = buckets.layout_of(rows, "id", 4)
+    left = buckets.placed(rows, layout, ["id"])
+    numbered = left.withColumn("n", F.row_number().over(Window.partitionBy(*buckets.PLACE, "id").orderBy("v")))
+    right = buckets.placed(rows.groupBy("id").count().hint("rebalance"), layout, ["id"])
+    with setting(spark, "spark.sql.requireAllClusterKeysForCoPartition", "false"), \
+            setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        joined = numbered.join(right, [*buckets.PLACE, "id"])
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert joined.count() == 200
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning(_bucket" in line]
+    assert len(dealt) == 2 and all("id#" not in line.split("), ")[0] for line in dealt)
+
+
+def test_a_layout_cuts_large_buckets_into_more_slices(spark, monkeypatch):
+    monkeypatch.setattr(buckets, "ROWS_PER_SLICE", 10)
+    assert buckets.layout_of(spark.range(1000), "id", 4).slices == 100
+    assert buckets.layout_of(spark.range(0), "id", 4).slices == buckets.SLICES
