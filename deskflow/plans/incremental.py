@@ -11,17 +11,34 @@ the batch alone, so a run repeated after a stop refreshes the same conversations
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskflow.operators.joins import bounded_broadcast
+from deskflow.operators.joins import bounded_broadcast, is_bounded
 from deskflow.operators.upsert import replace_keys
+from deskflow.plans import metrics
 from deskflow.plans.model import HelpdeskModel
-from deskflow.plans.runs import ANALYTICS, STAGING, publish_sql_names, store_rollups, stored_staging
-from deskflow.plans.staging import CONVERSATION_KEY
-from deskflow.sources.buckets import read_touched, rewrite_touched
+from deskflow.plans.runs import (
+    ANALYTICS,
+    STAGING,
+    conversation_layout,
+    publish_sql_names,
+    store_journey,
+    store_rollups,
+    stored_staging,
+)
+from deskflow.plans.staging import (
+    ACCOUNT_RULES,
+    AGENT_RULES,
+    CONVERSATION_KEY,
+    CONVERSATION_RULES,
+    EVENT_RULES,
+    conform,
+)
+from deskflow.sources.buckets import in_touched_buckets, read_touched, rewrite_touched
 from deskflow.sources.files import materialize_table, read_table
 from deskflow.sources.tables import RawTables
 
@@ -68,18 +85,20 @@ def incremental_refresh(spark: SparkSession, warehouse: str, new_raw: RawTables)
     Updates the stored staged tables, agent dimension, timeline, intervals, journey
     summaries, fact table and its rollups; returns the refreshed fact table. Of the tables with
     rows of single conversations, only the buckets of touched conversations are read and rewritten.
+    Each table is computed from the one stored before it. If too many conversations are touched to be
+    broadcast, their buckets are recomputed whole: picking them out would shuffle each table once more.
     """
     stored = stored_staging(spark, warehouse)
-    fresh = HelpdeskModel(new_raw)
+    # Repeated rows of the batch are dropped together with those that are stored already.
     new_staged = RawTables(
-        accounts=fresh.stg_accounts,
-        agents=fresh.stg_agents,
-        conversations=fresh.stg_conversations,
-        conversation_events=fresh.stg_conversation_events,
+        accounts=conform(new_raw.accounts, ACCOUNT_RULES),
+        agents=conform(new_raw.agents, AGENT_RULES),
+        conversations=conform(new_raw.conversations, CONVERSATION_RULES),
+        conversation_events=conform(new_raw.conversation_events, EVENT_RULES),
     )
 
     def merge(name: str, new: DataFrame) -> DataFrame:
-        return rewrite_touched(spark, warehouse, name, STAGING, new, lambda old: old.unionByName(new).distinct())
+        return rewrite_touched(spark, warehouse, name, STAGING, new, lambda old: old.unionByName(new), distinct=True)
 
     merged = RawTables(
         accounts=materialize_table(
@@ -91,25 +110,33 @@ def incremental_refresh(spark: SparkSession, warehouse: str, new_raw: RawTables)
     )
 
     touched = materialize_table(_touched_keys(new_staged, merged), warehouse, "touched_conversations", "refresh")
-    part = HelpdeskModel.from_staged(RawTables(
-        accounts=merged.accounts,
-        agents=merged.agents,
-        conversations=restrict_to(read_touched(spark, warehouse, "stg_conversations", STAGING, touched), touched),
-        conversation_events=restrict_to(
-            read_touched(spark, warehouse, "stg_conversation_events", STAGING, touched), touched),
-    ))
-    materialize_table(
-        HelpdeskModel.from_staged(merged).dim_agents_by_user, warehouse, "dim_agents_by_user", ANALYTICS
-    )
-    for name in (
-        "conversation_event_timeline", "conversation_journey_intervals", "conversation_journey_event_summary",
-        "conversation_journey_summary", "service_time_metrics",
-    ):
-        rows = getattr(part, name)
+    few = is_bounded(touched, BROADCAST_KEYS)
+
+    def part(name: str, namespace: str) -> DataFrame:
+        """The stored rows to compute from."""
+        rows = read_touched(spark, warehouse, name, namespace, touched)
+        return restrict_to(rows, touched) if few else rows
+
+    def replaced(old: DataFrame, rows: DataFrame, name: str) -> DataFrame:
+        if few:
+            return replace_keys(old, rows, F.broadcast(touched), CONVERSATION_KEY)
+        return old.where(~in_touched_buckets(spark, warehouse, name, ANALYTICS, touched)).unionByName(rows)
+
+    def store(rows: DataFrame, name: str, in_place: bool) -> DataFrame:
         rewrite_touched(
-            spark, warehouse, name, ANALYTICS, touched,
-            lambda old, rows=rows: replace_keys(old, rows, touched, CONVERSATION_KEY),
+            spark, warehouse, name, ANALYTICS, touched, lambda old: replaced(old, rows, name), in_place=in_place
         )
+        return part(name, ANALYTICS)
+
+    dim = materialize_table(
+        HelpdeskModel.from_staged(merged).dim_agents_by_user, warehouse, "dim_agents_by_user", ANALYTICS
+    )
+    changed = replace(
+        merged, conversations=part("stg_conversations", STAGING),
+        conversation_events=part("stg_conversation_events", STAGING),
+    )
+    _, _, summary = store_journey(changed, dim, conversation_layout(merged, warehouse), store)
+    store(metrics.service_time_metrics(summary), "service_time_metrics", True)
     facts = read_table(spark, warehouse, "service_time_metrics", ANALYTICS)
     store_rollups(facts, warehouse)
     publish_sql_names(spark, warehouse)

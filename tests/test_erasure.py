@@ -5,6 +5,8 @@ All rows are made up for the tests.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -182,3 +184,21 @@ def test_a_layout_cuts_large_buckets_into_more_slices(spark, monkeypatch):
     monkeypatch.setattr(buckets, "ROWS_PER_SLICE", 10)
     assert buckets.layout_of(spark.range(1000), "id", 4).slices == 100
     assert buckets.layout_of(spark.range(0), "id", 4).slices == buckets.SLICES
+
+
+def test_a_refresh_of_very_many_conversations_recomputes_their_buckets(spark, warehouse, tmp_path, monkeypatch):
+    """No single conversation is picked out then, and the result still equals a rebuild."""
+    ids = [1, 2, 3 + FAR, 4 + 2 * FAR, 5 + 3 * FAR]
+    runs.full_refresh_run(_raw(spark, ids), warehouse)
+    late = [event(99, 1, 1, 1, "11:00", "conversation_opened"), event(98, 1, 1, 3 + FAR, "11:00", "conversation_opened")]
+    batch = raw_tables(spark, [], [], [], late * 2)
+    monkeypatch.setattr(incremental, "BROADCAST_KEYS", 0)
+    monkeypatch.setattr(incremental, "restrict_to", None)
+    incremental.incremental_refresh(spark, warehouse, batch)
+
+    raw = _raw(spark, ids)
+    whole = replace(raw, conversation_events=raw.conversation_events.unionByName(batch.conversation_events))
+    runs.full_refresh_run(whole, str(tmp_path / "rebuilt"))
+    for namespace, name in runs.CONVERSATION_TABLES:
+        found, expected = (files.read_table(spark, w, name, namespace) for w in (warehouse, str(tmp_path / "rebuilt")))
+        assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect())), name
