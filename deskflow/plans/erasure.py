@@ -12,8 +12,9 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
+from deskflow.operators.joins import is_bounded
 from deskflow.plans import quality, runs
-from deskflow.plans.incremental import restrict_to
+from deskflow.plans.incremental import BROADCAST_KEYS, restrict_to
 from deskflow.plans.staging import CONVERSATION_KEY, CONVERSATION_RULES, EVENT_RULES, conform
 from deskflow.sources.buckets import rewrite_touched
 from deskflow.sources.files import list_folders, materialize_table, read_table, remove_older_versions, table_exists
@@ -82,9 +83,12 @@ def erase_contacts(raw: RawTables, contacts: DataFrame, warehouse: str) -> DataF
     """
     spark = contacts.sparkSession
     erased = _conversations_to_erase(contacts, warehouse)
+    # Broadcast keys only filter the rows, which then stay in their buckets.
+    few = is_bounded(erased, BROADCAST_KEYS)
     for namespace, name in runs.CONVERSATION_TABLES:
         rewrite_touched(
-            spark, warehouse, name, namespace, erased, lambda rows: restrict_to(rows, erased, how="left_anti")
+            spark, warehouse, name, namespace, erased, lambda rows: restrict_to(rows, erased, how="left_anti"),
+            in_place=few,
         )
     for namespace, name in OTHER_TABLES:
         if table_exists(spark, warehouse, name, namespace):

@@ -202,3 +202,18 @@ def test_a_refresh_of_very_many_conversations_recomputes_their_buckets(spark, wa
     for namespace, name in runs.CONVERSATION_TABLES:
         found, expected = (files.read_table(spark, w, name, namespace) for w in (warehouse, str(tmp_path / "rebuilt")))
         assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect())), name
+
+
+def test_an_erasure_leaves_the_other_rows_in_place(spark, warehouse, monkeypatch):
+    raw = _raw(spark, [1, 2, 3 + FAR], {1: 8})
+    runs.full_refresh_run(raw, warehouse)
+    seen, gathered = [], buckets._gathered
+
+    def watched(rows, count, distinct, in_place):
+        seen.append(in_place)
+        return gathered(rows, count, distinct, in_place)
+
+    monkeypatch.setattr(buckets, "_gathered", watched)
+    contacts = spark.createDataFrame([(1, 1, 8)], "instance bigint, account_id bigint, contact_id bigint")
+    assert erasure.erase_contacts(raw, contacts, warehouse).count() == 2
+    assert seen == [True] * len(runs.CONVERSATION_TABLES)
