@@ -15,9 +15,11 @@ import struct
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -32,7 +34,10 @@ OWNER = struct.Struct("<?q")
 MAX_KNOWN = 1_000_000
 # A space between two other characters always starts a token, so texts may be cut there.
 CUT = re.compile(r"(?<=\S) (?=\S)")
-WIDE_SPACE = re.compile(r" \s|\s ")
+# So many new words are encoded by one call.
+JOINED = 1_000
+# Text split at once: the more, the fewer words are looked up again.
+SPLIT_BYTES = 8 << 20
 
 
 def masked(data: bytes) -> int:
@@ -78,28 +83,79 @@ class CachedEncoder:
         whole = self.tokenizer.encode(probe, add_special_tokens=False).ids
         if self._ids(CUT.sub("\0 ", probe).split("\0")) != [self.dtype.type(i) for i in whole]:
             raise ValueError("only tokenizers that start a token at each single space are supported")
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        # Whether a token starts with a space, which byte-level vocabularies write as "Ġ".
+        self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.spaced[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
         # Packed ids of parts that follow a space.
         self.known: dict[str, bytes] = {}
 
     def _ids(self, parts: list[str]) -> list[int]:
         return [i for e in self.tokenizer.encode_batch(parts, add_special_tokens=False) for i in e.ids]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text as packed little-endian integers."""
         if len(self.known) > MAX_KNOWN:
             self.known.clear()
-        firsts, split = [], []
-        for text in texts:
-            first, *rest = CUT.split(text) if WIDE_SPACE.search(text) else text.split(" ")
-            # Split at plain spaces, a leading or trailing space would leave an empty part.
-            if rest and (not first or not rest[-1]):
-                first, *rest = CUT.split(text)
-            firsts.append(first)
-            split.append(rest)
-        new = list(set().union(*split) - self.known.keys())
-        self.known.update(zip(new, self._packed([f" {part}" for part in new]), strict=True))
-        known = self.known.__getitem__
-        return [first + b"".join(map(known, rest)) for first, rest in zip(self._packed(firsts), split, strict=True)]
+        split = pc.split_pattern(texts, " ")
+        offsets = split.offsets.to_numpy()
+        coded = split.flatten().dictionary_encode()
+        parts, codes = coded.dictionary, coded.indices.to_numpy()
+        offsets = offsets - offsets[0]
+        starts, stops = offsets[:-1], offsets[1:]
+        packed = pa.array(self._following(parts.to_numpy(zero_copy_only=False).tolist()), pa.binary()).take(coded.indices)
+        ends = np.frombuffer(packed.buffers()[1], np.int32)[packed.offset :][: len(packed) + 1]
+        data = packed.buffers()[2]
+        firsts = self._packed(parts.take(coded.indices.take(pa.array(starts))).to_pylist())
+        places = zip(ends[starts + 1].tolist(), ends[stops].tolist(), strict=True)
+        found = [first + data[start:stop].to_pybytes() for first, (start, stop) in zip(firsts, places, strict=True)]
+        wide = self._beside_wide_spaces(parts, codes, starts, stops)
+        for i, ids in zip(wide, self._encode_wide(texts.take(pa.array(wide, pa.int64())).to_pylist()), strict=True):
+            found[i] = ids
+        return found
+
+    @staticmethod
+    def _beside_wide_spaces(parts: pa.Array, codes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> list[int]:
+        """The texts in which a space lies next to other white space or at an end."""
+        empty = pc.equal(pc.binary_length(parts), 0)
+        leading = pc.or_(empty, pc.not_equal(pc.utf8_ltrim_whitespace(parts), parts)).to_numpy(zero_copy_only=False)
+        trailing = pc.or_(empty, pc.not_equal(pc.utf8_rtrim_whitespace(parts), parts)).to_numpy(zero_copy_only=False)
+        if not leading.any() and not trailing.any():
+            return []
+        after, before = leading[codes], trailing[codes]
+        after[starts] = False
+        before[stops - 1] = False
+        return np.unique(np.searchsorted(stops, np.flatnonzero(after | before), side="right")).tolist()
+
+    def _encode_wide(self, texts: list[str]) -> list[bytes]:
+        """As ``encode``, cutting only at spaces between two other characters."""
+        split = [CUT.split(text) for text in texts]
+        following = iter(self._following([part for _, *rest in split for part in rest]))
+        firsts = self._packed([first for first, *_ in split])
+        return [first + b"".join(islice(following, len(rest))) for first, (_, *rest) in zip(firsts, split, strict=True)]
+
+    def _following(self, parts: list[str]) -> list[bytes]:
+        """Packed ids of parts that follow a space."""
+        new = [part for part in parts if part not in self.known]
+        plain = [part for part in new if part and " " not in part and part.strip() == part]
+        for start in range(0, len(plain), JOINED):
+            joined = plain[start : start + JOINED]
+            self.known.update(zip(joined, self._packed_together(joined), strict=True))
+        if len(plain) < len(new):
+            other = [part for part in new if part not in self.known]
+            self.known.update(zip(other, self._packed([f" {part}" for part in other]), strict=True))
+        return list(map(self.known.__getitem__, parts))
+
+    def _packed_together(self, words: list[str]) -> list[bytes]:
+        """Packed ids of words that follow a space, from one call of the library for all of them."""
+        (encoded,) = self.tokenizer.encode_batch_fast([f" {' '.join(words)}"], add_special_tokens=False)
+        ids = np.array(encoded.ids, self.dtype)
+        starts = np.flatnonzero(self.spaced[ids])
+        # Each space starts a token of its own, unless an added token takes it in.
+        if len(starts) != len(words) or starts[0] != 0:
+            return self._packed([f" {word}" for word in words])
+        data, cuts = ids.tobytes(), [*(starts * ids.itemsize).tolist(), ids.nbytes]
+        return [data[start:stop] for start, stop in pairwise(cuts)]
 
     def _packed(self, parts: list[str]) -> list[bytes]:
         code = "H" if self.dtype.itemsize == 2 else "I"
@@ -137,9 +193,9 @@ def write_token_records(
         offsets, tokens = [0], 0
         with store.open_output_stream(path, compression=None) as out:
             for batch in batches:
-                for part in text_slices(batch, "text"):
+                for part in text_slices(batch, "text", SPLIT_BYTES):
                     ids = part.column("id").to_pylist()
-                    for number, data in zip(ids, encoder.encode(part.column("text").to_pylist()), strict=True):
+                    for number, data in zip(ids, encoder.encode(part.column("text")), strict=True):
                         record = pack_document(number, data + end)
                         out.write(record)
                         offsets.append(offsets[-1] + len(record))

@@ -6,6 +6,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from deskflow.llm import piece_sampling, queries, token_counts, token_records
@@ -94,6 +95,25 @@ def test_query_crc_is_of_32_bit_ids(spark, data_root, byte_tokenizer):
         start += len(ids)
 
 
+def test_new_words_share_calls_of_the_library(byte_tokenizer, monkeypatch):
+    encoder = token_records.CachedEncoder(byte_tokenizer)
+    library, sent = encoder.tokenizer, []
+
+    class Counted:
+        def encode_batch_fast(self, parts, **options):
+            sent.extend(parts)
+            return library.encode_batch_fast(parts, **options)
+
+    monkeypatch.setattr(encoder, "tokenizer", Counted())
+    # Words and white space made up for the test, the last text with an added token among them.
+    texts = [" ".join(f"w{i}.\nx{i}" for i in range(5_000)), "a  b \n c ", " a", "ends\n", "", "a <|endoftext|> b"]
+    found = encoder.encode(pa.array(["before", *texts]).slice(1))
+    assert [np.frombuffer(ids, encoder.dtype).tolist() for ids in found] == [
+        e.ids for e in library.encode_batch(texts, add_special_tokens=False)
+    ]
+    assert len(sent) < 50
+
+
 def test_sampled_pieces_are_lossless_and_reproducible(odd_docs, odd_texts, piece_model):
     found = {r["doc_id"]: r for r in piece_sampling.sample_pieces(odd_docs, piece_model).collect()}
     again = {r["doc_id"]: r for r in piece_sampling.sample_pieces(odd_docs.repartition(5), piece_model).collect()}
