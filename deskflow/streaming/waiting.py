@@ -80,7 +80,8 @@ def maintain_waiting_board(
         materialize_table(waiting_board(deltas.read_current(spark, runs_dir, CONVERSATION_KEY)), folder, BOARD)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        events = batch.select(*EVENT_COLUMNS)
+        # Several steps use these rows, and each would read and clean the source again.
+        events = materialize_table(batch.select(*EVENT_COLUMNS), folder, f"events_{batch_id:08d}", "waiting_batches")
         touched = events.select(*CONVERSATION_KEY).distinct()
         known = restrict_to(deltas.read_current(spark, runs_dir, CONVERSATION_KEY), touched)
         # Stored first: a repeated batch reads the very delta that it then replaces.

@@ -101,3 +101,23 @@ def test_a_stop_between_events_and_delta_loses_nothing(spark, monkeypatch):
         expected = getattr(batch, output)
         found = read_stream_output(spark, folder, output).select(*expected.columns)
         assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
+
+
+def test_board_reads_each_batch_from_the_source_once(spark, monkeypatch):
+    from deskflow.operators import deltas
+    from deskflow.streaming.waiting import maintain_waiting_board
+
+    base = tempfile.mkdtemp(prefix="deskflow-stream-")
+    source, board = os.path.join(base, "source"), os.path.join(base, "board")
+    _add_file(spark, source, EVENTS)
+    reads, write = [], deltas.write_delta
+
+    def observed(session, folder, batch_id, rows, touched, keys):
+        reads.extend(touched.inputFiles())
+        write(session, folder, batch_id, rows, touched, keys)
+
+    monkeypatch.setattr(deltas, "write_delta", observed)
+    schema = spark.createDataFrame([], EVENT_SCHEMA).schema
+    maintain_waiting_board(spark, source, schema, board, f"{board}-checkpoint").awaitTermination()
+    # The later steps read the rows stored for the batch, not the stream's source.
+    assert reads and all(board in file for file in reads)
