@@ -25,6 +25,7 @@ from deskflow.operators.rollup import count_true
 from deskflow.plans.journey import SERVICE_STATES, STATE_AI, STATE_HUMAN, STATE_QUEUE
 from deskflow.plans.quality import chunk_matches
 from deskflow.plans.staging import CONVERSATION_KEY, EVENT_CHUNK
+from deskflow.sources.files import stored_once
 
 # Relative accuracy of approximate percentiles: 1 / APPROX_ACCURACY of the group size.
 APPROX_ACCURACY = 10_000
@@ -349,10 +350,12 @@ def conversation_assignee_counts(intervals_chunked: DataFrame) -> DataFrame:
     Repeated interval rows (from repeated conversation or account rows) are reduced to
     one per event first. The state before an event is looked up within its time chunk, and
     for the first event of a chunk in the last state of the chunk before, so no task
-    receives a whole conversation.
+    receives a whole conversation. The intervals are stored first, so that they are derived once and
+    no task holds their sorts and those of the counts together.
     """
     chunk = CONVERSATION_KEY + [EVENT_CHUNK]
-    events = intervals_chunked.select(*chunk, "event_id", "event_sequence", "interval_state", "assigned_user_id").distinct()
+    intervals = intervals_chunked.select(*chunk, "event_id", "event_sequence", "interval_state", "assigned_user_id")
+    events = stored_once(intervals, "handover-intervals").repartition(*chunk).distinct()
     last = events.groupBy(*chunk).agg(F.max_by("interval_state", "event_sequence").alias("last"))
     before = last.select(*chunk, F.lag("last").over(Window.partitionBy(*CONVERSATION_KEY).orderBy(EVENT_CHUNK)).alias("_before"))
     previous = F.lag("interval_state").over(Window.partitionBy(*chunk).orderBy("event_sequence"))

@@ -7,8 +7,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from builders import account, agent, conversation, event, raw_tables
 from deskflow import jobs
 from deskflow.plans import metrics
+from deskflow.plans.analysis import conversation_assignee_counts
+from deskflow.plans.model import HelpdeskModel
 from deskflow.sources.files import stored_once
 
 CORE = ["conversation_journey_intervals", "service_time_metrics", "service_time_by_resolution_level",
@@ -112,3 +115,13 @@ def test_all_rollups_at_once_equal_those_one_by_one(spark, data_root):
         single = getattr(metrics, name)(facts)
         assert table.columns == single.columns
         assert sorted(map(tuple, table.collect()), key=str) == sorted(map(tuple, single.collect()), key=str)
+
+
+def test_handover_counts_derive_the_intervals_once(spark):
+    # Rows made up for the test.
+    raw = raw_tables(spark, [account(1, 1, "Acme")], [agent(1, 1, 10, "Ana", False)],
+                     [conversation(1, 1, 1, "open", "n1", "10:00")],
+                     [event(1, 1, 1, 1, "10:00", "conversation_created"),
+                      event(2, 1, 1, 1, "10:05", "conversation_assignment_changed", 10)])
+    read = conversation_assignee_counts(HelpdeskModel(raw).intervals_chunked).inputFiles()
+    assert read and all("handover-intervals" in path for path in read)
