@@ -27,11 +27,13 @@ class HelpdeskModel:
         staged: RawTables | None = None,
         rows_per_task: int = ROWS_PER_TASK,
         layout: Layout | None = None,
+        repeated_events: bool = False,
     ):
         """Build from ``raw`` tables, or from already ``staged`` tables (same four slots).
 
         Conversations with more than ``rows_per_task`` events are cut into chunks of ``chunk_seconds``.
         With ``layout``, the timeline of staged tables can be stored in its buckets without another shuffle.
+        With ``repeated_events``, staged events may hold equal rows, which the timeline counts once.
         """
         if raw is None and staged is None:
             raise ValueError("either raw or staged tables are needed")
@@ -40,12 +42,14 @@ class HelpdeskModel:
         self.chunk_seconds = chunk_seconds
         self.rows_per_task = rows_per_task
         self.layout = layout
+        self.repeated_events = repeated_events
 
     @classmethod
     def from_staged(
-        cls, staged: RawTables, chunk_seconds: int = staging.DEFAULT_CHUNK_SECONDS, layout: Layout | None = None
+        cls, staged: RawTables, chunk_seconds: int = staging.DEFAULT_CHUNK_SECONDS, layout: Layout | None = None,
+        repeated_events: bool = False,
     ) -> "HelpdeskModel":
-        return cls(None, chunk_seconds, staged=staged, layout=layout)
+        return cls(None, chunk_seconds, staged=staged, layout=layout, repeated_events=repeated_events)
 
     # Staging
     @cached_property
@@ -76,9 +80,11 @@ class HelpdeskModel:
     @cached_property
     def stg_events_chunked(self) -> DataFrame:
         if self.staged is not None:
-            return staging.chunk_staged_events(
+            chunked = staging.chunk_staged_events(
                 self.staged.conversation_events, self.cut_conversations, self.chunk_seconds, layout=self.layout
             )
+            # Equal rows share a partition already.
+            return chunked.distinct() if self.repeated_events else chunked
         return staging.stg_conversation_events_chunked(
             self.raw.conversation_events, self.cut_conversations, self.chunk_seconds
         )
@@ -86,7 +92,8 @@ class HelpdeskModel:
     @cached_property
     def stg_conversation_events(self) -> DataFrame:
         if self.staged is not None:
-            return self.staged.conversation_events
+            events = self.staged.conversation_events
+            return events.distinct() if self.repeated_events else events
         return staging.stg_conversation_events(self.raw.conversation_events)
 
     # Journey

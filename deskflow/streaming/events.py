@@ -4,12 +4,11 @@
   when a repeat comes in a later batch, using Spark's streaming deduplication state.
   The Parquet sink and the checkpoint make the output exactly-once across restarts.
 * :func:`maintain_journey_stream` keeps a stored table (the journey intervals or the
-  fact table) current: each micro-batch appends its new staged events, finds the
+  fact table) current: each micro-batch appends its staged events, finds the
   conversations it touches, recomputes those conversations from all of their events and
   records their new rows as a delta (see :mod:`deskflow.operators.deltas`). A late event
-  therefore re-splits the interval it falls into. Every step is idempotent (already
-  stored events are skipped, a batch's delta is overwritten by its replay), so a batch
-  replayed after a restart changes nothing.
+  therefore re-splits the interval it falls into. A batch replayed after a restart changes
+  nothing: events that are stored twice count once, and its delta is overwritten.
 """
 
 from __future__ import annotations
@@ -20,14 +19,17 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from deskflow.operators import deltas
-from deskflow.plans.incremental import restrict_to
+from deskflow.operators.joins import is_bounded
+from deskflow.plans.incremental import BROADCAST_KEYS, restrict_to
 from deskflow.plans.model import HelpdeskModel
 from deskflow.plans.staging import CONVERSATION_KEY, EVENT_RULES, conform
-from deskflow.sources.files import materialize_table, path_exists, table_exists
+from deskflow.sources.files import materialize_table, table_exists
 from deskflow.sources.tables import RawTables
 
 BUCKET = "_bucket"
 DEFAULT_BUCKETS = 64
+# Conversations of an instance whose ids differ only in their last 10 bits are neighbours.
+NEIGHBOUR_BITS = 10
 
 
 def bucket_of(keys, buckets: int):
@@ -35,6 +37,19 @@ def bucket_of(keys, buckets: int):
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
+def with_neighbours(df: DataFrame, touched: DataFrame, broadcast_limit: int = BROADCAST_KEYS) -> DataFrame:
+    """Rows of ``df`` of the ``touched`` conversations, and of their neighbours if many are touched.
+
+    More keys than can be broadcast would take a shuffle of all rows. New events mostly concern
+    neighbouring ids, so their blocks are few and leave out most other rows where they are read.
+    """
+    if is_bounded(touched, broadcast_limit):
+        return restrict_to(df, touched, broadcast_limit)
+    block = F.struct("instance", F.shiftright("conversation_id", NEIGHBOUR_BITS))
+    blocks = touched.select(block.alias("_block")).distinct()
+    return df.join(F.broadcast(blocks), block == F.col("_block"), "left_semi") if is_bounded(blocks, broadcast_limit) else df
+
+
 # State for whole-row deduplication lives in RocksDB, off the JVM heap.
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -84,43 +99,38 @@ def maintain_journey_stream(
     """Keep ``output`` (``conversation_journey_intervals`` or ``service_time_metrics``) current.
 
     ``fixed`` holds the staged accounts, agents and conversations, read whole; its event
-    slot is ignored. Under ``folder``, staged events are appended in ``staged_events/``,
-    partitioned by a bucket of the conversation key, and the output is a delta table in
+    slot is ignored. Under ``folder``, staged events are appended in ``staged_events/`` as they
+    arrive, partitioned by a bucket of the conversation key, and the output is a delta table in
     ``<output>/`` (read it with :func:`read_stream_output`). A micro-batch reads only the
-    event buckets of the conversations it touches and writes only their rows; every
-    ``compact_every`` batches the deltas are folded into a new base.
+    event buckets of the conversations it touches and writes only their rows, or those of
+    neighbours too (:func:`with_neighbours`), which readers ignore; every ``compact_every`` batches
+    the deltas are folded into a new base.
     """
     events_dir = f"{folder.rstrip('/')}/staged_events"
     out_dir = f"{folder.rstrip('/')}/{output}"
+    accounts, agents, conversations = fixed.accounts, fixed.agents, fixed.conversations
     if output == "service_time_metrics" and not table_exists(spark, out_dir, "base"):
         # Before any event, every conversation has a fact row with no journey.
         empty = spark.createDataFrame([], fixed.conversation_events.schema)
-        start = HelpdeskModel.from_staged(RawTables(fixed.accounts, fixed.agents, fixed.conversations, empty))
+        start = HelpdeskModel.from_staged(RawTables(accounts, agents, conversations, empty))
         deltas.write_base(start.service_time_metrics, out_dir)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        staged = batch.distinct().select("*", bucket_of(CONVERSATION_KEY, buckets).alias(BUCKET))
-        touched_buckets = [r[0] for r in staged.select(BUCKET).distinct().collect()]
+        bucket = bucket_of(CONVERSATION_KEY, buckets).alias(BUCKET)
+        touched = materialize_table(
+            batch.select(*CONVERSATION_KEY).distinct(), folder, f"batch_{batch_id:08d}", "stream_batches"
+        )
+        touched_buckets = [r[0] for r in touched.select(bucket).distinct().collect()]
         if not touched_buckets:
             return
-        if path_exists(spark, events_dir):
-            stored = spark.read.parquet(events_dir).where(F.col(BUCKET).isin(touched_buckets))
-            new_rows = staged.subtract(stored.select(*staged.columns))
-        else:
-            new_rows = staged
-        # Kept apart first: once appended, the same rows would no longer count as new.
-        new_rows = materialize_table(new_rows, folder, f"batch_{batch_id:08d}", "stream_batches")
-        new_rows.write.mode("append").partitionBy(BUCKET).parquet(events_dir)
-        # From the whole batch: after a stop between the append and the delta, the replayed
-        # batch has no new rows, but its conversations still lack their delta.
-        touched = staged.select(*CONVERSATION_KEY).distinct()
+        batch.select("*", bucket).write.mode("append").partitionBy(BUCKET).parquet(events_dir)
         events = spark.read.parquet(events_dir).where(F.col(BUCKET).isin(touched_buckets)).drop(BUCKET)
         part = HelpdeskModel.from_staged(RawTables(
-            accounts=fixed.accounts,
-            agents=fixed.agents,
-            conversations=restrict_to(fixed.conversations, touched),
-            conversation_events=restrict_to(events, touched),
-        ))
+            accounts=accounts,
+            agents=agents,
+            conversations=with_neighbours(conversations, touched),
+            conversation_events=with_neighbours(events, touched),
+        ), repeated_events=True)
         deltas.write_delta(spark, out_dir, batch_id, getattr(part, output), touched, CONVERSATION_KEY)
         if deltas.pending_batches(spark, out_dir) >= compact_every:
             deltas.compact(spark, out_dir, CONVERSATION_KEY)

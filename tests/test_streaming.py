@@ -103,6 +103,33 @@ def test_a_stop_between_events_and_delta_loses_nothing(spark, monkeypatch):
         assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
 
 
+def test_many_touched_conversations_are_recomputed_with_their_neighbours(spark, monkeypatch):
+    from deskflow.streaming import events as module
+
+    touched = spark.createDataFrame([(1, 1, 5), (1, 1, 7)], "instance bigint, account_id bigint, conversation_id bigint")
+    rows = spark.createDataFrame([(1, 1, 5), (1, 1, 6), (1, 1, 5000), (2, 1, 5)], touched.schema)
+    near = module.with_neighbours(rows, touched, broadcast_limit=1)
+    assert sorted(map(tuple, near.collect())) == [(1, 1, 5), (1, 1, 6)]
+
+    # Rows of neighbours that a batch doesn't touch, and events that come twice, change no result.
+    base = tempfile.mkdtemp(prefix="deskflow-stream-")
+    raw = raw_tables(spark, [account(1, 1, "Acme")], [agent(1, 1, 1, "Bot", True), agent(2, 1, 10, "Ana", False)],
+                     [conversation(i, 1, 1, "open", "n1", "10:00") for i in (1, 2, 3)], EVENTS)
+    batch = HelpdeskModel(raw)
+    fixed = RawTables(batch.stg_accounts, batch.stg_agents, batch.stg_conversations, batch.stg_conversation_events)
+    for rows in (EVENTS[:3], EVENTS[3:5], EVENTS[:1] + EVENTS[5:]):
+        _add_file(spark, f"{base}/source", rows)
+    plain = module.with_neighbours
+    monkeypatch.setattr(module, "with_neighbours", lambda df, keys: plain(df, keys, broadcast_limit=1))
+    for output in ("conversation_journey_intervals", "service_time_metrics"):
+        maintain_journey_stream(
+            spark, f"{base}/source", raw.conversation_events.schema, fixed, f"{base}/{output}", f"{base}/{output}-ckpt", output
+        ).awaitTermination()
+        expected = getattr(batch, output)
+        found = read_stream_output(spark, f"{base}/{output}", output).select(*expected.columns)
+        assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
+
+
 def test_board_reads_each_batch_from_the_source_once(spark, monkeypatch):
     from deskflow.operators import deltas
     from deskflow.streaming.waiting import maintain_waiting_board
