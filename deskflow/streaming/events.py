@@ -23,13 +23,18 @@ from deskflow.operators.joins import is_bounded
 from deskflow.plans.incremental import BROADCAST_KEYS, restrict_to
 from deskflow.plans.model import HelpdeskModel
 from deskflow.plans.staging import CONVERSATION_KEY, EVENT_RULES, conform
-from deskflow.sources.files import materialize_table, table_exists
+from deskflow.sources.files import materialize_table, stored_once, table_exists
 from deskflow.sources.tables import RawTables
 
 BUCKET = "_bucket"
 DEFAULT_BUCKETS = 64
 # Conversations of an instance whose ids differ only in their last 10 bits are neighbours.
 NEIGHBOUR_BITS = 10
+# What the kept tables take from the conversations.
+HEADER_COLUMNS = CONVERSATION_KEY + [
+    "inbox_id", "inbox_name", "team_name", "display_id", "status", "resolution_level",
+    "created_at_utc", "first_reply_created_at_utc", "first_human_reply_created_at_utc",
+]
 
 
 def bucket_of(keys, buckets: int):
@@ -108,7 +113,11 @@ def maintain_journey_stream(
     """
     events_dir = f"{folder.rstrip('/')}/staged_events"
     out_dir = f"{folder.rstrip('/')}/{output}"
-    accounts, agents, conversations = fixed.accounts, fixed.agents, fixed.conversations
+    # Every batch reads these, and would clean the raw tables again.
+    accounts, agents, conversations = (
+        stored_once(table, "stream-fixed")
+        for table in (fixed.accounts, fixed.agents, fixed.conversations.select(*HEADER_COLUMNS))
+    )
     if output == "service_time_metrics" and not table_exists(spark, out_dir, "base"):
         # Before any event, every conversation has a fact row with no journey.
         empty = spark.createDataFrame([], fixed.conversation_events.schema)
